@@ -1,0 +1,111 @@
+"""Linear algebra over all products, in the coordinates of a fixed number of leading terms.
+
+The vocabulary grows with the data, but its tail is misspellings that a model cannot learn from.
+Models therefore have parameters for the leading terms only, which bounds their size. They are fitted
+from sums to which every product contributes, added up by the executors.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from formulary.scaling.skew import fixed_partitions
+from formulary.schemas import DOUBLE
+
+BASIS_SIZE = 1024
+# Rows per dense matrix: 16 MB at the default size of the basis.
+ROWS_PER_STEP = 2048
+
+Step = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Basis:
+    """The terms that get a coordinate, ascending. Tables hold vectors as ``terms`` and ``weights``."""
+
+    terms: np.ndarray
+
+    @classmethod
+    def leading(cls, vectors: DataFrame, importance: Column, size: int = BASIS_SIZE) -> "Basis":
+        """The terms that lead by an aggregate over their ``weight`` in all vectors."""
+        cells = vectors.select(F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+        ranked = cells.groupBy("term").agg(importance.alias("importance")).orderBy(F.desc("importance"), "term")
+        return cls(np.sort(np.array([row.term for row in ranked.limit(size).collect()], dtype=np.int64)))
+
+    def matrices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+        """Bounded slices of rows, each with its vectors as a dense matrix."""
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_STEP):
+                part = batch.slice(start, ROWS_PER_STEP)
+                terms, weights = part["terms"].flatten().to_numpy(), part["weights"].flatten().to_numpy()
+                rows = np.repeat(np.arange(len(part)), part["terms"].value_lengths().to_numpy())
+                known = np.isin(terms, self.terms)
+                matrix = np.zeros((len(part), len(self.terms)))
+                matrix[rows[known], self.terms.searchsorted(terms[known])] = weights[known]
+                yield matrix, part
+
+    def apply(self, vectors: DataFrame, step: Step, name: str) -> DataFrame:
+        """Add an array column: for each vector, its row of the matrix that ``step`` returns."""
+
+        def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for matrix, part in self.matrices(batches):
+                values = step(matrix, part)
+                offsets = np.arange(len(part) + 1, dtype=np.int32) * values.shape[1]
+                yield part.append_column(name, pa.ListArray.from_arrays(offsets, values.ravel()))
+
+        return vectors.mapInArrow(extend, StructType([*vectors.schema, StructField(name, ArrayType(DOUBLE))]))
+
+    def total(self, vectors: DataFrame, step: Step) -> np.ndarray | None:
+        """The flattened sum of ``step`` over all slices of the table; None if it has no rows."""
+        return self.totals(vectors.withColumn("_all", F.lit(0)), step, "_all").get(0)
+
+    def totals(self, vectors: DataFrame, step: Step, by: str) -> dict[int, np.ndarray]:
+        """`total` for each value of an integer column that has only a few."""
+
+        def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _added(
+                (key, step(matrix[chosen], part.filter(chosen)))
+                for matrix, part in self.matrices(batches)
+                for key in part[by].unique().to_pylist()
+                for chosen in [part[by].to_numpy() == key]
+            )
+
+        # Each core sums its share once, and the sums are added band by band in parallel.
+        shares = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
+        partial_sums = shares.mapInArrow(add_slices, _BANDS)
+        bands = fixed_partitions(partial_sums, "key", "band").mapInArrow(_add_bands, _BANDS).toArrow()
+        found: dict[int, list[bytes]] = {}
+        for band in bands.sort_by("band").to_pylist():
+            found.setdefault(band["key"], []).append(band["values"])
+        return {key: np.frombuffer(b"".join(values)) for key, values in found.items()}
+
+
+_BANDS = "key int, band int, values binary"
+_BAND_LENGTH = 1 << 17
+
+
+def _added(terms: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for key, values in terms:
+        sums[key] = sums.get(key, 0.0) + values.ravel()
+    for key, values in sums.items():
+        for start in range(0, len(values), _BAND_LENGTH):
+            yield _band(key, start, values[start : start + _BAND_LENGTH])
+
+
+def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        for key, band, values in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[key, band] = sums.get((key, band), 0.0) + np.frombuffer(values)
+    return (_band(*place, values) for place, values in sums.items())
+
+
+def _band(key: int, start: int, values: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([key], pa.int32()), pa.array([start], pa.int32()), pa.array([values.tobytes()])]
+    return pa.record_batch(columns, names=["key", "band", "values"])

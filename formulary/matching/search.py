@@ -76,16 +76,24 @@ class CandidateIndex:
         Candidates that score 0 are ranked only with ``fill``.
         """
         floored = stage(self._with_floors(queries))
-        needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
-        offers = post_to_terms(self.candidates, 0.0).withColumns({"level": F.col("reach"), "floor": F.lit(0.0)})
-        select = partial(best_eligible, n=self.n, max_score=self.max_score)
-        pairs = score_across(needs.select(*TILE_COLUMNS), offers.select(*TILE_COLUMNS), select, score=DOUBLE)
+        pairs = self._contenders(floored)
         if fill:
             is_zero = score_step(F.col("score")) == 0
             first_by_id = self._first_eligible(floored.filter(F.col("floor") == 0), 4 * self.n)
             pairs = pairs.filter(~is_zero).unionByName(first_by_id.filter(is_zero))
         return rank_matches(pairs, self.n)
 
+    def _contenders(self, floored: DataFrame) -> DataFrame:
+        """Scored pairs, each once, that include every query's best positive ones."""
+        needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
+        offers = post_to_terms(self.candidates, 0.0).withColumnRenamed("reach", "level")
+        return self._best_per_tile(needs, offers, once=True)
+
+    def _best_per_tile(self, needs: DataFrame, offers: DataFrame, once: bool) -> DataFrame:
+        select = partial(best_eligible, n=self.n, max_score=self.max_score, once=once)
+        offers = offers.withColumn("floor", F.lit(0.0))
+        return score_across(needs.select(*TILE_COLUMNS), offers.select(*TILE_COLUMNS), select, score=DOUBLE)
+
     @cached_property
     def _champions(self) -> DataFrame:
         """Per term, its heaviest candidates in each price bracket, heaviest first."""

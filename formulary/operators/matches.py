@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formulary.functions.prices import price_gap
 from formulary.functions.text import brand_key
+from formulary.matching.approximate import ApproximateIndex
 from formulary.matching.search import CandidateIndex, as_candidates, as_queries
 from formulary.matching.threshold import lowest_score_rounding_to, similar_pairs
 from formulary.operators.weights import formula_vectors, per_product
@@ -31,12 +32,14 @@ class MatchRules:
         max_score: a pair that reaches this is one formula sold in both shops, not an alternative.
         fill: whether candidates that share nothing may take the places that are left.
         tie_order: the fields that order equal scores, nulls last, before the product id does.
+        exact: whether to find every best match, or most of them in less time.
     """
 
     n: int = 3
     max_score: float = 0.9999
     fill: bool = True
     tie_order: tuple[str, ...] = ()
+    exact: bool = True
 
 
 DEFAULT_MATCH_RULES = MatchRules()
@@ -54,7 +57,8 @@ def search_between(queries: DataFrame, candidates: DataFrame, rules: MatchRules,
         keys = (key for name in rules.tie_order for key in (F.col(name).isNull().alias(f"no_{name}"), name))
         identity = F.struct(*keys, "product_id")
     columns = {"id": identity, "brand": brand_key("brand"), **columns}
-    index = CandidateIndex(as_candidates(candidates, **columns), rules.n, rules.max_score)
+    index_type = CandidateIndex if rules.exact else ApproximateIndex
+    index = index_type(as_candidates(candidates, **columns), rules.n, rules.max_score)
     ranked = index.search(as_queries(queries, **columns), rules.fill)
     if rules.tie_order:
         ranked = ranked.withColumns({side: F.col(side)["product_id"] for side in ("left_id", "right_id")})

@@ -82,11 +82,15 @@ def l2_normalize(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.col("tfidf") / (norm + NORM_GUARD))
 
 
+def weighted_rows(silver: DataFrame, idf: DataFrame) -> DataFrame:
+    """One row per product and ingredient, with its ``position`` and every step up to its ``weight``."""
+    cells = silver.select("product_id", "ingredient", "position").distinct()
+    return l2_normalize(tfidf_weights(attach_idf(cells, idf)))
+
+
 def product_vectors(silver: DataFrame) -> DataFrame:
     """The weight matrix as a sparse table, with one row per product and ingredient."""
-    rows = attach_idf(silver.select("product_id", "ingredient", "position"), stage_lookup(ingredient_idf(silver)))
-    cells = per_product(rows, [], F.collect_set(F.struct("ingredient", "position", "idf")).alias("cells"))
-    weighted = l2_normalize(tfidf_weights(cells.select("product_id", F.inline("cells"))))
+    weighted = weighted_rows(silver, stage_lookup(ingredient_idf(silver)))
     return weighted.select("product_id", "ingredient", "tf", "idf", "tfidf", "weight")
 
 
