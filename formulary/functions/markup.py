@@ -26,6 +26,14 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number with thousands of digits is more than Python will convert.
+        return text
+
+
 @dataclass(frozen=True)
 class Element:
     """Which elements are meant.
@@ -102,11 +110,11 @@ class Page:
     def attribute(self, node: int, name: str) -> str:
         """The decoded value of an attribute; empty if the element lacks it."""
         values = ("".join(value) for key, *value in _ATTRIBUTE.findall(self._attributes[node]) if key.lower() == name)
-        return unescape(next(values, ""))
+        return _decoded(next(values, ""))
 
     def text(self, node: int, separator: str | None) -> str:
         """An element's stripped, non-empty text nodes joined by a separator, or for None as they stand."""
-        texts = map(unescape, self._texts[self._first_text[node] : self._ends[node][1]])
+        texts = map(_decoded, self._texts[self._first_text[node] : self._ends[node][1]])
         if separator is None:
             return "".join(texts)
         return separator.join(filter(None, (text.strip(WHITE_SPACE) for text in texts)))

@@ -35,6 +35,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -47,7 +48,9 @@ def write_csv(table: DataFrame, path: str, separator: str = ",", partition_by: t
     table.write.mode("overwrite").partitionBy(*partition_by).options(sep=separator, **_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True, file_names: str = "*"
+) -> DataFrame:
     """Read CSV files by their header, every column as text, and fail if their headers differ.
 
     Spark cannot split a file whose fields may hold line breaks. Where every record is one line,
@@ -56,7 +59,7 @@ def read_csv(spark: SparkSession, path: str, separator: str = ",", multi_line: b
     if not matching_paths(spark, path):
         raise MissingInputError(f"there is no file at {path}")
     options = {"sep": separator, "multiLine": multi_line, "nullValue": _NEVER_A_VALUE, "enforceSchema": False}
-    return spark.read.options(**options, **_DIALECT).csv(path)
+    return spark.read.options(**options, **_DIALECT).csv(path, pathGlobFilter=file_names)
 
 
 def write_bronze_csv(records: DataFrame, path: str, kind: BronzeFormat) -> None:

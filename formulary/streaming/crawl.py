@@ -47,7 +47,7 @@ class CrawlHealth(StreamJob):
     output_mode = "update"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return crawl_health(extract_details_of_both_shops(arrivals))
+        return crawl_health(extract_details_of_both_shops(arrivals).dropDuplicates(["page_id"]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.upsert("hours", ["source", "hour_start"], batch, batch_id)

@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formulary.queries import sql
+from formulary.queries import changes, cleaning, crawl, dashboard, ingredients, matching, models, sql, streams
 from formulary.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -80,3 +83,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(actual, expected)
+
+
+def query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    modules = (changes, cleaning, crawl, dashboard, ingredients, matching, models, streams)
+    return next(getattr(module, name) for module in modules if hasattr(module, name))
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def assert_scalable(plans: Iterable[str]) -> None:
+    """No plan pairs every row with every other, calls Python per row, or has a window over everything."""
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
