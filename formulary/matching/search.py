@@ -96,7 +96,7 @@ class CandidateIndex:
 
     @cached_property
     def _champions(self) -> DataFrame:
-        """Per term, its heaviest candidates in each price bracket, heaviest first."""
+        """Per term and price bracket, the candidates that weigh the term most, heaviest first."""
         weighted = self.candidates.select(
             # A clash of hashes can only hide a champion, which lowers a floor but loses no match.
             F.xxhash64("brand").alias("brand"),
@@ -106,7 +106,7 @@ class CandidateIndex:
         )
         heaviest = brand_proof_head(weighted, ["term", "bracket"], [F.desc("weight")], self.n + SPARE_CHAMPIONS)
         listed = F.sort_array(F.collect_list(F.struct("weight", "brand", "price")), asc=False)
-        return stage_lookup(heaviest.groupBy("term").agg(listed.alias("champions")))
+        return stage_lookup(heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket"))
 
     def _with_floors(self, queries: DataFrame) -> DataFrame:
         weighted = queries.select(

@@ -103,11 +103,13 @@ def layer_profile(silver: DataFrame) -> DataFrame:
 
 def matrix_sparsity(silver: DataFrame) -> DataFrame:
     """The shape of the weight matrix and its share of zeros; an ingredient in every product is one."""
-    n_products = silver.agg(F.count_distinct("product_id")).scalar()
-    frequencies = ingredient_frequencies(silver).withColumn("is_everywhere", F.col("doc_freq") == n_products)
-    shape = frequencies.agg(
-        F.count("*").alias("n_ingredients"),
-        F.coalesce(F.sum(F.when(~F.col("is_everywhere"), F.col("doc_freq"))), F.lit(0)).alias("n_nonzero"),
-    ).select(n_products.alias("n_products"), "n_ingredients", "n_nonzero")
+    histogram = ingredient_frequencies(silver).groupBy("doc_freq").agg(F.count("*").alias("n"), F.sum("n_first").alias("n_first"))
+    n_products = F.sum("n_first")
+    n_everywhere = F.when(F.max("doc_freq") == n_products, F.max_by("n", "doc_freq")).otherwise(0)
+    shape = histogram.agg(
+        n_products.alias("n_products"),
+        F.sum("n").alias("n_ingredients"),
+        (F.sum(F.col("doc_freq") * F.col("n")) - n_everywhere * n_products).alias("n_nonzero"),
+    ).fillna(0)
     n_cells = F.col("n_products").cast("double") * F.col("n_ingredients")
     return shape.withColumn("pct_zero", 100 * (1 - F.try_divide(F.col("n_nonzero"), n_cells)))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formulary.operators.weights import effective_position, ingredient_frequencies
+from formulary.operators.weights import distinct_cells, effective_position, ingredient_frequencies
 from formulary.scaling.ranking import first_per_group
 from formulary.scaling.skew import fixed_partitions
 from formulary.scaling.staging import stage, stage_lookup, stage_measured
@@ -21,7 +21,7 @@ def ingredient_spelling_variants(silver: DataFrame, min_ratio: int = 5) -> DataF
     """
     if min_ratio <= 1:
         raise ValueError("min_ratio must be above 1, or a name could be suggested for itself")
-    names = stage(fixed_partitions(ingredient_frequencies(silver), "ingredient"))
+    names = stage(fixed_partitions(ingredient_frequencies(silver).drop("n_first"), "ingredient"))
     gaps = names.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("ingredient")))).select(
         *names.columns, _gap_pattern(F.col("ingredient"), F.col("cut")).alias("pattern")
     )
@@ -75,8 +75,7 @@ def _doubled(walks: DataFrame) -> DataFrame:
 def apply_synonym_dictionary(silver: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each product's list under the preferred names, merged and numbered again from 1."""
     preferred = stage_lookup(resolve_synonyms(dictionary))
-    rows = silver.select("product_id", F.col("ingredient").alias("spelling"), "position").distinct()
-    renamed = rows.join(preferred, "spelling", "left").repartition("product_id")
+    renamed = distinct_cells(silver).withColumnRenamed("ingredient", "spelling").join(preferred, "spelling", "left")
     merged = renamed.groupBy("product_id", F.coalesce("preferred", "spelling").alias("ingredient")).agg(
         F.min(effective_position()).alias("position"), F.count("*").cast("int").alias("n_spellings")
     )

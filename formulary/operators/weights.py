@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formulary.functions.vectors import NORM_GUARD, squared_norm, suffix_norms
 from formulary.scaling.ranking import first_per_group
-from formulary.scaling.staging import stage, stage_lookup
+from formulary.scaling.staging import sized_for_join, stage, stage_lookup, stage_measured, total_bytes
 
 PRODUCT_FIELDS = ("source", "brand", "product_name", "price_eur", "url")
 # Where an ingredient without a readable position is taken to stand.
@@ -37,33 +37,61 @@ def product_dimension(silver: DataFrame) -> DataFrame:
     return per_product(silver, PRODUCT_FIELDS, F.array_size(F.collect_set("ingredient")).alias("n_ingredients"))
 
 
-def with_idf(frequencies: DataFrame) -> DataFrame:
-    """Add the unsmoothed ``idf`` to rows with ``doc_freq`` and ``n_products``."""
-    return frequencies.withColumn("idf", F.log(F.col("n_products") / F.col("doc_freq")))
+def count_mentions(mentions: DataFrame, scope: Sequence[str], is_first: Column) -> DataFrame:
+    """Per ingredient, the lists that have it (``doc_freq``) and those that start with it (``n_first``).
+
+    Every list starts exactly once, so the sum of ``n_first`` is the number of products, without a
+    second pass over the rows.
+    """
+    counts = F.count("*").alias("doc_freq"), F.count_if(is_first).alias("n_first")
+    return mentions.groupBy(*scope, "ingredient").agg(*counts)
 
 
 def ingredient_frequencies(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """How many distinct products have each ingredient, as ``doc_freq``."""
-    return silver.groupBy(*scope, "ingredient").agg(F.count_distinct("product_id").alias("doc_freq"))
+    """`count_mentions` for silver rows, of which repeats count once. One row per product is shuffled."""
+    lists = silver.groupBy("product_id", *scope).agg(F.sort_array(F.collect_set("ingredient")).alias("names"))
+    mentions = lists.select(*scope, F.posexplode("names").alias("place", "ingredient"))
+    return count_mentions(mentions, scope, F.col("place") == 0)
 
 
-def ingredient_idf(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """How rare each ingredient is among the products of both shops: ``doc_freq`` and ``idf``."""
-    frequencies = ingredient_frequencies(silver, scope)
-    totals = silver.groupBy(*scope).agg(F.count_distinct("product_id").alias("n_products"))
+def with_idf(frequencies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``n_products`` and the unsmoothed ``idf`` to the result of `count_mentions`, which is read twice."""
+    totals = frequencies.groupBy(*scope).agg(F.sum("n_first").alias("n_products"))
     counted = frequencies.join(totals, [*scope]) if scope else frequencies.withColumn("n_products", totals.scalar())
-    return with_idf(counted).drop("n_products")
+    return counted.drop("n_first").withColumn("idf", _idf(F.col("n_products")))
+
+
+def _idf(n_products: Column) -> Column:
+    return F.log(n_products / F.col("doc_freq"))
+
+
+def ingredient_idf(silver: DataFrame) -> DataFrame:
+    """How rare each ingredient is among the products of both shops: ``doc_freq`` and ``idf``."""
+    return with_idf(stage(ingredient_frequencies(silver))).drop("n_products")
 
 
 def number_terms(frequencies: DataFrame, *key: str) -> DataFrame:
-    """A staged lookup that gives each key a ``term`` number, ascending with its ``doc_freq``."""
-    ordered = frequencies.orderBy("doc_freq", *key)
-    return stage_lookup(ordered.withColumn("term", F.monotonically_increasing_id()))
+    """A staged lookup that gives each key a ``term`` number, ascending from rare to common."""
+    return stage_lookup(_with_term_numbers(frequencies, key))
+
+
+def _with_term_numbers(frequencies: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Searches are exact under any order of terms and fast under a rough one, so no global sort is needed.
+
+    The high bits hold the frequency in quarter octaves, the low ones a serial number.
+    """
+    band = F.floor(4 * F.log2("doc_freq"))
+    return frequencies.sortWithinPartitions(*key).withColumn("term", F.shiftleft(band, 55) + F.monotonically_increasing_id())
 
 
 def build_vocabulary(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """`ingredient_idf` as a staged lookup, with term numbers that ascend from rare to common."""
-    return number_terms(ingredient_idf(silver, scope), *scope, "ingredient")
+    """A staged lookup with the ``doc_freq``, ``idf`` and ``term`` number of every ingredient."""
+    numbered = _with_term_numbers(ingredient_frequencies(silver, scope), [*scope, "ingredient"])
+    if scope:
+        return stage_lookup(with_idf(stage(numbered), scope))
+    staged, measured = stage_measured(numbered, n_products=F.sum("n_first"), n_bytes=total_bytes(numbered))
+    weighted = staged.drop("n_first").withColumn("idf", _idf(F.lit(measured["n_products"])))
+    return sized_for_join(weighted, measured["n_bytes"])
 
 
 def attach_idf(rows: DataFrame, idf: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -82,15 +110,20 @@ def l2_normalize(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.col("tfidf") / (norm + NORM_GUARD))
 
 
+def distinct_cells(silver: DataFrame) -> DataFrame:
+    """The distinct ``(product_id, ingredient, position)``, partitioned by product for the steps that follow."""
+    lists = per_product(silver, [], F.collect_set(F.struct("ingredient", "position")).alias("cells"))
+    return lists.select("product_id", F.inline("cells"))
+
+
 def weighted_rows(silver: DataFrame, idf: DataFrame) -> DataFrame:
     """One row per product and ingredient, with its ``position`` and every step up to its ``weight``."""
-    cells = silver.select("product_id", "ingredient", "position").distinct()
-    return l2_normalize(tfidf_weights(attach_idf(cells, idf)))
+    return l2_normalize(tfidf_weights(attach_idf(distinct_cells(silver), idf)))
 
 
 def product_vectors(silver: DataFrame) -> DataFrame:
     """The weight matrix as a sparse table, with one row per product and ingredient."""
-    weighted = weighted_rows(silver, stage_lookup(ingredient_idf(silver)))
+    weighted = weighted_rows(silver, build_vocabulary(silver))
     return weighted.select("product_id", "ingredient", "tf", "idf", "tfidf", "weight")
 
 

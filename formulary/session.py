@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Per-product lists are small, so many of them fit in memory before sorting pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # A refresh compiles more classes than the default cache holds, and streams and loops reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than planning most of the jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

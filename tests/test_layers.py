@@ -35,7 +35,7 @@ def warehouse(spark, awkward_dir, tmp_path) -> Warehouse:
 @pytest.mark.parametrize("kind", [bronze.PREMIUM_LISTING, bronze.PREMIUM_DETAIL], ids=lambda kind: kind.file_name)
 def test_csv_files_change_no_value(spark, tmp_path, kind):
     # Nonsense made up for the test, from the characters that CSV dialects treat specially.
-    pieces = [*"\"\"\;,\n\r\t #'\xa0\x00a€", "\r\n", "null", "\N{BYTE ORDER MARK}"]
+    pieces = [*"\"\";,\\\n\r\t #'\xa0\x00a€", "\r\n", "null", "\N{BYTE ORDER MARK}"]
     pick = random.Random(0)
 
     def value() -> str | None:
