@@ -18,13 +18,15 @@ from formulary.functions.vectors import dot_product, score_step, vector_fingerpr
 from formulary.matching.kernel import best_eligible
 from formulary.matching.tiles import SLACK, post_to_terms, score_across
 from formulary.scaling.ranking import Order, top_per_group
-from formulary.scaling.staging import stage, stage_lookup, stage_measured
+from formulary.scaling.staging import stage, stage_counted_lookup, stage_lookup, stage_measured
 from formulary.schemas import DOUBLE
 
 TILE_COLUMNS = ("cell", "level", "id", "brand", "price", "floor", "terms", "weights")
 # Champions kept beyond the number of matches, in case some are identical to the query.
 SPARE_CHAMPIONS = 1
 POOL_GROWTH = 8
+# Fewer copies than this cost less to score than to thin out.
+CROWD_SIZE = 16
 
 
 def as_queries(vectors: DataFrame, **columns: Column) -> DataFrame:
@@ -52,6 +54,17 @@ def brand_proof_head(frame: DataFrame, group: Sequence[str], order: Order, n: in
     return top_per_group(per_brand, group, order, 2 * n, "_place").drop("_place")
 
 
+def _thinned(candidates: DataFrame, n: int) -> DataFrame:
+    """Reduce each crowd of identical vectors to the copies that can be among anyone's first ``n``."""
+    keyed = candidates.withColumn("_vector", vector_fingerprint())
+    crowds = keyed.groupBy("_vector").count().filter(F.col("count") >= CROWD_SIZE)
+    crowds, n_crowds = stage_counted_lookup(crowds.select("_vector"))
+    if not n_crowds:
+        return candidates
+    survivors = brand_proof_head(keyed.join(crowds, "_vector", "left_semi"), ["_vector", "price"], ["id"], n)
+    return stage(keyed.join(crowds, "_vector", "left_anti").unionByName(survivors).drop("_vector"))
+
+
 def rank_matches(pairs: DataFrame, n: int) -> DataFrame:
     """Number each ``left_id``'s ``n`` best pairs, by score at nine places and then ``right_id``."""
     return top_per_group(pairs, ["left_id"], [score_step(F.col("score")).desc(), "right_id"], n)
@@ -61,25 +74,25 @@ class CandidateIndex:
     """Candidates that are prepared once and can then be searched any number of times.
 
     A candidate is eligible for a query if its brand differs (two nulls are equal), its price is
-    lower and their score is below ``max_score``.
+    lower and their score is below ``max_score``. Both sides are read several times, so stage them.
     """
 
     def __init__(self, candidates: DataFrame, n: int, max_score: float):
         self.n = n
         self.max_score = max_score
-        keyed = candidates.withColumn("_vector", vector_fingerprint())
-        self.candidates = stage(brand_proof_head(keyed, ["_vector", "price"], ["id"], n).drop("_vector"))
+        self.candidates = _thinned(candidates, n)
 
     def search(self, queries: DataFrame, fill: bool = False) -> DataFrame:
         """The ``(left_id, right_id, score, rank)`` of each query's best eligible candidates.
 
         Candidates that score 0 are ranked only with ``fill``.
         """
-        floored = stage(self._with_floors(queries))
+        has_no_floor = F.col("floor") == 0
+        floored, measured = stage_measured(self._with_floors(queries), n_short=F.count_if(has_no_floor))
         pairs = self._contenders(floored)
-        if fill:
+        if fill and measured["n_short"]:
             is_zero = score_step(F.col("score")) == 0
-            first_by_id = self._first_eligible(floored.filter(F.col("floor") == 0), 4 * self.n)
+            first_by_id = self._first_eligible(floored.filter(has_no_floor), 4 * self.n)
             pairs = pairs.filter(~is_zero).unionByName(first_by_id.filter(is_zero))
         return rank_matches(pairs, self.n)
 
@@ -141,8 +154,8 @@ class CandidateIndex:
         that finds most of those ineligible.
         """
         member = F.struct("id", "brand", "price", "terms", "weights")
-        pools = brand_proof_head(self.candidates, ["scope"], ["id"], depth).groupBy("scope")
-        pools = pools.agg(F.sort_array(F.collect_list(member)).alias("pool"))
+        heads = brand_proof_head(self.candidates, ["scope"], ["id"], depth)
+        pools = stage_lookup(heads.groupBy("scope").agg(F.sort_array(F.collect_list(member)).alias("pool")))
 
         def scored(other: Column) -> Column:
             score = dot_product(F.col("terms"), F.col("weights"), other["terms"], other["weights"])
@@ -152,7 +165,7 @@ class CandidateIndex:
             return (pair["score"] < self.max_score) & (pair["price"] < F.col("price"))
 
         tried = F.slice(F.filter("pool", lambda other: ~other["brand"].eqNullSafe(F.col("brand"))), 1, depth)
-        outcomes = queries.join(pools, "scope", "left").select(
+        outcomes = queries.join(pools, "scope").select(
             *queries.columns,
             (F.array_size(tried) == depth).alias("has_more"),
             F.slice(F.filter(F.transform(tried, scored), eligible), 1, self.n).alias("found"),

@@ -25,6 +25,8 @@ from formulary.schemas import record
 # 2,000 ordinary products, whose score matrix takes 32 MB.
 BLOCK_LOAD = 110_000
 ROW_LOAD = 32
+# Into how many steps the levels from 0 to 1 are sorted.
+N_BANDS = 8
 # Bounds are loosened by this much, which covers both rounding error and ties at nine places.
 SLACK = 2e-9
 
@@ -40,35 +42,44 @@ def score_across(left: DataFrame, right: DataFrame, select: Selection, **measure
     """Let the left postings of each cell meet its right postings, and return the pairs selected.
 
     Both sides have ``cell``, ``level``, ``id``, ``terms``, ``weights`` and whatever the selection
-    reads. A pair can only matter if the right ``level`` is at least the left one.
+    reads. A pair can only matter if the right ``level`` is at least the left one. Each side is
+    therefore lined up with its most promising postings first before it is cut into blocks, and only
+    the staircase of tiles in which such pairs can occur is built.
     """
+    is_right, level, band = F.col("is_right"), F.col("level"), F.col("band")
     postings = left.withColumn("is_right", F.lit(False)).unionByName(right.withColumn("is_right", F.lit(True)))
-    is_right, level = F.col("is_right"), F.col("level")
-    cells = postings.groupBy("cell").agg(
+    height = F.greatest(F.least(F.floor(level * N_BANDS), F.lit(N_BANDS - 1)), F.lit(0)).cast("int")
+    banded = postings.withColumn("band", F.when(is_right, N_BANDS - 1 - height).otherwise(height))
+
+    def loads_before_each_band(side: Column) -> Column:
+        return F.array(*(F.sum(F.when(side & (band < edge), _load()).otherwise(0)) for edge in range(N_BANDS + 1)))
+
+    cells = banded.groupBy("cell").agg(
         F.min(F.when(~is_right, level)).alias("needed"),
         F.max(F.when(is_right, level)).alias("offered"),
-        _blocks_of(~is_right).alias("left_blocks"),
-        _blocks_of(is_right).alias("right_blocks"),
+        loads_before_each_band(~is_right).alias("left_loads"),
+        loads_before_each_band(is_right).alias("right_loads"),
     )
-    useful = postings.join(stage_lookup(cells.filter(F.col("offered") >= F.col("needed"))), "cell").filter(
+    useful = banded.join(stage_lookup(cells.filter(F.col("offered") >= F.col("needed"))), "cell").filter(
         F.when(is_right, level >= F.col("needed")).otherwise(level <= F.col("offered"))
     )
-    own = _block_among(F.when(is_right, F.col("right_blocks")).otherwise(F.col("left_blocks")))
-    n_other = F.when(is_right, F.col("left_blocks")).otherwise(F.col("right_blocks"))
-    tiled = useful.withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1))).select(
+    own_loads = F.when(is_right, F.col("right_loads")).otherwise(F.col("left_loads"))
+    other_loads = F.when(is_right, F.col("left_loads")).otherwise(F.col("right_loads"))
+    own, other = _block_between(own_loads[band], own_loads[band + 1]), F.col("other")
+    tiled = useful.withColumn("other", _each_block_of(other_loads[N_BANDS - band])).select(
         *(name for name in postings.columns if name != "level"),
-        F.when(is_right, F.col("other")).otherwise(own).alias("left_block"),
-        F.when(is_right, own).otherwise(F.col("other")).alias("right_block"),
+        F.when(is_right, other).otherwise(own).alias("left_block"),
+        F.when(is_right, own).otherwise(other).alias("right_block"),
     )
     return _select(tiled, select, measures, one_sided=False)
 
 
 def score_within(postings: DataFrame, select: Selection, **measures: DataType) -> DataFrame:
     """Let the postings of each cell meet one another, over the upper half of the grid."""
-    cells = postings.groupBy("cell").agg(F.count("*").alias("members"), _blocks_of(F.lit(True)).alias("blocks"))
+    cells = postings.groupBy("cell").agg(F.count("*").alias("members"), F.sum(_load()).alias("load"))
     useful = postings.join(stage_lookup(cells.filter(F.col("members") > 1).drop("members")), "cell")
-    own, other = _block_among(F.col("blocks")), F.col("other")
-    tiled = useful.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    own, other = _block_between(F.lit(0), F.col("load")), F.col("other")
+    tiled = useful.withColumn("other", _each_block_of(F.col("load"))).select(
         *postings.columns,
         (own > other).alias("is_right"),
         F.least(own, other).alias("left_block"),
@@ -77,12 +88,17 @@ def score_within(postings: DataFrame, select: Selection, **measures: DataType) -
     return _select(tiled, select, measures, one_sided=True)
 
 
-def _blocks_of(side: Column) -> Column:
-    return F.ceil(F.sum(F.when(side, F.array_size("terms") + ROW_LOAD)) / BLOCK_LOAD)
+def _load() -> Column:
+    return F.array_size("terms") + ROW_LOAD
+
+
+def _block_between(start: Column, end: Column) -> Column:
+    """The block of a posting that stands, by its hash, somewhere within a stretch of load."""
+    return F.floor((start + F.pmod(F.xxhash64("id"), end - start)) / BLOCK_LOAD)
 
 
-def _block_among(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("id"), n_blocks)
+def _each_block_of(load: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(load / BLOCK_LOAD) - 1))
 
 
 def _select(tiled: DataFrame, select: Selection, measures: dict[str, DataType], one_sided: bool) -> DataFrame:

@@ -5,3 +5,22 @@ under ``spark.checkpoint.dir`` and return what they wrote; call `formulary.plans
 `formulary.streaming` to choose the locations. The folder ``sql`` states most results a second time,
 as plain DuckDB SQL that the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formulary.queries import changes, cleaning, crawl, dashboard, ingredients, matching, models, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries, by the names of their functions."""
+    return {
+        name: function
+        for module in (crawl, cleaning, ingredients, matching, dashboard, changes, streams, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -7,7 +7,7 @@ on each side of one key make millions coming out, so these steps measure the key
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.staging import sized_for_join, stage_measured, total_bytes
+from formulary.scaling.staging import stage_counted_lookup
 
 ROWS_PER_LANE = 1000
 MAX_LANES = 4096
@@ -25,12 +25,10 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, keep_unmatched: b
         _lanes_for(F.count_if("_is_left")).alias("_left_lanes"),
         _lanes_for(F.count_if(~F.col("_is_left"))).alias("_right_lanes"),
     )
-    hot = lanes.filter(F.col("_left_lanes") * F.col("_right_lanes") > 1)
-    hot, measured = stage_measured(hot, n_bytes=total_bytes(hot))
-    if not measured["n_bytes"]:
+    hot, n_hot = stage_counted_lookup(lanes.filter(F.col("_left_lanes") * F.col("_right_lanes") > 1))
+    if not n_hot:
         return left.join(right, key, how)
 
-    hot = sized_for_join(hot, measured["n_bytes"])
     left_grid = _dealt(left, hot, key, "_left", "_right")
     right_grid = _dealt(right, hot, key, "_right", "_left").drop("_left_lanes", "_right_lanes")
     joined = left_grid.join(

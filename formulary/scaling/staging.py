@@ -38,8 +38,13 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 def stage_lookup(frame: DataFrame) -> DataFrame:
     """Stage the unique side of a many-to-one join and choose the join by its measured size."""
-    staged, measured = stage_measured(frame, n_bytes=total_bytes(frame))
-    return sized_for_join(staged, measured["n_bytes"])
+    return stage_counted_lookup(frame)[0]
+
+
+def stage_counted_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`stage_lookup`, and the number of rows."""
+    staged, measured = stage_measured(frame, n_bytes=total_bytes(frame), n_rows=F.count("*"))
+    return sized_for_join(staged, measured["n_bytes"]), measured["n_rows"]
 
 
 def sized_for_join(lookup: DataFrame, n_bytes: int) -> DataFrame:

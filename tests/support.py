@@ -3,7 +3,7 @@
 import io
 import math
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formulary.queries import changes, cleaning, crawl, dashboard, ingredients, matching, models, sql, streams
+from formulary.queries import Query, by_name, sql
 from formulary.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -85,9 +85,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(actual, expected)
 
 
-def query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    modules = (changes, cleaning, crawl, dashboard, ingredients, matching, models, streams)
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
+def query(name: str) -> Query:
+    return by_name()[name]
 
 
 def physical_plan(table: DataFrame) -> str:
