@@ -9,6 +9,11 @@ NORM_GUARD = 1e-10
 SCORE_STEPS = 1e9
 
 
+def each_weight() -> Column:
+    """A generator with one row per ``term`` and ``weight`` of a vector."""
+    return F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
+
+
 def squared_norm(weights: Column | str) -> Column:
     """The sum of the squared weights."""
     return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight)

@@ -5,7 +5,7 @@ Models therefore have parameters for the leading terms only, which bounds their
 from sums to which every product contributes, added up by the executors.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from formulary.scaling.skew import fixed_partitions
+from formulary.functions.vectors import each_weight
+from formulary.scaling.skew import shuffle_partitions
 from formulary.schemas import DOUBLE
 
 BASIS_SIZE = 1024
@@ -22,6 +23,10 @@ BASIS_SIZE = 1024
 ROWS_PER_STEP = 2048
 
 Step = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
+# A stretch of a sum, by the sum's key and the index at which the stretch starts.
+Band = tuple[tuple[int, int], np.ndarray]
+_BANDS = "key bigint, start bigint, values binary"
+_BAND_LENGTH = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,7 @@ class Basis:
     @classmethod
     def leading(cls, vectors: DataFrame, importance: Column, size: int = BASIS_SIZE) -> "Basis":
         """The terms that lead by an aggregate over their ``weight`` in all vectors."""
-        cells = vectors.select(F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+        cells = vectors.select(each_weight())
         ranked = cells.groupBy("term").agg(importance.alias("importance")).orderBy(F.desc("importance"), "term")
         return cls(np.sort(np.array([row.term for row in ranked.limit(size).collect()], dtype=np.int64)))
 
@@ -67,45 +72,35 @@ class Basis:
     def totals(self, vectors: DataFrame, step: Step, by: str) -> dict[int, np.ndarray]:
         """`total` for each value of an integer column that has only a few."""
 
-        def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _added(
-                (key, step(matrix[chosen], part.filter(chosen)))
-                for matrix, part in self.matrices(batches)
-                for key in part[by].unique().to_pylist()
-                for chosen in [part[by].to_numpy() == key]
-            )
-
-        # Each core sums its share once, and the sums are added band by band in parallel.
-        shares = vectors.coalesce(vectors.sparkSession.sparkContext.defaultParallelism)
-        partial_sums = shares.mapInArrow(add_slices, _BANDS)
-        bands = fixed_partitions(partial_sums, "key", "band").mapInArrow(_add_bands, _BANDS).toArrow()
-        found: dict[int, list[bytes]] = {}
-        for band in bands.sort_by("band").to_pylist():
-            found.setdefault(band["key"], []).append(band["values"])
-        return {key: np.frombuffer(b"".join(values)) for key, values in found.items()}
-
-
-_BANDS = "key int, band int, values binary"
-_BAND_LENGTH = 1 << 17
-
-
-def _added(terms: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for key, values in terms:
-        sums[key] = sums.get(key, 0.0) + values.ravel()
-    for key, values in sums.items():
-        for start in range(0, len(values), _BAND_LENGTH):
-            yield _band(key, start, values[start : start + _BAND_LENGTH])
-
-
-def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Band]:
+            for matrix, part in self.matrices(batches):
+                keys = part[by].to_numpy()
+                for key in np.unique(keys).tolist():
+                    values = step(matrix[keys == key], part.filter(keys == key)).ravel()
+                    for start in range(0, len(values), _BAND_LENGTH):
+                        yield (key, start), values[start : start + _BAND_LENGTH]
+
+        # Each task sums its share, and those sums are added band by band in parallel.
+        shares = vectors.coalesce(shuffle_partitions(vectors)).sortWithinPartitions(by)
+        partial_sums = shares.mapInArrow(lambda batches: _added(by_slice(batches)), _BANDS)
+        sums = partial_sums.repartition("key", "start").mapInArrow(lambda batches: _added(_bands(batches)), _BANDS)
+        bands = dict(_bands(sums.toArrow().sort_by("start").to_batches()))
+        keys = {key for key, _ in bands}
+        return {key: np.concatenate([values for (owner, _), values in bands.items() if owner == key]) for key in keys}
+
+
+def _added(bands: Iterator[Band]) -> Iterator[pa.RecordBatch]:
     sums: dict[tuple[int, int], np.ndarray] = {}
-    for batch in batches:
-        for key, band, values in zip(*(column.to_pylist() for column in batch.columns)):
-            sums[key, band] = sums.get((key, band), 0.0) + np.frombuffer(values)
-    return (_band(*place, values) for place, values in sums.items())
+    for place, values in bands:
+        if place in sums:
+            sums[place] += values
+        else:
+            sums[place] = values.copy()
+    for (key, start), values in sums.items():
+        yield pa.record_batch({"key": [key], "start": [start], "values": [values.tobytes()]})
 
 
-def _band(key: int, start: int, values: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.array([key], pa.int32()), pa.array([start], pa.int32()), pa.array([values.tobytes()])]
-    return pa.record_batch(columns, names=["key", "band", "values"])
+def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[Band]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield (row["key"], row["start"]), np.frombuffer(row["values"])

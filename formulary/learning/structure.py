@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formulary.functions.vectors import each_weight
 from formulary.learning.basis import Basis
 from formulary.scaling.staging import stage, stage_lookup
 
@@ -84,7 +85,7 @@ def _with_exact_distances(members: DataFrame) -> DataFrame:
     """Distances to centres over all ingredients, which stay a table because the vocabulary grows."""
     # Both broadcast tables have one row per cluster.
     sizes = F.broadcast(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    cells = members.select("product_id", "cluster_id", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+    cells = members.select("product_id", "cluster_id", each_weight())
     totals = cells.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total")).join(sizes, "cluster_id")
     centres = stage_lookup(totals.withColumn("mean", F.col("total") / F.col("cluster_size")).drop("total"))
     norms = F.broadcast(centres.groupBy("cluster_id", "cluster_size").agg(F.sum(F.pow("mean", 2)).alias("norm")))
@@ -93,5 +94,5 @@ def _with_exact_distances(members: DataFrame) -> DataFrame:
         .groupBy("product_id", "cluster_id")
         .agg(F.sum(F.col("weight") * (F.col("weight") - 2 * F.col("mean"))).alias("own"))
     )
-    distance = F.greatest(F.col("own") + F.col("norm"), F.lit(0.0))
-    return own_terms.join(norms, "cluster_id").select("product_id", "cluster_id", "cluster_size", distance.alias("distance"))
+    distance = F.greatest(F.col("own") + F.col("norm"), F.lit(0.0)).alias("distance")
+    return own_terms.join(norms, "cluster_id").select("product_id", "cluster_id", "cluster_size", distance)

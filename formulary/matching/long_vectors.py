@@ -12,7 +12,7 @@ from formulary.matching.search import rank_matches
 from formulary.matching.tiles import SLACK
 from formulary.scaling.ranking import running_total, top_per_group
 from formulary.scaling.skew import balanced_join
-from formulary.scaling.staging import stage
+from formulary.scaling.staging import stage, stage_lookup
 
 
 def unit_rows(rows: DataFrame, *vector_key: str) -> DataFrame:
@@ -32,16 +32,16 @@ def best_long_matches(left: DataFrame, right: DataFrame, n: int) -> DataFrame:
         rows.select("term", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "weight", "reach")))
         for side, rows in (("left", left), ("right", right))
     )
-    champions = top_per_group(right, ["term"], [F.desc("right_weight"), "right_id"], n + 1)
+    champions = stage_lookup(top_per_group(right, ["term"], [F.desc("right_weight"), "right_id"], n + 1))
     floors = _nth_best(_summed(left.join(champions, "term")), n)
     # Any tolerance below the floor is exact; half of it balances the two joins that follow.
     tolerance = F.coalesce(F.col("nth_best") / 2, F.lit(0.0))
     tolerant = left.join(floors, "left_id", "left").select(*left.columns, tolerance.alias("tolerance"))
-    probes = stage(tolerant.filter(F.col("left_reach") >= F.col("tolerance")))
+    probes = tolerant.filter(F.col("left_reach") >= F.col("tolerance"))
 
     # From the first term that is skipped on, a pair can gain less than the tolerance.
-    telling = balanced_join(probes, right, "term").filter(F.col("left_reach") * F.col("right_reach") >= F.col("tolerance"))
-    partial = stage(_summed(telling, "tolerance"))
+    still_matters = F.col("left_reach") * F.col("right_reach") >= F.col("tolerance")
+    partial = stage(_summed(balanced_join(probes, right, "term").filter(still_matters), "tolerance"))
     contenders = partial.join(_nth_best(partial, n), "left_id", "left").filter(
         F.col("score") + F.col("tolerance") + SLACK >= F.coalesce("nth_best", F.lit(0.0))
     )
@@ -56,4 +56,4 @@ def _summed(shared_terms: DataFrame, *kept: str) -> DataFrame:
 
 def _nth_best(pairs: DataFrame, n: int) -> DataFrame:
     best = top_per_group(pairs, ["left_id"], [F.desc("score")], n)
-    return best.filter(F.col("rank") == n).select("left_id", F.col("score").alias("nth_best"))
+    return stage_lookup(best.filter(F.col("rank") == n).select("left_id", F.col("score").alias("nth_best")))

@@ -9,12 +9,12 @@
 
 import math
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.functions.vectors import dot_product, score_step, vector_fingerprint
+from formulary.functions.vectors import dot_product, each_weight, score_step, vector_fingerprint
 from formulary.matching.kernel import best_eligible
 from formulary.matching.tiles import SLACK, post_to_terms, score_across
 from formulary.scaling.ranking import Order, top_per_group
@@ -65,6 +65,20 @@ def _thinned(candidates: DataFrame, n: int) -> DataFrame:
     return stage(keyed.join(crowds, "_vector", "left_anti").unionByName(survivors).drop("_vector"))
 
 
+def _champions(candidates: DataFrame, n: int) -> DataFrame:
+    """Per term and price bracket, the candidates that weigh the term most, heaviest first."""
+    weighted = candidates.select(
+        # A clash of hashes can only hide a champion, which lowers a floor but loses no match.
+        F.xxhash64("brand").alias("brand"),
+        "price",
+        F.floor(F.log2(F.col("price") + 1)).alias("bracket"),
+        each_weight(),
+    )
+    heaviest = brand_proof_head(weighted, ["term", "bracket"], [F.desc("weight")], n + SPARE_CHAMPIONS)
+    listed = F.sort_array(F.collect_list(F.struct("weight", "brand", "price")), asc=False)
+    return stage_lookup(heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket"))
+
+
 def rank_matches(pairs: DataFrame, n: int) -> DataFrame:
     """Number each ``left_id``'s ``n`` best pairs, by score at nine places and then ``right_id``."""
     return top_per_group(pairs, ["left_id"], [score_step(F.col("score")).desc(), "right_id"], n)
@@ -81,6 +95,7 @@ class CandidateIndex:
         self.n = n
         self.max_score = max_score
         self.candidates = _thinned(candidates, n)
+        self.champions = _champions(self.candidates, n)
 
     def search(self, queries: DataFrame, fill: bool = False) -> DataFrame:
         """The ``(left_id, right_id, score, rank)`` of each query's best eligible candidates.
@@ -107,27 +122,8 @@ class CandidateIndex:
         offers = offers.withColumn("floor", F.lit(0.0))
         return score_across(needs.select(*TILE_COLUMNS), offers.select(*TILE_COLUMNS), select, score=DOUBLE)
 
-    @cached_property
-    def _champions(self) -> DataFrame:
-        """Per term and price bracket, the candidates that weigh the term most, heaviest first."""
-        weighted = self.candidates.select(
-            # A clash of hashes can only hide a champion, which lowers a floor but loses no match.
-            F.xxhash64("brand").alias("brand"),
-            "price",
-            F.floor(F.log2(F.col("price") + 1)).alias("bracket"),
-            F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"),
-        )
-        heaviest = brand_proof_head(weighted, ["term", "bracket"], [F.desc("weight")], self.n + SPARE_CHAMPIONS)
-        listed = F.sort_array(F.collect_list(F.struct("weight", "brand", "price")), asc=False)
-        return stage_lookup(heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket"))
-
     def _with_floors(self, queries: DataFrame) -> DataFrame:
-        weighted = queries.select(
-            "id",
-            F.xxhash64("brand").alias("brand"),
-            "price",
-            F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"),
-        )
+        weighted = queries.select("id", F.xxhash64("brand").alias("brand"), "price", each_weight())
         # Unit vectors that differ this much in one weight cannot reach max_score.
         margin = math.sqrt(2 * max(1 + SLACK - self.max_score, 0))
 
@@ -140,7 +136,7 @@ class CandidateIndex:
 
         nth_weight = F.get(F.filter("champions", surely_eligible), self.n - 1)["weight"]
         floors = (
-            weighted.join(self._champions, "term")
+            weighted.join(self.champions, "term")
             .groupBy("id")
             .agg(F.max(F.col("weight") * nth_weight).alias("floor"))
         )

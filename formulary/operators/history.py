@@ -141,7 +141,8 @@ def reformulation_events(drops: DataFrame) -> DataFrame:
     new = F.col("names")
     # Skipping empty lists in the window, not by a filter before it, keeps each text tokenised once.
     usable = F.when(F.array_size(new) > 0, F.struct("drop_date", new))
-    compared = lists.withColumn("before", F.last(usable, True).over(_by_week().rowsBetween(Window.unboundedPreceding, -1)))
+    earlier_weeks = _by_week().rowsBetween(Window.unboundedPreceding, -1)
+    compared = lists.withColumn("before", F.last(usable, ignorenulls=True).over(earlier_weeks))
     old = F.col("before.names")
     return compared.filter(usable["names"] != old).select(
         *OFFER,

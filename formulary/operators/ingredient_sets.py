@@ -60,8 +60,8 @@ def frequent_ingredient_sets(
         levels.append(frequent.select(F.array(*places).alias("terms"), "n_products"))
 
     members = reduce(DataFrame.union, levels).withColumn("term", F.explode("terms")).join(items, "term")
-    sets = members.groupBy("source", "shop_size", "terms", "n_products").agg(F.collect_list("ingredient").alias("names"))
-    return sets.select(
+    sets = members.groupBy("source", "shop_size", "terms", "n_products")
+    return sets.agg(F.collect_list("ingredient").alias("names")).select(
         "source",
         F.array_join(F.sort_array("names"), "|").alias("ingredient_set"),
         F.array_size("names").alias("set_size"),

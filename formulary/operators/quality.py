@@ -103,7 +103,8 @@ def layer_profile(silver: DataFrame) -> DataFrame:
 
 def matrix_sparsity(silver: DataFrame) -> DataFrame:
     """The shape of the weight matrix and its share of zeros; an ingredient in every product is one."""
-    histogram = ingredient_frequencies(silver).groupBy("doc_freq").agg(F.count("*").alias("n"), F.sum("n_first").alias("n_first"))
+    equally_common = ingredient_frequencies(silver).groupBy("doc_freq")
+    histogram = equally_common.agg(F.count("*").alias("n"), F.sum("n_first").alias("n_first"))
     n_products = F.sum("n_first")
     n_everywhere = F.when(F.max("doc_freq") == n_products, F.max_by("n", "doc_freq")).otherwise(0)
     shape = histogram.agg(

@@ -80,8 +80,8 @@ def _with_term_numbers(frequencies: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The high bits hold the frequency in quarter octaves, the low ones a serial number.
     """
-    band = F.floor(4 * F.log2("doc_freq"))
-    return frequencies.sortWithinPartitions(*key).withColumn("term", F.shiftleft(band, 55) + F.monotonically_increasing_id())
+    term = F.shiftleft(F.floor(4 * F.log2("doc_freq")), 55) + F.monotonically_increasing_id()
+    return frequencies.sortWithinPartitions(*key).withColumn("term", term)
 
 
 def build_vocabulary(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -65,12 +65,14 @@ def extract_budget_listings(spark: SparkSession, pages_path: str, output: str) -
 
 def extract_premium_details(spark: SparkSession, pages_path: str, output: str, state: str) -> DetailReport:
     """Write the premium detail file. ``state`` keeps finished records, so a restart skips their pages."""
-    return _extract_details(spark, pages_path, output, state, extraction.extract_ingredient_pages, bronze.PREMIUM_DETAIL)
+    extract = extraction.extract_ingredient_pages
+    return _extract_details(spark, pages_path, output, state, extract, bronze.PREMIUM_DETAIL)
 
 
 def extract_budget_details(spark: SparkSession, pages_path: str, output: str, state: str) -> DetailReport:
     """Write the budget detail file. ``state`` keeps finished records, so a restart skips their pages."""
-    return _extract_details(spark, pages_path, output, state, extraction.extract_product_pages, bronze.BUDGET_DETAIL)
+    extract = extraction.extract_product_pages
+    return _extract_details(spark, pages_path, output, state, extract, bronze.BUDGET_DETAIL)
 
 
 def _extract_details(
@@ -83,15 +85,18 @@ def _extract_details(
 ) -> DetailReport:
     pages = watch(spark, pages_path, schemas.SHOP_PAGES, PAGE_FILES_PER_BATCH)
     finished = VersionedTable(spark, f"{state}/finished", extract(pages).schema)
-    process_available(pages, f"{state}/checkpoint", lambda batch, number: finished.write(extract(spread(batch)), number))
 
+    def keep_finished(batch: DataFrame, batch_id: int) -> None:
+        finished.write(extract(spread(batch)), batch_id)
+
+    process_available(pages, f"{state}/checkpoint", keep_finished)
     records = stage(extraction.each_page_once(finished.read_all()))
     bronze.write_bronze_csv(records, output, kind)
     failed_urls_path = f"{state}/failed_urls"
     bronze.write_csv(records.filter(~succeeded()).select("url"), failed_urls_path)
-    outcomes = extraction_outcomes(records).first()
-    log.info("%s pages: %d read, %d failed and listed in %s", kind.source, outcomes.n_ok, outcomes.n_failed, failed_urls_path)
-    return DetailReport(records, outcomes.n_ok, outcomes.n_failed, failed_urls_path)
+    _, n_ok, n_failed = extraction_outcomes(records).first()
+    log.info("%s pages: %d read, %d failed and listed in %s", kind.source, n_ok, n_failed, failed_urls_path)
+    return DetailReport(records, n_ok, n_failed, failed_urls_path)
 
 
 def write_merged_budget(listings: DataFrame, details: DataFrame, output: str) -> DataFrame:

@@ -53,7 +53,8 @@ def selector_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_land_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every upload, copy those that pass into a raw folder, and return the findings."""
-    return uploads.validate_and_land_uploads(spread(read_table(spark, data_dir, "upload_files")), new_folder(spark, "raw"))
+    files = spread(read_table(spark, data_dir, "upload_files"))
+    return uploads.validate_and_land_uploads(files, new_folder(spark, "raw"))
 
 
 def read_bronze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,4 +59,5 @@ def ingredient_spelling_variants(spark: SparkSession, data_dir: str) -> DataFram
 
 def apply_synonym_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient lists, rewritten with the user's synonym dictionary."""
-    return spellings.apply_synonym_dictionary(silver_rows(spark, data_dir), read_table(spark, data_dir, "ingredient_synonyms"))
+    dictionary = read_table(spark, data_dir, "ingredient_synonyms")
+    return spellings.apply_synonym_dictionary(silver_rows(spark, data_dir), dictionary)

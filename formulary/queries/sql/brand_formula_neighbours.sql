@@ -1,6 +1,7 @@
 -- uses: product_dimension, product_vectors
 WITH branded AS (
-    SELECT product_id, source, upper(replace(brand, 'ß', 'SS')) AS name, count(*) OVER (PARTITION BY source, name) AS size
+    SELECT product_id, source, upper(replace(brand, 'ß', 'SS')) AS name,
+        count(*) OVER (PARTITION BY source, name) AS size
     FROM product_dimension
     WHERE brand IS NOT NULL
 ),

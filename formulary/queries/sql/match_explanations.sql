@@ -7,7 +7,11 @@ SELECT
     left_id,
     ingredient,
     right_id,
-    CASE WHEN l.position IS NULL THEN 'right_only' WHEN r.position IS NULL THEN 'left_only' ELSE 'shared' END AS presence,
+    CASE
+        WHEN l.position IS NULL THEN 'right_only'
+        WHEN r.position IS NULL THEN 'left_only'
+        ELSE 'shared'
+    END AS presence,
     l.position AS left_position,
     r.position AS right_position,
     coalesce(l.weight * r.weight, 0) AS contribution

@@ -1,7 +1,8 @@
 -- uses: url_worklist, detail_rows
 WITH listed AS (SELECT source, url, count(*) AS n_listed FROM url_worklist GROUP BY ALL),
 tried AS (
-    SELECT source, regexp_replace(url, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS url, count(*) AS n, bool_or(succeeded) AS done
+    SELECT source, regexp_replace(url, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS url,
+        count(*) AS n, bool_or(succeeded) AS done
     FROM detail_rows
     GROUP BY 1, 2
 )

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.staging import stage, stage_measured
+from formulary.scaling.staging import stage, stage_lookup, stage_measured
 
 EDGES_PER_CHUNK = 500_000
 
@@ -28,8 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Contracting before the shuffle too leaves a hub with one edge per chunk.
         stars = stage(_contracted(_contracted(links).repartition("node")))
-        parents = stars.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("grandparent"))
-        hopped = stars.join(parents, "component", "left").groupBy("node").agg(
+        parents = stars.groupBy("node").agg(F.min("component")).toDF("component", "grandparent")
+        with_grandparents = stars.join(stage_lookup(parents), "component", "left")
+        hopped = with_grandparents.groupBy("node").agg(
             F.collect_set(F.coalesce("grandparent", "component")).alias("components"),
             F.count("grandparent").alias("n_hops"),
         )
@@ -55,7 +56,7 @@ def smallest_connected(n_nodes: int, first: np.ndarray, second: np.ndarray) -> n
 def _contracted(links: DataFrame) -> DataFrame:
     chunk_size = EDGES_PER_CHUNK
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
             chunk.append(batch)
@@ -65,7 +66,7 @@ def _contracted(links: DataFrame) -> DataFrame:
         if chunk:
             yield _stars(pa.concat_batches(chunk))
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(by_chunks, links.schema)
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -6,12 +6,13 @@ range-partitioned into slices, and only one row per slice meets the others of it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formulary.scaling.staging import stage
 
 Order = Sequence[Column | str]
+_SLICE = ["_group", "_slice"]
 
 
 def first_per_group(
@@ -44,24 +45,23 @@ def top_per_group(frame: DataFrame, group: Order, order: Order, n: int, rank: st
     return numbered.filter(F.col(rank) <= n)
 
 
-def number_rows(frame: DataFrame, group: Sequence[str], order: Order, number: str, size: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, group: Sequence[str], order: Order, number: str, size: str, from_first: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's place in its group, from 1, and the size of the group.
 
-    ``order`` must tell the rows of a group apart. An empty ``group`` numbers the whole table.
+    ``order`` must tell the rows of a group apart. An empty ``group`` numbers the whole table. The
+    columns in ``from_first`` take the values of the group's first row throughout.
     """
-    sliced = stage(
-        _sliced(frame, group, order)
-        .sortWithinPartitions(*group, *order)
-        .withColumn("_serial", F.monotonically_increasing_id())
-    )
-    slices = sliced.groupBy("_group", "_slice").agg(
-        F.count("*").alias("_amount"), F.min("_serial").alias("_first")
-    )
-    return _with_offsets(sliced, slices).select(
-        *frame.columns,
-        (F.col("_offset") + F.col("_serial") - F.col("_first") + 1).alias(number),
-        F.col("_total").alias(size),
+    ordered = _sliced(frame, group, order).sortWithinPartitions(*group, *order)
+    sliced = stage(ordered.withColumn("_serial", F.monotonically_increasing_id()))
+    slices = sliced.groupBy(*_SLICE).agg(
+        F.count("*").alias("_amount"), F.min(F.struct("_serial", *from_first)).alias("_start")
     )
+    offsets = _with_offsets(slices).withColumn("_first", F.first("_start").over(_in_slice_order()))
+    placed = sliced.join(offsets, _SLICE, "left").withColumns({name: F.col("_first")[name] for name in from_first})
+    place = F.col("_offset") + F.col("_serial") - F.col("_start._serial") + 1
+    return placed.select(*frame.columns, place.alias(number), F.col("_total").alias(size))
 
 
 def running_total(
@@ -69,9 +69,9 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``amount`` up to and including each row of a group, and over the whole group."""
     sliced = stage(_sliced(frame, group, order))
-    slices = sliced.groupBy("_group", "_slice").agg(F.sum(amount).alias("_amount"))
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return _with_offsets(sliced, slices).select(
+    slices = sliced.groupBy(*_SLICE).agg(F.sum(amount).alias("_amount"))
+    so_far = Window.partitionBy(*_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.join(_with_offsets(slices), _SLICE, "left").select(
         *frame.columns,
         (F.col("_offset") + F.sum(amount).over(so_far)).alias(running),
         F.col("_total").alias(total),
@@ -87,12 +87,12 @@ def _sliced(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     )
 
 
-def _with_offsets(sliced: DataFrame, slices: DataFrame) -> DataFrame:
-    whole = Window.partitionBy("_group")
-    offsets = slices.withColumns(
-        {
-            "_offset": F.sum("_amount").over(whole.orderBy("_slice")) - F.col("_amount"),
-            "_total": F.sum("_amount").over(whole),
-        }
-    )
-    return sliced.join(offsets, ["_group", "_slice"], "left")
+def _in_slice_order() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_slice")
+
+
+def _with_offsets(slices: DataFrame) -> DataFrame:
+    """Add to each slice the ``_amount`` of its group that lies before it, and in all."""
+    before = F.sum("_amount").over(_in_slice_order().rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("_amount").over(Window.partitionBy("_group"))
+    return slices.withColumns({"_offset": F.coalesce(before, F.lit(0)), "_total": total})

@@ -58,9 +58,14 @@ def _dealt(side: DataFrame, hot: DataFrame, key: str, own: str, other: str) -> D
     return fixed_partitions(grid, key, "_left_lane", "_right_lane").hint("merge")
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions the session is set to shuffle into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fixed_partitions(frame: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows that are small but costly, without letting Spark merge the partitions."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame), *keys)
 
 
 def number_copies(frame: DataFrame, number: str) -> DataFrame:

@@ -37,7 +37,11 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def stage_lookup(frame: DataFrame) -> DataFrame:
-    """Stage the unique side of a many-to-one join and choose the join by its measured size."""
+    """Stage the unique side of a many-to-one join and choose the join by its measured size.
+
+    Staging also matters when the lookup is large: adaptive execution cannot split the hot key of a
+    join that reads straight from an aggregation or a window.
+    """
     return stage_counted_lookup(frame)[0]
 
 

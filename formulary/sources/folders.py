@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 from formulary.errors import MissingInputError
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -44,9 +49,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder under the shared root that goes away when the application ends."""
+    """Make an empty folder under the shared root. It lasts until the application or `scratch_scope` ends."""
     path = new_folder(spark, "scratch")
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

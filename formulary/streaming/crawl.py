@@ -109,6 +109,9 @@ class ListingDetailJoin(StreamJob):
             F.explode(F.when(F.col("is_new"), F.array(*meetings)).otherwise(F.array(*meetings[:2]))).alias("meeting"),
         )
         pages = records.filter(F.col("card_no").isNull()).select(
-            F.col("page_id").alias("detail_page_id"), "ingredients", moment.alias("fetched"), meeting(period, F.col("is_new"))
+            F.col("page_id").alias("detail_page_id"),
+            "ingredients",
+            moment.alias("fetched"),
+            meeting(period, F.col("is_new")),
         )
         return balanced_join(cards, pages, "meeting").filter((F.col("fetched") - F.col("listed")).between(0, delay))

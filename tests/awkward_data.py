@@ -151,8 +151,9 @@ def _synonyms() -> dict[str, str]:
 
 
 def _saved_searches() -> list[dict]:
-    searches = [(None, None, None), ("", None, float("nan")), ("%", None, 0.0), ("_", None, -1.0), ("SERUM", "Lux", 0.1)]
-    searches += [("ÉCL", None, 0.15), ("süße", None, 0.35), (" lux", None, 0.6), (None, "", 0.0), ("absent", None, 0.0)]
+    searches = [(None, None, None), ("", None, float("nan")), ("%", None, 0.0), ("_", None, -1.0)]
+    searches += [("SERUM", "Lux", 0.1), ("ÉCL", None, 0.15), ("süße", None, 0.35), (" lux", None, 0.6)]
+    searches += [(None, "", 0.0), ("absent", None, 0.0)]
     return [
         {"search_id": number, "search_text": text, "brand": brand, "min_similarity": minimum}
         for number, (text, brand, minimum) in enumerate(searches)

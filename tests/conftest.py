@@ -19,6 +19,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[3]", settings)

@@ -121,7 +121,7 @@ def tiles(pages):
         def lines(marker):
             return tile.first(data_dmid=marker).text("\n")
 
-        link = first_of(a for a in tile.all("a") if a["href"] and not re.search("cart|wishlist|shoppinglist", a["href"]))
+        link = first_of(a for a in tile.all("a") if not re.search("^$|cart|wishlist|shoppinglist", a["href"]))
         framed = [image for box in tile.all(data_dmid="product-image-container") for image in box.all("img")]
         image = first_of(framed + tile.all("img"))
         name = lines("product-description").removeprefix(lines("product-brand")).strip()
@@ -139,7 +139,8 @@ def tiles(pages):
         }
 
     return [
-        {"page_id": page["page_id"], "tile_no": number} | _on_one_line({"subcategory": page["subcategory"]} | fields(tile))
+        {"page_id": page["page_id"], "tile_no": number}
+        | _on_one_line({"subcategory": page["subcategory"]} | fields(tile))
         for page, tree in _trees(pages, "budget", "listing")
         for number, tile in enumerate(tree.all(data_dmid="product-tile"), 1)
     ]

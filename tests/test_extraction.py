@@ -46,7 +46,8 @@ SCRAPS = [
     '<img src="eager.png"/>',
     *["</div>", "</div>", "</span>", "</a>", "</H1>", "</p>", "<br>", "<span/>", "<!-- <h1>no</h1> -->"],
     '<script>"<div data-dmid="product-tile" data-gtin="1">"</script>',
-    *["Lux", " Day\nCream ", "&nbsp;", "(12)", "3,00&nbsp;&euro;", "4,6 von 5", "bei 480 Bewertungen", "S&#252;&szlig;"],
+    *["Lux", " Day\nCream ", "&nbsp;", "(12)", "3,00&nbsp;&euro;"],
+    *["4,6 von 5", "bei 480 Bewertungen", "S&#252;&szlig;"],
 ]
 
 
@@ -116,7 +117,8 @@ def test_no_text_can_break_a_page(pieces):
 def test_listing_files_are_replaced_and_reported(spark, data_dir, pages, tmp_path):
     pages_path = table_path(data_dir, "shop_pages")
     crawl.extract_premium_listings(spark, pages_path, str(tmp_path))
-    cards = [[card[name] or "" for name in schemas.PREMIUM_LISTING.names] for card in page_model.premium_listings(pages)]
+    columns = schemas.PREMIUM_LISTING.names
+    cards = [[card[name] or "" for name in columns] for card in page_model.premium_listings(pages)]
     assert_same_rows(csv_lines(tmp_path, ";"), cards)
 
     report = crawl.extract_budget_listings(spark, pages_path, str(tmp_path))
@@ -125,7 +127,7 @@ def test_listing_files_are_replaced_and_reported(spark, data_dir, pages, tmp_pat
 
 
 def test_detail_job_resumes_without_reading_finished_pages_again(spark, tmp_path):
-    landing, output, state = (str(tmp_path / name) for name in ("pages", "bronze", "state"))
+    landing, output, state = (str(tmp_path / name) for name in ("pages.parquet", "bronze", "state"))
     first = [page(1, "budget", "detail", '<p data-dmid="product-brand">Basic'), page(2, "budget", "detail", None)]
     deliver(frame(spark, schemas.SHOP_PAGES, first), landing)
     crawl.extract_budget_details(spark, landing, output, state)

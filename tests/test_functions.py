@@ -63,7 +63,8 @@ def test_a_very_long_list_is_read_to_its_end(spark):
 
 def test_tokenising_agrees_with_sql_on_random_text(spark, tmp_path):
     # Nonsense made up for the test, from the fragments that the rules react to.
-    fragments = [*"()(),,,.*|/\\%:;- \t\n\xa0\x1c125", "Ingredients", "inci", "aqua", "(Eau", "Water", "CI ", "ppm", "ß", "Urea"]
+    fragments = [*"()(),,,.*|/\\%:;- \t\n\xa0\x1c125ß"]
+    fragments += ["Ingredients", "inci", "aqua", "(Eau", "Water", "CI ", "ppm", "Urea"]
     pick = random.Random(0)
     texts = ["".join(pick.choices(fragments, k=pick.randint(1, 25))) for _ in range(4000)]
     details = [{"url": str(number), "ingredients": printed} for number, printed in enumerate(texts)]
@@ -99,7 +100,8 @@ def test_rating_needs_a_decimal_and_a_plain_count(spark):
 
 
 def test_product_url_skips_buttons(spark):
-    cases = {"/cart/add  /p/1.html": "root/p/1.html", "http://a/b /c": "http://a/b", "/wishlist": None, "/Cart": "root/Cart"}
+    cases = {"/cart/add  /p/1.html": "root/p/1.html", "http://a/b /c": "http://a/b"}
+    cases |= {"/wishlist": None, "/Cart": "root/Cart"}
     assert outcomes(spark, listings.pick_product_url(F.split("x", " "), "root"), cases) == cases
 
 

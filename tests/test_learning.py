@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from formulary.queries import changes, ingredients, matching, models
+from formulary.queries import by_name, changes, ingredients, matching, models
 from tests.support import query, records, run_sql, stored_records, write_data_dir
 
 N_ROLES, N_SUBSTITUTES = 12, 3
@@ -31,7 +31,7 @@ def any_dir(request, data_dir, awkward_dir) -> str:
 def roles_dir(tmp_path_factory) -> str:
     """Formulas made up for the test: recipes of five roles, each filled by one of three substitutes."""
     pick = random.Random(0)
-    recipes = [[(start + step * stride) % N_ROLES for step in range(5)] for start, stride in ((0, 1), (5, 1), (10, 1), (3, 5))]
+    recipes = [(0, 1, 2, 3, 4), (5, 6, 7, 8, 9), (10, 11, 0, 1, 2), (3, 8, 1, 6, 11)]
     rows = [
         {"product_id": f"p{number}", "source": source, "brand": source, "position": position}
         | {"ingredient": f"ROLE {role} NO {pick.randrange(N_SUBSTITUTES)}"}
@@ -64,10 +64,11 @@ def test_latent_vectors_keep_nearly_all_that_sixteen_directions_can(spark, any_d
 
 
 def test_dimensions_beyond_the_rank_are_zero(spark, tmp_path):
-    rows = [{"product_id": name, "source": "budget", "ingredient": name[0], "position": 1} for name in ("a1", "a2", "b1")]
+    rows = [{"product_id": name, "source": "budget", "ingredient": name[0]} for name in ("a1", "a2", "b1")]
     found = table(models.latent_formula_vectors(spark, write_data_dir(tmp_path, ingredient_rows=rows)))
     assert len(found) == 48
-    assert sorted(found[found.coordinate != 0][["product_id", "dimension"]].itertuples(index=False)) == [("a1", 1), ("a2", 1), ("b1", 2)]
+    used = found[found.coordinate != 0]
+    assert sorted(zip(used.product_id, used.dimension)) == [("a1", 1), ("a2", 1), ("b1", 2)]
 
 
 def test_prices_are_predicted_better_than_by_the_shops_mean(spark, data_dir):
@@ -78,7 +79,8 @@ def test_prices_are_predicted_better_than_by_the_shops_mean(spark, data_dir):
     priced = found.dropna(subset="markup")
     np.testing.assert_allclose(priced.markup, priced.price_eur / priced.predicted_price)
     logs = np.log(priced.price_eur)
-    assert np.linalg.norm(np.log(priced.markup)) <= 0.9 * np.linalg.norm(logs - logs.groupby(priced.source).transform("mean"))
+    off_the_mean = logs - logs.groupby(priced.source).transform("mean")
+    assert np.linalg.norm(np.log(priced.markup)) <= 0.9 * np.linalg.norm(off_the_mean)
 
 
 def test_premium_formulas_score_higher(spark, data_root):
@@ -90,7 +92,8 @@ def test_premium_formulas_score_higher(spark, data_root):
 
 def test_subcategories_are_predicted_far_better_than_by_the_most_common(spark, data_dir):
     found = table(models.predict_subcategory(spark, data_dir))
-    with_lists = {(row["source"], row["url"].strip(" ")) for row in records(run_sql(data_dir, "tokenize_ingredient_lists"))}
+    mentions = records(run_sql(data_dir, "tokenize_ingredient_lists"))
+    with_lists = {(row["source"], row["url"].strip(" ")) for row in mentions}
     assert sorted(zip(found.source, found.url)) == sorted(with_lists)
     listed = defaultdict(list)
     for row in stored_records(data_dir, "budget_listings"):
@@ -108,18 +111,20 @@ def test_subcategories_are_predicted_far_better_than_by_the_most_common(spark, d
         ("premium_formula_score", {"source": "premium"}, "premium_score"),
     ],
 )
-def test_a_products_own_label_moves_other_predictions_but_not_its_own(spark, awkward_dir, tmp_path, name, change, prediction):
+def test_a_label_moves_only_the_predictions_of_others(spark, awkward_dir, tmp_path, name, change, prediction):
     rows = stored_records(awkward_dir, "ingredient_rows")
     target = next(row["product_id"] for row in rows if row["source"] == "budget")
-    changed_dir = write_data_dir(tmp_path, ingredient_rows=[row | change if row["product_id"] == target else row for row in rows])
-    before, after = (table(query(name)(spark, folder)).set_index("product_id")[prediction] for folder in (awkward_dir, changed_dir))
+    changed = [row | change if row["product_id"] == target else row for row in rows]
+    folders = awkward_dir, write_data_dir(tmp_path, ingredient_rows=changed)
+    before, after = (table(query(name)(spark, folder)).set_index("product_id")[prediction] for folder in folders)
     assert after[target] == pytest.approx(before[target], rel=1e-9)
     assert (after - before).abs().max() > 1e-3
 
 
 def test_the_only_labelled_product_has_nothing_to_learn_from(spark, tmp_path):
     details = [{"url": f" u{number}", "ingredients": f"Aqua, Extract No{number}"} for number in range(20)]
-    data_dir = write_data_dir(tmp_path, budget_details=details, budget_listings=[{"subcategory": "Day", "product_url": "u0 "}])
+    listings = [{"subcategory": "Day", "product_url": "u0 "}]
+    data_dir = write_data_dir(tmp_path, budget_details=details, budget_listings=listings)
     found = {row["url"]: row for row in records(models.predict_subcategory(spark, data_dir))}
     assert (found["u0"]["label"], found.pop("u0")["predicted"]) == ("Day", None)
     assert {row["predicted"] for row in found.values()} == {"Day"}
@@ -132,7 +137,7 @@ def test_one_unpriced_product_still_gets_its_rows(spark, tmp_path):
     assert tuple(models.formula_clusters(spark, data_dir).first()) == ("p", 0, 1, 0.0)
 
 
-@pytest.mark.parametrize("name", ["formula_clusters", "latent_formula_vectors", "predict_subcategory", "predict_formula_price", "substitute_aware_matches"])
+@pytest.mark.parametrize("name", [name for name, run in by_name().items() if run.__module__ == models.__name__])
 def test_models_of_empty_tables_are_empty(spark, tmp_path, name):
     assert records(query(name)(spark, write_data_dir(tmp_path))) == []
 
@@ -144,13 +149,26 @@ def test_planted_substitutes_are_found(spark, roles_dir):
     assert (closest.ingredient.str[:-1] == closest.substitute.str[:-1]).all()
 
 
+def test_an_ingredient_under_a_second_name_is_its_own_closest_substitute(spark, data_dir, tmp_path):
+    rows, pick = stored_records(data_dir, "ingredient_rows"), random.Random(0)
+    mentions = Counter(row["ingredient"] for row in rows)
+    split = set(pick.sample(sorted(name for name, n in mentions.items() if n >= 20), 40))
+    for row in rows:
+        if row["ingredient"] in split and random.Random(row["product_id"] + row["ingredient"]).random() < 0.5:
+            row["ingredient"] += " (TWIN)"
+    found = table(models.ingredient_substitutes(spark, write_data_dir(tmp_path, ingredient_rows=rows)))
+    closest = found[found["rank"] == 1].set_index("ingredient").substitute
+    assert np.mean([closest.get(name) == name + " (TWIN)" for name in split]) >= 0.8
+
+
 def test_credit_for_substitutes_finds_more_products_of_the_same_recipe(spark, roles_dir):
     def share_of_same_recipe(found: pd.DataFrame) -> float:
         return np.mean(found.left_id.str[1:].astype(int) % 4 == found.right_id.str[1:].astype(int) % 4)
 
     learned = table(models.substitute_aware_matches(spark, roles_dir))
     assert len(learned) == 3 * 380
-    assert share_of_same_recipe(learned) >= max(0.95, share_of_same_recipe(table(matching.silver_to_gold(spark, roles_dir))) + 0.1)
+    plain = table(matching.silver_to_gold(spark, roles_dir))
+    assert share_of_same_recipe(learned) >= max(0.95, share_of_same_recipe(plain) + 0.1)
     true_scores = learned.merge(run_sql(roles_dir, "scored_pairs").to_pandas(), on=["left_id", "right_id"])
     np.testing.assert_allclose(true_scores.plain_score, true_scores.score_y, atol=1e-12)
 
@@ -160,7 +178,8 @@ def test_brand_estimates_are_close(spark, any_dir):
     brands = rows.groupby(["source", rows.brand.str.upper()])
     found = table(ingredients.approx_brand_profile(spark, any_dir)).set_index(["source", "brand"]).sort_index()
     assert found.n_rows.to_dict() == brands.size().to_dict()
-    np.testing.assert_allclose(found[["n_products", "n_ingredients"]], brands[["product_id", "ingredient"]].nunique(), rtol=0.05)
+    exact = brands[["product_id", "ingredient"]].nunique()
+    np.testing.assert_allclose(found[["n_products", "n_ingredients"]], exact, rtol=0.05)
 
 
 def test_price_percentiles_are_close(spark, any_dir):

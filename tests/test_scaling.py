@@ -77,7 +77,8 @@ def test_connected_components(spark, as_if_large):
     chain = [f"c{number}" for number in random.Random(0).sample(range(120), 120)]
     spokes = [f"ä{number}" for number in range(60)]
     edges = [*zip(chain, chain[1:]), *((spoke, "ö hub") for spoke in spokes), ("loop", "loop"), ("b", "a"), ("a", "b")]
-    expected = [(node, min(group)) for group in (chain, [*spokes, "ö hub"], "ab") for node in group if node != min(group)]
+    groups = chain, [*spokes, "ö hub"], ["a", "b"]
+    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     assert_same_rows(connected_components(spark.createDataFrame(edges, "a string, b string")), expected)
 
 
@@ -85,7 +86,7 @@ def test_synonym_chains_end_where_a_walk_ends(spark):
     pick = random.Random(0)
     names = [f"n{number}" for number in range(900)]
     circle = pick.sample(names[600:], 257)
-    entries = {name: pick.choice(names[max(place - 9, 0) : place + 9]) for place, name in enumerate(names[:600]) if place % 40}
+    entries = {names[place]: pick.choice(names[max(place - 9, 0) : place + 9]) for place in range(600) if place % 40}
     entries |= dict(zip(circle, circle[1:] + circle[:1]))
 
     def end(name: str) -> str:
@@ -100,8 +101,9 @@ def test_synonym_chains_end_where_a_walk_ends(spark):
 
 
 def greedy_assignment(gold: list[dict]) -> list[tuple]:
+    best_first = sorted((-row["cosine_similarity"], row["left_id"], row["right_id"], row["rank"]) for row in gold)
     kept = []
-    for score, left, right, rank in sorted((-r["cosine_similarity"], r["left_id"], r["right_id"], r["rank"]) for r in gold):
+    for score, left, right, rank in best_first:
         if score < 0 and not any(left == row[0] or right == row[1] for row in kept):
             kept.append((left, right, rank, -score))
     return kept
@@ -114,7 +116,8 @@ def test_exclusive_assignment_on_the_sample(spark, data_dir):
 
 def test_exclusive_assignment_with_a_hot_product_and_a_long_chain(spark, as_if_large):
     chain = [
-        {"left_id": f"x{step // 2}", "right_id": f"x{(step + 1) // 2}", "rank": step % 2 + 1, "cosine_similarity": 1 - step / 1000}
+        {"left_id": f"x{step // 2}", "right_id": f"x{(step + 1) // 2}", "rank": step % 2 + 1}
+        | {"cosine_similarity": 1 - step / 1000}
         for step in range(150)
     ]
     gold = gold_rows(random.Random(0)) + chain

@@ -20,9 +20,13 @@ FORMATS = {kind.file_name: kind for kind in UPLOADED_FORMATS}
 BOM = "\N{BYTE ORDER MARK}"
 # Files made up for the tests, most of them deliberately malformed.
 BODIES = {
-    (1, "premium_listing.csv"): f'{BOM}url;extra;series;brand\r\nu1;x;"a;""b""\r\n\r\nc";back\\\r\n\r\nu2\r\nu3;;; ;more;more',
+    (1, "premium_listing.csv"): (
+        f'{BOM}url;extra;series;brand\r\nu1;x;"a;""b""\r\n\r\nc";back\\\r\n\r\nu2\r\nu3;;; ;more;more'
+    ),
     (1, "premium_detail.csv"): f'{BOM}\n\n"url",ingredients\nu1,"Aqua, Urea,\nMica"\n""\n,\n',
-    (1, "budget_merged.csv"): "product_url,url,ingredients,brand\n" + "".join(f"b{n},no,Urea|Wax{n},B\n" for n in range(100)),
+    (1, "budget_merged.csv"): (
+        "product_url,url,ingredients,brand\n" + "".join(f"b{n},no,Urea|Wax{n},B\n" for n in range(100))
+    ),
     (1, "notes.txt"): 'a stray " quote',
     (2, "premium_listing.csv"): "",
     (2, "premium_detail.csv"): "url,brand",
@@ -91,7 +95,9 @@ def test_accepted_uploads_land_byte_for_byte_and_only_once(spark, tmp_path):
         uploads.validate_and_land_uploads(frame(spark, UPLOAD_FILES, ODD_FILES), str(raw))
     landed = {str(path.relative_to(raw)): path.read_bytes() for path in raw.rglob("*") if path.is_file()}
     assert landed == {
-        f"{upload}/{kind.source}/{name}": BODIES[upload, name].encode() for upload in (1, 2) for name, kind in FORMATS.items()
+        f"{upload}/{kind.source}/{name}": BODIES[upload, name].encode()
+        for upload in (1, 2)
+        for name, kind in FORMATS.items()
     }
 
 
