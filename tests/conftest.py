@@ -4,25 +4,22 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from formulary.matching import tiles
-from formulary.operators import serving
-from formulary.scaling import components, skew, staging
 from formulary.session import build_session
 from tests.awkward_data import awkward_data_dir
-from tests.support import physical_plan
+from tests.support import tiny_limits
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "3g",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[3]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -44,33 +41,6 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrink every size limit, so that a few rows take the paths that are meant for huge tables."""
-    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_LANE", 3)
-    monkeypatch.setattr(tiles, "BLOCK_LOAD", 300)
-    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
-    monkeypatch.setattr(serving, "SEARCHES_PER_SCAN", 6)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The physical plan of every table that is written while the test runs."""
-    plans, create_writer = [], DataFrameWriter.__init__
-
-    def note_plan(writer, table):
-        plans.append(physical_plan(table))
-        create_writer(writer, table)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
-    return plans
+def as_if_large(spark):
+    with tiny_limits(spark):
+        yield

@@ -1,11 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 import re
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formulary.matching import tiles
+from formulary.operators import serving
 from formulary.queries import Query, by_name, sql
+from formulary.scaling import components, skew, staging
 from formulary.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -89,14 +92,35 @@ def query(name: str) -> Query:
     return by_name()[name]
 
 
+@contextmanager
+def tiny_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size limit, so that a few rows take the paths that are meant for huge tables."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with (
+        patch.object(staging, "MAX_BROADCAST_BYTES", 0),
+        patch.object(skew, "ROWS_PER_LANE", 3),
+        patch.object(tiles, "BLOCK_LOAD", 300),
+        patch.object(components, "EDGES_PER_CHUNK", 20),
+        patch.object(serving, "SEARCHES_PER_SCAN", 6),
+    ):
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+
 def physical_plan(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable(plans: Iterable[str]) -> None:
-    """No plan pairs every row with every other, calls Python per row, or has a window over everything."""
-    for plan in plans:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
-        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+def assert_scalable(plan: str) -> None:
+    """The plan has no cross join, no row-at-a-time Python and no window over a whole table."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
