@@ -18,7 +18,7 @@ from formulary.functions.vectors import dot_product, each_weight, score_step, ve
 from formulary.matching.kernel import best_eligible
 from formulary.matching.tiles import SLACK, post_to_terms, score_across
 from formulary.scaling.ranking import Order, top_per_group
-from formulary.scaling.staging import stage, stage_counted_lookup, stage_lookup, stage_measured
+from formulary.scaling.staging import stage, stage_lookup, stage_measured, stage_measured_lookup
 from formulary.schemas import DOUBLE
 
 TILE_COLUMNS = ("cell", "level", "id", "brand", "price", "floor", "terms", "weights")
@@ -58,8 +58,8 @@ def _thinned(candidates: DataFrame, n: int) -> DataFrame:
     """Reduce each crowd of identical vectors to the copies that can be among anyone's first ``n``."""
     keyed = candidates.withColumn("_vector", vector_fingerprint())
     crowds = keyed.groupBy("_vector").count().filter(F.col("count") >= CROWD_SIZE)
-    crowds, n_crowds = stage_counted_lookup(crowds.select("_vector"))
-    if not n_crowds:
+    crowds, measured = stage_measured_lookup(crowds.select("_vector"), n_crowds=F.count("*"))
+    if not measured["n_crowds"]:
         return candidates
     survivors = brand_proof_head(keyed.join(crowds, "_vector", "left_semi"), ["_vector", "price"], ["id"], n)
     return stage(keyed.join(crowds, "_vector", "left_anti").unionByName(survivors).drop("_vector"))
@@ -140,7 +140,7 @@ class CandidateIndex:
             .groupBy("id")
             .agg(F.max(F.col("weight") * nth_weight).alias("floor"))
         )
-        floored = queries.join(floors.hint("shuffle_hash"), "id", "left")
+        floored = queries.join(floors.hint("merge"), "id", "left")
         return floored.withColumn("floor", F.greatest(F.col("floor") - SLACK, F.lit(0.0)))
 
     def _first_eligible(self, queries: DataFrame, depth: int) -> DataFrame:

@@ -10,6 +10,7 @@ The postings of one term form a *cell*. Cells are measured first, and a large on
 of *tiles*, so no term, brand or group of copies can overload a task.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from formulary.matching.kernel import TILE_KEY, Selection, select_from_tiles
-from formulary.scaling.skew import fixed_partitions
-from formulary.scaling.staging import stage_lookup
+from formulary.scaling.staging import stage_measured_lookup
 from formulary.schemas import record
 
 # One side of a tile holds about this many weights, counting ROW_LOAD more for each vector: some
 # 2,000 ordinary products, whose score matrix takes 32 MB.
 BLOCK_LOAD = 110_000
 ROW_LOAD = 32
+# A task sorts at most some 100 MB of postings, until the cluster has this many tasks per core.
+TASK_LOAD = 12_000_000
+MAX_TASKS_PER_CORE = 64
 # Into how many steps the levels from 0 to 1 are sorted.
 N_BANDS = 8
 # Bounds are loosened by this much, which covers both rounding error and ties at nine places.
@@ -60,7 +63,10 @@ def score_across(left: DataFrame, right: DataFrame, select: Selection, **measure
         loads_before_each_band(~is_right).alias("left_loads"),
         loads_before_each_band(is_right).alias("right_loads"),
     )
-    useful = banded.join(stage_lookup(cells.filter(F.col("offered") >= F.col("needed"))), "cell").filter(
+    left_load, right_load = F.col("left_loads")[N_BANDS], F.col("right_loads")[N_BANDS]
+    whole_grid = left_load * _n_blocks(right_load) + right_load * _n_blocks(left_load)
+    cells, n_tasks = _planned(cells.filter(F.col("offered") >= F.col("needed")), whole_grid)
+    useful = banded.join(cells, "cell").filter(
         F.when(is_right, level >= F.col("needed")).otherwise(level <= F.col("offered"))
     )
     own_loads = F.when(is_right, F.col("right_loads")).otherwise(F.col("left_loads"))
@@ -71,13 +77,14 @@ def score_across(left: DataFrame, right: DataFrame, select: Selection, **measure
         F.when(is_right, other).otherwise(own).alias("left_block"),
         F.when(is_right, own).otherwise(other).alias("right_block"),
     )
-    return _select(tiled, select, measures, one_sided=False)
+    return _select(tiled.repartition(n_tasks, *TILE_KEY), select, measures, one_sided=False)
 
 
 def score_within(postings: DataFrame, select: Selection, **measures: DataType) -> DataFrame:
     """Let the postings of each cell meet one another, over the upper half of the grid."""
     cells = postings.groupBy("cell").agg(F.count("*").alias("members"), F.sum(_load()).alias("load"))
-    useful = postings.join(stage_lookup(cells.filter(F.col("members") > 1).drop("members")), "cell")
+    cells, n_tasks = _planned(cells.filter(F.col("members") > 1), F.col("load") * _n_blocks(F.col("load")))
+    useful = postings.join(cells, "cell")
     own, other = _block_between(F.lit(0), F.col("load")), F.col("other")
     tiled = useful.withColumn("other", _each_block_of(F.col("load"))).select(
         *postings.columns,
@@ -85,7 +92,19 @@ def score_within(postings: DataFrame, select: Selection, **measures: DataType) -
         F.least(own, other).alias("left_block"),
         F.greatest(own, other).alias("right_block"),
     )
-    return _select(tiled, select, measures, one_sided=True)
+    return _select(tiled.repartition(n_tasks, *TILE_KEY), select, measures, one_sided=True)
+
+
+def _planned(cells: DataFrame, shipped_load: Column) -> tuple[DataFrame, int]:
+    """The measured cells as a lookup, and how many tasks their tiles call for."""
+    cells, measured = stage_measured_lookup(cells, load=F.sum(shipped_load.cast("double")))
+    n_cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_waves = math.ceil((measured["load"] or 1) / TASK_LOAD / n_cores)
+    return cells, n_cores * min(n_waves, MAX_TASKS_PER_CORE)
+
+
+def _n_blocks(load: Column) -> Column:
+    return F.ceil(load / BLOCK_LOAD)
 
 
 def _load() -> Column:
@@ -98,12 +117,11 @@ def _block_between(start: Column, end: Column) -> Column:
 
 
 def _each_block_of(load: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.ceil(load / BLOCK_LOAD) - 1))
+    return F.explode(F.sequence(F.lit(0), _n_blocks(load) - 1))
 
 
 def _select(tiled: DataFrame, select: Selection, measures: dict[str, DataType], one_sided: bool) -> DataFrame:
     id_type = tiled.schema["id"].dataType
     schema = record(left_id=id_type, right_id=id_type, **measures)
     task = partial(select_from_tiles, select=select, names=schema.names, one_sided=one_sided)
-    ordered = fixed_partitions(tiled, *TILE_KEY).sortWithinPartitions(*TILE_KEY, "is_right", "id")
-    return ordered.mapInArrow(task, schema)
+    return tiled.sortWithinPartitions(*TILE_KEY, "is_right", "id").mapInArrow(task, schema)

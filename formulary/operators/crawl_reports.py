@@ -1,5 +1,7 @@
 """What a crawl has fetched, what it still has to, and how its two kinds of record fit together."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from formulary.functions.text import brand_key, has_text, null_if_empty, strip
 from formulary.operators.catalog import Bronze, union_sources
 from formulary.operators.extraction import DETAIL_FIELDS
 
+SECONDS_PER_DAY = 86_400
+
 
 def succeeded() -> Column:
     """Whether a detail record holds anything besides its URL."""
@@ -76,6 +80,23 @@ def listing_detail_reconciliation(bronze: Bronze) -> DataFrame:
     )
 
 
+def field_coverage(records: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table of extracted records, UTC day and text field, the share of records that have it.
+
+    A field whose share falls from one day to the next has met a layout that its selectors miss.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_DAY).cast("int"))
+
+    def coverage(table: DataFrame) -> DataFrame:
+        fields = [name for name, kind in table.dtypes if kind == "string"]
+        counts = F.array(*(F.struct(F.lit(name).alias("field"), F.count(name).alias("n_filled")) for name in fields))
+        days = table.groupBy(day.alias("day")).agg(F.count("*").alias("n_records"), counts.alias("counts"))
+        return days.select("day", F.inline("counts"), "n_records")
+
+    tables = union_sources({name: coverage(table) for name, table in records.items()}, "table_name")
+    return tables.withColumn("share", F.col("n_filled") / F.col("n_records"))
+
+
 def crawl_health(details: DataFrame) -> DataFrame:
     """Per source and hour, the product pages by outcome. ``details`` needs an ``is_error`` column."""
     is_error, has_list = F.col("is_error"), F.col("ingredients").isNotNull()

@@ -164,6 +164,16 @@ def _budget_details(pages: DataFrame, *kept: str) -> DataFrame:
     return picked.select(*PAGE_KEY, *kept, *schemas.BUDGET_DETAIL.names)
 
 
+def extract_bronze_tables(pages: DataFrame) -> dict[str, DataFrame]:
+    """All four bronze tables by name, with each page counted once."""
+    return {
+        "premium_listings": each_page_once(extract_listing_cards(pages)),
+        "premium_details": each_page_once(extract_ingredient_pages(pages)),
+        "budget_listings": each_page_once(extract_listing_tiles(pages)),
+        "budget_details": each_page_once(extract_product_pages(pages)),
+    }
+
+
 def extract_details_of_both_shops(pages: DataFrame) -> DataFrame:
     """Of every product page: ``source``, the URL as requested, ``is_error`` and the common fields."""
     kept = ("source", "is_error")

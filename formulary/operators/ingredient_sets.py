@@ -41,6 +41,7 @@ def frequent_ingredient_sets(
 ) -> DataFrame:
     """Per shop, the sets of two to ``max_size`` ingredients that enough of its products contain."""
     lists = stage(per_product(silver, ["source"], F.collect_set("ingredient").alias("names")))
+    # One row per shop.
     shops = lists.groupBy("source").agg(
         F.count("*").alias("shop_size"),
         F.greatest(F.ceil(F.count("*") * min_percent / 100), F.lit(min_products)).alias("needed"),

@@ -28,7 +28,7 @@ def ingredient_spelling_variants(silver: DataFrame, min_ratio: int = 5) -> DataF
     suggested = ["suggestion", "suggestion_freq"]
     most_common = [-F.col("suggestion_freq"), "suggestion"]
     common = gaps.filter(F.col("doc_freq") >= min_ratio).toDF(*suggested, "pattern")
-    offers = gaps.join(first_per_group(common, ["pattern"], most_common, suggested).hint("shuffle_hash"), "pattern")
+    offers = gaps.join(first_per_group(common, ["pattern"], most_common, suggested).hint("merge"), "pattern")
     far_more_common = offers.filter(F.col("suggestion_freq") >= min_ratio * F.col("doc_freq"))
     return first_per_group(far_more_common, names.columns, most_common, suggested)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formulary.functions.vectors import NORM_GUARD, squared_norm, suffix_norms
 from formulary.scaling.ranking import first_per_group
-from formulary.scaling.staging import sized_for_join, stage, stage_lookup, stage_measured, total_bytes
+from formulary.scaling.staging import stage, stage_lookup, stage_measured_lookup
 
 PRODUCT_FIELDS = ("source", "brand", "product_name", "price_eur", "url")
 # Where an ingredient without a readable position is taken to stand.
@@ -89,9 +89,8 @@ def build_vocabulary(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     numbered = _with_term_numbers(ingredient_frequencies(silver, scope), [*scope, "ingredient"])
     if scope:
         return stage_lookup(with_idf(stage(numbered), scope))
-    staged, measured = stage_measured(numbered, n_products=F.sum("n_first"), n_bytes=total_bytes(numbered))
-    weighted = staged.drop("n_first").withColumn("idf", _idf(F.lit(measured["n_products"])))
-    return sized_for_join(weighted, measured["n_bytes"])
+    lookup, measured = stage_measured_lookup(numbered, n_products=F.sum("n_first"))
+    return lookup.drop("n_first").withColumn("idf", _idf(F.lit(measured["n_products"])))
 
 
 def attach_idf(rows: DataFrame, idf: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

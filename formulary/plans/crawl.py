@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # A stop loses at most the work on this many files of pages.
 PAGE_FILES_PER_BATCH = 10_000
+LOGGED_SUBCATEGORIES = 50
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class ListingReport:
 
     records: DataFrame
     n_records: int
-    n_by_subcategory: dict[str | None, int]
+    by_subcategory: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,18 @@ def extract_premium_listings(spark: SparkSession, pages_path: str, output: str)
     records, n_records = stage_counted(extraction.each_page_once(cards))
     bronze.write_bronze_csv(records, output, bronze.PREMIUM_LISTING)
     log.info("wrote %d premium listing records to %s", n_records, output)
-    return ListingReport(records, n_records, {})
+    return ListingReport(records, n_records)
 
 
 def extract_budget_listings(spark: SparkSession, pages_path: str, output: str) -> ListingReport:
     """Replace the budget listing file with one record per product tile."""
-    records = stage(extraction.each_page_once(extraction.extract_listing_tiles(_read_pages(spark, pages_path))))
+    tiles = extraction.extract_listing_tiles(_read_pages(spark, pages_path))
+    records, n_records = stage_counted(extraction.each_page_once(tiles))
     bronze.write_bronze_csv(records, output, bronze.BUDGET_LISTING)
-    # There is one row per section of the shop that the crawl was set to visit.
-    counts = dict(subcategory_counts(records).collect())
-    log.info("wrote budget listing records to %s, by subcategory: %s", output, counts)
-    return ListingReport(records, sum(counts.values()), counts)
+    counts = subcategory_counts(records)
+    largest = dict(counts.orderBy(F.desc("n_products")).take(LOGGED_SUBCATEGORIES))
+    log.info("wrote %d budget listing records to %s, most of them in %s", n_records, output, largest)
+    return ListingReport(records, n_records, counts)
 
 
 def extract_premium_details(spark: SparkSession, pages_path: str, output: str, state: str) -> DetailReport:

@@ -33,6 +33,7 @@ def merge_delivery(drops: DataFrame, path: str) -> None:
 def read_current_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Every offer with its newest values. It is ``active`` unless its shop's newest drop lacks it."""
     stored = VersionedTable(spark, path, STORED_OFFER).read()
+    # One row per shop.
     newest_of_shop = stored.groupBy("source").agg(F.max("drop_date").alias("newest_drop"))
     offers = stored.filter(F.col("url") != "").join(F.broadcast(newest_of_shop), "source")
     return offers.select(

@@ -21,6 +21,11 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, warehouse.silver, SILVER)
 
 
+def check_bronze_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each bronze table, and whether they are so few that a crawl may have broken off."""
+    return quality.check_inputs(vars(bronze_tables(spark, data_dir)))
+
+
 def merge_listing_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the budget shop's listings and details as one merged file, and return it."""
     tables = (read_table(spark, data_dir, name) for name in ("budget_listings", "budget_details"))

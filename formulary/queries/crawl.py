@@ -51,6 +51,12 @@ def selector_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.selector_census(read_table(spark, data_dir, "shop_pages"))
 
 
+def extraction_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field could be extracted, day by day, to catch a layout that breaks a selector."""
+    pages = spread(read_table(spark, data_dir, "shop_pages"))
+    return crawl_reports.field_coverage(extraction.extract_bronze_tables(pages))
+
+
 def validate_and_land_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every upload, copy those that pass into a raw folder, and return the findings."""
     files = spread(read_table(spark, data_dir, "upload_files"))

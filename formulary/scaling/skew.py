@@ -7,7 +7,7 @@ on each side of one key make millions coming out, so these steps measure the key
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.staging import stage_counted_lookup
+from formulary.scaling.staging import stage_measured_lookup
 
 ROWS_PER_LANE = 1000
 MAX_LANES = 4096
@@ -25,8 +25,9 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, keep_unmatched: b
         _lanes_for(F.count_if("_is_left")).alias("_left_lanes"),
         _lanes_for(F.count_if(~F.col("_is_left"))).alias("_right_lanes"),
     )
-    hot, n_hot = stage_counted_lookup(lanes.filter(F.col("_left_lanes") * F.col("_right_lanes") > 1))
-    if not n_hot:
+    is_hot = F.col("_left_lanes") * F.col("_right_lanes") > 1
+    hot, measured = stage_measured_lookup(lanes.filter(is_hot), n_keys=F.count("*"))
+    if not measured["n_keys"]:
         return left.join(right, key, how)
 
     left_grid = _dealt(left, hot, key, "_left", "_right")

@@ -42,25 +42,17 @@ def stage_lookup(frame: DataFrame) -> DataFrame:
     Staging also matters when the lookup is large: adaptive execution cannot split the hot key of a
     join that reads straight from an aggregation or a window.
     """
-    return stage_counted_lookup(frame)[0]
+    return stage_measured_lookup(frame)[0]
 
 
-def stage_counted_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`stage_lookup`, and the number of rows."""
-    staged, measured = stage_measured(frame, n_bytes=total_bytes(frame), n_rows=F.count("*"))
-    return sized_for_join(staged, measured["n_bytes"]), measured["n_rows"]
+def stage_measured_lookup(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`stage_lookup`, with some aggregates computed in the same pass."""
+    staged, measured = stage_measured(frame, n_bytes=_total_bytes(frame), **measures)
+    # Spark's own estimate does not grow across an explode, so without a hint it may broadcast the other side.
+    return F.broadcast(staged) if measured["n_bytes"] <= MAX_BROADCAST_BYTES else staged.hint("merge"), measured
 
 
-def sized_for_join(lookup: DataFrame, n_bytes: int) -> DataFrame:
-    """Broadcast a lookup table that is small, and ask for a shuffled join otherwise.
-
-    Spark's own estimate does not grow across ``explode``, so without either hint it may broadcast
-    the other side. Adaptive execution splits the hot keys of the shuffled join.
-    """
-    return F.broadcast(lookup) if n_bytes <= MAX_BROADCAST_BYTES else lookup.hint("merge")
-
-
-def total_bytes(frame: DataFrame) -> Column:
+def _total_bytes(frame: DataFrame) -> Column:
     """An aggregate for the uncompressed size of a frame."""
     row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in frame.schema), F.lit(8))
     return F.coalesce(F.sum(row_bytes), F.lit(0))

@@ -2,7 +2,7 @@
 
 import csv
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from formulary.functions.markup import Element, Page
 from formulary.operators import extraction
 from formulary.plans import crawl
 from formulary.sources.landing import deliver
-from formulary.sources.tables import table_path
+from formulary.sources.tables import TABLE_SCHEMAS, table_path
 from tests import page_model
 from tests.support import assert_matches_sql, assert_same_rows, frame, query, records, stored_records, write_data_dir
 
@@ -122,7 +122,8 @@ def test_listing_files_are_replaced_and_reported(spark, data_dir, pages, tmp_pat
     assert_same_rows(csv_lines(tmp_path, ";"), cards)
 
     report = crawl.extract_budget_listings(spark, pages_path, str(tmp_path))
-    assert report.n_by_subcategory == Counter(tile["subcategory"] for tile in page_model.budget_listings(pages))
+    counts = Counter(tile["subcategory"] for tile in page_model.budget_listings(pages))
+    assert_same_rows(report.by_subcategory, counts.items())
     assert [[*line] for line in csv_lines(tmp_path)] == [schemas.BUDGET_LISTING.names] * report.n_records
 
 
@@ -142,6 +143,17 @@ def test_detail_job_resumes_without_reading_finished_pages_again(spark, tmp_path
     assert_same_rows(csv_lines(Path(report.failed_urls_path)), [["u2"], ["u3"]])
 
 
+def test_field_coverage(spark, data_dir, pages):
+    days = {fetch["page_id"]: fetch["fetched_at"].date() for fetch in pages}
+    filled = defaultdict(list)
+    for table in EXTRACTORS:
+        for found in getattr(page_model, table)(pages):
+            for field in TABLE_SCHEMAS[table].names:
+                filled[table, days[found["page_id"]], field].append(found[field] is not None)
+    expected = [(*key, sum(flags), len(flags), sum(flags) / len(flags)) for key, flags in filled.items()]
+    assert_same_rows(query("extraction_field_coverage")(spark, data_dir), expected)
+
+
 def test_pages_to_matches(spark, data_dir, pages, tmp_path):
     bronze_dir = write_data_dir(tmp_path, **{table: getattr(page_model, table)(pages) for table in EXTRACTORS})
     assert_matches_sql(query("pages_to_matches")(spark, data_dir), bronze_dir, "bronze_matches")
