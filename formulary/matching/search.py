@@ -114,7 +114,7 @@ class CandidateIndex:
     def _contenders(self, floored: DataFrame) -> DataFrame:
         """Scored pairs, each once, that include every query's best positive ones."""
         needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
-        offers = post_to_terms(self.candidates, 0.0).withColumnRenamed("reach", "level")
+        offers = post_to_terms(self.candidates, 0.0, is_right=True).withColumnRenamed("reach", "level")
         return self._best_per_tile(needs, offers, once=True)
 
     def _best_per_tile(self, needs: DataFrame, offers: DataFrame, once: bool) -> DataFrame:

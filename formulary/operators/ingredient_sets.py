@@ -14,6 +14,8 @@ from formulary.operators.weights import number_terms, per_product
 from formulary.scaling.skew import fixed_partitions
 from formulary.scaling.staging import stage, stage_counted, stage_lookup
 
+STARTS_PER_BASKET = 64
+
 
 def ingredient_cooccurrence(silver: DataFrame, min_products: int = 5) -> DataFrame:
     """The pairs of ingredients that enough products share, and their ``lift`` over chance."""
@@ -21,7 +23,7 @@ def ingredient_cooccurrence(silver: DataFrame, min_products: int = 5) -> DataFra
     mentions = lists.select("product_id", F.explode("names").alias("ingredient"))
     counts = mentions.groupBy("ingredient").agg(F.count("*").alias("doc_freq"), F.lit(min_products).alias("needed"))
     items = number_terms(counts.filter(F.col("doc_freq") >= F.col("needed")), "ingredient")
-    pairs = _frequent(_extended(_extended(_baskets(mentions.join(items, "ingredient")), "a"), "b"), ["a", "b"])
+    pairs = _frequent(_extended(_started(_baskets(mentions.join(items, "ingredient")), "a"), "b"), ["a", "b"])
 
     for place in ("a", "b"):
         named = items.select(F.col("term").alias(place), F.struct("ingredient", "doc_freq").alias(f"item_{place}"))
@@ -52,7 +54,7 @@ def frequent_ingredient_sets(
     items = number_terms(enough, "source", "ingredient")
 
     places, levels = ["item_1"], []
-    occurrences = _extended(stage(_baskets(mentions.join(items, ["source", "ingredient"]))), places[0])
+    occurrences = _started(stage(_baskets(mentions.join(items, ["source", "ingredient"]))), places[0])
     for size in range(2, max_size + 1):
         places = [*places, f"item_{size}"]
         occurrences = _extended(occurrences, places[-1])
@@ -72,12 +74,26 @@ def frequent_ingredient_sets(
 
 
 def _baskets(mentions: DataFrame) -> DataFrame:
-    """The distinct lists of frequent terms, rarest first, each with its number of copies."""
+    """The distinct lists of frequent terms, rarest first, each with its number of copies.
+
+    Sets start only among the first terms of a basket. A long list therefore becomes several baskets,
+    each beginning further in, which different tasks can work on.
+    """
     lists = mentions.groupBy("product_id", "needed").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    baskets = lists.groupBy("terms", "needed").agg(F.count("*").alias("n_copies"), F.lit(0).alias("n_passed"))
+    distinct_lists = lists.groupBy("terms", "needed").agg(F.count("*").alias("n_copies"))
+    starts = F.sequence(F.lit(1), F.array_size("terms"), F.lit(STARTS_PER_BASKET))
+    baskets = distinct_lists.withColumn("start", F.explode(starts)).select(
+        F.slice("terms", F.col("start"), F.array_size("terms")).alias("terms"), "needed", "n_copies"
+    )
     return fixed_partitions(baskets, "terms")
 
 
+def _started(baskets: DataFrame, place: str) -> DataFrame:
+    """One occurrence of a set for each term that a basket lets a set start with."""
+    started = baskets.select("*", F.posexplode(F.slice("terms", 1, STARTS_PER_BASKET)).alias("n_passed", place))
+    return started.withColumn("n_passed", F.col("n_passed") + 1)
+
+
 def _extended(occurrences: DataFrame, place: str) -> DataFrame:
     """Extend each occurrence of a set by every term that comes later in its basket."""
     later = F.slice("terms", F.col("n_passed") + 1, F.array_size("terms"))

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formulary.functions.vectors import NORM_GUARD, squared_norm, suffix_norms
+from formulary.functions.vectors import NORM_GUARD, squared_norm
+from formulary.matching.tiles import with_reaches
 from formulary.scaling.ranking import first_per_group
 from formulary.scaling.staging import stage, stage_lookup, stage_measured_lookup
 
@@ -135,7 +136,7 @@ def pack_vectors(entries: DataFrame) -> DataFrame:
     norms = F.array_repeat("_norm", F.array_size("entries"))
     weights = F.zip_with("entries.value", norms, lambda value, norm: value / norm)
     scaled = measured.select(*others, F.col("entries.term").alias("terms"), weights.alias("weights"))
-    return scaled.withColumn("reaches", suffix_norms("weights"))
+    return with_reaches(scaled)
 
 
 def formula_vectors(
