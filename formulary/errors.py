@@ -13,6 +13,10 @@ class EmptyTableError(FormularyError):
     """A table that must have rows has none."""
 
 
+class ForeignFolderError(FormularyError):
+    """An output path holds something other than an earlier output."""
+
+
 class VerificationError(FormularyError):
     """What was read back differs from what was written."""
 

@@ -14,7 +14,8 @@ from formulary.functions.text import brand_key
 from formulary.matching.approximate import ApproximateIndex
 from formulary.matching.search import CandidateIndex, as_candidates, as_queries
 from formulary.matching.threshold import lowest_score_rounding_to, similar_pairs
-from formulary.operators.weights import formula_vectors, per_product
+from formulary.operators.weights import PRODUCT_FIELDS, formula_vectors, listed_cells, per_product
+from formulary.scaling.ranking import first_per_group
 from formulary.scaling.staging import stage
 from formulary.schemas import BUDGET, GOLD, PREMIUM
 
@@ -92,10 +93,11 @@ def build_gold(silver: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES) -> Da
 
 def drop_relisted_products(silver: DataFrame) -> DataFrame:
     """Keep the smallest product id of each shop and URL, and every product without a URL."""
-    products = per_product(silver, ["source", "url"])
-    offer = ["source", "url", F.when(F.col("url").isNull(), F.col("product_id"))]
-    kept = products.groupBy(*offer).agg(F.min("product_id").alias("product_id")).select("product_id")
-    return silver.join(stage(kept), "product_id", "left_semi")
+    products = per_product(silver, PRODUCT_FIELDS, listed_cells())
+    offers = products.withColumn("_alone", F.when(F.col("url").isNull(), F.col("product_id")))
+    key = ["source", "url", "_alone"]
+    kept = stage(first_per_group(offers, key, ["product_id"], offers.drop(*key).columns))
+    return kept.select("product_id", *PRODUCT_FIELDS, F.inline("cells"))
 
 
 def cosine_similarity_join(vectors: DataFrame, threshold: float = 0.8) -> DataFrame:

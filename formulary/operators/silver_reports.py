@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulary.functions.text import brand_key
-from formulary.operators.weights import per_product
+from formulary.operators.weights import listed_cells, per_product
 from formulary.scaling.staging import stage_measured
 from formulary.schemas import BUDGET, PREMIUM
 
@@ -15,13 +15,10 @@ SKETCH_BITS = 13
 def ingredient_shop_contrast(silver: DataFrame) -> DataFrame:
     """How often and how early each ingredient stands in premium and in budget products."""
     in_shop = {source: F.col("source") == source for source in (PREMIUM, BUDGET)}
-    lists, shop_sizes = stage_measured(
-        per_product(silver, ["source"], F.collect_set(F.struct("ingredient", "position")).alias("entries")),
-        **{source: F.count_if(is_in) for source, is_in in in_shop.items()},
-    )
     counts = {source: F.count_if(is_in) for source, is_in in in_shop.items()}
+    lists, shop_sizes = stage_measured(per_product(silver, ["source"], listed_cells()), **counts)
     return (
-        lists.select("source", F.inline("entries"))
+        lists.select("source", F.inline("cells"))
         .groupBy("ingredient")
         .agg(
             *(counts[source].alias(f"n_{source}") for source in in_shop),

@@ -33,6 +33,11 @@ def per_product(rows: DataFrame, fields: Sequence[str], *aggregates: Column) ->
     return first_per_group(rows, ["product_id"], list_order, fields, *aggregates)
 
 
+def listed_cells() -> Column:
+    """An aggregate for `per_product`: ``cells``, the distinct ingredients with their positions."""
+    return F.collect_set(F.struct("ingredient", "position")).alias("cells")
+
+
 def product_dimension(silver: DataFrame) -> DataFrame:
     """One row of descriptive fields per product, with its number of distinct ingredients."""
     return per_product(silver, PRODUCT_FIELDS, F.array_size(F.collect_set("ingredient")).alias("n_ingredients"))
@@ -112,8 +117,7 @@ def l2_normalize(rows: DataFrame) -> DataFrame:
 
 def distinct_cells(silver: DataFrame) -> DataFrame:
     """The distinct ``(product_id, ingredient, position)``, partitioned by product for the steps that follow."""
-    lists = per_product(silver, [], F.collect_set(F.struct("ingredient", "position")).alias("cells"))
-    return lists.select("product_id", F.inline("cells"))
+    return per_product(silver, [], listed_cells()).select("product_id", F.inline("cells"))
 
 
 def weighted_rows(silver: DataFrame, idf: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from formulary import schemas
 from formulary.errors import MissingInputError
-from formulary.sources.folders import matching_paths
+from formulary.sources.folders import matching_paths, replacing
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ _NEVER_A_VALUE = chr(0xFFFF) * 8
 
 def write_csv(table: DataFrame, path: str, separator: str = ",", partition_by: tuple[str, ...] = ()) -> None:
     """Replace a folder of CSV files with a table's rows."""
-    table.write.mode("overwrite").partitionBy(*partition_by).options(sep=separator, **_DIALECT).csv(path)
+    replacing(table, path).partitionBy(*partition_by).options(sep=separator, **_DIALECT).csv(path)
 
 
 def read_csv(

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from formulary.errors import MissingInputError
+from formulary.errors import ForeignFolderError, MissingInputError
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -31,6 +31,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at a path, and refuses a path that holds anything else."""
+    spark = table.sparkSession
+    file_system, location = _resolve(spark, path)
+    is_table = matching_paths(spark, f"{path}/{{_SUCCESS,_temporary,part-00000*,source=*}}")
+    if not is_table and file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise ForeignFolderError(f"{path} is not a table that Spark wrote, so it is not replaced")
+    return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
     context = spark.sparkContext

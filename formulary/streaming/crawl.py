@@ -17,7 +17,7 @@ from formulary.scaling.ranking import last_per_group
 from formulary.scaling.skew import balanced_join
 from formulary.scaling.staging import stage, stage_lookup
 from formulary.schemas import INT, LONG, SHOP_PAGES, TEXT, record
-from formulary.streaming.job import StreamJob
+from formulary.streaming.job import StreamJob, first_arrivals
 
 
 class DetailUpsert(StreamJob):
@@ -31,14 +31,16 @@ class DetailUpsert(StreamJob):
         return extract_details_of_both_shops(arrivals).filter(succeeded()).select(*self.key, *self.fields)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(batch)
+        arrived = stage(self._latest(batch))
         known = self.table("details").read(before=batch_id).join(arrived, [*self.key], "left_semi")
-        latest = last_per_group(known.unionByName(arrived), self.key, ["fetched_at", "page_id"], self.fields)
-        self.upsert("details", self.key, latest, batch_id)
+        self.upsert("details", self.key, self._latest(known.unionByName(arrived)), batch_id)
 
     def result(self) -> DataFrame:
         return self.table("details").read()
 
+    def _latest(self, details: DataFrame) -> DataFrame:
+        return last_per_group(details, self.key, ["fetched_at", "page_id"], self.fields)
+
 
 class CrawlHealth(StreamJob):
     """Counts each hour's product pages by outcome, to show fetch errors and blocks as they happen."""
@@ -47,7 +49,7 @@ class CrawlHealth(StreamJob):
     output_mode = "update"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return crawl_health(extract_details_of_both_shops(arrivals).dropDuplicates(["page_id"]))
+        return crawl_health(first_arrivals(extract_details_of_both_shops(arrivals), "page_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.upsert("hours", ["source", "hour_start"], batch, batch_id)
@@ -77,7 +79,7 @@ class ListingDetailJoin(StreamJob):
         cards = extract_listing_cards(arrivals).select(*PAGE_KEY, "url", "card_no", "brand", "series", "price")
         details = extract_ingredient_pages(arrivals).select(*PAGE_KEY, "url", "ingredients").dropna()
         records = cards.unionByName(details, allowMissingColumns=True).withColumn("url", F.trim("url"))
-        return records.dropDuplicates(["page_id", "card_no"])
+        return first_arrivals(records, "page_id", "card_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         waiting = self.table("records")

@@ -1,11 +1,12 @@
-"""Where intermediate results go, and how long they stay."""
+"""Where intermediate results go, how long they stay, and what may be replaced."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from formulary.errors import MissingInputError
+from formulary.errors import ForeignFolderError, MissingInputError
 from formulary.scaling.staging import stage
+from formulary.sources.bronze import write_csv
 from formulary.sources.folders import matching_paths, scratch_scope, shared_root
 
 
@@ -30,6 +31,14 @@ def test_a_local_session_gets_one_folder_of_its_own():
     assert shared_root(session) == shared_root(session)
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_only_tables_are_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ForeignFolderError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_scope_removes_only_what_was_staged_within_it(spark):
     outside = stage(spark.range(1)).inputFiles()[0]
     with scratch_scope():
