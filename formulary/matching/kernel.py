@@ -6,6 +6,7 @@ product, means that the pairs which lose are never turned into rows.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +16,48 @@ from formulary.scaling.components import smallest_connected
 
 # How many cells of a dense matrix product cost as much as one scattered addition.
 DENSE_ADVANTAGE = 200
+# A tile is only worth trimming if that spares this many pairs, and at least this share of them.
+MIN_SPARED_PAIRS = 50_000
+MIN_SPARED_SHARE = 0.3
 TILE_KEY = ("cell", "left_block", "right_block")
 
 
 @dataclass(frozen=True)
 class Block:
-    """Sparse vectors as parallel arrays with one entry per weight."""
+    """Sparse vectors as parallel arrays with one entry per weight, and ``columns`` with one per vector."""
 
     size: int
     rows: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
+    columns: dict[str, np.ndarray]
 
-    def indicators(self, chosen: np.ndarray) -> "Block":
-        """The chosen rows, which must ascend, with every weight set to 1."""
-        keep = np.isin(self.rows, chosen)
-        return Block(len(chosen), chosen.searchsorted(self.rows[keep]), self.terms[keep], np.ones(keep.sum()))
+    def has(self, term: int) -> np.ndarray:
+        """For each vector, whether it has a term."""
+        return np.bincount(self.rows[self.terms == term], minlength=self.size) > 0
+
+    def only(self, chosen: np.ndarray) -> "Block":
+        """The vectors that a mask marks."""
+        keep, new_rows = chosen[self.rows], np.cumsum(chosen) - 1
+        columns = {name: values[chosen] for name, values in self.columns.items()}
+        return Block(int(chosen.sum()), new_rows[self.rows[keep]], self.terms[keep], self.weights[keep], columns)
+
+    def unweighted(self) -> "Block":
+        """The same terms, each with weight 1."""
+        return replace(self, weights=np.ones(len(self.terms)))
 
 
 @dataclass(frozen=True)
 class Tile:
-    """Two blocks that meet in one cell, and the other columns of their rows."""
+    """Two blocks that meet in one cell.
+
+    A pair meets in the cell of every term that it shares, so only the cell of the first one *owns*
+    it and may report it. A negative cell comes before every term and owns all its pairs.
+    """
 
     cell: int
     left: Block
     right: Block
-    left_columns: dict[str, np.ndarray]
-    right_columns: dict[str, np.ndarray]
 
 
 Selection = Callable[[Tile], tuple[np.ndarray, ...]]
@@ -77,11 +93,27 @@ def dot_products(left: Block, right: Block) -> np.ndarray:
     return scores
 
 
-def owned_scores(tile: Tile) -> np.ndarray:
-    """The scores of the pairs whose first shared term is the tile's cell; all others are negative.
+def owned_parts(tile: Tile) -> Iterator[Tile]:
+    """Parts of a tile that hold all the pairs it owns.
 
-    A pair meets in the cell of every term that it shares. This lets exactly one of them report it.
+    Variants of one formula meet in a dozen cells. Where most of a tile shares an earlier term, that
+    corner is left out instead of being scored in vain.
     """
+    left, right = tile.left, tile.right
+    earlier = left.terms[left.terms < tile.cell]
+    if left.size * right.size >= MIN_SPARED_PAIRS and len(earlier):
+        terms, counts = np.unique(earlier, return_counts=True)
+        in_left, in_right = (block.has(terms[counts.argmax()]) for block in (left, right))
+        if in_left.sum() * in_right.sum() >= max(MIN_SPARED_PAIRS, MIN_SPARED_SHARE * left.size * right.size):
+            yield from owned_parts(Tile(tile.cell, left.only(~in_left), right))
+            yield from owned_parts(Tile(tile.cell, left.only(in_left), right.only(~in_right)))
+            return
+    if left.size and right.size:
+        yield tile
+
+
+def owned_scores(tile: Tile) -> np.ndarray:
+    """The scores of the pairs that a tile owns; all others come out negative."""
     left = replace(tile.left, weights=np.where(tile.left.terms < tile.cell, -2.0, tile.left.weights))
     right = replace(tile.right, weights=np.where(tile.right.terms < tile.cell, 1.0, tile.right.weights))
     return dot_products(left, right)
@@ -90,14 +122,14 @@ def owned_scores(tile: Tile) -> np.ndarray:
 def pairs_above(tile: Tile, floor: float) -> tuple[np.ndarray, ...]:
     """Every pair that reaches the floor, with its score and its number of shared terms."""
     scores = owned_scores(tile)
-    left, right = np.nonzero(scores >= floor)
+    reached = scores >= floor
+    left, right = np.nonzero(reached)
     n_shared = np.zeros(0)
     if len(left):
-        left_rows, left_place = np.unique(left, return_inverse=True)
-        right_rows, right_place = np.unique(right, return_inverse=True)
-        overlaps = dot_products(tile.left.indicators(left_rows), tile.right.indicators(right_rows))
-        n_shared = overlaps[left_place, right_place]
-    return left, right, scores[left, right], n_shared.astype(np.int32)
+        in_left, in_right = reached.any(axis=1), reached.any(axis=0)
+        overlaps = dot_products(tile.left.only(in_left).unweighted(), tile.right.only(in_right).unweighted())
+        n_shared = overlaps[reached[in_left][:, in_right]]
+    return left, right, scores[reached], n_shared.astype(np.int32)
 
 
 def spanning_links(tile: Tile, floor: float) -> tuple[np.ndarray, ...]:
@@ -113,10 +145,10 @@ def spanning_links(tile: Tile, floor: float) -> tuple[np.ndarray, ...]:
     return np.concatenate([first_left, left]), np.concatenate([right, some_right[group[left]]])
 
 
-def best_eligible(tile: Tile, n: int, max_score: float, once: bool = True) -> tuple[np.ndarray, ...]:
+def best_eligible(tile: Tile, n: int, max_score: float) -> tuple[np.ndarray, ...]:
     """For each left row its ``n`` best eligible partners in the tile; ties go to the earlier row."""
-    scores = owned_scores(tile) if once else dot_products(tile.left, tile.right)
-    mine, theirs = tile.left_columns, tile.right_columns
+    scores = owned_scores(tile)
+    mine, theirs = tile.left.columns, tile.right.columns
     reached = scores > mine["floor"][:, None]
     left, right = np.flatnonzero(reached.any(axis=1)), np.flatnonzero(reached.any(axis=0))
     if not len(left):
@@ -145,9 +177,9 @@ def select_from_tiles(
     """Apply a selection to every tile of a partition that is sorted by tile, side and id."""
     for batch, starts in _whole_tiles(batches):
         found = []
-        for tile, left_start, right_start in _tiles(batch, starts, one_sided):
+        for tile in _tiles(batch, starts, one_sided):
             left, right, *measures = select(tile)
-            found.append((left + left_start, right + right_start, *measures))
+            found.append((tile.left.columns["place"][left], tile.right.columns["place"][right], *measures))
         if found:
             left, right, *measures = map(np.concatenate, zip(*found))
             for part in np.array_split(np.arange(len(left)), len(left) // 50_000 + 1):
@@ -168,25 +200,24 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rest, np.array([0, len(rest)])
 
 
-def _tiles(batch: pa.RecordBatch, starts: np.ndarray, one_sided: bool) -> Iterator[tuple[Tile, int, int]]:
+def _tiles(batch: pa.RecordBatch, starts: np.ndarray, one_sided: bool) -> Iterator[Tile]:
     lengths = batch["terms"].value_lengths().to_numpy()
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     rows = np.repeat(np.arange(len(batch)), lengths)
     terms, weights = batch["terms"].flatten().to_numpy(), batch["weights"].flatten().to_numpy()
-    columns = {name: _comparable(batch[name]) for name in set(batch.schema.names) - {"id", "terms", "weights"}}
+    cell, left_block, right_block, is_right = (_comparable(batch[name]) for name in (*TILE_KEY, "is_right"))
+    others = batch.drop_columns([*TILE_KEY, "is_right", "id", "terms", "weights"])
+    columns = {"place": np.arange(len(batch))} | {name: _comparable(others[name]) for name in others.schema.names}
 
-    def side(start: int, stop: int) -> tuple[Block, dict[str, np.ndarray]]:
+    def block(start: int, stop: int) -> Block:
         entries = slice(offsets[start], offsets[stop])
-        block = Block(stop - start, rows[entries] - start, terms[entries], weights[entries])
-        return block, {name: values[start:stop] for name, values in columns.items()}
-
-    for start, stop in zip(starts[:-1].tolist(), starts[1:].tolist()):
-        left_stop = right_start = stop - int(columns["is_right"][start:stop].sum())
-        if one_sided and columns["left_block"][start] == columns["right_block"][start]:
-            right_start = start
-        if start < left_stop and right_start < stop:
-            (left, left_columns), (right, right_columns) = side(start, left_stop), side(right_start, stop)
-            yield Tile(columns["cell"][start], left, right, left_columns, right_columns), start, right_start
+        own_columns = {name: values[start:stop] for name, values in columns.items()}
+        return Block(stop - start, rows[entries] - start, terms[entries], weights[entries], own_columns)
+
+    for start, stop in pairwise(starts.tolist()):
+        middle = stop - int(is_right[start:stop].sum())
+        meets_itself = one_sided and left_block[start] == right_block[start]
+        yield from owned_parts(Tile(cell[start], block(start, middle), block(start if meets_itself else middle, stop)))
 
 
 def _comparable(values: pa.Array) -> np.ndarray:

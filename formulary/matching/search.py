@@ -115,10 +115,10 @@ class CandidateIndex:
         """Scored pairs, each once, that include every query's best positive ones."""
         needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
         offers = post_to_terms(self.candidates, 0.0, is_right=True).withColumnRenamed("reach", "level")
-        return self._best_per_tile(needs, offers, once=True)
+        return self._best_per_tile(needs, offers)
 
-    def _best_per_tile(self, needs: DataFrame, offers: DataFrame, once: bool) -> DataFrame:
-        select = partial(best_eligible, n=self.n, max_score=self.max_score, once=once)
+    def _best_per_tile(self, needs: DataFrame, offers: DataFrame) -> DataFrame:
+        select = partial(best_eligible, n=self.n, max_score=self.max_score)
         offers = offers.withColumn("floor", F.lit(0.0))
         return score_across(needs.select(*TILE_COLUMNS), offers.select(*TILE_COLUMNS), select, score=DOUBLE)
 
