@@ -11,7 +11,7 @@ from formulary import queries, schemas
 from formulary.errors import FormularyError
 from formulary.operators import serving
 from formulary.operators.quality import check_not_empty
-from formulary.plans import crawl, refresh, uploads
+from formulary.plans import crawl, layers, refresh, uploads
 from formulary.session import build_session
 from formulary.sources.layers import read_serving
 from formulary.streaming.drops import RefreshOnArrival
@@ -39,7 +39,13 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the warehouse's silver, gold and serving tables from bronze files."""
     warehouse = refresh.Warehouse(options.warehouse)
     files = uploads.landed_paths(*options.upload) if options.upload else warehouse.bronze
-    print(refresh.weekly_refresh(spark, files, warehouse))
+    jobs = {
+        None: lambda: refresh.weekly_refresh(spark, files, warehouse),
+        "silver": lambda: layers.bronze_to_silver(spark, files, warehouse.silver),
+        "gold": lambda: layers.silver_to_gold(spark, warehouse.silver, warehouse.gold, refresh.REFRESH_RULES),
+        "serving": lambda: refresh.publish_gold(spark, warehouse),
+    }
+    print(jobs[options.only]())
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,11 +92,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(extract, "pages", "warehouse")
     add(land, "uploads", "raw")
-    add(rebuild, "warehouse").add_argument(
-        "--upload", nargs=2, metavar=("RAW", "ID"), help="read a landed upload, not the warehouse's bronze files"
-    )
     add(follow, "landing", "warehouse").add_argument("--every", help="keep running, at an interval like '5 minutes'")
 
+    batch = add(rebuild, "warehouse")
+    batch.add_argument("--upload", nargs=2, metavar=("RAW", "ID"), help="read a landed upload as the bronze files")
+    batch.add_argument("--only", choices=["silver", "gold", "serving"], help="replace one layer, from the one before")
+
     search = add(browse, "warehouse")
     search.add_argument("--text", help="part of a product's name or brand")
     search.add_argument("--brand", help="an exact brand")

@@ -10,6 +10,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from formulary.functions.markup import Element, Page
@@ -76,14 +77,15 @@ class Layout:
 def extract_records(pages: DataFrame, layout: Layout) -> DataFrame:
     """Replace the ``html`` column by ``record_no`` and the layout's fields, without a shuffle.
 
-    Null html is read as an empty page. Works on streams too.
+    No page can fail: null html is an empty page, and broken bytes are replaced. Works on streams too.
     """
     kinds = {
         name: ArrayType(TEXT) if isinstance(field, EveryAttribute) else TEXT
         for name, field in layout.fields.items()
     }
     schema = StructType([*pages.drop("html").schema, *record(record_no=INT, **kinds)])
-    return pages.mapInArrow(partial(_read_pages, layout=layout), schema)
+    readable = pages.withColumn("html", F.make_valid_utf8("html"))
+    return readable.mapInArrow(partial(_read_pages, layout=layout), schema)
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ def test_extract_rebuild_and_browse(spark, data_root, tmp_path, capsys):
     warehouse = str(tmp_path)
     assert main(["extract", table_path(str(data_root / "sf0.001"), "shop_pages"), warehouse]) == 0
     assert main(["rebuild", warehouse]) == 0
+    assert main(["rebuild", warehouse, "--only", "serving"]) == 0
     assert main(["browse", warehouse, "--text", "E", "--rows", "1"]) == 0
     printed = capsys.readouterr().out
     assert "ServingReport" in printed and "similarity_label" in printed and "only showing top 1 row" in printed

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from formulary import schemas
 from formulary.functions.markup import Element, Page
@@ -101,6 +102,13 @@ def test_a_page_cut_off_inside_markup_gains_no_text(ending):
     assert cut.find(0, Element("b")) is None
 
 
+def test_bytes_that_are_no_text_do_not_stop_the_job(spark):
+    cut = frame(spark, schemas.SHOP_PAGES, [page(1, "budget", "detail", '<p data-dmid="product-brand">S')])
+    # Deliberately corrupted for the test: the page ends after the first byte of a two-byte character.
+    corrupted = cut.withColumn("html", F.concat("html", F.lit(bytes([0xC3])).cast("string")))
+    assert extraction.extract_product_pages(corrupted).first().brand == "S\N{REPLACEMENT CHARACTER}"
+
+
 def test_deep_nesting_and_stray_end_tags_take_linear_time():
     deep = Page("<div>" * 100_000 + "</span>" * 100_000 + "text")
     assert deep.text(deep.find(0, Element("div")), "") == "text"
