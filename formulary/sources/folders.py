@@ -25,6 +25,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)

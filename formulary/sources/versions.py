@@ -20,8 +20,8 @@ class VersionedTable:
     """A folder of numbered versions, of which only those with Spark's success marker count.
 
     A write that stops midway is therefore never read, and writing a version again replaces it.
-    A stream numbers versions by batch id, which makes a repeated batch harmless. Old versions are
-    left to the storage's retention rules.
+    A stream numbers versions by batch id, which makes a repeated batch harmless. Nothing is ever
+    deleted here; a table that is read with `read_all` needs every one of its versions.
     """
 
     spark: SparkSession

@@ -151,6 +151,14 @@ def test_detail_job_resumes_without_reading_finished_pages_again(spark, tmp_path
     assert_same_rows(csv_lines(Path(report.failed_urls_path)), [["u2"], ["u3"]])
 
 
+def test_pages_may_be_partitioned_by_shop_and_kind(spark, data_dir, pages, tmp_path):
+    spark.read.parquet(table_path(data_dir, "shop_pages")).write.partitionBy("source", "kind").parquet(
+        table_path(str(tmp_path), "shop_pages")
+    )
+    for table in ("premium_listings", "budget_details"):
+        assert_same_rows(query(f"extract_{table}")(spark, str(tmp_path)), getattr(page_model, table)(pages))
+
+
 def test_field_coverage(spark, data_dir, pages):
     days = {fetch["page_id"]: fetch["fetched_at"].date() for fetch in pages}
     filled = defaultdict(list)
