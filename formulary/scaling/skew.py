@@ -1,4 +1,4 @@
-"""Steps that multiply rows, spread over many tasks.
+"""Joins on hot keys and steps that multiply rows, spread over many tasks.
 
 Adaptive execution splits a partition by the bytes going in. It cannot see that a few thousand rows
 on each side of one key make millions coming out, so these steps measure the keys themselves.
@@ -11,6 +11,32 @@ from formulary.scaling.staging import stage_measured_lookup
 
 ROWS_PER_LANE = 1000
 MAX_LANES = 4096
+MAX_HOT_KEYS = 1 << 18
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, n_uses: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A many-to-one join, inner or left, whose lookup says in ``n_uses`` how many rows have each key.
+
+    A lookup that measures small is broadcast. Of a large one only the hashes of the hot keys are, and
+    there are at most `MAX_HOT_KEYS` of those. Their rows are dealt into lanes by the column
+    ``spread_by``, and each lane gets a copy of the lookup's row.
+    """
+    lookup, measured = stage_measured_lookup(lookup, n_rows=F.sum(n_uses))
+    if measured["is_small"]:
+        return rows.join(lookup, key, how)
+
+    lane_size = max(ROWS_PER_LANE, measured["n_rows"] / MAX_HOT_KEYS)
+    n_lanes = F.greatest(F.ceil(F.col(n_uses) / lane_size), F.lit(1))
+    hot = lookup.filter(n_lanes > 1).groupBy(F.xxhash64(key).alias("_hash")).agg(F.min(n_lanes).alias("_n_lanes"))
+    dealt = (
+        rows.withColumn("_hash", F.xxhash64(key))
+        .join(F.broadcast(hot), "_hash", "left")
+        .withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.coalesce("_n_lanes", F.lit(1))))
+    )
+    copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copies.hint("merge"), [key, "_lane"], how).drop("_hash", "_n_lanes", "_lane")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:

@@ -4,23 +4,45 @@ A staged table outlives any executor, cuts the lineage of a loop, lets later ste
 columns they need, and has a measured size to decide a broadcast by.
 """
 
+import functools
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from formulary.sources.folders import new_scratch_folder
+from formulary.session import overridden
+from formulary.sources.folders import new_scratch_folder, scratch_scope
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return it as read from storage."""
-    spark = frame.sparkSession
-    path = new_scratch_folder(spark)
+    return _stage_at(frame, new_scratch_folder(frame.sparkSession))
+
+
+def _stage_at(frame: DataFrame, path: str) -> DataFrame:
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def staged_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps run when it is called, and leave only its result on disk.
+
+    Shuffle files go as soon as the step that read them ends, and the tables that the operator staged
+    go once its result is written. The operator's first argument must be a DataFrame.
+    """
+
+    @functools.wraps(operator)
+    def run(frame: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        path = new_scratch_folder(frame.sparkSession)
+        with scratch_scope(), overridden(frame.sparkSession, _FREE_SHUFFLES):
+            return _stage_at(operator(frame, *args, **kwargs), path)
+
+    return run
 
 
 def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -46,10 +68,10 @@ def stage_lookup(frame: DataFrame) -> DataFrame:
 
 
 def stage_measured_lookup(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`stage_lookup`, with some aggregates computed in the same pass."""
-    staged, measured = stage_measured(frame, n_bytes=_total_bytes(frame), **measures)
+    """`stage_lookup`, with some aggregates computed in the same pass; ``is_small`` tells if it is broadcast."""
+    staged, measured = stage_measured(frame, is_small=_total_bytes(frame) <= MAX_BROADCAST_BYTES, **measures)
     # Spark's own estimate does not grow across an explode, so without a hint it may broadcast the other side.
-    return F.broadcast(staged) if measured["n_bytes"] <= MAX_BROADCAST_BYTES else staged.hint("merge"), measured
+    return F.broadcast(staged) if measured["is_small"] else staged.hint("merge"), measured
 
 
 def _total_bytes(frame: DataFrame) -> Column:

@@ -31,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)

@@ -1,9 +1,13 @@
 """A data folder: one Parquet table per name, stored as ``<folder>/<name>.parquet``."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formulary import schemas
+from formulary.sources.folders import stored_bytes
 
+ROW_GROUP_BYTES = 128 << 20
 TABLE_SCHEMAS = {
     "shop_pages": schemas.SHOP_PAGES,
     "upload_files": schemas.UPLOAD_FILES,
@@ -27,3 +31,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """Read any table of a data folder whose rows are costly to process.
+
+    A Parquet file of one row group is read by one task. So a table of a few such files is dealt over
+    all cores by ``key``; a larger one is left as it is.
+    """
+    table = spark.read.parquet(table_path(data_dir, name))
+    files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
+    if 2 * len(files) <= cores and all(stored_bytes(spark, unquote(file)) <= ROW_GROUP_BYTES for file in files):
+        return table.repartition(cores, key)
+    return table
