@@ -104,13 +104,15 @@ class _Codec:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of id lists that lie end to end."""
         data, id_offsets = flat_bytes(self._surfaces.take(ids))
-        byte_offsets, space_byte_id = id_offsets[offsets], self._model.byte_ids[ord(" ")]
+        byte_offsets = id_offsets[offsets]
         first_visible = np.searchsorted(id_offsets, byte_offsets, side="right") - 1
+        # A control id has no text, but the bytes on its two sides cannot form one character.
+        cuts = np.union1d(byte_offsets, id_offsets[1:][id_offsets[1:] == id_offsets[:-1]])
+        parts = [_as_text(data[start:end].tobytes()) for start, end in pairwise(cuts.tolist())]
         texts = []
-        for (start, end), first in zip(pairwise(byte_offsets.tolist()), first_visible.tolist()):
-            text = _as_text(data[start:end].tobytes())
-            drops_space = self._model.adds_space and text.startswith(" ") and ids[first] != space_byte_id
-            texts.append(text[1:] if drops_space else text)
+        for (start, end), first in zip(pairwise(np.searchsorted(cuts, byte_offsets).tolist()), first_visible.tolist()):
+            text = "".join(parts[start:end])
+            texts.append(text[1:] if text and ids[first] in self._ids_with_added_space else text)
         return pa.array(texts, pa.string())
 
     def _encode_segment(self, segment: bytes) -> bytes:
@@ -135,6 +137,11 @@ class _Codec:
     def _surfaces(self) -> pa.Array:
         return pa.array(self._model.surfaces, pa.large_binary())
 
+    @cached_property
+    def _ids_with_added_space(self) -> set[int]:
+        """The pieces whose leading space, at the start of a text, is the one that encoding added."""
+        return {number for piece, number in self._model.ids.items() if self._model.adds_space and piece[0] == " "}
+
     @cached_property
     def _is_seam(self) -> np.ndarray:
         """For each pair of bytes, whether a character begins at the second and no piece holds both."""
