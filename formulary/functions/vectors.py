@@ -20,24 +20,25 @@ def squared_norm(weights: Column | str) -> Column:
 
 
 def suffix_norms(weights: Column | str) -> Column:
-    """For each weight, the norm of that weight and all later ones."""
+    """For each weight, the norm of that weight and all later ones.
 
-    def extend(sums: Column, weight: Column) -> Column:
-        return F.concat(F.array(F.coalesce(F.get(sums, 0), F.lit(0.0)) + weight * weight), sums)
+    Arrays have no running sum, so each step doubles the stretch that every element has summed.
+    """
 
-    sums = F.aggregate(F.reverse(weights), F.array().cast("array<double>"), extend)
+    def doubled(sums: Column, step: Column) -> Column:
+        further = F.slice(sums, F.pow(F.lit(2), step).cast("int") + 1, F.array_size(sums))
+        return F.zip_with(sums, further, lambda near, far: near + F.coalesce(far, F.lit(0.0)))
+
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.array_size(weights), F.lit(1)))))
+    sums = F.aggregate(steps, F.transform(weights, lambda weight: weight * weight), doubled)
     return F.transform(sums, lambda total: F.sqrt(total))
 
 
 def dot_product(terms: Column, weights: Column, other_terms: Column, other_weights: Column) -> Column:
-    """The sum over the shared terms of the product of the two weights."""
-
-    def add(total: Column, term: Column) -> Column:
-        weight = F.get(weights, F.array_position(terms, term).cast("int") - 1)
-        other = F.get(other_weights, F.array_position(other_terms, term).cast("int") - 1)
-        return total + weight * other
-
-    return F.aggregate(F.array_intersect(terms, other_terms), F.lit(0.0), add)
+    """The sum over the shared terms of the product of the two weights, in time linear in the lengths."""
+    ours, theirs = F.map_from_arrays(terms, weights), F.map_from_arrays(other_terms, other_weights)
+    products = F.map_values(F.map_zip_with(ours, theirs, lambda _, weight, other: weight * other))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + F.coalesce(product, F.lit(0.0)))
 
 
 def score_step(score: Column) -> Column:

@@ -1,98 +1,103 @@
 """The broad structure of the catalog: types of formula, and a few dimensions that describe them."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formulary.functions.vectors import each_weight
-from formulary.learning.basis import Basis
-from formulary.scaling.staging import stage, stage_lookup
-
-# Clustering stops once a step lowers the summed distances by less than this per product.
-MIN_GAIN = 1e-4
-MAX_STEPS = 30
-
+from formulary.functions.vectors import squared_norm
+from formulary.learning.matrices import as_parameters, by_term, gram_matrix, sums, transformed, with_dot_products
+from formulary.scaling.staging import stage, stage_measured, staged_result
 
-def _by_energy(vectors: DataFrame) -> Basis:
-    return Basis.leading(vectors, F.round(F.sum(F.col("weight") * F.col("weight")), 9))
+# Clustering ends when at most this share of the products has a centre that is nearer by more than the margin.
+MAX_UNSETTLED_SHARE = 0.02
+SETTLED_MARGIN = 0.001
+# Directions followed beyond those asked for, which speeds up convergence.
+SPARE_DIRECTIONS = 16
+# The directions have converged when a step adds less than this share to what they capture.
+MIN_CAPTURED_GAIN = 0.02
 
 
+@staged_result
 def latent_formula_vectors(vectors: DataFrame, n_dimensions: int = 16) -> DataFrame:
-    """Each product's coordinates along the leading singular directions of the weight matrix."""
-    vectors = vectors.select("product_id", "terms", "weights")
-    basis = _by_energy(vectors)
-    size = len(basis.terms)
-    directions = np.zeros((size, n_dimensions))
-    if size:
-        gram = basis.total(vectors, lambda matrix, _: matrix.T @ matrix).reshape(size, size)
-        strengths, axes = np.linalg.eigh(gram)
-        leading = axes[:, strengths > 1e-12 * strengths[-1]][:, ::-1][:, :n_dimensions]
-        # The sign of a direction is arbitrary; making its largest entry positive keeps runs alike.
-        signs = np.where(leading.max(axis=0) >= -leading.min(axis=0), 1.0, -1.0)
-        directions[:, : leading.shape[1]] = leading * signs
-    placed = basis.apply(vectors, lambda matrix, _: matrix @ directions, "coordinates")
-    cells = placed.select("product_id", F.posexplode("coordinates").alias("dimension", "coordinate"))
-    return cells.withColumn("dimension", F.col("dimension") + 1)
-
-
-def formula_clusters(vectors: DataFrame, n_clusters: int = 10) -> DataFrame:
-    """Each product's k-means cluster, and its squared distance to that cluster's mean."""
-    vectors = vectors.select("product_id", "terms", "weights")
-    basis = _by_energy(vectors)
-    centres = _refined(_initial_centres(vectors, basis, n_clusters), vectors, basis)
-    measured = basis.apply(vectors, lambda matrix, _: _relative_distances(matrix, centres), "distances")
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return _with_exact_distances(stage(measured.select(*vectors.columns, nearest.alias("cluster_id"))))
+    """Each product's coordinates along the leading singular directions of the weight matrix.
 
+    They are found by subspace iteration over all ingredients, from a start that is random but the same
+    in every run (Halko, Martinsson and Tropp, SIAM Review 2011).
+    """
+    vectors, width = vectors.select("product_id", "terms", "weights"), n_dimensions + SPARE_DIRECTIONS
+    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64("product_id", place) / 2.0**63)
+    placed, captured = vectors.withColumn("coordinates", draws), 0.0
+    while True:
+        directions = as_parameters(by_term(placed, width, directions="weight * coordinates[{i}]"))
+        projected = stage(with_dot_products(vectors, directions, "directions", width))
+        rotation, strengths = _principal_axes(
+            gram_matrix(directions.table, "directions", width), gram_matrix(projected, "dots", width)
+        )
+        placed = projected.withColumn("coordinates", transformed("dots", rotation))
+        before, captured = captured, strengths[:n_dimensions].sum()
+        if captured - before <= MIN_CAPTURED_GAIN * captured:
+            cells = placed.select("product_id", F.posexplode(F.slice("coordinates", 1, n_dimensions)))
+            return cells.select("product_id", (F.col("pos") + 1).alias("dimension"), F.round("col", 12).alias("coordinate"))
+
+
+def _principal_axes(overlaps: np.ndarray, captured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How to combine some directions into orthonormal ones, strongest first, and the strengths of those.
+
+    The arguments are the Gram matrices of the directions and of the products' dot products with them.
+    Columns beyond the rank of the directions are zero.
+    """
+    lengths, axes = np.linalg.eigh(overlaps)
+    is_independent = lengths > 1e-10 * lengths[-1]
+    orthonormal = axes[:, is_independent] / np.sqrt(lengths[is_independent])
+    strengths, turns = np.linalg.eigh(orthonormal.T @ captured @ orthonormal)
+    rotation = np.pad(orthonormal @ turns[:, ::-1], ((0, 0), (0, len(lengths) - len(strengths))))
+    # The sign of a direction is arbitrary; making its largest entry positive keeps runs alike.
+    return rotation * np.where(rotation.max(axis=0) >= -rotation.min(axis=0), 1, -1), strengths[::-1]
 
-def _relative_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (centres * centres).sum(axis=1) - 2 * matrix @ centres.T
 
+@staged_result
+def formula_clusters(vectors: DataFrame, n_clusters: int = 10) -> DataFrame:
+    """Each product's k-means cluster, and its squared distance to that cluster's mean over all ingredients.
 
-def _initial_centres(vectors: DataFrame, basis: Basis, n_clusters: int) -> np.ndarray:
-    """One centre for each of the ingredients that dominate most products, and one for the rest.
+    Lloyd's algorithm runs until it has converged. It must, since every other step lowers the summed
+    distances by a fixed amount per product.
+    """
+    members = _seeded(vectors.select("product_id", "terms", "weights"), n_clusters)
+    sizes = members.agg(sums("int(cluster_id = {i})", n_clusters)).first()[0]
+    while True:
+        totals = by_term(members, n_clusters, totals="if(cluster_id = {i}, weight, 0)")
+        totals = as_parameters(totals, norms=sums("totals[{i}] * totals[{i}]", n_clusters))
+        # Squared distances, less the product's own squared length.
+        distances = F.array(
+            *(
+                norm / size**2 - 2 * F.col("dots")[cluster] / size if size else F.lit(math.inf)
+                for cluster, (norm, size) in enumerate(zip(totals.measured["norms"], sizes))
+            )
+        )
+        compared = with_dot_products(members, totals, "totals", n_clusters).withColumn("distances", distances)
+        own, least = F.get("distances", "cluster_id"), F.array_min("distances")
+        compared, measured = stage_measured(
+            compared.withColumn("nearest", F.array_position("distances", least).cast("int") - 1),
+            n_unsettled=F.count_if(own - least > SETTLED_MARGIN),
+            sizes=sums("int(nearest = {i})", n_clusters),
+        )
+        if measured["n_unsettled"] <= MAX_UNSETTLED_SHARE * sum(sizes):
+            size = F.get(F.lit(sizes), "cluster_id").cast("long").alias("cluster_size")
+            distance = F.greatest(own + squared_norm("weights"), F.lit(0.0)).alias("distance")
+            return compared.select("product_id", "cluster_id", size, distance)
+        members = compared.select("product_id", "terms", "weights", F.col("nearest").alias("cluster_id"))
+        sizes = measured["sizes"]
+
+
+def _seeded(vectors: DataFrame, n_clusters: int) -> DataFrame:
+    """Start with one cluster for each of the ingredients that dominate most products, and one for the rest.
 
     Sparse unit vectors are nearly all equally far apart, so random products as centres would mostly
     stay alone in their clusters.
     """
-    leads = vectors.select(F.array_max(F.arrays_zip("weights", "terms")).alias("lead")).select("lead.*")
-    dominant = leads.groupBy("terms").agg(F.avg("weights"), F.round(F.sum(F.pow("weights", 2)), 9).alias("energy"))
-    centres = np.zeros((n_clusters, len(basis.terms)))
-    for centre, (term, weight, _) in zip(centres, dominant.orderBy(F.desc("energy"), "terms").take(n_clusters - 1)):
-        centre[basis.terms == term] = weight
-    return centres
-
-
-def _refined(centres: np.ndarray, vectors: DataFrame, basis: Basis) -> np.ndarray:
-    """Lloyd's algorithm, with one pass over the products per step."""
-    for _ in range(MAX_STEPS):
-
-        def sums_by_cluster(matrix: np.ndarray, _, centres: np.ndarray = centres) -> np.ndarray:
-            membership = np.eye(len(centres))[_relative_distances(matrix, centres).argmin(axis=1)]
-            return np.column_stack([membership.T @ matrix, membership.sum(axis=0)])
-
-        total = basis.total(vectors, sums_by_cluster)
-        if total is None:
-            break
-        sums, sizes = np.hsplit(total.reshape(len(centres), -1), [-1])
-        previous, centres = centres, np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-        if (sizes * (centres - previous) ** 2).sum() < MIN_GAIN * sizes.sum():
-            break
-    return centres
-
-
-def _with_exact_distances(members: DataFrame) -> DataFrame:
-    """Distances to centres over all ingredients, which stay a table because the vocabulary grows."""
-    # Both broadcast tables have one row per cluster.
-    sizes = F.broadcast(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    cells = members.select("product_id", "cluster_id", each_weight())
-    totals = cells.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total")).join(sizes, "cluster_id")
-    centres = stage_lookup(totals.withColumn("mean", F.col("total") / F.col("cluster_size")).drop("total"))
-    norms = F.broadcast(centres.groupBy("cluster_id", "cluster_size").agg(F.sum(F.pow("mean", 2)).alias("norm")))
-    own_terms = (
-        cells.join(centres, ["cluster_id", "term"])
-        .groupBy("product_id", "cluster_id")
-        .agg(F.sum(F.col("weight") * (F.col("weight") - 2 * F.col("mean"))).alias("own"))
-    )
-    distance = F.greatest(F.col("own") + F.col("norm"), F.lit(0.0)).alias("distance")
-    return own_terms.join(norms, "cluster_id").select("product_id", "cluster_id", "cluster_size", distance)
+    lead = F.array_max(F.arrays_zip("weights", "terms"))
+    dominant = vectors.groupBy(lead["terms"].alias("term")).agg(F.round(F.sum(lead["weights"] ** 2), 9).alias("energy"))
+    seeds = [row.term for row in dominant.orderBy(F.desc("energy"), "term").take(n_clusters - 1)]
+    return vectors.withColumn("cluster_id", F.array_position(F.lit(seeds).cast("array<long>"), lead["terms"]).cast("int"))

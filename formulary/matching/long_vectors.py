@@ -1,4 +1,4 @@
-"""Exact best matches for vectors that are too long to travel in one row.
+"""Exact scores for vectors that are too long to travel in one row.
 
 The vector of a whole brand has as many terms as the brand has ingredients, so it stays a set of rows
 ``(id, term, weight)`` throughout. Scores are first summed only over the terms that can still move
@@ -8,11 +8,10 @@ them much, which leaves out the common ones, and completed for the few pairs tha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formulary.matching.search import rank_matches
-from formulary.matching.tiles import SLACK
+from formulary.matching.tiles import SLACK, is_long
 from formulary.scaling.ranking import running_total, top_per_group
 from formulary.scaling.skew import balanced_join
-from formulary.scaling.staging import stage, stage_lookup
+from formulary.scaling.staging import stage
 
 
 def unit_rows(rows: DataFrame, *vector_key: str) -> DataFrame:
@@ -23,37 +22,60 @@ def unit_rows(rows: DataFrame, *vector_key: str) -> DataFrame:
     return stage(summed.withColumns(scaled).select(*rows.columns, "reach"))
 
 
-def best_long_matches(left: DataFrame, right: DataFrame, n: int) -> DataFrame:
-    """For each left id, the ``n`` right ids other than itself with the best positive scores.
+def long_contenders(left: DataFrame, right: DataFrame, n: int) -> DataFrame:
+    """Scored pairs that include, for each left id, the ``n`` best right ids other than itself.
 
-    Both sides come from `unit_rows`. Returns ``(left_id, right_id, score, rank)``.
+    Both sides come from `unit_rows`. A few likely partners are scored in full first, and the ``n``-th
+    of their scores is the floor that all other pairs are pruned by.
     """
-    left, right = (
-        rows.select("term", *(F.col(name).alias(f"{side}_{name}") for name in ("id", "weight", "reach")))
-        for side, rows in (("left", left), ("right", right))
-    )
-    champions = stage_lookup(top_per_group(right, ["term"], [F.desc("right_weight"), "right_id"], n + 1))
-    floors = _nth_best(_summed(left.join(champions, "term")), n)
-    # Any tolerance below the floor is exact; half of it balances the two joins that follow.
-    tolerance = F.coalesce(F.col("nth_best") / 2, F.lit(0.0))
-    tolerant = left.join(floors, "left_id", "left").select(*left.columns, tolerance.alias("tolerance"))
-    probes = tolerant.filter(F.col("left_reach") >= F.col("tolerance"))
-
-    # From the first term that is skipped on, a pair can gain less than the tolerance.
-    still_matters = F.col("left_reach") * F.col("right_reach") >= F.col("tolerance")
-    partial = stage(_summed(balanced_join(probes, right, "term").filter(still_matters), "tolerance"))
-    contenders = partial.join(_nth_best(partial, n), "left_id", "left").filter(
-        F.col("score") + F.col("tolerance") + SLACK >= F.coalesce("nth_best", F.lit(0.0))
-    )
-    completed = contenders.select("left_id", "right_id").join(left, "left_id").join(right, ["right_id", "term"])
-    return rank_matches(_summed(completed), n)
+    left, right = _as_side(left, "left"), _as_side(right, "right")
+    is_other = F.col("left_id") != F.col("right_id")
+    champions = stage(top_per_group(right, ["term"], [F.desc("right_weight"), "right_id"], n + 1))
+    hints = _summed(balanced_join(left, champions, "term").filter(is_other))
+    likely = _completed(top_per_group(hints, ["left_id"], [F.desc("score"), "right_id"], 2 * n), left, right)
+    nth_best = top_per_group(likely, ["left_id"], [F.desc("score")], n).filter(F.col("rank") == n)
+    floors = stage(nth_best.select("left_id", (F.col("score") - SLACK).alias("floor")))
 
+    # From the first term that is skipped on, a pair can gain less than the tolerance. Any tolerance
+    # below the floor is exact; half of it balances the two joins that follow.
+    tolerance = F.col("floor") / 2
+    floored = balanced_join(left, floors, "left_id", keep_unmatched=True).fillna(0.0, ["floor"])
+    met = balanced_join(stage(floored.filter(F.col("left_reach") >= tolerance)), right, "term")
+    partial = _summed(met.filter(is_other & (F.col("left_reach") * F.col("right_reach") >= tolerance)), "floor")
+    return _completed(partial.filter(F.col("score") + tolerance >= F.col("floor")), left, right)
 
-def _summed(shared_terms: DataFrame, *kept: str) -> DataFrame:
-    pairs = shared_terms.filter(F.col("left_id") != F.col("right_id")).groupBy("left_id", "right_id", *kept)
-    return pairs.agg(F.sum(F.col("left_weight") * F.col("right_weight")).alias("score"))
+
+def any_is_long(left: DataFrame, right: DataFrame) -> bool:
+    """Whether either of two tables of product vectors has one that `is_long`."""
+    return left.select("terms").union(right.select("terms")).filter(is_long()).count() > 0
+
+
+def pairs_with_a_long_vector(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Score the pairs of product vectors, one or both long, that may reach the left one's ``floor``."""
+    cells = F.inline(F.arrays_zip("terms", "weights", "reaches")).alias("term", "weight", "reach")
+    long_left, short_left = (_as_side(left.filter(kind).select("id", "floor", cells), "left") for kind in (is_long(), ~is_long()))
+    long_right, all_right = (_as_side(table.select("id", cells), "right") for table in (right.filter(is_long()), right))
+
+    def met(needs: DataFrame, offers: DataFrame) -> DataFrame:
+        joined = balanced_join(needs.filter(F.col("left_reach") >= F.col("floor")), offers, "term")
+        return joined.filter(F.col("left_reach") * F.col("right_reach") >= F.col("floor"))
+
+    of_long_left = _completed(met(long_left, all_right), all_right, long_left)
+    return of_long_left.union(_completed(met(short_left, long_right), short_left, long_right))
 
 
-def _nth_best(pairs: DataFrame, n: int) -> DataFrame:
-    best = top_per_group(pairs, ["left_id"], [F.desc("score")], n)
-    return stage_lookup(best.filter(F.col("rank") == n).select("left_id", F.col("score").alias("nth_best")))
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    named = (F.col(name).alias(f"{side}_{name}") for name in ("id", "weight", "reach"))
+    return rows.select(*named, "term", *(["floor"] if "floor" in rows.columns else []))
+
+
+def _completed(pairs: DataFrame, listed: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """The full scores of some pairs: the terms of one side are listed, and each is looked up in the other."""
+    pairs = stage(pairs.select("left_id", "right_id").distinct())
+    terms = balanced_join(pairs, listed, listed.columns[0])
+    return _summed(terms.join(looked_up.hint("merge"), [looked_up.columns[0], "term"]))
+
+
+def _summed(shared_terms: DataFrame, *kept: str) -> DataFrame:
+    score = F.sum(F.col("left_weight") * F.col("right_weight")).alias("score")
+    return shared_terms.groupBy("left_id", "right_id", *kept).agg(score, F.count("*").cast("int").alias("n_shared"))

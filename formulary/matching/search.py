@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from formulary.functions.vectors import dot_product, each_weight, score_step, vector_fingerprint
 from formulary.matching.kernel import best_eligible
+from formulary.matching.long_vectors import any_is_long, pairs_with_a_long_vector
 from formulary.matching.tiles import SLACK, post_to_terms, score_across
 from formulary.scaling.ranking import Order, top_per_group
 from formulary.scaling.staging import stage, stage_lookup, stage_measured, stage_measured_lookup
@@ -65,20 +66,6 @@ def _thinned(candidates: DataFrame, n: int) -> DataFrame:
     return stage(keyed.join(crowds, "_vector", "left_anti").unionByName(survivors).drop("_vector"))
 
 
-def _champions(candidates: DataFrame, n: int) -> DataFrame:
-    """Per term and price bracket, the candidates that weigh the term most, heaviest first."""
-    weighted = candidates.select(
-        # A clash of hashes can only hide a champion, which lowers a floor but loses no match.
-        F.xxhash64("brand").alias("brand"),
-        "price",
-        F.floor(F.log2(F.col("price") + 1)).alias("bracket"),
-        each_weight(),
-    )
-    heaviest = brand_proof_head(weighted, ["term", "bracket"], [F.desc("weight")], n + SPARE_CHAMPIONS)
-    listed = F.sort_array(F.collect_list(F.struct("weight", "brand", "price")), asc=False)
-    return stage_lookup(heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket"))
-
-
 def rank_matches(pairs: DataFrame, n: int) -> DataFrame:
     """Number each ``left_id``'s ``n`` best pairs, by score at nine places and then ``right_id``."""
     return top_per_group(pairs, ["left_id"], [score_step(F.col("score")).desc(), "right_id"], n)
@@ -95,7 +82,7 @@ class CandidateIndex:
         self.n = n
         self.max_score = max_score
         self.candidates = _thinned(candidates, n)
-        self.champions = _champions(self.candidates, n)
+        self.champions = self._champions()
 
     def search(self, queries: DataFrame, fill: bool = False) -> DataFrame:
         """The ``(left_id, right_id, score, rank)`` of each query's best eligible candidates.
@@ -111,11 +98,32 @@ class CandidateIndex:
             pairs = pairs.filter(~is_zero).unionByName(first_by_id.filter(is_zero))
         return rank_matches(pairs, self.n)
 
+    def _champions(self) -> DataFrame:
+        """Per term and price bracket, the candidates that weigh the term most, heaviest first."""
+        weighted = self.candidates.select(
+            # A clash of hashes can only hide a champion, which lowers a floor but loses no match.
+            F.xxhash64("brand").alias("brand"),
+            "price",
+            F.floor(F.log2(F.col("price") + 1)).alias("bracket"),
+            each_weight(),
+        )
+        heaviest = brand_proof_head(weighted, ["term", "bracket"], [F.desc("weight")], self.n + SPARE_CHAMPIONS)
+        listed = F.sort_array(F.collect_list(F.struct("weight", "brand", "price")), asc=False)
+        return stage_lookup(heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket"))
+
     def _contenders(self, floored: DataFrame) -> DataFrame:
         """Scored pairs, each once, that include every query's best positive ones."""
         needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
-        offers = post_to_terms(self.candidates, 0.0, is_right=True).withColumnRenamed("reach", "level")
-        return self._best_per_tile(needs, offers)
+        pairs = self._best_per_tile(needs, post_to_terms(self.candidates, 0.0).withColumnRenamed("reach", "level"))
+        if not any_is_long(floored, self.candidates):
+            return pairs
+        scored = (
+            pairs_with_a_long_vector(floored, self.candidates)
+            .join(floored.selectExpr("id AS left_id", "brand AS left_brand", "price AS left_price"), "left_id")
+            .join(self.candidates.selectExpr("id AS right_id", "brand", "price"), "right_id")
+        )
+        eligible = scored.filter("NOT brand <=> left_brand AND price < left_price AND score > 0")
+        return pairs.union(eligible.filter(F.col("score") < self.max_score).select(*pairs.columns))
 
     def _best_per_tile(self, needs: DataFrame, offers: DataFrame) -> DataFrame:
         select = partial(best_eligible, n=self.n, max_score=self.max_score)

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from formulary.functions.vectors import suffix_norms
 from formulary.matching.kernel import TILE_KEY, Selection, select_from_tiles
 from formulary.scaling.staging import stage_measured_lookup
 from formulary.schemas import record
@@ -26,34 +25,26 @@ from formulary.schemas import record
 # 2,000 ordinary products, whose score matrix takes 32 MB.
 BLOCK_LOAD = 110_000
 ROW_LOAD = 32
-# A task sorts at most some 100 MB of postings, until the cluster has this many tasks per core.
+# A task sorts at most some 100 MB of postings.
 TASK_LOAD = 12_000_000
-MAX_TASKS_PER_CORE = 64
 # Into how many steps the levels from 0 to 1 are sorted.
 N_BANDS = 8
 # A posting carries its whole vector, so the cost of posting one grows with the square of its length.
-# Longer vectors, which no real label gives, meet the other side in two cells that belong to no term.
-MAX_POSTED_TERMS = 2048
-OVERSIZED_LEFT_CELL = -1
-OVERSIZED_RIGHT_CELL = -2
+# Longer vectors, which no real label gives, are posted one weight at a time by `formulary.matching.long_vectors`.
+MAX_CARRIED_TERMS = 2048
 # Bounds are loosened by this much, which covers both rounding error and ties at nine places.
 SLACK = 2e-9
 
 
-def with_reaches(vectors: DataFrame) -> DataFrame:
-    """Add ``reaches`` to unit vectors. It is null for one that is too long to be posted term by term."""
-    return vectors.withColumn("reaches", F.when(F.array_size("terms") <= MAX_POSTED_TERMS, suffix_norms("weights")))
+def is_long() -> Column:
+    """Whether a vector has too many terms to be carried by each of its postings."""
+    return F.array_size("terms") > MAX_CARRIED_TERMS
 
 
-def post_to_terms(vectors: DataFrame, floor: Column | float, is_right: bool = False) -> DataFrame:
-    """One row per vector and ``cell`` in which its ``reach`` is positive and meets the floor."""
-    if is_right:
-        if_oversized, also = [OVERSIZED_RIGHT_CELL], OVERSIZED_LEFT_CELL
-    else:
-        if_oversized, also = [OVERSIZED_LEFT_CELL, OVERSIZED_RIGHT_CELL], OVERSIZED_RIGHT_CELL
-    cells = F.when(F.col("reaches").isNull(), F.lit(if_oversized)).otherwise(F.concat(F.lit([also]), "terms"))
-    reaches = F.coalesce(F.concat(F.lit([1.0]), "reaches"), F.lit([1.0] * len(if_oversized)))
-    posted = vectors.select("*", F.inline(F.arrays_zip(cells, reaches)).alias("cell", "reach")).drop("reaches")
+def post_to_terms(vectors: DataFrame, floor: Column | float) -> DataFrame:
+    """One row per vector that is not long and ``cell`` in which its ``reach`` is positive and meets the floor."""
+    postings = F.inline(F.arrays_zip("terms", "reaches")).alias("cell", "reach")
+    posted = vectors.filter(~is_long()).select("*", postings).drop("reaches")
     return posted.filter((F.col("reach") >= floor) & (F.col("reach") > 0))
 
 
@@ -116,7 +107,7 @@ def _planned(cells: DataFrame, shipped_load: Column) -> tuple[DataFrame, int]:
     cells, measured = stage_measured_lookup(cells, load=F.sum(shipped_load.cast("double")))
     n_cores = cells.sparkSession.sparkContext.defaultParallelism
     n_waves = math.ceil((measured["load"] or 1) / TASK_LOAD / n_cores)
-    return cells, n_cores * min(n_waves, MAX_TASKS_PER_CORE)
+    return cells, n_cores * n_waves
 
 
 def _n_blocks(load: Column) -> Column:

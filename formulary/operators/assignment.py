@@ -7,63 +7,60 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.ranking import first_per_group
-from formulary.scaling.staging import stage, stage_counted
+from formulary.scaling.skew import lookup_join
+from formulary.scaling.staging import stage, stage_counted, staged_result
 
 SIDES = ("left_id", "right_id")
-# The most candidates that one task walks through in order.
-WALK_LENGTH = 200_000
 
 
-def exclusive_match_assignment(gold: DataFrame, walk_length: int = WALK_LENGTH) -> DataFrame:
+@staged_result
+def exclusive_match_assignment(gold: DataFrame) -> DataFrame:
     """The matches that remain when each, best first, is kept only if both its products are free.
 
-    A match that is the best of both its products is kept whatever else happens, so each pass takes
-    all of those at once and drops their rivals (Blelloch, Fineman and Shun, SPAA 2012). That
-    usually settles most of what is left. It stalls on a long chain in which every match waits for
-    a better one; then, and for the last few, the best ``walk_length`` are settled in order.
+    Each pass cuts the open matches into ranges of that order, and all ranges are settled side by side,
+    as far as they do not depend on an earlier one. The rivals of the kept matches are then dropped. A
+    pass settles at least every match that is the best of both its products, which is usually most of
+    them (Blelloch, Fineman and Shun, SPAA 2012), and of a long chain at least one whole range.
     """
-    candidates = gold.filter(F.col("cosine_similarity") > 0).select(*SIDES, "rank", "cosine_similarity")
-    kept = [stage(_best_of_both_products(candidates))]
-    candidates, n_open = stage_counted(_without_rivals(candidates, kept[-1]))
-    is_stalled = False
-    while n_open:
-        walks = is_stalled or n_open <= walk_length
-        kept.append(stage(_walk_best(candidates, walk_length) if walks else _best_of_both_products(candidates)))
-        if n_open <= walk_length:
-            break
-        candidates, n_left = stage_counted(_without_rivals(candidates, kept[-1]))
-        is_stalled, n_open = not walks and n_open - n_left < walk_length, n_left
-    return reduce(DataFrame.unionByName, kept)
+    candidates, kept = gold.filter(F.col("cosine_similarity") > 0).select(*SIDES, "rank", "cosine_similarity"), []
+    while True:
+        ranges = _with_first_marks(candidates).repartitionByRange(*_best_first()).sortWithinPartitions(*_best_first())
+        kept.append(stage(ranges.mapInArrow(_keep_if_surely_free, ranges.schema).select(*candidates.columns)))
+        rest = candidates.join(kept[-1], "left_id", "left_anti").join(kept[-1], "right_id", "left_anti")
+        candidates, n_open = stage_counted(rest.select(*candidates.columns))
+        if not n_open:
+            return reduce(DataFrame.union, kept)
 
 
 def _best_first() -> list[Column]:
-    return [-F.col("cosine_similarity"), F.col("left_id"), F.col("right_id"), F.col("rank")]
+    return [(-F.col("cosine_similarity")).alias("falling"), F.col("left_id"), F.col("right_id"), F.col("rank")]
 
 
-def _best_of_both_products(candidates: DataFrame) -> DataFrame:
-    for_left, for_right = (
-        first_per_group(candidates, [side], _best_first(), candidates.drop(side).columns) for side in SIDES
-    )
-    return for_left.join(for_right, [*SIDES], "left_semi")
+def _with_first_marks(candidates: DataFrame) -> DataFrame:
+    """Add for each side whether the match is the best open one of that product."""
+    marked, place = candidates, F.struct(*_best_first())
+    for side in SIDES:
+        firsts = candidates.groupBy(side).agg(F.min(place).alias("first"), F.count("*").alias("n_matches"))
+        joined = lookup_join(marked, firsts, side, "n_matches", spread_by=place)
+        marked = joined.select(*marked.columns, (place == F.col("first")).alias(f"first_of_{side}"))
+    return stage(marked)
 
 
-def _without_rivals(candidates: DataFrame, kept: DataFrame) -> DataFrame:
-    return candidates.join(kept, "left_id", "left_anti").join(kept, "right_id", "left_anti")
-
-
-def _walk_best(candidates: DataFrame, length: int) -> DataFrame:
-    best = candidates.orderBy(*_best_first()).limit(length)
-    return best.coalesce(1).sortWithinPartitions(*_best_first()).mapInArrow(_keep_if_free, candidates.schema)
-
-
-def _keep_if_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    taken_left, taken_right = set(), set()
+def _keep_if_surely_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A product is known to be free, known to be taken, or None because that depends on another range.
+    left_is_free, right_is_free = {}, {}
     for batch in batches:
-        is_kept = []
-        for left, right in zip(batch["left_id"].to_pylist(), batch["right_id"].to_pylist()):
-            is_kept.append(left not in taken_left and right not in taken_right)
-            if is_kept[-1]:
-                taken_left.add(left)
-                taken_right.add(right)
-        yield batch.filter(pa.array(is_kept, pa.bool_()))
+        kept = []
+        columns = (batch[name].to_pylist() for name in (*SIDES, "first_of_left_id", "first_of_right_id"))
+        for row, (left, right, opens_left, opens_right) in enumerate(zip(*columns)):
+            if opens_left:
+                left_is_free.setdefault(left, True)
+            if opens_right:
+                right_is_free.setdefault(right, True)
+            states = left_is_free.get(left), right_is_free.get(right)
+            if all(states):
+                kept.append(row)
+                left_is_free[left] = right_is_free[right] = False
+            elif False not in states:
+                left_is_free[left] = right_is_free[right] = None
+        yield batch.take(pa.array(kept, pa.int64()))

@@ -23,10 +23,11 @@ def ingredient_cooccurrence(silver: DataFrame, min_products: int = 5) -> DataFra
     mentions = lists.select("product_id", F.explode("names").alias("ingredient"))
     counts = mentions.groupBy("ingredient").agg(F.count("*").alias("doc_freq"), F.lit(min_products).alias("needed"))
     items = number_terms(counts.filter(F.col("doc_freq") >= F.col("needed")), "ingredient")
-    pairs = _frequent(_extended(_started(_baskets(mentions.join(items, "ingredient")), "a"), "b"), ["a", "b"])
+    baskets = _baskets(items.join(mentions, spread_by="product_id"))
+    pairs = _frequent(_extended(_started(baskets, "a"), "b"), ["a", "b"])
 
     for place in ("a", "b"):
-        named = items.select(F.col("term").alias(place), F.struct("ingredient", "doc_freq").alias(f"item_{place}"))
+        named = items.table.select("term", F.struct("ingredient", "doc_freq")).toDF(place, f"item_{place}")
         pairs = pairs.join(named, place)
     first, second = F.least("item_a", "item_b"), F.greatest("item_a", "item_b")
     return pairs.select(
@@ -54,7 +55,7 @@ def frequent_ingredient_sets(
     items = number_terms(enough, "source", "ingredient")
 
     places, levels = ["item_1"], []
-    occurrences = _started(stage(_baskets(mentions.join(items, ["source", "ingredient"]))), places[0])
+    occurrences = _started(stage(_baskets(items.join(mentions, spread_by="product_id"))), places[0])
     for size in range(2, max_size + 1):
         places = [*places, f"item_{size}"]
         occurrences = _extended(occurrences, places[-1])
@@ -62,7 +63,7 @@ def frequent_ingredient_sets(
         occurrences = occurrences.join(frequent, places, "left_semi")
         levels.append(frequent.select(F.array(*places).alias("terms"), "n_products"))
 
-    members = reduce(DataFrame.union, levels).withColumn("term", F.explode("terms")).join(items, "term")
+    members = reduce(DataFrame.union, levels).withColumn("term", F.explode("terms")).join(items.table, "term")
     sets = members.groupBy("source", "shop_size", "terms", "n_products")
     return sets.agg(F.collect_list("ingredient").alias("names")).select(
         "source",

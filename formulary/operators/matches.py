@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formulary.functions.prices import price_gap
 from formulary.functions.text import brand_key
-from formulary.matching.approximate import ApproximateIndex
+from formulary.matching.approximate import ApproximateIndex, Approximation
 from formulary.matching.search import CandidateIndex, as_candidates, as_queries
 from formulary.matching.threshold import lowest_score_rounding_to, similar_pairs
 from formulary.operators.weights import PRODUCT_FIELDS, formula_vectors, listed_cells, per_product
@@ -33,14 +33,14 @@ class MatchRules:
         max_score: a pair that reaches this is one formula sold in both shops, not an alternative.
         fill: whether candidates that share nothing may take the places that are left.
         tie_order: the fields that order equal scores, nulls last, before the product id does.
-        exact: whether to find every best match, or most of them in less time.
+        approximation: if given, most of the best matches are found in linear time, instead of all.
     """
 
     n: int = 3
     max_score: float = 0.9999
     fill: bool = True
     tie_order: tuple[str, ...] = ()
-    exact: bool = True
+    approximation: Approximation | None = None
 
 
 DEFAULT_MATCH_RULES = MatchRules()
@@ -58,8 +58,8 @@ def search_between(queries: DataFrame, candidates: DataFrame, rules: MatchRules,
         keys = (key for name in rules.tie_order for key in (F.col(name).isNull().alias(f"no_{name}"), name))
         identity = F.struct(*keys, "product_id")
     columns = {"id": identity, "brand": brand_key("brand"), **columns}
-    index_type = CandidateIndex if rules.exact else ApproximateIndex
-    index = index_type(as_candidates(candidates, **columns), rules.n, rules.max_score)
+    indexed = as_candidates(candidates, **columns), rules.n, rules.max_score
+    index = ApproximateIndex(*indexed, rules.approximation) if rules.approximation else CandidateIndex(*indexed)
     ranked = index.search(as_queries(queries, **columns), rules.fill)
     if rules.tie_order:
         ranked = ranked.withColumns({side: F.col(side)["product_id"] for side in ("left_id", "right_id")})
@@ -85,10 +85,15 @@ def with_similarity(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("cosine_similarity", F.round("score", 4))
 
 
-def build_gold(silver: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES) -> DataFrame:
-    """The gold table: one row per premium product and rank, with both products' fields."""
-    vectors = formula_vectors(silver)
-    return with_similarity(attach_product_details(top_matches(vectors, rules), vectors)).select(*GOLD.names)
+def build_gold(silver: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES, scope: Sequence[str] = ()) -> DataFrame:
+    """The gold table: one row per premium product and rank, with both products' fields.
+
+    With ``scope`` columns, each of their values is a catalog of its own, and they are kept.
+    """
+    vectors = formula_vectors(silver, scope=scope)
+    ranked = top_matches(vectors, rules, scope=F.struct(*scope) if scope else F.lit(0))
+    gold = with_similarity(attach_product_details(ranked, vectors, [*SHOWN_FIELDS, *scope]))
+    return gold.select(*GOLD.names, *(F.col(f"left_{name}").alias(name) for name in scope))
 
 
 def drop_relisted_products(silver: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ catalog of its own.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formulary.functions.vectors import NORM_GUARD, squared_norm
-from formulary.matching.tiles import with_reaches
+from formulary.functions.vectors import NORM_GUARD, squared_norm, suffix_norms
 from formulary.scaling.ranking import first_per_group
-from formulary.scaling.staging import stage, stage_lookup, stage_measured_lookup
+from formulary.scaling.skew import CountedLookup
+from formulary.scaling.staging import stage
 
 PRODUCT_FIELDS = ("source", "brand", "product_name", "price_eur", "url")
 # Where an ingredient without a readable position is taken to stand.
@@ -76,9 +77,9 @@ def ingredient_idf(silver: DataFrame) -> DataFrame:
     return with_idf(stage(ingredient_frequencies(silver))).drop("n_products")
 
 
-def number_terms(frequencies: DataFrame, *key: str) -> DataFrame:
+def number_terms(frequencies: DataFrame, *key: str) -> CountedLookup:
     """A staged lookup that gives each key a ``term`` number, ascending from rare to common."""
-    return stage_lookup(_with_term_numbers(frequencies, key))
+    return CountedLookup.staged(_with_term_numbers(frequencies, key), key, "doc_freq")
 
 
 def _with_term_numbers(frequencies: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -90,18 +91,20 @@ def _with_term_numbers(frequencies: DataFrame, key: Sequence[str]) -> DataFrame:
     return frequencies.sortWithinPartitions(*key).withColumn("term", term)
 
 
-def build_vocabulary(silver: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def build_vocabulary(silver: DataFrame, scope: Sequence[str] = ()) -> CountedLookup:
     """A staged lookup with the ``doc_freq``, ``idf`` and ``term`` number of every ingredient."""
-    numbered = _with_term_numbers(ingredient_frequencies(silver, scope), [*scope, "ingredient"])
+    key = [*scope, "ingredient"]
+    numbered = _with_term_numbers(ingredient_frequencies(silver, scope), key)
     if scope:
-        return stage_lookup(with_idf(stage(numbered), scope))
-    lookup, measured = stage_measured_lookup(numbered, n_products=F.sum("n_first"))
-    return lookup.drop("n_first").withColumn("idf", _idf(F.lit(measured["n_products"])))
+        return CountedLookup.staged(with_idf(stage(numbered), scope), key, "doc_freq")
+    lookup = CountedLookup.staged(numbered, key, "doc_freq", n_products=F.sum("n_first"))
+    idf = _idf(F.lit(lookup.measured["n_products"]))
+    return replace(lookup, table=lookup.table.drop("n_first").withColumn("idf", idf))
 
 
-def attach_idf(rows: DataFrame, idf: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def attach_idf(rows: DataFrame, vocabulary: CountedLookup) -> DataFrame:
     """Join each row to its ingredient's rarity. Ingredients without one weigh nothing and drop out."""
-    return rows.join(idf, [*scope, "ingredient"])
+    return vocabulary.join(rows, spread_by="product_id")
 
 
 def tfidf_weights(rows: DataFrame) -> DataFrame:
@@ -120,9 +123,9 @@ def distinct_cells(silver: DataFrame) -> DataFrame:
     return per_product(silver, [], listed_cells()).select("product_id", F.inline("cells"))
 
 
-def weighted_rows(silver: DataFrame, idf: DataFrame) -> DataFrame:
+def weighted_rows(silver: DataFrame, vocabulary: CountedLookup) -> DataFrame:
     """One row per product and ingredient, with its ``position`` and every step up to its ``weight``."""
-    return l2_normalize(tfidf_weights(attach_idf(distinct_cells(silver), idf)))
+    return l2_normalize(tfidf_weights(attach_idf(distinct_cells(silver), vocabulary)))
 
 
 def product_vectors(silver: DataFrame) -> DataFrame:
@@ -140,14 +143,14 @@ def pack_vectors(entries: DataFrame) -> DataFrame:
     norms = F.array_repeat("_norm", F.array_size("entries"))
     weights = F.zip_with("entries.value", norms, lambda value, norm: value / norm)
     scaled = measured.select(*others, F.col("entries.term").alias("terms"), weights.alias("weights"))
-    return with_reaches(scaled)
+    return scaled.withColumn("reaches", suffix_norms("weights"))
 
 
 def formula_vectors(
     silver: DataFrame,
     fields: Sequence[str] = PRODUCT_FIELDS,
     scope: Sequence[str] = (),
-    vocabulary: DataFrame | None = None,
+    vocabulary: CountedLookup | None = None,
 ) -> DataFrame:
     """A staged table with one row per product: its fields, ``terms``, ``weights`` and ``reaches``.
 
@@ -155,6 +158,6 @@ def formula_vectors(
     """
     if vocabulary is None:
         vocabulary = build_vocabulary(silver, scope)
-    weighted = tfidf_weights(attach_idf(silver, vocabulary, scope))
+    weighted = tfidf_weights(attach_idf(silver, vocabulary))
     entries = F.collect_set(F.struct("term", F.col("tfidf").alias("value"))).alias("entries")
     return stage(pack_vectors(per_product(weighted, [*scope, *fields], entries)))

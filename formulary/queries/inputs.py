@@ -19,9 +19,9 @@ def bronze_tables(spark: SparkSession, data_dir: str) -> Bronze:
     return Bronze(*(read_table(spark, data_dir, name) for name in names))
 
 
-def printed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``source``, ``url`` and ``ingredients`` of every detail record."""
-    return spread(bronze_tables(spark, data_dir).details("ingredients"))
+def printed_lists(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """The ``source``, ``url``, ``ingredients`` and any other columns of every detail record."""
+    return spread(bronze_tables(spark, data_dir).details("ingredients", *others))
 
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,8 @@ def drop_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def page_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored pages, cut into deliveries in the order in which they were fetched."""
     return [*map(spread, split_by_arrival(read_table(spark, data_dir, "shop_pages"), "fetched_at", N_DELIVERIES))]
+
+
+def upload_deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The uploaded files, cut into deliveries in the order in which they were uploaded."""
+    return split_by_arrival(read_table(spark, data_dir, "upload_files"), "uploaded_at", N_DELIVERIES)

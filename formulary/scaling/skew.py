@@ -4,39 +4,75 @@ Adaptive execution splits a partition by the bytes going in. It cannot see that
 on each side of one key make millions coming out, so these steps measure the keys themselves.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.staging import stage_measured_lookup
+from formulary.scaling.staging import stage_measured, stage_measured_lookup
 
 ROWS_PER_LANE = 1000
 MAX_LANES = 4096
 MAX_HOT_KEYS = 1 << 18
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, n_uses: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """A many-to-one join, inner or left, whose lookup says in ``n_uses`` how many rows have each key.
+@dataclass(frozen=True)
+class CountedLookup:
+    """The staged unique side of a many-to-one join, which says in ``n_uses`` how many rows have each key.
 
     A lookup that measures small is broadcast. Of a large one only the hashes of the hot keys are, and
-    there are at most `MAX_HOT_KEYS` of those. Their rows are dealt into lanes by the column
-    ``spread_by``, and each lane gets a copy of the lookup's row.
+    there are at most `MAX_HOT_KEYS` of those. Their rows are dealt into lanes, and each lane gets a
+    copy of the lookup's row.
     """
-    lookup, measured = stage_measured_lookup(lookup, n_rows=F.sum(n_uses))
-    if measured["is_small"]:
-        return rows.join(lookup, key, how)
 
-    lane_size = max(ROWS_PER_LANE, measured["n_rows"] / MAX_HOT_KEYS)
-    n_lanes = F.greatest(F.ceil(F.col(n_uses) / lane_size), F.lit(1))
-    hot = lookup.filter(n_lanes > 1).groupBy(F.xxhash64(key).alias("_hash")).agg(F.min(n_lanes).alias("_n_lanes"))
+    table: DataFrame
+    key: Sequence[str]
+    n_uses: str
+    measured: dict[str, Any]
+
+    @classmethod
+    def staged(cls, table: DataFrame, key: Sequence[str], n_uses: str, **measures: Column) -> Self:
+        """Stage a lookup, and compute some aggregates of it in the same pass."""
+        table, measured = stage_measured_lookup(table, all_uses=F.sum(n_uses), **measures)
+        return cls(table, key, n_uses, measured)
+
+    def join(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """An inner or left join of the rows with the lookup. ``spread_by`` must vary among the rows of a hot key."""
+        if self.measured["is_small"]:
+            return rows.join(self.table, [*self.key], how)
+        return _join_in_lanes(rows, self.table, self.key, self.n_uses, self.measured["all_uses"], spread_by, how)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, n_uses: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Stage a `CountedLookup` and join it once."""
+    return CountedLookup.staged(lookup, [key], n_uses).join(rows, spread_by, how)
+
+
+def shuffled_lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, n_uses: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """`lookup_join` for a lookup about as large as the rows, which is not worth broadcasting at any size."""
+    lookup, measured = stage_measured(lookup, all_uses=F.sum(n_uses))
+    return _join_in_lanes(rows, lookup, [key], n_uses, measured["all_uses"] or 0, spread_by, how)
+
+
+def _join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], n_uses: str, n_rows: int, spread_by: Column | str, how: str
+) -> DataFrame:
+    lane_size = max(ROWS_PER_LANE, n_rows / MAX_HOT_KEYS)
+    n_lanes, hashed = F.greatest(F.ceil(F.col(n_uses) / lane_size), F.lit(1)), F.xxhash64(*key)
+    hot = lookup.filter(n_lanes > 1).groupBy(hashed.alias("_hash")).agg(F.min(n_lanes).alias("_n_lanes"))
     dealt = (
-        rows.withColumn("_hash", F.xxhash64(key))
+        rows.withColumn("_hash", hashed)
         .join(F.broadcast(hot), "_hash", "left")
         .withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.coalesce("_n_lanes", F.lit(1))))
     )
     copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.join(copies.hint("merge"), [key, "_lane"], how).drop("_hash", "_n_lanes", "_lane")
+    return dealt.join(copies.hint("merge"), [*key, "_lane"], how).drop("_hash", "_n_lanes", "_lane")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:

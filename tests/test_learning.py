@@ -63,6 +63,35 @@ def test_latent_vectors_keep_nearly_all_that_sixteen_directions_can(spark, any_d
     assert (np.diff(squares.sum(axis=0)) <= 1e-6).all() and (squares.sum(axis=1) <= 1 + 1e-6).all()
 
 
+def test_latent_vectors_draw_on_any_number_of_ingredients(spark, tmp_path):
+    rows = [
+        {"product_id": f"{formula}-{copy}", "source": "budget", "ingredient": f"{formula} NO {number}", "position": number}
+        for formula in range(1100)
+        for copy in range(3)
+        for number in range(1, 11)
+    ]
+    found = table(models.latent_formula_vectors(spark, write_data_dir(tmp_path, ingredient_rows=rows)))
+    assert (found.coordinate**2).sum() == pytest.approx(16 * 3)
+
+
+def test_every_one_of_many_subcategories_can_be_predicted(spark, tmp_path):
+    products = [(f"u{label}-{copy}", label) for label in range(300) for copy in range(3)]
+    details = [{"url": url, "ingredients": f"Aqua, Extract No{label}, Oil No{label}"} for url, label in products]
+    listings = [{"product_url": url, "subcategory": f"Kind {label}"} for url, label in products]
+    data_dir = write_data_dir(tmp_path, budget_details=details, budget_listings=listings)
+    found = table(models.predict_subcategory(spark, data_dir))
+    assert len(found) == 900 and (found.predicted == found.label).all()
+
+
+def test_a_price_that_is_not_a_number_teaches_nothing(spark, tmp_path):
+    rows = [
+        {"product_id": str(number), "source": "budget", "ingredient": f"NO {number}", "price_eur": price}
+        for number, price in enumerate([np.nan] + [4.0] * 20)
+    ]
+    found = table(models.predict_formula_price(spark, write_data_dir(tmp_path, ingredient_rows=rows)))
+    np.testing.assert_allclose(found.predicted_price, 4.0)
+
+
 def test_dimensions_beyond_the_rank_are_zero(spark, tmp_path):
     rows = [{"product_id": name, "source": "budget", "ingredient": name[0]} for name in ("a1", "a2", "b1")]
     found = table(models.latent_formula_vectors(spark, write_data_dir(tmp_path, ingredient_rows=rows)))

@@ -13,8 +13,9 @@ from formulary.queries import dashboard
 from formulary.scaling import staging
 from formulary.scaling.components import connected_components
 from formulary.scaling.ranking import number_rows, running_total, top_per_group
-from formulary.scaling.skew import balanced_join, number_copies
+from formulary.scaling.skew import balanced_join, lookup_join, number_copies
 from formulary.schemas import GOLD, INGREDIENT_SYNONYMS
+from formulary.session import overridden
 from tests.awkward_data import gold_rows
 from tests.support import assert_same_rows, frame, physical_plan, stored_records
 
@@ -59,6 +60,16 @@ def test_balanced_join(spark, as_if_large, how):
     assert largest_partition_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_large_lookup_splits_its_hot_key_without_adaptive_execution(spark, as_if_large, how):
+    mentions = spark.range(600).withColumn("key", F.when(F.col("id") < 500, 0).otherwise(F.col("id") % 50))
+    lookup = mentions.filter("key != 7").groupBy("key").count()
+    with overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = lookup_join(mentions, lookup, "key", "count", spread_by="id", how=how)
+        assert_same_rows(joined, mentions.join(lookup, "key", how))
+        assert largest_partition_share(joined) < 0.5
+
+
 def test_number_copies(spark, as_if_large):
     values = ["hot"] * 100 + [None] * 3 + ["once"]
     numbered = number_copies(spark.createDataFrame([(value,) for value in values], "value string"), "copy")
@@ -121,4 +132,4 @@ def test_exclusive_assignment_with_a_hot_product_and_a_long_chain(spark, as_if_l
         for step in range(150)
     ]
     gold = gold_rows(random.Random(0)) + chain
-    assert_same_rows(exclusive_match_assignment(frame(spark, GOLD, gold), walk_length=60), greedy_assignment(gold))
+    assert_same_rows(exclusive_match_assignment(frame(spark, GOLD, gold)), greedy_assignment(gold))
