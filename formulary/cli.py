@@ -2,19 +2,24 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from formulary import queries, schemas
 from formulary.errors import FormularyError
+from formulary.functions.ingredients import TokenRules
 from formulary.operators import serving
 from formulary.operators.quality import check_not_empty
 from formulary.plans import crawl, layers, refresh, uploads
 from formulary.session import build_session
 from formulary.sources.layers import read_serving
 from formulary.streaming.drops import RefreshOnArrival
+from formulary.streaming.job import StreamJob
+from formulary.streaming.uploads import RefreshOnUpload
 
 log = logging.getLogger(__name__)
 
@@ -37,26 +42,39 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the warehouse's silver, gold and serving tables from bronze files."""
-    warehouse = refresh.Warehouse(options.warehouse)
+    warehouse, rules = refresh.Warehouse(options.warehouse, options.format), options.rules
     files = uploads.landed_paths(*options.upload) if options.upload else warehouse.bronze
     jobs = {
-        None: lambda: refresh.weekly_refresh(spark, files, warehouse),
-        "silver": lambda: layers.bronze_to_silver(spark, files, warehouse.silver),
-        "gold": lambda: layers.silver_to_gold(spark, warehouse.silver, warehouse.gold, refresh.REFRESH_RULES),
-        "serving": lambda: refresh.publish_gold(spark, warehouse),
+        None: lambda: refresh.weekly_refresh(spark, files, warehouse, rules),
+        "silver": lambda: layers.bronze_to_silver(spark, files, warehouse.silver, rules.tokens, options.format),
+        "gold": lambda: layers.silver_to_gold(spark, warehouse.silver, warehouse.gold, rules.matches, options.format),
+        "serving": lambda: layers.load_serving_table(spark, warehouse.gold, warehouse.serving, options.format),
     }
     print(jobs[options.only]())
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the warehouse from the catalog drops that have landed since the last run."""
-    job = RefreshOnArrival(spark, options.landing, options.warehouse)
-    if options.every:
-        job.start(options.every).awaitTermination()
+    _run_stream(RefreshOnArrival(spark, options.landing, options.warehouse), options.every)
+
+
+def watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh the warehouse for every CSV upload that has landed in the raw folder since the last run."""
+    warehouse = refresh.Warehouse(options.warehouse, options.format)
+    _run_stream(RefreshOnUpload(spark, options.raw, warehouse, options.rules), options.every)
+
+
+def _run_stream(job: StreamJob, interval: str | None) -> None:
+    if interval:
+        job.start(interval).awaitTermination()
     else:
         job.catch_up()
 
 
+def _rules_from_file(path: str) -> refresh.RefreshRules:
+    return refresh.RefreshRules(tokens=TokenRules(**json.loads(Path(path).read_text(encoding="utf-8"))))
+
+
 def browse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the headline figures and the served products that fit a search, best match first."""
     published = read_serving(spark, refresh.Warehouse(options.warehouse).serving)
@@ -92,9 +110,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(extract, "pages", "warehouse")
     add(land, "uploads", "raw")
-    add(follow, "landing", "warehouse").add_argument("--every", help="keep running, at an interval like '5 minutes'")
+    batch, on_upload = add(rebuild, "warehouse"), add(watch, "raw", "warehouse")
+    for stream in add(follow, "landing", "warehouse"), on_upload:
+        stream.add_argument("--every", help="keep running, at an interval like '5 minutes'")
+    for refreshing in batch, on_upload:
+        refreshing.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of silver and gold")
+        refreshing.add_argument(
+            "--rules", type=_rules_from_file, default=refresh.DEFAULT_REFRESH_RULES, help="token rules, as a JSON file"
+        )
 
-    batch = add(rebuild, "warehouse")
     batch.add_argument("--upload", nargs=2, metavar=("RAW", "ID"), help="read a landed upload as the bronze files")
     batch.add_argument("--only", choices=["silver", "gold", "serving"], help="replace one layer, from the one before")
 

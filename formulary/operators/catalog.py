@@ -54,22 +54,27 @@ def union_sources(tables: dict[str, DataFrame], label: str = "source") -> DataFr
     return reduce(DataFrame.unionByName, labelled)
 
 
-def _join_on_url(listings: DataFrame, listed_url: str, details: DataFrame, keep_unmatched: bool) -> DataFrame:
-    """Pair rows whose trimmed URLs are equal and not empty. Repeats on either side multiply."""
-    left = listings.withColumn("_url", F.coalesce(F.trim(listed_url), F.lit("")))
-    right = details.withColumn("_url", F.trim("url")).filter(F.col("_url") != "").drop("url")
-    return balanced_join(left, right, "_url", keep_unmatched).drop("_url")
+def _join_on_url(
+    listings: DataFrame, listed_url: str, details: DataFrame, scope: Sequence[str], keep_unmatched: bool
+) -> DataFrame:
+    """Pair rows of one scope whose trimmed URLs are equal and not empty. Repeats on either side multiply."""
+
+    def key(url: str) -> Column:
+        return F.concat_ws(" ", *scope, F.trim(url))
+
+    right = details.filter(F.trim("url") != "").withColumn("_url", key("url")).drop("url", *scope)
+    return balanced_join(listings.withColumn("_url", key(listed_url)), right, "_url", keep_unmatched).drop("_url")
 
 
-def join_listing_ingredients(listings: DataFrame, details: DataFrame) -> DataFrame:
+def join_listing_ingredients(listings: DataFrame, details: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The premium listing rows that have a detail row, with its ``ingredients``."""
-    return _join_on_url(listings, "url", details.select("url", "ingredients"), keep_unmatched=False)
+    return _join_on_url(listings, "url", details.select(*scope, "url", "ingredients"), scope, keep_unmatched=False)
 
 
-def merge_listing_detail(listings: DataFrame, details: DataFrame) -> DataFrame:
+def merge_listing_detail(listings: DataFrame, details: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Every budget listing row with its detail rows; clashing listing columns end in ``_search``."""
-    renamed = listings.withColumnsRenamed({name: f"{name}_search" for name in details.columns})
-    merged = _join_on_url(renamed, "product_url", details, keep_unmatched=True)
+    renamed = listings.withColumnsRenamed({name: f"{name}_search" for name in details.columns if name not in scope})
+    merged = _join_on_url(renamed, "product_url", details, scope, keep_unmatched=True)
     return merged.select("product_url", *merged.drop("product_url").columns)
 
 
@@ -97,16 +102,18 @@ def trimmed(text: str) -> Column:
     return null_if_empty(F.trim(text))
 
 
-def conform_catalog(bronze: Bronze) -> DataFrame:
-    """One row per product of either shop, in common columns. Nothing is de-duplicated."""
-    cards = bronze.premium_listings.select("url", "brand", "series", "price")
-    premium = join_listing_ingredients(cards, bronze.premium_details)
+def conform_catalog(bronze: Bronze, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per product of either shop, in common columns. Nothing is de-duplicated.
+
+    With ``scope`` columns, each of their values is a catalog of its own, and they are kept.
+    """
+    cards = bronze.premium_listings.select(*scope, "url", "brand", "series", "price")
+    premium = join_listing_ingredients(cards, bronze.premium_details, scope)
     budget = bronze.budget_listings
     if bronze.budget_details is not None:
-        budget = merge_listing_detail(budget.select("product_url"), bronze.budget_details)
-    return union_sources(
-        {PREMIUM: conform_records(premium, url="url", product_name="series"), BUDGET: conform_records(budget)}
-    )
+        budget = merge_listing_detail(budget.select(*scope, "product_url"), bronze.budget_details, scope)
+    premium = conform_records(premium, *scope, url="url", product_name="series")
+    return union_sources({PREMIUM: premium, BUDGET: conform_records(budget, *scope)})
 
 
 def drop_missing_ingredients(catalog: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def _explode_numbered(rows: DataFrame, replaced: str, items: Column, names: Sequ
     return exploded.withColumn(names[0], F.col(names[0]) + 1)
 
 
-def build_silver(catalog: DataFrame, rules: TokenRules = DEFAULT_TOKEN_RULES) -> DataFrame:
+def build_silver(catalog: DataFrame, rules: TokenRules = DEFAULT_TOKEN_RULES, scope: Sequence[str] = ()) -> DataFrame:
     """The silver table: one row per product and ingredient. A product without any has no row."""
     products = assign_product_id(drop_missing_ingredients(catalog))
-    return explode_ingredients(products, rules=rules).select(*SILVER.names)
+    return explode_ingredients(products, rules=rules).select(*SILVER.names, *scope)

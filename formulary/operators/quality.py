@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulary.errors import EmptyTableError
@@ -16,11 +16,12 @@ from formulary.functions.ingredients import (
 )
 from formulary.functions.prices import price_outcome
 from formulary.operators.catalog import Bronze, conform_catalog, union_sources
-from formulary.operators.weights import ingredient_frequencies
+from formulary.operators.weights import PRODUCT_FIELDS, ingredient_frequencies
 from formulary.schemas import BUDGET, PREMIUM
 
 # An input with fewer records is probably a crawl that broke off.
 MIN_EXPECTED_ROWS = 100
+PRODUCT_CHECKS = ("bad_positions", "conflicting_fields", "broken_ingredient")
 
 
 def check_inputs(tables: Mapping[str, DataFrame], min_rows: int = MIN_EXPECTED_ROWS) -> DataFrame:
@@ -35,6 +36,30 @@ def check_not_empty(table: DataFrame, description: str) -> None:
         raise EmptyTableError(f"{description} is empty")
 
 
+def check_products(silver: DataFrame) -> DataFrame:
+    """One row per product, with its distinct ``rows``, the `PRODUCT_CHECKS`, and whether any of them fails.
+
+    A sound product has each position from 1 to its number of ingredients once, the same fields on all its
+    rows, and no name of under three characters or with unbalanced brackets.
+    """
+    rows = F.collect_set(F.struct(*PRODUCT_FIELDS, "ingredient", "position")).alias("rows")
+    products = silver.groupBy("product_id").agg(rows, F.count("*").alias("n_rows"))
+
+    def is_fragment(name: Column) -> Column:
+        without_opening, without_closing = (F.length(F.replace(name, F.lit(bracket))) for bracket in "()")
+        return (F.length(name) < 3) | (without_opening != without_closing)
+
+    n_ingredients = F.array_size(F.array_distinct("rows.ingredient"))
+    fields = F.transform("rows", lambda row: row.dropFields("ingredient", "position"))
+    checks = (
+        F.sort_array("rows.position") != F.sequence(F.lit(1), n_ingredients),
+        F.array_min(fields) != F.array_max(fields),
+        F.exists("rows.ingredient", is_fragment),
+    )
+    checked = products.withColumns({"n_ingredients": n_ingredients, **dict(zip(PRODUCT_CHECKS, checks))})
+    return checked.withColumn("quarantined", F.greatest(*PRODUCT_CHECKS))
+
+
 def missing_ingredient_report(bronze: Bronze, rules: TokenRules = DEFAULT_TOKEN_RULES) -> DataFrame:
     """Per shop, how many products are lost on the way to silver, and at which step."""
     has_names = F.array_size(ingredient_names("ingredients_raw", rules)) > 0

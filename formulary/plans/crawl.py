@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formulary import schemas
@@ -13,7 +13,6 @@ from formulary.operators.catalog import merge_listing_detail
 from formulary.operators.crawl_reports import extraction_outcomes, subcategory_counts, succeeded
 from formulary.scaling.staging import spread, stage, stage_counted
 from formulary.sources import bronze
-from formulary.sources.landing import process_available, watch
 from formulary.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -67,13 +66,13 @@ def extract_budget_listings(spark: SparkSession, pages_path: str, output: str) -
 
 
 def extract_premium_details(spark: SparkSession, pages_path: str, output: str, state: str) -> DetailReport:
-    """Write the premium detail file. ``state`` keeps finished records, so a restart skips their pages."""
+    """Write the premium detail file. ``state`` keeps finished records, so a restart skips unchanged files."""
     extract = extraction.extract_ingredient_pages
     return _extract_details(spark, pages_path, output, state, extract, bronze.PREMIUM_DETAIL)
 
 
 def extract_budget_details(spark: SparkSession, pages_path: str, output: str, state: str) -> DetailReport:
-    """Write the budget detail file. ``state`` keeps finished records, so a restart skips their pages."""
+    """Write the budget detail file. ``state`` keeps finished records, so a restart skips unchanged files."""
     extract = extraction.extract_product_pages
     return _extract_details(spark, pages_path, output, state, extract, bronze.BUDGET_DETAIL)
 
@@ -86,14 +85,7 @@ def _extract_details(
     extract: Callable[[DataFrame], DataFrame],
     kind: bronze.BronzeFormat,
 ) -> DetailReport:
-    pages = watch(spark, pages_path, schemas.SHOP_PAGES, PAGE_FILES_PER_BATCH)
-    finished = VersionedTable(spark, f"{state}/finished", extract(pages).schema)
-
-    def keep_finished(batch: DataFrame, batch_id: int) -> None:
-        finished.write(extract(spread(batch)), batch_id)
-
-    process_available(pages, f"{state}/checkpoint", keep_finished)
-    records = stage(extraction.each_page_once(finished.read_all()))
+    records = stage(extraction.each_page_once(_records_of_present_files(spark, pages_path, state, extract)))
     bronze.write_bronze_csv(records, output, kind)
     failed_urls_path = f"{state}/failed_urls"
     bronze.write_csv(records.filter(~succeeded()).select("url"), failed_urls_path)
@@ -102,6 +94,32 @@ def _extract_details(
     return DetailReport(records, n_ok, n_failed, failed_urls_path)
 
 
+def _file_identity() -> Column:
+    return F.struct(*(f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))).alias("file")
+
+
+def _records_of_present_files(
+    spark: SparkSession, pages_path: str, state: str, extract: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Extract the files that are new or changed. Records of a file that has changed or gone no longer count."""
+    pages = spark.read.schema(schemas.SHOP_PAGES).parquet(pages_path).select("*", _file_identity())
+    present = stage(spark.read.format("binaryFile").load(pages_path).select(_file_identity()))
+
+    def extracted(files: DataFrame, own_pages: DataFrame) -> DataFrame:
+        # A file without records keeps one row, which marks it as finished.
+        records = extract(spread(own_pages)).join(own_pages.select("page_id", "file").distinct(), "page_id")
+        return files.join(records, "file", "left")
+
+    finished = VersionedTable(spark, f"{state}/finished_files", extracted(present, pages).schema)
+    while True:
+        waiting = present.join(finished.read_all(), "file", "left_anti").take(PAGE_FILES_PER_BATCH)
+        if waiting:
+            is_due = F.col("file.file_path").isin([row.file.file_path for row in waiting])
+            finished.write(extracted(present.filter(is_due), pages.filter(is_due)))
+        if len(waiting) < PAGE_FILES_PER_BATCH:
+            return finished.read_all().join(present, "file", "left_semi").drop("file").dropna(subset="page_id")
+
+
 def write_merged_budget(listings: DataFrame, details: DataFrame, output: str) -> DataFrame:
     """Replace the merged budget file, which is the one that gets uploaded, and return it as written."""
     merged = merge_listing_detail(listings, details)

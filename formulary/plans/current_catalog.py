@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from formulary.operators.history import OFFER, OFFER_FIELDS
 from formulary.scaling.ranking import last_per_group
 from formulary.schemas import DATE, LONG, TEXT, record
-from formulary.sources.versions import VersionedTable
+from formulary.sources.partitioned import DEFAULT_BUCKETS, KeyedTable
 
 STORED_OFFER = record(
     **dict.fromkeys([*OFFER, *OFFER_FIELDS], TEXT), drop_date=DATE, record_id=LONG, drop_dates=ArrayType(DATE)
@@ -15,24 +15,25 @@ STORED_OFFER = record(
 _NEWEST = ("drop_date", "record_id")
 
 
-def merge_delivery(drops: DataFrame, path: str) -> None:
-    """Insert the new offers of a delivery and update the known ones.
+def merge_delivery(drops: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Insert the new offers of a delivery and update the known ones, rewriting only their buckets.
 
     An offer keeps its newest record and the set of its drop dates. Neither depends on the order of
     deliveries or on repeats, so a merge that stopped is simply run again.
     """
-    table = VersionedTable(drops.sparkSession, path, STORED_OFFER)
     # Records without a URL are no offer, but their dates count: they share one row per shop.
     keyed = drops.withColumn("url", F.coalesce(F.trim("product_url"), F.lit("")))
     kept = [*OFFER_FIELDS, *_NEWEST]
     delivered = last_per_group(keyed, OFFER, _NEWEST, kept, F.collect_set("drop_date").alias("drop_dates"))
     all_dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("drop_dates")))).alias("drop_dates")
-    table.write(last_per_group(table.read().unionByName(delivered), OFFER, _NEWEST, kept, all_dates))
+    KeyedTable(drops.sparkSession, path, STORED_OFFER, OFFER, n_buckets).merge(
+        delivered, lambda stored, new: last_per_group(stored.unionByName(new), OFFER, _NEWEST, kept, all_dates)
+    )
 
 
 def read_current_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Every offer with its newest values. It is ``active`` unless its shop's newest drop lacks it."""
-    stored = VersionedTable(spark, path, STORED_OFFER).read()
+    stored = KeyedTable(spark, path, STORED_OFFER, OFFER).read()
     # One row per shop.
     newest_of_shop = stored.groupBy("source").agg(F.max("drop_date").alias("newest_drop"))
     offers = stored.filter(F.col("url") != "").join(F.broadcast(newest_of_shop), "source")

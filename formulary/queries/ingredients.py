@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formulary.operators import ingredient_sets, quality, silver_reports, spellings, weights
+from formulary.plans import quarantine
 from formulary.queries.inputs import silver_rows
-from formulary.sources.tables import read_table
+from formulary.sources.folders import new_folder
+from formulary.sources.tables import read_table, table_path
 
 
 def layer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +63,9 @@ def apply_synonym_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingredient lists, rewritten with the user's synonym dictionary."""
     dictionary = read_table(spark, data_dir, "ingredient_synonyms")
     return spellings.apply_synonym_dictionary(silver_rows(spark, data_dir), dictionary)
+
+
+def quarantine_silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the silver table into sound and broken products, and return each product's checks."""
+    outputs = new_folder(spark, "clean"), new_folder(spark, "quarantine")
+    return quarantine.quarantine_silver_products(spark, table_path(data_dir, "ingredient_rows"), *outputs)

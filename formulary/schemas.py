@@ -113,7 +113,6 @@ SERVING = record(
     left_price_eur=DECIMAL4,
     left_url=TEXT,
     n_matches=LONG,
-    first_match_no=LONG,
     top_matches=ArrayType(SERVED_MATCH),
 )
 

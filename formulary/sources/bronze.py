@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from formulary import schemas
 from formulary.errors import MissingInputError
-from formulary.sources.folders import matching_paths, replacing
+from formulary.sources.folders import largest_file_bytes, matching_paths, replacing
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ UPLOADED_FORMATS = (PREMIUM_LISTING, PREMIUM_DETAIL, BUDGET_MERGED)
 
 # Quotes are doubled and a backslash is an ordinary character, as in RFC 4180. Spark's defaults
 # would also trim fields and take every line break for the end of a record.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -41,11 +41,13 @@ _DIALECT = {
 }
 # Spark reads "" as null unless some other text stands for null. Noncharacters occur in no real text.
 _NEVER_A_VALUE = chr(0xFFFF) * 8
+# Above this size it pays to find out whether several tasks can share a file.
+SPLIT_BYTES = 16 << 20
 
 
 def write_csv(table: DataFrame, path: str, separator: str = ",", partition_by: tuple[str, ...] = ()) -> None:
     """Replace a folder of CSV files with a table's rows."""
-    replacing(table, path).partitionBy(*partition_by).options(sep=separator, **_DIALECT).csv(path)
+    replacing(table, path).partitionBy(*partition_by).options(sep=separator, **DIALECT).csv(path)
 
 
 def read_csv(
@@ -59,7 +61,7 @@ def read_csv(
     if not matching_paths(spark, path):
         raise MissingInputError(f"there is no file at {path}")
     options = {"sep": separator, "multiLine": multi_line, "nullValue": _NEVER_A_VALUE, "enforceSchema": False}
-    return spark.read.options(**options, **_DIALECT).csv(path, pathGlobFilter=file_names)
+    return spark.read.options(**options, **DIALECT).csv(path, pathGlobFilter=file_names)
 
 
 def write_bronze_csv(records: DataFrame, path: str, kind: BronzeFormat) -> None:
@@ -67,9 +69,16 @@ def write_bronze_csv(records: DataFrame, path: str, kind: BronzeFormat) -> None:
     write_csv(records.select(*kind.schema.names), path, kind.separator)
 
 
-def read_bronze_csv(spark: SparkSession, path: str, kind: BronzeFormat, multi_line: bool = True) -> DataFrame:
+def _has_one_line_per_record(spark: SparkSession, path: str) -> bool:
+    """A record that goes on in the next line leaves a quote open, which a parallel scan of the lines shows."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return spark.read.text(path).filter(n_quotes % 2 == 1).isEmpty()
+
+
+def read_bronze_csv(spark: SparkSession, path: str, kind: BronzeFormat) -> DataFrame:
     """Read a bronze file into the columns of its format. Only the URL column has to be there."""
-    table = read_csv(spark, path, kind.separator, multi_line)
+    can_split = largest_file_bytes(spark, path) > SPLIT_BYTES and _has_one_line_per_record(spark, path)
+    table = read_csv(spark, path, kind.separator, multi_line=not can_split)
     if table.columns and kind.url_column not in table.columns:
         raise MissingInputError(f"{path} has no column '{kind.url_column}', only {table.columns}")
     absent = {name: F.lit(None).cast("string") for name in kind.schema.names if name not in table.columns}

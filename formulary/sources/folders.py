@@ -31,10 +31,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file."""
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of the largest one directly in a folder."""
+    file_system, location = _resolve(spark, path if is_file(spark, path) else f"{path}/*")
+    return max((status.getLen() for status in file_system.globStatus(location) or ()), default=0)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    file_system.mkdirs(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,11 +1,9 @@
 """A data folder: one Parquet table per name, stored as ``<folder>/<name>.parquet``."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from formulary import schemas
-from formulary.sources.folders import stored_bytes
+from formulary.sources.folders import largest_file_bytes
 
 ROW_GROUP_BYTES = 128 << 20
 TABLE_SCHEMAS = {
@@ -39,8 +37,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
     A Parquet file of one row group is read by one task. So a table of a few such files is dealt over
     all cores by ``key``; a larger one is left as it is.
     """
-    table = spark.read.parquet(table_path(data_dir, name))
-    files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
-    if 2 * len(files) <= cores and all(stored_bytes(spark, unquote(file)) <= ROW_GROUP_BYTES for file in files):
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    if 2 * len(table.inputFiles()) <= cores and largest_file_bytes(spark, path) <= ROW_GROUP_BYTES:
         return table.repartition(cores, key)
     return table

@@ -15,7 +15,7 @@ from formulary.operators.extraction import (
 )
 from formulary.scaling.ranking import last_per_group
 from formulary.scaling.skew import balanced_join
-from formulary.scaling.staging import stage, stage_lookup
+from formulary.scaling.staging import stage_lookup, stage_measured
 from formulary.schemas import INT, LONG, SHOP_PAGES, TEXT, record
 from formulary.streaming.job import StreamJob, first_arrivals
 
@@ -31,12 +31,11 @@ class DetailUpsert(StreamJob):
         return extract_details_of_both_shops(arrivals).filter(succeeded()).select(*self.key, *self.fields)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(self._latest(batch))
-        known = self.table("details").read(before=batch_id).join(arrived, [*self.key], "left_semi")
-        self.upsert("details", self.key, self._latest(known.unionByName(arrived)), batch_id)
+        details = self.keyed_table("details", self.key)
+        details.merge(self._latest(batch), lambda stored, new: self._latest(stored.unionByName(new)))
 
     def result(self) -> DataFrame:
-        return self.table("details").read()
+        return self.keyed_table("details", self.key).read()
 
     def _latest(self, details: DataFrame) -> DataFrame:
         return last_per_group(details, self.key, ["fetched_at", "page_id"], self.fields)
@@ -47,15 +46,16 @@ class CrawlHealth(StreamJob):
 
     input_schema = SHOP_PAGES
     output_mode = "update"
+    key = ("source", "hour_start")
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return crawl_health(first_arrivals(extract_details_of_both_shops(arrivals), "page_id"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert("hours", ["source", "hour_start"], batch, batch_id)
+        self.keyed_table("hours", self.key).upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.table("hours").read()
+        return self.keyed_table("hours", self.key).read()
 
 
 class ListingDetailJoin(StreamJob):
@@ -63,7 +63,8 @@ class ListingDetailJoin(StreamJob):
 
     Without a bound on lateness, a stream-stream join would keep every record in the state store
     forever, and all of one URL in one partition. So the store only remembers which records were
-    seen, the records wait in a table, and each batch adds the pairs that it is part of.
+    seen. The records wait in a table with one folder per period of time, and each batch reads the
+    periods next to its own to add the pairs that it is part of.
     """
 
     input_schema = SHOP_PAGES
@@ -82,22 +83,25 @@ class ListingDetailJoin(StreamJob):
         return first_arrivals(records, "page_id", "card_no")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self.table("records")
-        waiting.write(batch, batch_id)
-        arrived = waiting.read(before=batch_id + 1)
+        waiting = self.log("records")
+        arrived, measured = stage_measured(batch, periods=F.collect_set(self._period()))
+        waiting.append(arrived, self._period(), batch_id)
+        nearby = {period + step for period in measured["periods"] for step in (-1, 0, 1)}
         urls = stage_lookup(arrived.select("url").distinct())
-        earlier = waiting.read_all(before=batch_id).join(urls, "url", "left_semi")
+        earlier = waiting.read(nearby, before=batch_id).join(urls, "url", "left_semi")
         records = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         self.table("pairs", self.pair_schema).write(self._new_pairs(records), batch_id)
 
     def result(self) -> DataFrame:
         return self.table("pairs", self.pair_schema).read_all()
 
+    def _period(self) -> Column:
+        return F.floor(F.unix_seconds("fetched_at") / self.max_delay.total_seconds())
+
     def _new_pairs(self, records: DataFrame) -> DataFrame:
         """The pairs with a new side. A page lies in its card's period of time or in the next one."""
         delay = self.max_delay // timedelta(microseconds=1)
-        moment = F.unix_micros("fetched_at")
-        period = F.floor(moment / delay)
+        moment, period = F.unix_micros("fetched_at"), self._period()
 
         def meeting(page_period: Column, page_is_new: Column) -> Column:
             return F.concat_ws(" ", page_period, page_is_new, "url").alias("meeting")

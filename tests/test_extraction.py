@@ -1,6 +1,7 @@
 """From stored pages to bronze records and files."""
 
 import csv
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
@@ -141,7 +142,10 @@ def test_detail_job_resumes_without_reading_finished_pages_again(spark, tmp_path
     deliver(frame(spark, schemas.SHOP_PAGES, first), landing)
     crawl.extract_budget_details(spark, landing, output, state)
     for finished in Path(landing).glob("*.parquet"):
-        finished.write_text("deliberately corrupted for the test: reading this file again would fail")
+        # Deliberately corrupted for the test, but with its size and time unchanged: reading it again would fail.
+        status = finished.stat()
+        finished.write_bytes(bytes(status.st_size))
+        os.utime(finished, ns=(status.st_atime_ns, status.st_mtime_ns))
 
     deliver(frame(spark, schemas.SHOP_PAGES, [first[0], page(3, "budget", "detail", "blocked")]), landing)
     report = crawl.extract_budget_details(spark, landing, output, state)
@@ -151,6 +155,19 @@ def test_detail_job_resumes_without_reading_finished_pages_again(spark, tmp_path
     assert_same_rows(csv_lines(Path(report.failed_urls_path)), [["u2"], ["u3"]])
 
 
+@pytest.mark.parametrize("is_folder", [True, False])
+def test_a_new_crawl_replaces_the_records_of_the_last(spark, tmp_path, is_folder):
+    crawled = table_path(str(tmp_path), "shop_pages")
+    for page_ids in [1, 2, 3], [4, 5, 6, 7, 8]:
+        fetched = [page(page_id, "premium", "detail", "<h1>Cream") for page_id in page_ids]
+        if is_folder:
+            frame(spark, schemas.SHOP_PAGES, fetched).write.mode("overwrite").parquet(crawled)
+        else:
+            write_data_dir(tmp_path, shop_pages=fetched)
+        report = crawl.extract_premium_details(spark, crawled, str(tmp_path / "bronze"), str(tmp_path / "state"))
+        assert sorted(row["page_id"] for row in records(report.records)) == page_ids
+
+
 def test_pages_may_be_partitioned_by_shop_and_kind(spark, data_dir, pages, tmp_path):
     spark.read.parquet(table_path(data_dir, "shop_pages")).write.partitionBy("source", "kind").parquet(
         table_path(str(tmp_path), "shop_pages")

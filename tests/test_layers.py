@@ -10,16 +10,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from formulary import schemas
-from formulary.errors import EmptyTableError, MissingInputError, StageFailedError, VerificationError
+from formulary.errors import EmptyTableError, ForeignFolderError, MissingInputError, StageFailedError, VerificationError
 from formulary.operators import serving
 from formulary.operators.catalog import build_silver, conform_catalog
 from formulary.operators.crawl_reports import url_worklist
 from formulary.plans import layers as jobs
 from formulary.plans.current_catalog import merge_delivery, read_current_catalog
+from formulary.plans.quarantine import quarantine_silver_products
 from formulary.plans.refresh import Warehouse, weekly_refresh
 from formulary.queries import cleaning, dashboard
 from formulary.queries.inputs import bronze_tables
-from formulary.sources import bronze, layers
+from formulary.session import overridden
+from formulary.sources import bronze, layers, partitioned
 from formulary.sources.tables import read_table, table_path
 from formulary.sources.versions import VersionedTable
 from tests.support import assert_matches_sql, assert_same_rows, frame, records, rows, run_sql, stored_records
@@ -95,6 +97,45 @@ def test_unreadable_numbers_in_silver_become_null(spark, tmp_path):
     assert_same_rows(silver.select("product_id", "price_eur", "position"), [("p", None, None), ("b", 4.45, 2)])
 
 
+def test_a_silver_file_may_lack_a_column(spark, tmp_path):
+    for name, dropped in ("a", ["url", "source"]), ("b", ["source"]):
+        silver = frame(spark, schemas.SILVER, [{"product_id": name, "url": "u"}])
+        silver.drop(*dropped).write.parquet(str(tmp_path / f"source={name}"))
+    silver = layers.read_layer(spark, str(tmp_path), schemas.SILVER)
+    assert rows(silver.select("product_id", "source", "url")) == [("a", "a", None), ("b", "b", "u")]
+
+
+@pytest.mark.parametrize("ingredients, is_split", [('"Aqua, Urea"', True), ('"Aqua,\nUrea"', False)])
+def test_a_large_bronze_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, ingredients, is_split):
+    monkeypatch.setattr(bronze, "SPLIT_BYTES", 1000)
+    (tmp_path / "details.csv").write_text("url,ingredients\n" + f"u,{ingredients}\n" * 500)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        details = bronze.read_bronze_csv(spark, str(tmp_path / "details.csv"), bronze.PREMIUM_DETAIL)
+        assert (details.rdd.getNumPartitions() > 1) == is_split
+        assert rows(details.select("ingredients")) == [(ingredients.strip('"'),)] * 500
+
+
+def test_every_distinct_row_is_either_clean_or_in_quarantine(spark, awkward_dir, tmp_path):
+    silver, clean, broken = table_path(awkward_dir, "ingredient_rows"), str(tmp_path / "clean"), str(tmp_path / "broken")
+    for _ in range(2):
+        quarantine_silver_products(spark, silver, clean, broken)
+    passed, failed = (layers.read_layer(spark, path, schemas.SILVER) for path in (clean, broken))
+    assert_same_rows(passed.union(failed), read_table(spark, awkward_dir, "ingredient_rows").distinct())
+    assert failed.count() and passed.join(failed, "product_id").isEmpty()
+    again = quarantine_silver_products(spark, clean, str(tmp_path / "clean again"), broken)
+    assert again.count() and again.filter("quarantined").isEmpty()
+
+
+def test_scores_that_are_not_numbers_or_negative_do_not_distort_the_figures(spark):
+    def items(*scores: float):
+        gold = [{"left_product_name": str(score), "cosine_similarity": score} for score in scores]
+        return serving.items_of_gold(frame(spark, schemas.GOLD, gold))
+
+    assert serving.catalog_kpis(items(0.8, float("nan"))).first().avg_similarity == 0.8
+    sweep = serving.similarity_threshold_sweep(items(0.8, -0.2)).filter("threshold_percent = 0")
+    assert sweep.first().n_products == 1
+
+
 def test_gold_job_needs_a_silver_file(spark, tmp_path):
     (tmp_path / "_SUCCESS").touch()
     for silver in (tmp_path, tmp_path / "absent"):
@@ -119,9 +160,10 @@ def test_serving_load_replaces_everything_but_not_with_nothing(spark, data_dir,
     served, empty = str(tmp_path / "serving"), str(tmp_path / "empty")
     jobs.load_serving_table(spark, table_path(data_dir, "match_rows"), served)
     report = jobs.load_serving_table(spark, table_path(awkward_dir, "match_rows"), served)
-    layers.write_gold(frame(spark, schemas.GOLD, []), empty)
-    with pytest.raises(EmptyTableError):
-        jobs.load_serving_table(spark, empty, served)
+    for nothing_to_serve in [], [{"left_id": "without a name", "rank": 1}]:
+        layers.write_gold(frame(spark, schemas.GOLD, nothing_to_serve), empty)
+        with pytest.raises(EmptyTableError):
+            jobs.load_serving_table(spark, empty, served)
 
     names = run_sql(awkward_dir, "items").select(["left_product_name"])
     assert_same_rows(layers.read_serving(spark, served).select("left_product_name"), names)
@@ -131,10 +173,13 @@ def test_serving_load_replaces_everything_but_not_with_nothing(spark, data_dir,
         layers.reconcile_load(spark, served, len(names) + 1)
 
 
-def test_an_overlong_item_continues_in_further_rows(spark, awkward_dir):
+def test_an_item_is_one_row_however_many_matches_it_has(spark, awkward_dir):
+    crowd = spark.range(120_000).selectExpr("string(id) AS left_id", "'Cream' AS left_product_name", "1 AS rank")
+    crowd = serving.nest_top_matches(crowd.unionByName(frame(spark, schemas.GOLD, []), allowMissingColumns=True))
+    assert rows(crowd.select("n_matches")) == [(120_000,)]
+
     gold = read_table(spark, awkward_dir, "match_rows")
-    nested = serving.nest_top_matches(gold, max_per_row=10)
-    assert max(len(row["top_matches"]) for row in records(nested)) == 10
+    nested = serving.nest_top_matches(gold)
     unnested = serving.unnest_matches(nested)
     assert_same_rows(unnested, run_sql(awkward_dir, "served_rows").select(unnested.columns))
     assert_same_rows(serving.items_of_serving(nested), serving.items_of_gold(gold))
@@ -165,6 +210,41 @@ def test_catalog_merge_survives_disorder_repeats_and_a_stop(spark, awkward_dir,
     assert_matches_sql(read_current_catalog(spark, path), awkward_dir, "catalog_upsert")
 
 
+def test_a_delivery_of_one_row_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    stored = spark.range(200).withColumn("value", F.lit("old"))
+    table = partitioned.KeyedTable(spark, str(tmp_path), stored.schema, ["id"])
+    table.upsert(stored)
+    before, files_read = set(tmp_path.rglob("*.parquet")), []
+
+    def replace_and_note_files(touched, new):
+        files_read.extend(touched.inputFiles())
+        return touched.filter("id != 7").union(new)
+
+    table.merge(stored.filter("id = 7").withColumn("value", F.lit("new")), replace_and_note_files)
+    after = set(tmp_path.rglob("*.parquet"))
+    assert (len(before), len(after), len(before - after), len(files_read)) == (16, 16, 1, 1)
+    assert_same_rows(table.read(), [(number, "new" if number == 7 else "old") for number in range(200)])
+    with pytest.raises(ForeignFolderError):
+        replace(table, n_buckets=4).upsert(stored)
+
+
+def test_a_merge_that_stops_while_replacing_its_buckets_loses_nothing(spark, tmp_path, monkeypatch):
+    table = partitioned.KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], n_buckets=2)
+    table.upsert(spark.range(10))
+
+    def damage_and_stop(*_):
+        for file in (tmp_path / "rows").rglob("*.parquet"):
+            file.write_text("deliberately corrupted for the test")
+        raise OSError("a crash made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="a crash"):
+        patch.setattr(partitioned, "_replace_partitions", damage_and_stop)
+        table.upsert(spark.range(5, 20))
+    assert_same_rows(table.read(), spark.range(20))
+    table.upsert(spark.range(20, 21))
+    assert_same_rows(table.read(), spark.range(21))
+
+
 def test_refresh_of_the_sample(spark, data_dir):
     published = dashboard.weekly_refresh(spark, data_dir)
     assert_matches_sql(published.drop(*serving.ITEM_FIELDS), data_dir, "refreshed_matches")
@@ -188,14 +268,15 @@ def test_refresh_stops_after_a_second_failure_and_can_be_started_again(spark, aw
         weekly_refresh(spark, warehouse.bronze, warehouse)
     assert (failure.value.stage, len(attempts), Path(warehouse.serving).exists()) == ("gold", 2, False)
 
-    weekly_refresh(spark, warehouse.bronze, warehouse)
+    weekly_refresh(spark, warehouse.bronze, replace(warehouse, file_format="csv"))
+    assert any(Path(warehouse.gold).glob("*.csv")) and not any(Path(warehouse.silver).rglob("*.parquet"))
     expected = run_sql(awkward_dir, "refreshed_matches")
     published = serving.unnest_matches(layers.read_serving(spark, warehouse.serving))
     assert_same_rows(published.select(*expected.column_names), expected)
 
 
 def test_refresh_stops_on_missing_inputs_but_only_warns_about_short_ones(spark, warehouse, tmp_path, caplog):
-    assert jobs.check_bronze_files(spark, warehouse.bronze)["premium_details"] == 28
+    assert jobs.check_bronze_files(spark, warehouse.bronze)[1]["premium_details"] == 28
     assert "premium_details has only 28 records" in caplog.text
     (tmp_path / "no_url.csv").write_text("link,brand\nu,b\n")
     for name, complaint in {"absent.csv": "there is no file", "no_url.csv": "has no column 'url'"}.items():

@@ -34,7 +34,7 @@ BODIES = {
     (3, "premium_listing.csv"): "URL;product_name\nu;no\n",
     (3, "premium_detail.csv"): BOM,
     (3, "budget_merged.csv"): "url,,brand\nu,,x\n",
-    (4, "premium_detail.csv"): "url\nu\n",
+    (4, "premium_detail.csv"): 'url,product_name\nu,Tube 5" long\n' + "v,Jar\n" * 148,
     (5, "Premium_Listing.csv"): "url\nu\n",
 }
 ODD_FILES = [
