@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few helpers that run in Python workers travel with their tasks, so executors need only NumPy
-# and PyArrow and no installed copy of this package.
+# The few helpers that run in Python workers travel with their tasks, so executors need this
+# package's dependencies but no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 NORM_GUARD = 1e-10
 # Scores are compared at nine places, so that the order of a sum cannot decide a tie.
 SCORE_STEPS = 1e9
+# A term number holds a serial number in this many low bits, and above them its frequency in quarter octaves.
+_SERIAL_BITS = 55
+
+
+def term_number(frequency: Column | str) -> Column:
+    """A new number for each row. Numbers ascend roughly from rare to common."""
+    return F.shiftleft(F.floor(4 * F.log2(frequency)), _SERIAL_BITS) + F.monotonically_increasing_id()
+
+
+def rough_frequency(term: Column | str) -> Column:
+    """The frequency that `term_number` was given, to within a fifth."""
+    return F.pow(F.lit(2), F.shiftright(term, _SERIAL_BITS) / 4)
 
 
 def each_weight() -> Column:

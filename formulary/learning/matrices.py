@@ -21,7 +21,7 @@ def sums(expression: str, width: int) -> Column:
 
 
 def by_term(vectors: DataFrame, width: int, **expressions: str) -> DataFrame:
-    """One row per ``term``, with ``n_uses`` and the `sums` of expressions of its ``weight`` and the products' columns."""
+    """One row per ``term``, with ``n_uses`` and the `sums` of expressions of ``weight`` and any product columns."""
     summed = (sums(expression, width).alias(name) for name, expression in expressions.items())
     return vectors.select("*", each_weight()).groupBy("term").agg(F.count("*").alias("n_uses"), *summed)
 

@@ -34,7 +34,8 @@ def cross_fit(examples: DataFrame, target: Column, baseline: Column | None = Non
     group = F.lit(False) if baseline is None else baseline.eqNullSafe(True)
     examples = examples.withColumns({"target": target.cast("double"), "fold": fold, "group": group})
     totals, counts = np.zeros((2, 2, _N_MODELS))
-    for is_marked, number, total, count in examples.groupBy("group", "fold").agg(F.sum("target"), F.count("target")).collect():
+    by_fold = examples.groupBy("group", "fold").agg(F.sum("target"), F.count("target"))
+    for is_marked, number, total, count in by_fold.collect():
         totals[int(is_marked), number], counts[int(is_marked), number] = total or 0, count
     if np.count_nonzero(counts.sum(axis=0)) < 2:
         return _mean_of_the_others(examples, float(totals.sum()), int(counts.sum()))
@@ -68,8 +69,9 @@ def _coefficients(examples: DataFrame) -> CountedLookup:
     while is_open.any():
         projected = with_dot_products(examples, state, "directions", _N_MODELS)
         images = by_term(projected, _N_MODELS, images=if_learned_from("weight * dots[{i}]")).drop("n_uses")
+        penalised = _added("images", [PENALTY] * _N_MODELS, "directions")
         state = as_parameters(
-            images.join(state.table, "term").withColumn("images", _added("images", [PENALTY] * _N_MODELS, "directions")),
+            images.join(state.table, "term").withColumn("images", penalised),
             curvature=sums("images[{i}] * directions[{i}]", _N_MODELS),
             overlap=sums("images[{i}] * residuals[{i}] / diagonal[{i}]", _N_MODELS),
             spread=sums("images[{i}] * images[{i}] / diagonal[{i}]", _N_MODELS),

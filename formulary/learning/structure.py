@@ -39,7 +39,7 @@ def latent_formula_vectors(vectors: DataFrame, n_dimensions: int = 16) -> DataFr
         before, captured = captured, strengths[:n_dimensions].sum()
         if captured - before <= MIN_CAPTURED_GAIN * captured:
             cells = placed.select("product_id", F.posexplode(F.slice("coordinates", 1, n_dimensions)))
-            return cells.select("product_id", (F.col("pos") + 1).alias("dimension"), F.round("col", 12).alias("coordinate"))
+            return cells.selectExpr("product_id", "pos + 1 AS dimension", "round(col, 12) AS coordinate")
 
 
 def _principal_axes(overlaps: np.ndarray, captured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,4 +100,5 @@ def _seeded(vectors: DataFrame, n_clusters: int) -> DataFrame:
     lead = F.array_max(F.arrays_zip("weights", "terms"))
     dominant = vectors.groupBy(lead["terms"].alias("term")).agg(F.round(F.sum(lead["weights"] ** 2), 9).alias("energy"))
     seeds = [row.term for row in dominant.orderBy(F.desc("energy"), "term").take(n_clusters - 1)]
-    return vectors.withColumn("cluster_id", F.array_position(F.lit(seeds).cast("array<long>"), lead["terms"]).cast("int"))
+    place = F.array_position(F.lit(seeds).cast("array<long>"), lead["terms"])
+    return vectors.withColumn("cluster_id", F.pmod(place - 1, n_clusters).cast("int"))

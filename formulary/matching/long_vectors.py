@@ -53,7 +53,9 @@ def any_is_long(left: DataFrame, right: DataFrame) -> bool:
 def pairs_with_a_long_vector(left: DataFrame, right: DataFrame) -> DataFrame:
     """Score the pairs of product vectors, one or both long, that may reach the left one's ``floor``."""
     cells = F.inline(F.arrays_zip("terms", "weights", "reaches")).alias("term", "weight", "reach")
-    long_left, short_left = (_as_side(left.filter(kind).select("id", "floor", cells), "left") for kind in (is_long(), ~is_long()))
+    long_left, short_left = (
+        _as_side(left.filter(kind).select("id", "floor", cells), "left") for kind in (is_long(), ~is_long())
+    )
     long_right, all_right = (_as_side(table.select("id", cells), "right") for table in (right.filter(is_long()), right))
 
     def met(needs: DataFrame, offers: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.functions.vectors import dot_product, each_weight, score_step, vector_fingerprint
+from formulary.functions.vectors import dot_product, each_weight, rough_frequency, score_step, vector_fingerprint
 from formulary.matching.kernel import best_eligible
 from formulary.matching.long_vectors import any_is_long, pairs_with_a_long_vector
 from formulary.matching.tiles import SLACK, post_to_terms, score_across
 from formulary.scaling.ranking import Order, top_per_group
+from formulary.scaling.skew import CountedLookup
 from formulary.scaling.staging import stage, stage_lookup, stage_measured, stage_measured_lookup
 from formulary.schemas import DOUBLE
 
@@ -82,7 +83,7 @@ class CandidateIndex:
         self.n = n
         self.max_score = max_score
         self.candidates = _thinned(candidates, n)
-        self.champions = self._champions()
+        self._build()
 
     def search(self, queries: DataFrame, fill: bool = False) -> DataFrame:
         """The ``(left_id, right_id, score, rank)`` of each query's best eligible candidates.
@@ -98,8 +99,8 @@ class CandidateIndex:
             pairs = pairs.filter(~is_zero).unionByName(first_by_id.filter(is_zero))
         return rank_matches(pairs, self.n)
 
-    def _champions(self) -> DataFrame:
-        """Per term and price bracket, the candidates that weigh the term most, heaviest first."""
+    def _build(self) -> None:
+        """List, per term and price bracket, the candidates that weigh the term most, heaviest first."""
         weighted = self.candidates.select(
             # A clash of hashes can only hide a champion, which lowers a floor but loses no match.
             F.xxhash64("brand").alias("brand"),
@@ -109,7 +110,8 @@ class CandidateIndex:
         )
         heaviest = brand_proof_head(weighted, ["term", "bracket"], [F.desc("weight")], self.n + SPARE_CHAMPIONS)
         listed = F.sort_array(F.collect_list(F.struct("weight", "brand", "price")), asc=False)
-        return stage_lookup(heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket"))
+        champions = heaviest.groupBy("term", "bracket").agg(listed.alias("champions")).drop("bracket")
+        self._champions = CountedLookup.staged(champions.withColumn("uses", rough_frequency("term")), ["term"], "uses")
 
     def _contenders(self, floored: DataFrame) -> DataFrame:
         """Scored pairs, each once, that include every query's best positive ones."""
@@ -144,7 +146,7 @@ class CandidateIndex:
 
         nth_weight = F.get(F.filter("champions", surely_eligible), self.n - 1)["weight"]
         floors = (
-            weighted.join(self.champions, "term")
+            self._champions.join(weighted, spread_by="id")
             .groupBy("id")
             .agg(F.max(F.col("weight") * nth_weight).alias("floor"))
         )

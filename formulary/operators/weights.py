@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formulary.functions.vectors import NORM_GUARD, squared_norm, suffix_norms
+from formulary.functions.vectors import NORM_GUARD, squared_norm, suffix_norms, term_number
 from formulary.scaling.ranking import first_per_group
 from formulary.scaling.skew import CountedLookup
 from formulary.scaling.staging import stage
@@ -83,12 +83,8 @@ def number_terms(frequencies: DataFrame, *key: str) -> CountedLookup:
 
 
 def _with_term_numbers(frequencies: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Searches are exact under any order of terms and fast under a rough one, so no global sort is needed.
-
-    The high bits hold the frequency in quarter octaves, the low ones a serial number.
-    """
-    term = F.shiftleft(F.floor(4 * F.log2("doc_freq")), 55) + F.monotonically_increasing_id()
-    return frequencies.sortWithinPartitions(*key).withColumn("term", term)
+    """Searches are exact under any order of terms and fast under a rough one, so no global sort is needed."""
+    return frequencies.sortWithinPartitions(*key).withColumn("term", term_number("doc_freq"))
 
 
 def build_vocabulary(silver: DataFrame, scope: Sequence[str] = ()) -> CountedLookup:

@@ -116,7 +116,8 @@ def test_a_large_bronze_file_is_split_unless_a_record_spans_lines(spark, tmp_pat
 
 
 def test_every_distinct_row_is_either_clean_or_in_quarantine(spark, awkward_dir, tmp_path):
-    silver, clean, broken = table_path(awkward_dir, "ingredient_rows"), str(tmp_path / "clean"), str(tmp_path / "broken")
+    silver = table_path(awkward_dir, "ingredient_rows")
+    clean, broken = str(tmp_path / "clean"), str(tmp_path / "broken")
     for _ in range(2):
         quarantine_silver_products(spark, silver, clean, broken)
     passed, failed = (layers.read_layer(spark, path, schemas.SILVER) for path in (clean, broken))

@@ -65,7 +65,7 @@ def test_latent_vectors_keep_nearly_all_that_sixteen_directions_can(spark, any_d
 
 def test_latent_vectors_draw_on_any_number_of_ingredients(spark, tmp_path):
     rows = [
-        {"product_id": f"{formula}-{copy}", "source": "budget", "ingredient": f"{formula} NO {number}", "position": number}
+        {"product_id": f"{formula}-{copy}", "source": "budget", "ingredient": f"{formula}/{number}", "position": number}
         for formula in range(1100)
         for copy in range(3)
         for number in range(1, 11)
