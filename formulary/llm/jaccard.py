@@ -9,15 +9,24 @@ has lead the order and can match nothing, so they are counted but not listed.
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulary.llm.rows import take_rows
 from formulary.llm.shingles import shingle_sets
-from formulary.scaling.components import connected_components
-from formulary.scaling.skew import balanced_join, lookup_join
+from formulary.matching.kernel import Block, dot_products
+from formulary.scaling.components import connected_components, smallest_connected
+from formulary.scaling.skew import balanced_join, fixed_partitions, lookup_join, shuffled_lookup_join
 from formulary.scaling.staging import stage, stage_counted, staged_result
 
+# One side of a tile holds about this many shingles, counting SET_LOAD more for each set.
+LANE_LOAD = 250_000
+SET_LOAD = 250
+_LINKS = "a long, b long, jaccard double"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,11 +61,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     percent = similarity.min_percent
     rows = shingle_sets(documents, similarity.shingle_words, percent)
     members, sets = _distinct_sets(rows, percent)
-    components = connected_components(_verified(_likely_pairs(sets, percent), sets, percent).select("a", "b"))
-    remaining, n_remaining = stage_counted(_pairs_across_labels(_labelled(sets, components), percent))
-    if n_remaining:
-        links = _verified(remaining, sets, percent).select("a", "b")
-        components = connected_components(components.union(links))
+    components = connected_components(_verified(_likely_pairs(sets, percent), sets, percent))
+    missed, n_missed = stage_counted(_links_across_labels(_labelled(sets, components), percent, only_spanning=True))
+    if n_missed:
+        components = connected_components(components.union(missed.select("a", "b")))
 
     members = stage(_labelled(members, components))
     precedence = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "row_key", "serial")
@@ -82,9 +90,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     percent = similarity.min_percent
     rows = shingle_sets(documents, similarity.shingle_words, percent)
     members, sets = _distinct_sets(rows, percent)
-    within = balanced_join(sets.selectExpr("group", "set_id AS a"), sets.selectExpr("group", "set_id AS b"), "group")
-    across = _pairs_across_labels(sets.withColumn("label", F.col("group")), percent)
-    links = _verified(across.union(within.filter("a < b").select("a", "b")), sets, percent)
+    links = stage(_links_across_labels(sets.withColumn("label", F.col("set_id")), percent, only_spanning=False))
 
     names = stage(members.groupBy("set_id").agg(F.min("doc_id").alias("name"), F.count("*").alias("n_members")))
     for side in "a", "b":
@@ -104,7 +110,7 @@ def _distinct_sets(rows: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     postings = members.filter("serial = set_id").select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).filter("frequency > 1")
     rare_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"]
-    sets = lookup_join(postings, frequencies, "shingle", "frequency", spread_by="set_id")
+    sets = shuffled_lookup_join(postings, frequencies, "shingle", "frequency", spread_by="set_id")
     # A partial aggregate cannot shrink lists, so the rows are brought together before it.
     sets = sets.repartition("set_id").groupBy("set_id", "size").agg(rare_first.alias("shared"))
 
@@ -146,11 +152,19 @@ def _likely_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
     crowds = groups.filter("n_sets > 1").select("group", "leader", "n_sets")
     within = lookup_join(sets, crowds, "group", "n_sets", spread_by="set_id").select("set_id", "leader")
-    return _unordered(within.toDF("a", "b").union(across.toDF("a", "b")))
+    pairs = within.toDF("a", "b").union(across.toDF("a", "b")).filter("a != b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+@staged_result
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that meet the similarity."""
+    pairs = stage(pairs)
+    for side in "a", "b":
+        sides = sets.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"shared AS shared_{side}")
+        pairs = balanced_join(pairs, sides.hint("merge"), side)
+    n_common = F.array_size(F.array_intersect("shared_a", "shared_b")).cast("long")
+    return pairs.filter((100 + percent) * n_common >= percent * F.expr("size_a + size_b")).select("a", "b")
 
 
 def _labelled(table: DataFrame, components: DataFrame) -> DataFrame:
@@ -159,44 +173,89 @@ def _labelled(table: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "set_id"))
 
 
-def _pairs_across_labels(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets with different labels whose groups pass the filters."""
-    sets = stage(sets.select("set_id", "label", "size", "prefix", F.xxhash64("group", "label").alias("group")))
-    postings = _postings(sets.drop("set_id").distinct(), percent)
-    # The smaller set of a pair reaches at least its own size, which holds only early in its prefix.
-    is_early = F.col("reach") >= F.col("size")
-    is_contested = (F.min("label") < F.max("label")) & F.bool_or(is_early)
-    shingles = postings.groupBy("shingle").agg(is_contested.alias("is_contested"), F.count("*").alias("n_groups"))
+def _links_across_labels(sets: DataFrame, percent: int, only_spanning: bool) -> DataFrame:
+    """The full join, for sets with different labels: all their links, or just enough to connect them.
+
+    The groups that may meet at a shingle go to the *canopy* of the smallest of them. Similar groups
+    agree on that at most of their shingles, so a set is sent to a few canopies and not once per shingle.
+    """
+    sets = stage(sets)
+    groups = sets.groupBy("group", "size", "prefix").agg(F.min("label").alias("first"), F.max("label").alias("last"))
+    postings = _postings(groups, percent)
+    shingles = postings.groupBy("shingle").agg(
+        F.min("group").alias("canopy"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+        F.count("*").alias("n_groups"),
+        # The smaller set of a pair reaches at least its own size, which holds only early in its prefix.
+        ((F.min("first") < F.max("last")) & F.bool_or(F.col("reach") >= F.col("size"))).alias("is_contested"),
+    )
     contested = lookup_join(postings, shingles.filter("is_contested"), "shingle", "n_groups", spread_by="group")
-    postings, n_postings = stage_counted(contested.select("shingle", "label", "group", "size", "reach"))
-    if not n_postings:
-        return postings.selectExpr("group AS a", "group AS b")
-
-    # A posting first meets a summary of each other label, so the pairs within its own are never formed.
-    early = postings.filter(is_early).toDF("shingle", "other_label", "b", "other_size", "other_reach")
-    early = early.withColumn("cell", F.xxhash64("shingle", "other_label"))
-    cells = early.groupBy("shingle", "other_label", "cell").agg(
-        F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
+    placed = contested.filter(_within_reach("least_size", "most_reach")).select("group", "canopy").distinct()
+    placed, n_placed = stage_counted(placed)
+    if not n_placed:
+        return sets.sparkSession.createDataFrame([], _LINKS)
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, percent, only_spanning)
+
+    tiles = fixed_partitions(_tiles(stage(balanced_join(sets, placed, "group"))), "tile")
+    return tiles.groupBy("tile").applyInArrow(join_tile, _LINKS).distinct()
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal each canopy into lanes of bounded load, and make a ``tile`` of each two lanes that need to meet.
+
+    The canopy's largest label has lanes of its own, which never meet each other.
+    """
+    load = F.sum(F.array_size("shared") + SET_LOAD).alias("load")
+    labels = members.groupBy("canopy", "label").agg(load, F.count("*").alias("n_sets"))
+    canopies = labels.groupBy("canopy").agg(
+        F.max_by("label", "load").alias("main_label"),
+        F.ceil(F.max("load") / LANE_LOAD).alias("n_main_lanes"),
+        F.ceil((F.sum("load") - F.max("load")) / LANE_LOAD).alias("n_mixed_lanes"),
+        F.sum("n_sets").alias("n_sets"),
+    )
+    members = lookup_join(members, canopies.filter("n_mixed_lanes > 0"), "canopy", "n_sets", spread_by="set_id")
+    is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("set_id")
+    n_main, n_mixed = F.col("n_main_lanes"), F.col("n_mixed_lanes")
+    lane = F.when(is_main, n_mixed + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_mixed))
+    other_lanes = F.sequence(F.lit(0), n_mixed - 1 + F.when(is_main, 0).otherwise(n_main))
+    return members.withColumn("other_lane", F.explode(other_lanes)).select(
+        F.xxhash64("canopy", F.least(lane, "other_lane"), F.greatest(lane, "other_lane")).alias("tile"),
+        F.sign(lane - F.col("other_lane")).alias("side"),
+        *("set_id", "label", "group", "size", "prefix", "shared"),
     )
-    probes = balanced_join(postings, stage(cells), "shingle")
-    probes = probes.filter((F.col("label") != F.col("other_label")) & _within_reach("least_size", "most_reach"))
-    probes = stage(probes.select("cell", F.col("group").alias("a"), "size", "reach"))
-    met = balanced_join(probes, early.select("cell", "b", "other_size", "other_reach"), "cell")
-    pairs = stage(_unordered(met.filter(_within_reach("other_size", "other_reach"))))
-    for side in "a", "b":
-        pairs = balanced_join(pairs, sets.selectExpr(f"group AS {side}", f"set_id AS member_{side}"), side)
-    return pairs.selectExpr("member_a AS a", "member_b AS b")
 
 
-@staged_result
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that meet the similarity, with their ``jaccard``."""
-    pairs = stage(pairs)
-    for side in "a", "b":
-        sides = sets.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"shared AS shared_{side}")
-        pairs = balanced_join(pairs, sides.hint("merge"), side)
-    n_common = F.array_size(F.array_intersect("shared_a", "shared_b")).cast("long")
-    # Spark would copy the intersection into the filter and the ratio, and compute it for each.
-    counted = stage(pairs.select("a", "b", n_common.alias("n_common"), F.expr("size_a + size_b").alias("n_both")))
-    n_common, n_either = F.col("n_common"), F.col("n_both") - F.col("n_common")
-    return counted.filter(100 * n_common >= percent * n_either).select("a", "b", (n_common / n_either).alias("jaccard"))
+def _links_in_tile(tile: pa.Table, percent: int, only_spanning: bool) -> pa.Table:
+    """Filter the pairs of a tile's groups, expand those that pass, and verify their members."""
+    ids, labels, groups, sizes, sides = (tile[name].to_numpy() for name in ("set_id", "label", "group", "size", "side"))
+    _, leaders, group_of = np.unique(groups, return_index=True, return_inverse=True)
+    is_large_enough = 100 * sizes[leaders, None] >= percent * sizes[leaders]
+    passes = is_large_enough & is_large_enough.T & (_overlaps(tile["prefix"], leaders, leaders) > 0)
+
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    is_candidate = passes[np.ix_(group_of[left], group_of[right])] & (labels[left, None] != labels[right])
+    left, right = left[is_candidate.any(axis=1)], right[is_candidate.any(axis=0)]
+    n_common = _overlaps(tile["shared"], left, right) if len(left) else np.zeros((0, 0))
+    n_either = sizes[left, None] + sizes[right] - n_common
+    one, other = np.nonzero((100 * n_common >= percent * n_either) & (labels[left, None] != labels[right]))
+    first, second, scores = left[one], right[other], n_common[one, other] / n_either[one, other]
+    if only_spanning:
+        roots = smallest_connected(len(tile), first, second)
+        first = np.flatnonzero(roots != np.arange(len(tile)))
+        second, scores = roots[first], pa.nulls(len(first), pa.float64())
+    first, second = ids[first], ids[second]
+    return pa.table({"a": np.minimum(first, second), "b": np.maximum(first, second), "jaccard": scores})
+
+
+def _overlaps(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of some rows has in common with each of some others."""
+
+    def block(rows: np.ndarray) -> Block:
+        own = lists.take(rows).combine_chunks()
+        shingles = own.flatten().to_numpy()
+        return Block(len(rows), pc.list_parent_indices(own).to_numpy(), shingles, np.ones(len(shingles)), {})
+
+    return dot_products(block(left), block(right))

@@ -2,7 +2,17 @@
 
 import pytest
 
-from formulary.llm import blocks, embedding_dedup, exact_dedup, quality, shards, suffix_dedup, suffix_sample, url_filter
+from formulary.llm import (
+    blocks,
+    embedding_dedup,
+    exact_dedup,
+    jaccard,
+    quality,
+    shards,
+    suffix_dedup,
+    suffix_sample,
+    url_filter,
+)
 
 
 @pytest.fixture
@@ -12,6 +22,7 @@ def as_if_huge(as_if_large, monkeypatch):
         (blocks, "BLOCK_BYTES", 1500),
         (shards, "TEXT_BYTES_PER_SHARD", 8000),
         (exact_dedup, "FINGERPRINTS_PER_FILTER", 10),
+        (jaccard, "LANE_LOAD", 2000),
         (quality, "NGRAMS_PER_SHARD", 2000),
         (embedding_dedup, "POINTS_PER_LANE", 16),
         (url_filter, "EDGES_PER_LANE", 4),

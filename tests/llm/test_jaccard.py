@@ -37,7 +37,7 @@ def related_texts() -> list[str]:
     variants = [edited(prose(number % 3, 60), pick.randrange(4), pick, 1) for number in range(120)]
     chain = [" ".join(line[start : start + 54]) for start in range(0, 140, 5)]
     noticed = [f"{prose('notice', 40)} {prose(number, number)}" for number in range(25)]
-    at_limit = [" ".join(f"{mark}{n}" for n in range(end)) for mark, end in [("a", 24), ("a", 20), ("b", 25), ("b", 20)]]
+    at_limit = [" ".join(f"{mark}{n}" for n in range(end)) for mark, end in zip("aabb", [24, 20, 25, 20])]
     return variants + chain + noticed + at_limit
 
 
@@ -77,13 +77,17 @@ def test_every_link_between_different_sets_is_listed(spark, tangled_rows):
 
 
 def test_a_crowd_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    n_verified, verify, pick = [], jaccard._verified, random.Random(0)
-
-    def counting(pairs, *others):
-        n_verified.append(pairs.count())
-        return verify(pairs, *others)
-
-    monkeypatch.setattr(jaccard, "_verified", counting)
-    rows = numbered(edited(prose("crowd", 150), 1, pick, 10**6) for _ in range(400))
-    assert {row["component_id"] for row in records(near_duplicate_groups(documents(spark, rows)))} == {0}
-    assert sum(n_verified) < 10 * len(rows)
+    n_rows, verify, tile, pick = [], jaccard._verified, jaccard._tiles, random.Random(0)
+
+    def counted(table):
+        n_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "LANE_LOAD", 4000)
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *others: verify(counted(pairs), *others))
+    monkeypatch.setattr(jaccard, "_tiles", lambda members: counted(tile(members)))
+    crowd = [edited(prose("crowd", 150), 1, pick, 10**6) + f" no{number} end" for number in range(400)]
+    near_miss = " ".join(prose("crowd", 150).split()[:122])
+    found = records(near_duplicate_groups(documents(spark, numbered([*crowd, near_miss]))))
+    assert {row["component_id"] for row in found} == {0, 400}
+    assert sum(n_rows) < 10 * len(crowd)
