@@ -7,7 +7,6 @@ a context. The log probability of a text is then the weights of all its known n-
 plus a constant for each word, so every shard of the table can add up its part alone.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -108,13 +107,16 @@ def _weights(texts: DataFrame, order: int) -> DataFrame:
             F.count("*").alias("n_continuations"),
         )
         contexts = stage(contexts)
-        grams = lookup_join(grams, contexts, "context", "n_continuations", spread_by="key")
         if lower is None:
-            # Below the words lies an even distribution over them and one unknown word.
+            # Single words have one context, the empty one. Below them lies an even share for each and for one unknown.
+            total, share = contexts.agg(F.sum("total"), F.sum("share")).first()
             even = F.lit(1 / (measured["n_grams"] + 1))
-            grams, back_off = grams.withColumn("lower", even), F.col("share") * even
+            grams = grams.withColumns({"total": F.lit(total), "share": F.lit(share), "lower": even})
+            back_off = F.col("share") * even
         else:
-            grams, back_off = lookup_join(grams, lower, "suffix", "n_extensions", spread_by="key"), F.col("share")
+            grams = lookup_join(grams, contexts, "context", "n_continuations", spread_by="key")
+            grams = lookup_join(grams, lower, "suffix", "n_extensions", spread_by="key")
+            back_off = F.col("share")
         backed_off = F.col("share") * F.col("lower")
         probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
         gain = _in_units(probability / backed_off).alias("weight")
