@@ -29,6 +29,7 @@ def test_every_stage_takes_effect(spark):
     assert ids["exact_dedup"] == Counter({*range(40), 102, 103} - {1})
     assert ids["near_dedup"] == Counter({*range(40), 102} - {1})
     assert ids["mix_sources"].keys() <= ids["near_dedup"].keys() and max(ids["mix_sources"].values()) == 2
-    assert Counter(row["source"] for row in seen["mix_sources"]) == {"a": 34, "b": 6}
+    # Forty documents of one length, shared five to two.
+    assert Counter(row["source"] for row in seen["mix_sources"]) == {"a": 29, "b": 11}
     assert ids["tokenize"] == ids["mix_sources"]
     assert all(len(row["packed_ids"]) / 4 == row["n_tokens"] > len(words(clean[0]["text"])) for row in seen["tokenize"])

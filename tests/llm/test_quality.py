@@ -66,7 +66,8 @@ def assert_textbook_perplexities(spark, order: int) -> None:
     textbook = TextbookModel([row["text"] for row in TRUSTED], order)
     expected = [(row["doc_id"], len(words(row["text"])), textbook.perplexity(row["text"])) for row in corpus]
     found = perplexities(documents(spark, corpus), fit_ngram_model(documents(spark, TRUSTED), order, None))
-    assert rows(found.drop("lang")) == [(*row, value and pytest.approx(value, rel=1e-5)) for *row, value in rows(expected)]
+    nearly = [(*row, value and pytest.approx(value, rel=1e-5)) for *row, value in rows(expected)]
+    assert rows(found.drop("lang")) == nearly
 
 
 def test_sharded_trigram_scores_equal_the_recursion(spark, as_if_huge):

@@ -51,7 +51,8 @@ def test_hosts_are_judged_by_the_company_they_keep(spark):
     }
     rows = [(1, f"http://{url}", "".join(f'<a href="//{host}">' for host in hosts)) for url, hosts in linked.items()]
     found = judge_urls(pages(spark, rows), URL_RULES).filter("verdict = 'block'")
-    assert_same_rows(found.select("host", "distrust"), [("blocked.net", 1.0), ("farm.com", 0.425), ("feeder.com", 0.36125)])
+    expected = [("blocked.net", 1.0), ("farm.com", 0.85 / 2), ("feeder.com", 0.85**2 / 2)]
+    assert_same_rows(found.select("host", "distrust"), expected)
 
 
 def test_scores_solve_the_pagerank_equations(spark, as_if_huge):
