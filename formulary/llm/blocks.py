@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from formulary.llm.arrays import mix, offsets_of, ranges, run_offsets
 
 BLOCK_BYTES = 4 << 20
+_BATCH_BYTES = 2 * BLOCK_BYTES
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -25,9 +27,12 @@ def flat_map_blocks(
 ) -> DataFrame:
     """Call ``work`` on blocks of whole rows; it yields any number of results, each as a list of columns.
 
-    A block holds about ``block_bytes`` of the column ``text``, plus at most one row. That bounds a
-    worker's memory whatever the session's Arrow batch size is.
+    A block holds about ``block_bytes`` of the column ``text``, plus at most one row, which bounds a
+    worker's memory. Larger Arrow batches would only sit in memory on both sides, so a session that has
+    not chosen their size gets twice that of a block.
     """
+    if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema, limit = to_arrow_schema(schema), block_bytes or BLOCK_BYTES
 

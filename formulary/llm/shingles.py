@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +84,16 @@ def _unique_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     def count(postings: pa.Table) -> pa.Table:
         shingles = shards.unpack(postings["keys"], np.int64)
-        order = np.argsort(shingles)
-        twins = np.flatnonzero(np.diff(shingles[order]) == 0)
-        is_unique = np.ones(len(shingles), bool)
-        is_unique[order[twins]] = is_unique[order[twins + 1]] = False
+        is_unique = pc.invert(pc.is_in(pa.array(shingles), pa.array(_repeats(shingles)))).to_numpy(zero_copy_only=False)
         owners = shards.unpack(postings["owners"], np.int64)
         starts = run_offsets(owners)[:-1]
-        return shards.partial_sums(owners[starts], np.add.reduceat(is_unique, starts, dtype=np.int64), n_shards)
+        return shards.partial_sums(owners[starts], np.add.reduceat(is_unique, starts, dtype=np.int32), n_shards)
 
     postings = flat_map_blocks(texts, post, shards.POSTINGS)
     totals = shards.total_by_owner(postings.groupBy("shard").applyInArrow(count, shards.PARTIAL_SUMS))
     return totals.filter(F.col("owner") != _SEVERAL_OWNERS).withColumnRenamed("total", "n_unique")
+
+
+def _repeats(values: np.ndarray) -> np.ndarray:
+    in_order = np.sort(values)
+    return in_order[1:][in_order[1:] == in_order[:-1]]
