@@ -161,18 +161,20 @@ def _ancestry(elements: Iterator[Element]) -> set[Element]:
     return found
 
 
-def _apply_markup(page: Page, weights: dict[Element, float]) -> bool:
-    """Take the weight from what the page declares as furniture, and tell whether it declares an article."""
+def _around_headline(page: Page, weights: dict[Element, float]) -> set[Element]:
+    return _ancestry(element for element in page.elements if element.tag.name == "h1" and weights[element])
+
+
+def _declared_parts(page: Page, weights: dict[Element, float]) -> tuple[set[Element], set[Element], set[Element]]:
+    """The elements within what the page declares as furniture, as content, and as an article."""
     around_main = _ancestry(element for element in page.elements if element.tag.is_main)
-    around_headline = _ancestry(element for element in page.elements if element.tag.name == "h1" and weights[element])
+    around_headline, sizes = _around_headline(page, weights), page.branch_characters()
     furniture, content, articles = set(), set(), set()
     for element in page.elements[1:]:
         tag, parent = element.tag, element.parent
         # A form or a class such as "sidebar-layout" may wrap the whole page, and an article has its own header.
-        is_wrapper = element in around_main or (
-            element in around_headline
-            and 2 * page.branch_characters[element] > page.branch_characters[page.elements[0]]
-        )
+        holds_most = 2 * sizes[element] > sizes[page.elements[0]]
+        is_wrapper = element in around_main or (element in around_headline and holds_most)
         is_header = tag.name == "header" or "header" in tag.words
         is_own_header = is_header and parent in content and (parent in articles or element in around_headline)
         is_marked = tag.is_furniture or ((tag.suggests_furniture or is_header) and not is_wrapper)
@@ -182,6 +184,18 @@ def _apply_markup(page: Page, weights: dict[Element, float]) -> bool:
             content.add(element)
             if parent in articles or (tag.is_content and not tag.is_main):
                 articles.add(element)
+    return furniture, content, articles
+
+
+def _apply_markup(page: Page, weights: dict[Element, float]) -> bool:
+    """Correct the weights by what the page declares, and tell whether it declares an article."""
+    furniture, content, articles = _declared_parts(page, weights)
+    # An article's own paragraphs stay even if the site repeats them, and so does an article that is repeated whole.
+    is_repeated = not any(weights[element] for element in articles if element.tag.name != "h1")
+    for element in articles:
+        is_own_text = element.tag.name in TEXT_TAGS and not element.tag.words and element.parent.tag.is_content
+        if is_own_text or is_repeated:
+            weights[element] = weights[element] or element.n_characters
 
     scope = next((found for found in (articles, content) if any(weights[element] for element in found)), None)
     for element in page.elements:

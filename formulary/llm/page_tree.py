@@ -3,7 +3,6 @@
 import html
 import re
 from dataclasses import dataclass, field
-from functools import cached_property
 
 # Elements that hold running text, elements that lay out a page, and the other elements that begin a block.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption summary address".split())
@@ -40,6 +39,8 @@ _MARKUP = re.compile(
 _NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Such a reference names no character, and Python refuses to convert a number of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 MAX_NUMBERED_SIBLINGS = 8
@@ -85,14 +86,9 @@ class Page:
     elements: list[Element]
     blocks: list[tuple[Element, str]]
 
-    @cached_property
-    def branch_characters(self) -> dict[Element, float]:
+    def branch_characters(self) -> dict[Element, int]:
         """The amount of text in and below each element."""
-        return self.branch_sums({element: element.n_characters for element in self.elements})
-
-    def branch_sums(self, own: dict[Element, float]) -> dict[Element, float]:
-        """Add to each element's amount those of all elements below it."""
-        sums = dict(own)
+        sums = {element: element.n_characters for element in self.elements}
         for element in self.elements[:0:-1]:
             sums[element.parent] += sums[element]
         return sums
@@ -165,7 +161,7 @@ class _Builder:
     def text(self, text: str) -> None:
         _, element, is_muted = self._open[-1]
         if not is_muted:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)))
             if self._in_link:
                 element.n_linked += len(self._pieces[-1].strip())
 

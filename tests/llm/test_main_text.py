@@ -22,6 +22,7 @@ SINGLE_PAGES = {
     "<nav><a href=/>Home</a></nav><footer>Imprint</footer>": "",
     "<title>No</title><P>One<b>two<br>three<p>&lt;four&gt;&#x20AC;</b> five": "Onetwo three\n\n<four>€ five",
     "<p title='a > b'>A<script>x = '</p>'</script><!-- <p>no -->B<style>p{}</style><span hidden>no</span>": "AB",
+    f"<p>&#{'9' * 5000};&#xD800;": "\ufffd\ufffd",
     "<p>Kept</p><!-- cut off": "Kept",
     "<header><h1>Site</h1></header><article><header><h1>Title</h1></header>Lead<ul><li>A<li><a href=x>B</a></ul>"
     "End<div class='adSlot'>Buy</div><form><label>Mail</label></form></article><aside>More</aside><p>Notice": (
@@ -63,6 +64,7 @@ def test_single_broken_and_repeated_pages(spark):
     rows = [(number, None, markup) for number, markup in enumerate(SINGLE_PAGES)] * 3
     expected = [(number, None, SINGLE_PAGES[markup]) for number, _, markup in rows]
     copies = [(None, f"http://copies.example/{number}", f"<p>{STORY}") for number in range(5)]
+    copies += [(None, "http://mirror.example/", f"<article><div><p>{STORY}</article>Ad {n}") for n in range(5)]
     expected += [(None, url, STORY) for _, url, _ in copies]
     assert_same_rows(extract_main_text(pages(spark, rows + copies)), expected)
 
