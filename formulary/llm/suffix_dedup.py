@@ -24,7 +24,7 @@ from formulary.llm.rows import keyed_texts
 from formulary.llm.shards import unpack
 from formulary.llm.suffix_runs import front_coded, front_decoded, merge_runs, shared_prefixes
 from formulary.llm.suffix_sample import ByteRows, SuffixSampler, as_strings
-from formulary.scaling.staging import stage_counted, stage_lookup, staged_result
+from formulary.scaling.staging import stage_counted, staged_result
 
 SUFFIXES_PER_PART = 100_000
 SAMPLE_ONE_IN = 256
@@ -51,7 +51,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200) -> DataFrame:
     row is a second occurrence of its text. No documents give no rows.
     """
     texts = keyed_texts(documents)
-    spans = stage_lookup(_repeated_spans(texts.drop("doc_id"), SuffixSampler(min_bytes)))
+    # The spans grow with the corpus, so they are never broadcast.
+    spans = _repeated_spans(texts.drop("doc_id"), SuffixSampler(min_bytes)).hint("merge")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return flat_map_blocks(texts.join(spans, "row_key", "left").drop("row_key"), _cut, schema)
 
