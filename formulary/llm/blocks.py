@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from formulary.llm.arrays import mix, offsets_of, ranges, run_offsets
 
-BLOCK_BYTES = 4 << 20
-_BATCH_BYTES = 2 * BLOCK_BYTES
+BLOCK_BYTES = 1 << 20
+# Blocks that are packed for a shuffle are this many times larger, so that they fill their rows.
+SHUFFLE_SCALE = 4
+_BATCH_BYTES = 2 * SHUFFLE_SCALE * BLOCK_BYTES
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -23,20 +25,21 @@ def flat_map_blocks(
     work: Callable[[pa.RecordBatch], Iterable[Sequence]],
     schema: StructType | str,
     text: str = "text",
-    block_bytes: int | None = None,
+    scale: float = 1,
 ) -> DataFrame:
     """Call ``work`` on blocks of whole rows; it yields any number of results, each as a list of columns.
 
-    A block holds about ``block_bytes`` of the column ``text``, plus at most one row, which bounds a
-    worker's memory. Larger Arrow batches would only sit in memory on both sides, so a session that has
-    not chosen their size gets twice that of a block.
+    A block holds about ``scale`` times `BLOCK_BYTES` of the column ``text``, plus at most one row, which
+    bounds a worker's memory. Large Arrow batches would only sit in memory on both sides, so a session that
+    has not chosen their size gets a few blocks' worth.
     """
     if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow_schema, limit = to_arrow_schema(schema), block_bytes or BLOCK_BYTES
+    arrow_schema, limit = to_arrow_schema(schema), scale * BLOCK_BYTES
 
     def by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             starts = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())[:-1]
             for first, stop in pairwise(run_offsets(starts // limit)):
@@ -46,9 +49,13 @@ def flat_map_blocks(
     return frame.mapInArrow(by_blocks, schema)
 
 
-def map_texts(
-    frame: DataFrame, work: Callable[[pa.Array], Sequence], added: str, block_bytes: int | None = None
-) -> DataFrame:
+def release_memory() -> None:
+    """Give back what earlier tasks have freed. Spark reuses its Python workers, whose allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_texts(frame: DataFrame, work: Callable[[pa.Array], Sequence], added: str, scale: float = 1) -> DataFrame:
     """Replace the column ``text`` by the columns ``added``, which ``work`` computes for a block of texts."""
     carried = frame.drop("text").schema
 
@@ -56,7 +63,7 @@ def map_texts(
         yield [*block.drop_columns("text").columns, *work(block["text"])]
 
     schema = StructType([*carried, *StructType.fromDDL(added)])
-    return flat_map_blocks(frame, extended, schema, block_bytes=block_bytes)
+    return flat_map_blocks(frame, extended, schema, scale=scale)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,8 +24,6 @@ EXCERPT_CHARACTERS = 400
 TRAINING_STEPS = 100
 RUNS_PER_CHAIN = 160
 MEAN_RUN_WORDS = 12
-# A block's arrays have one column per language, so more languages get smaller blocks.
-BLOCK_BYTES_BY_LANGUAGES = 8 << 20
 
 _PREDICTIONS = "lang_pred string, score double, spans array<struct<lang: string, start: long, end: long>>"
 
@@ -74,7 +72,8 @@ def identify_languages(texts: DataFrame, model: LanguageModel) -> DataFrame:
         words = Words.of(block)
         return _predictions(words, WordLabeller(**parameters.value).marginals(words), languages)
 
-    return map_texts(keyed_texts(texts), predict, _PREDICTIONS, BLOCK_BYTES_BY_LANGUAGES // max(len(languages), 4))
+    # A block's arrays have one column per language, so many languages get smaller blocks.
+    return map_texts(keyed_texts(texts), predict, _PREDICTIONS, scale=4 / max(len(languages), 4))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

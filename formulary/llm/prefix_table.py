@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 import ahocorasick
 
-MAX_KNOWN_PAIRS = 500_000
+MAX_KNOWN_PAIRS = 250_000
 _NEVER = -math.inf
 
 # A token's states on the way from its characters: the outermost pieces, and the score of the next merge.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.llm import shards
-from formulary.llm.blocks import flat_map_blocks, map_texts
+from formulary.llm.blocks import SHUFFLE_SCALE, flat_map_blocks, map_texts
 from formulary.llm.kneser_ney import WEIGHT_UNIT, NgramModel, ngram_keys
 from formulary.scaling.ranking import number_rows
 from formulary.scaling.skew import lookup_join
@@ -117,7 +117,7 @@ def _rare_sums(texts: DataFrame, rare: NgramModel, n_model_shards: int, frequent
     copies = rare.weights.select("key", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
     shard = F.col("lane") * n_model_shards + F.pmod("key", F.lit(n_model_shards))
     known = copies.select(shard.alias("shard"), "key", "weight").groupBy("shard")
-    asked = flat_map_blocks(texts, ask, shards.POSTINGS).groupBy("shard")
+    asked = flat_map_blocks(texts, ask, shards.POSTINGS, scale=SHUFFLE_SCALE).groupBy("shard")
     return shards.total_by_owner(asked.cogroup(known).applyInArrow(answer, shards.PARTIAL_SUMS))
 
 

@@ -34,9 +34,14 @@ def pack(shards: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
     return [pa.array(shards[offsets[:-1]], pa.int64()), *packed]
 
 
+def unpack_chunks(column: pa.ChunkedArray, dtype: np.dtype | type) -> list[np.ndarray]:
+    """The elements in a column of packed rows, in a few arrays that share its memory."""
+    return [flat_bytes(chunk)[0].view(dtype) for chunk in column.chunks]
+
+
 def unpack(column: pa.ChunkedArray, dtype: np.dtype | type) -> np.ndarray:
     """All elements in a column of packed rows."""
-    return flat_bytes(column.combine_chunks())[0].view(dtype)
+    return np.concatenate([np.zeros(0, dtype), *unpack_chunks(column, dtype)])
 
 
 def partial_sums(owners: np.ndarray, amounts: np.ndarray, n_shards: int) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formulary.llm import shards
 from formulary.llm.arrays import ODD_MULTIPLIER, mix, offsets_of, ranges, run_offsets
-from formulary.llm.blocks import flat_map_blocks, hashed_words
+from formulary.llm.blocks import SHUFFLE_SCALE, flat_map_blocks, hashed_words, release_memory
 from formulary.llm.rows import keyed_texts
 from formulary.scaling.staging import stage_lookup, staged_result
 
@@ -83,17 +83,19 @@ def _unique_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
         yield shards.pack(shingles[firsts] % n_shards, shingles[firsts], owners[firsts])
 
     def count(postings: pa.Table) -> pa.Table:
-        shingles = shards.unpack(postings["keys"], np.int64)
-        is_unique = pc.invert(pc.is_in(pa.array(shingles), pa.array(_repeats(shingles)))).to_numpy(zero_copy_only=False)
+        release_memory()
+        is_unique = _occurs_once(shards.unpack_chunks(postings["keys"], np.int64))
         owners = shards.unpack(postings["owners"], np.int64)
         starts = run_offsets(owners)[:-1]
         return shards.partial_sums(owners[starts], np.add.reduceat(is_unique, starts, dtype=np.int32), n_shards)
 
-    postings = flat_map_blocks(texts, post, shards.POSTINGS)
+    postings = flat_map_blocks(texts, post, shards.POSTINGS, scale=SHUFFLE_SCALE)
     totals = shards.total_by_owner(postings.groupBy("shard").applyInArrow(count, shards.PARTIAL_SUMS))
     return totals.filter(F.col("owner") != _SEVERAL_OWNERS).withColumnRenamed("total", "n_unique")
 
 
-def _repeats(values: np.ndarray) -> np.ndarray:
-    in_order = np.sort(values)
-    return in_order[1:][in_order[1:] == in_order[:-1]]
+def _occurs_once(chunks: list[np.ndarray]) -> np.ndarray:
+    in_order = np.concatenate(chunks)
+    in_order.sort()
+    repeats = pa.array(in_order[1:][in_order[1:] == in_order[:-1]])
+    return ~pc.is_in(pa.chunked_array(chunks), repeats).to_numpy()

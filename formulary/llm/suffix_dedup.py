@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.llm.arrays import mix, offsets_of, run_offsets
-from formulary.llm.blocks import binary_slices, flat_bytes, flat_map_blocks
+from formulary.llm.blocks import SHUFFLE_SCALE, binary_slices, flat_bytes, flat_map_blocks
 from formulary.llm.rows import keyed_texts
 from formulary.llm.shards import unpack
 from formulary.llm.suffix_runs import front_coded, front_decoded, merge_runs, shared_prefixes
@@ -101,7 +101,7 @@ def _repeated_spans(texts: DataFrame, sampler: SuffixSampler) -> DataFrame:
         return pa.table({name: np.ascontiguousarray(repeats[name]) for name in _REPEAT.names})
 
     # A task that is run again must form the same blocks, whatever order its rows arrive in.
-    runs = flat_map_blocks(texts.sortWithinPartitions("row_key.high"), sort, _RUNS)
+    runs = flat_map_blocks(texts.sortWithinPartitions("row_key.high"), sort, _RUNS, scale=SHUFFLE_SCALE)
     repeats = runs.groupBy("part").applyInArrow(merge, "high long, low int, span long")
     return repeats.groupBy(F.struct("high", "low").alias("row_key")).agg(F.collect_set("span").alias("spans"))
 

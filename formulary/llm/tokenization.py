@@ -19,7 +19,7 @@ from formulary.llm.blocks import binary_slices, flat_bytes, map_texts
 from formulary.llm.piece_model import SPACE_MARK, PieceModel
 from formulary.llm.prefix_table import PrefixTableEncoder
 
-MAX_KNOWN_BYTES = 6 << 20
+MAX_KNOWN_BYTES = 2 << 20
 _ID = np.dtype("<u4")
 
 

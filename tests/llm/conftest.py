@@ -19,7 +19,7 @@ from formulary.llm import (
 def as_if_huge(as_if_large, monkeypatch):
     """Shrink blocks, shards and lanes too, so that a few rows are split like a large corpus."""
     for module, name, value in [
-        (blocks, "BLOCK_BYTES", 1500),
+        (blocks, "BLOCK_BYTES", 400),
         (shards, "TEXT_BYTES_PER_SHARD", 8000),
         (exact_dedup, "FINGERPRINTS_PER_FILTER", 10),
         (jaccard, "LANE_LOAD", 2000),
