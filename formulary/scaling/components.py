@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.staging import stage, stage_lookup, stage_measured
+from formulary.scaling.skew import measured_join
+from formulary.scaling.staging import stage, stage_measured
 
 EDGES_PER_CHUNK = 500_000
 
@@ -24,12 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null columns of one type. The smallest node of a component has no row, so
     callers fall back to the node itself, which also covers nodes without an edge.
     """
-    links = edges.toDF("node", "component")
+    # A task that is run again must cut the same chunks: stars from two different cuts need not connect.
+    links = edges.toDF("node", "component").sortWithinPartitions("node", "component")
     while True:
         # Contracting before the shuffle too leaves a hub with one edge per chunk.
         stars = stage(_contracted(_contracted(links).repartition("node")))
         parents = stars.groupBy("node").agg(F.min("component")).toDF("component", "grandparent")
-        with_grandparents = stars.join(stage_lookup(parents), "component", "left")
+        with_grandparents = measured_join(stars, parents, "component", keep_unmatched=True)
         hopped = with_grandparents.groupBy("node").agg(
             F.collect_set(F.coalesce("grandparent", "component")).alias("components"),
             F.count("grandparent").alias("n_hops"),

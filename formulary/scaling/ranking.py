@@ -64,6 +64,12 @@ def number_rows(
     return placed.select(*frame.columns, place.alias(number), F.col("_total").alias(size))
 
 
+def with_sort_key(frame: DataFrame, order: Order, key: str) -> DataFrame:
+    """Stage the rows with a ``bigint`` that sorts like ``order``. Unlike a row number it has gaps and needs no join."""
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(ordered.withColumn(key, F.monotonically_increasing_id()))
+
+
 def running_total(
     frame: DataFrame, group: Sequence[str], order: Order, amount: str, running: str, total: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.scaling.staging import stage_measured, stage_measured_lookup
+from formulary.scaling.staging import stage, stage_measured, stage_measured_lookup
 
 ROWS_PER_LANE = 1000
 MAX_LANES = 4096
@@ -102,6 +102,18 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, keep_unmatched: b
     return joined.select(key, *(name for name in left.columns + right.columns if name != key))
 
 
+def measured_join(rows: DataFrame, lookup: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
+    """Join rows with a lookup that cannot say how often its keys are used.
+
+    A lookup that measures small is broadcast. For a large one the rows are staged and counted by key,
+    and their hot keys are split as in `balanced_join`, whether the lookup has them or not.
+    """
+    lookup, measured = stage_measured_lookup(lookup)
+    if measured["is_small"]:
+        return rows.join(lookup, key, "left" if keep_unmatched else "inner")
+    return balanced_join(stage(rows), lookup, key, keep_unmatched)
+
+
 def _lanes_for(n_rows: Column) -> Column:
     return F.least(F.greatest(F.ceil(n_rows / ROWS_PER_LANE), F.lit(1)), F.lit(MAX_LANES))
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from formulary.operators.assignment import exclusive_match_assignment
 from formulary.operators.spellings import resolve_synonyms
 from formulary.queries import dashboard
-from formulary.scaling import staging
+from formulary.scaling import components, staging
 from formulary.scaling.components import connected_components
-from formulary.scaling.ranking import number_rows, running_total, top_per_group
-from formulary.scaling.skew import balanced_join, lookup_join, number_copies
+from formulary.scaling.ranking import number_rows, running_total, top_per_group, with_sort_key
+from formulary.scaling.skew import balanced_join, lookup_join, measured_join, number_copies
 from formulary.schemas import GOLD, INGREDIENT_SYNONYMS
 from formulary.session import overridden
 from tests.awkward_data import gold_rows
@@ -45,6 +45,12 @@ def test_running_total(skewed, as_if_large):
     assert_same_rows(running_total(skewed, ["group"], ["value"], "value", "running", "total"), expected)
 
 
+def test_a_sort_key_sorts_like_its_order(skewed, as_if_large):
+    order = [F.asc_nulls_last("group"), "value"]
+    keyed = with_sort_key(skewed, order, "key")
+    assert keyed.orderBy("key").drop("key").collect() == skewed.orderBy(*order).collect()
+
+
 def test_top_per_group_limits_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in physical_plan(top_per_group(skewed, ["group"], ["value"], 3))
 
@@ -70,6 +76,16 @@ def test_a_large_lookup_splits_its_hot_key_without_adaptive_execution(spark, as_
         assert largest_partition_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("how, missing_key", [("inner", 7), ("left", 7), ("left", 0)])
+def test_a_measured_join_finds_its_hot_key_without_adaptive_execution(spark, as_if_large, how, missing_key):
+    mentions = spark.range(600).withColumn("key", F.when(F.col("id") < 500, 0).otherwise(F.col("id") % 50))
+    lookup = spark.range(50).selectExpr("id AS key", "-id AS value").filter(F.col("key") != missing_key)
+    with overridden(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = measured_join(mentions, lookup, "key", keep_unmatched=how == "left")
+        assert_same_rows(joined, mentions.join(lookup, "key", how))
+        assert largest_partition_share(joined) < 0.5
+
+
 def test_number_copies(spark, as_if_large):
     values = ["hot"] * 100 + [None] * 3 + ["once"]
     numbered = number_copies(spark.createDataFrame([(value,) for value in values], "value string"), "copy")
@@ -93,6 +109,23 @@ def test_connected_components(spark, as_if_large):
     assert_same_rows(connected_components(spark.createDataFrame(edges, "a string, b string")), expected)
 
 
+def test_a_task_shuffles_the_same_stars_in_whatever_order_its_edges_arrive(spark, as_if_large, monkeypatch):
+    contractions, contracted = [], components._contracted
+
+    def recording(links):
+        contractions.append(contracted(links))
+        return contractions[-1]
+
+    def first_stars(edges):
+        contractions.clear()
+        connected_components(spark.createDataFrame(edges, "a long, b long").coalesce(1))
+        return contractions[0]
+
+    monkeypatch.setattr(components, "_contracted", recording)
+    forks = [(3 * fork + tine, 3 * fork + 2) for fork in range(20) for tine in (0, 1)]
+    assert_same_rows(first_stars(forks), first_stars(forks[::2] + forks[1::2]))
+
+
 def test_synonym_chains_end_where_a_walk_ends(spark):
     pick = random.Random(0)
     names = [f"n{number}" for number in range(900)]
