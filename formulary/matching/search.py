@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from formulary.functions.vectors import dot_product, each_weight, rough_frequency, score_step, vector_fingerprint
 from formulary.matching.kernel import best_eligible
-from formulary.matching.long_vectors import any_is_long, pairs_with_a_long_vector
-from formulary.matching.tiles import SLACK, post_to_terms, score_across
+from formulary.matching.long_vectors import pairs_with_a_long_vector
+from formulary.matching.tiles import SLACK, is_long, post_to_terms, score_across
 from formulary.scaling.ranking import Order, top_per_group
 from formulary.scaling.skew import CountedLookup
 from formulary.scaling.staging import stage, stage_lookup, stage_measured, stage_measured_lookup
@@ -27,7 +27,7 @@ TILE_COLUMNS = ("cell", "level", "id", "brand", "price", "floor", "terms", "weig
 # Champions kept beyond the number of matches, in case some are identical to the query.
 SPARE_CHAMPIONS = 1
 POOL_GROWTH = 8
-# Fewer copies than this cost less to score than to thin out.
+# Fewer copies than this cost less to score than to thin out, unless the vector is long.
 CROWD_SIZE = 16
 
 
@@ -56,13 +56,15 @@ def brand_proof_head(frame: DataFrame, group: Sequence[str], order: Order, n: in
     return top_per_group(per_brand, group, order, 2 * n, "_place").drop("_place")
 
 
-def _thinned(candidates: DataFrame, n: int) -> DataFrame:
+def _crowds(candidates: DataFrame) -> DataFrame:
+    """The vectors whose copies are worth thinning out, each as ``_vector`` and whether it ``_is_long``."""
+    copies = candidates.groupBy(vector_fingerprint().alias("_vector"), is_long().alias("_is_long")).count()
+    return copies.filter((F.col("count") >= CROWD_SIZE) | F.col("_is_long")).drop("count")
+
+
+def _thinned(candidates: DataFrame, crowds: DataFrame, n: int) -> DataFrame:
     """Reduce each crowd of identical vectors to the copies that can be among anyone's first ``n``."""
     keyed = candidates.withColumn("_vector", vector_fingerprint())
-    crowds = keyed.groupBy("_vector").count().filter(F.col("count") >= CROWD_SIZE)
-    crowds, measured = stage_measured_lookup(crowds.select("_vector"), n_crowds=F.count("*"))
-    if not measured["n_crowds"]:
-        return candidates
     survivors = brand_proof_head(keyed.join(crowds, "_vector", "left_semi"), ["_vector", "price"], ["id"], n)
     return stage(keyed.join(crowds, "_vector", "left_anti").unionByName(survivors).drop("_vector"))
 
@@ -82,7 +84,9 @@ class CandidateIndex:
     def __init__(self, candidates: DataFrame, n: int, max_score: float):
         self.n = n
         self.max_score = max_score
-        self.candidates = _thinned(candidates, n)
+        crowds, found = stage_measured_lookup(_crowds(candidates), n_all=F.count("*"), n_long=F.count_if("_is_long"))
+        self.candidates = _thinned(candidates, crowds, n) if found["n_all"] else candidates
+        self._has_long_vectors = found["n_long"] > 0
         self._build()
 
     def search(self, queries: DataFrame, fill: bool = False) -> DataFrame:
@@ -91,9 +95,13 @@ class CandidateIndex:
         Candidates that score 0 are ranked only with ``fill``.
         """
         has_no_floor = F.col("floor") == 0
-        floored, measured = stage_measured(self._with_floors(queries), n_short=F.count_if(has_no_floor))
+        floored, measured = stage_measured(
+            self._with_floors(queries), n_without_floor=F.count_if(has_no_floor), n_long=F.count_if(is_long())
+        )
         pairs = self._contenders(floored)
-        if fill and measured["n_short"]:
+        if self._has_long_vectors or measured["n_long"]:
+            pairs = self._with_long_pairs(pairs, floored)
+        if fill and measured["n_without_floor"]:
             is_zero = score_step(F.col("score")) == 0
             first_by_id = self._first_eligible(floored.filter(has_no_floor), 4 * self.n)
             pairs = pairs.filter(~is_zero).unionByName(first_by_id.filter(is_zero))
@@ -114,11 +122,12 @@ class CandidateIndex:
         self._champions = CountedLookup.staged(champions.withColumn("uses", rough_frequency("term")), ["term"], "uses")
 
     def _contenders(self, floored: DataFrame) -> DataFrame:
-        """Scored pairs, each once, that include every query's best positive ones."""
+        """Scored pairs without a long vector, each once, that include every query's best positive ones."""
         needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
-        pairs = self._best_per_tile(needs, post_to_terms(self.candidates, 0.0).withColumnRenamed("reach", "level"))
-        if not any_is_long(floored, self.candidates):
-            return pairs
+        return self._best_per_tile(needs, post_to_terms(self.candidates, 0.0).withColumnRenamed("reach", "level"))
+
+    def _with_long_pairs(self, pairs: DataFrame, floored: DataFrame) -> DataFrame:
+        """Add the eligible pairs in which a vector is too long to be posted."""
         scored = (
             pairs_with_a_long_vector(floored, self.candidates)
             .join(floored.selectExpr("id AS left_id", "brand AS left_brand", "price AS left_price"), "left_id")
