@@ -15,7 +15,8 @@ from formulary.matching.approximate import ApproximateIndex, Approximation
 from formulary.matching.search import CandidateIndex, as_candidates, as_queries
 from formulary.matching.threshold import lowest_score_rounding_to, similar_pairs
 from formulary.operators.weights import PRODUCT_FIELDS, formula_vectors, listed_cells, per_product
-from formulary.scaling.ranking import first_per_group
+from formulary.scaling.ranking import first_per_group, with_sort_key
+from formulary.scaling.skew import measured_join
 from formulary.scaling.staging import stage
 from formulary.schemas import BUDGET, GOLD, PREMIUM
 
@@ -55,8 +56,10 @@ def search_between(queries: DataFrame, candidates: DataFrame, rules: MatchRules,
     """Rank candidates of another brand for each query, as ``(left_id, right_id, score, rank)``."""
     identity = F.col("product_id")
     if rules.tie_order:
-        keys = (key for name in rules.tie_order for key in (F.col(name).isNull().alias(f"no_{name}"), name))
-        identity = F.struct(*keys, "product_id")
+        # Every posting carries its id, so the fields are sorted once and travel as one number.
+        candidates = with_sort_key(candidates, [*map(F.asc_nulls_last, rules.tie_order), "product_id"], "tie_key")
+        queries = queries.withColumn("tie_key", F.lit(0).cast("bigint"))
+        identity = F.struct("tie_key", "product_id")
     columns = {"id": identity, "brand": brand_key("brand"), **columns}
     indexed = as_candidates(candidates, **columns), rules.n, rules.max_score
     index = ApproximateIndex(*indexed, rules.approximation) if rules.approximation else CandidateIndex(*indexed)
@@ -72,12 +75,14 @@ def top_matches(vectors: DataFrame, rules: MatchRules = DEFAULT_MATCH_RULES, **c
 
 
 def attach_product_details(pairs: DataFrame, products: DataFrame, fields: Sequence[str] = SHOWN_FIELDS) -> DataFrame:
-    """Add fields of both products, as ``left_*`` and ``right_*``. Only pairs that won need them."""
-    for side, source in (("left", PREMIUM), ("right", BUDGET)):
+    """Add fields of both products, as ``left_*`` and ``right_*``. One budget product may be in most of the pairs."""
+
+    def details(side: str, source: str) -> DataFrame:
         renamed = (F.col(name).alias(f"{side}_{name}") for name in fields)
-        details = shop(products, source).select(F.col("product_id").alias(f"{side}_id"), *renamed)
-        pairs = pairs.join(details, f"{side}_id", "left")
-    return pairs
+        return shop(products, source).select(F.col("product_id").alias(f"{side}_id"), *renamed)
+
+    pairs = measured_join(pairs, details("right", BUDGET), "right_id", keep_unmatched=True)
+    return pairs.join(details("left", PREMIUM), "left_id", "left")
 
 
 def with_similarity(pairs: DataFrame) -> DataFrame:
