@@ -8,7 +8,8 @@ from formulary.functions.text import brand_key, null_if_empty, strip
 from formulary.operators.catalog import union_sources
 from formulary.scaling.components import connected_components
 from formulary.scaling.ranking import last_per_group, running_total, top_per_group
-from formulary.scaling.staging import stage, stage_lookup
+from formulary.scaling.skew import lookup_join
+from formulary.scaling.staging import stage
 from formulary.schemas import BUDGET, PREMIUM
 
 IDENTIFIER_COLUMNS = {"gtin": "gtin", "dan": "dan", "url": "product_url"}
@@ -88,4 +89,5 @@ def product_identity_groups(budget_listings: DataFrame) -> DataFrame:
         F.col("node").alias("identifier"), F.coalesce("component", "node").alias("group_id"), "count"
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("n_identifiers"), F.sum("count").alias("n_rows"))
-    return members.join(stage_lookup(sizes), "group_id").select("identifier", "group_id", "n_identifiers", "n_rows")
+    sized = lookup_join(members, sizes, "group_id", "n_identifiers", spread_by="identifier")
+    return sized.select("identifier", "group_id", "n_identifiers", "n_rows")

@@ -1,16 +1,12 @@
 """One ingredient under several names: find the variants, and merge them by a dictionary."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formulary.operators.weights import distinct_cells, effective_position, ingredient_frequencies
 from formulary.scaling.ranking import first_per_group
-from formulary.scaling.skew import fixed_partitions
-from formulary.scaling.staging import stage, stage_lookup, stage_measured
-
-DOUBLINGS_PER_PASS = 3
+from formulary.scaling.skew import fixed_partitions, measured_join
+from formulary.scaling.staging import stage, stage_measured
 
 
 def ingredient_spelling_variants(silver: DataFrame, min_ratio: int = 5) -> DataFrame:
@@ -49,8 +45,7 @@ def resolve_synonyms(dictionary: DataFrame) -> DataFrame:
         "spelling", F.col("preferred").alias("ahead"), F.col("preferred").alias("least"), F.lit(False).alias("is_done")
     )
     while True:
-        walks = reduce(lambda so_far, _: _doubled(so_far), range(DOUBLINGS_PER_PASS), walks)
-        walks, measured = stage_measured(walks, n_open=F.count_if(~F.col("is_done")))
+        walks, measured = stage_measured(_doubled(walks), n_open=F.count_if(~F.col("is_done")))
         if not measured["n_open"]:
             return walks.select("spelling", F.col("ahead").alias("preferred"))
 
@@ -61,7 +56,7 @@ def _doubled(walks: DataFrame) -> DataFrame:
     stays = F.col("is_done") | F.col("next").isNull()
     # Two stretches in a row share their smallest name only by going all the way around a circle.
     has_circled = F.col("least") == F.col("next.least")
-    return walks.join(onward, "ahead", "left").select(
+    return measured_join(walks, onward, "ahead", keep_unmatched=True).select(
         "spelling",
         F.when(stays, F.col("ahead"))
         .when(has_circled & ~F.col("next.is_done"), F.col("least"))
@@ -74,8 +69,8 @@ def _doubled(walks: DataFrame) -> DataFrame:
 
 def apply_synonym_dictionary(silver: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each product's list under the preferred names, merged and numbered again from 1."""
-    preferred = stage_lookup(resolve_synonyms(dictionary))
-    renamed = distinct_cells(silver).withColumnRenamed("ingredient", "spelling").join(preferred, "spelling", "left")
+    cells = distinct_cells(silver).withColumnRenamed("ingredient", "spelling")
+    renamed = measured_join(cells, resolve_synonyms(dictionary), "spelling", keep_unmatched=True)
     merged = renamed.groupBy("product_id", F.coalesce("preferred", "spelling").alias("ingredient")).agg(
         F.min(effective_position()).alias("position"), F.count("*").cast("int").alias("n_spellings")
     )
