@@ -19,7 +19,7 @@ DENSE_ADVANTAGE = 200
 # A tile is only worth trimming if that spares this many pairs, and at least this share of them.
 MIN_SPARED_PAIRS = 50_000
 MIN_SPARED_SHARE = 0.3
-TILE_KEY = ("cell", "left_block", "right_block")
+TILE_KEY = ("branch", "cell", "left_block", "right_block")
 
 
 @dataclass(frozen=True)
@@ -205,7 +205,7 @@ def _tiles(batch: pa.RecordBatch, starts: np.ndarray, one_sided: bool) -> Iterat
     offsets = np.concatenate([[0], np.cumsum(lengths)])
     rows = np.repeat(np.arange(len(batch)), lengths)
     terms, weights = batch["terms"].flatten().to_numpy(), batch["weights"].flatten().to_numpy()
-    cell, left_block, right_block, is_right = (_comparable(batch[name]) for name in (*TILE_KEY, "is_right"))
+    _, cell, left_block, right_block, is_right = (_comparable(batch[name]) for name in (*TILE_KEY, "is_right"))
     others = batch.drop_columns([*TILE_KEY, "is_right", "id", "terms", "weights"])
     columns = {"place": np.arange(len(batch))} | {name: _comparable(others[name]) for name in others.schema.names}
 

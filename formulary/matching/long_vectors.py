@@ -8,7 +8,7 @@ them much, which leaves out the common ones, and completed for the few pairs tha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formulary.matching.tiles import SLACK, is_long
+from formulary.matching.cells import SLACK, is_long
 from formulary.scaling.ranking import running_total, top_per_group
 from formulary.scaling.skew import balanced_join
 from formulary.scaling.staging import stage

@@ -3,8 +3,10 @@
 1. Copies of one vector are thinned to the few that can ever be ranked.
 2. Each term's *champions*, the candidates that weigh it most, give every query a *floor*: a score
    that enough eligible candidates are certain to reach.
-3. A query is posted only to the terms at which it can still reach its floor, and scored there.
-4. Queries without a floor may have too few matches; on request they are filled up at score 0.
+3. Where those floors leave many candidates in play, a few with the same heaviest terms are scored
+   in full, and the floor rises to the score of the last match that they would give.
+4. A query is posted only to the terms at which it can still reach its floor, and scored there.
+5. Queries without a floor may have too few matches; on request they are filled up at score 0.
 """
 
 import math
@@ -15,20 +17,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulary.functions.vectors import dot_product, each_weight, rough_frequency, score_step, vector_fingerprint
+from formulary.matching.cells import SLACK, Step, is_long, post_to_heavy_terms, post_to_terms
 from formulary.matching.kernel import best_eligible
 from formulary.matching.long_vectors import pairs_with_a_long_vector
-from formulary.matching.tiles import SLACK, is_long, post_to_terms, score_across
+from formulary.matching.tiles import score_across
 from formulary.scaling.ranking import Order, top_per_group
 from formulary.scaling.skew import CountedLookup
 from formulary.scaling.staging import stage, stage_lookup, stage_measured, stage_measured_lookup
 from formulary.schemas import DOUBLE
 
-TILE_COLUMNS = ("cell", "level", "id", "brand", "price", "floor", "terms", "weights")
+TILE_COLUMNS = ("id", "brand", "price", "floor", "terms", "weights")
 # Champions kept beyond the number of matches, in case some are identical to the query.
 SPARE_CHAMPIONS = 1
 POOL_GROWTH = 8
 # Fewer copies than this cost less to score than to thin out, unless the vector is long.
 CROWD_SIZE = 16
+# Raising the floors takes a round of tiles, which pays once the average query would meet this many candidates.
+MAX_MET_UNTRIED = 100_000
+# The candidates that are tried for that share some of this many heaviest terms with the query.
+TRIED_TERMS = 3
 
 
 def as_queries(vectors: DataFrame, **columns: Column) -> DataFrame:
@@ -69,6 +76,15 @@ def _thinned(candidates: DataFrame, crowds: DataFrame, n: int) -> DataFrame:
     return stage(keyed.join(crowds, "_vector", "left_anti").unionByName(survivors).drop("_vector"))
 
 
+def _n_met() -> Column:
+    """Roughly how many vectors have one of the terms at which a query reaches its floor."""
+
+    def met_at(term: Column, reach: Column) -> Column:
+        return F.when(reach >= F.col("floor"), rough_frequency(term)).otherwise(0.0)
+
+    return F.aggregate(F.zip_with("terms", "reaches", met_at), F.lit(0.0), lambda total, each: total + each)
+
+
 def rank_matches(pairs: DataFrame, n: int) -> DataFrame:
     """Number each ``left_id``'s ``n`` best pairs, by score at nine places and then ``right_id``."""
     return top_per_group(pairs, ["left_id"], [score_step(F.col("score")).desc(), "right_id"], n)
@@ -96,8 +112,13 @@ class CandidateIndex:
         """
         has_no_floor = F.col("floor") == 0
         floored, measured = stage_measured(
-            self._with_floors(queries), n_without_floor=F.count_if(has_no_floor), n_long=F.count_if(is_long())
+            self._with_floors(queries).withColumn("n_met", _n_met()),
+            n_without_floor=F.count_if(has_no_floor),
+            n_long=F.count_if(is_long()),
+            meets_many=F.avg("n_met") > MAX_MET_UNTRIED,
         )
+        if measured["meets_many"]:
+            floored = self._with_true_floors(floored)
         pairs = self._contenders(floored)
         if self._has_long_vectors or measured["n_long"]:
             pairs = self._with_long_pairs(pairs, floored)
@@ -123,8 +144,14 @@ class CandidateIndex:
 
     def _contenders(self, floored: DataFrame) -> DataFrame:
         """Scored pairs without a long vector, each once, that include every query's best positive ones."""
-        needs = post_to_terms(floored, F.col("floor")).withColumn("level", F.col("floor") / F.col("reach"))
-        return self._best_per_tile(needs, post_to_terms(self.candidates, 0.0).withColumnRenamed("reach", "level"))
+        return self._best_per_tile(floored, self.candidates, post_to_terms, "reaches")
+
+    def _by_heavy_terms(self, floored: DataFrame, held: DataFrame, n_terms: int) -> DataFrame:
+        """Each query's best pairs, each once, with the candidates ``(id, cell)`` held under its heaviest terms."""
+        needs = post_to_heavy_terms(floored, n_terms)
+        offers = self.candidates.join(held, "id").withColumn("reach", F.lit(1.0))
+        pairs = self._best_per_tile(needs, offers, lambda posted: posted, "cell", "reach").repartition("left_id")
+        return pairs.groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
 
     def _with_long_pairs(self, pairs: DataFrame, floored: DataFrame) -> DataFrame:
         """Add the eligible pairs in which a vector is too long to be posted."""
@@ -136,10 +163,10 @@ class CandidateIndex:
         eligible = scored.filter("NOT brand <=> left_brand AND price < left_price AND score > 0")
         return pairs.union(eligible.filter(F.col("score") < self.max_score).select(*pairs.columns))
 
-    def _best_per_tile(self, needs: DataFrame, offers: DataFrame) -> DataFrame:
+    def _best_per_tile(self, needs: DataFrame, offers: DataFrame, post: Step, *routing: str) -> DataFrame:
         select = partial(best_eligible, n=self.n, max_score=self.max_score)
-        offers = offers.withColumn("floor", F.lit(0.0))
-        return score_across(needs.select(*TILE_COLUMNS), offers.select(*TILE_COLUMNS), select, score=DOUBLE)
+        sides = (side.select(*TILE_COLUMNS, *routing) for side in (needs, offers.withColumn("floor", F.lit(0.0))))
+        return score_across(*sides, select, post, score=DOUBLE)
 
     def _with_floors(self, queries: DataFrame) -> DataFrame:
         weighted = queries.select("id", F.xxhash64("brand").alias("brand"), "price", each_weight())
@@ -162,6 +189,15 @@ class CandidateIndex:
         floored = queries.join(floors.hint("merge"), "id", "left")
         return floored.withColumn("floor", F.greatest(F.col("floor") - SLACK, F.lit(0.0)))
 
+    def _with_true_floors(self, floored: DataFrame) -> DataFrame:
+        keys = post_to_heavy_terms(self.candidates.filter(~is_long()), TRIED_TERMS).select("id", "cell", "mass")
+        held = top_per_group(keys, ["cell"], [F.desc("mass"), "id"], self.n + SPARE_CHAMPIONS).select("id", "cell")
+        tried = self._by_heavy_terms(floored, stage(held), TRIED_TERMS)
+        nth_score = F.get(F.sort_array(F.collect_list("score"), asc=False), self.n - 1)
+        floors = tried.groupBy("left_id").agg(nth_score - SLACK).toDF("id", "true_floor")
+        raised = floored.join(floors.hint("merge"), "id", "left")
+        return stage(raised.withColumn("floor", F.greatest("floor", "true_floor")).drop("true_floor"))
+
     def _first_eligible(self, queries: DataFrame, depth: int) -> DataFrame:
         """Each query's first ``n`` eligible candidates by id, whatever they score.
 

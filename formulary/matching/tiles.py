@@ -1,13 +1,7 @@
 """Bring together the vectors that may be similar, in tiles of bounded size.
 
-Terms are numbered from the rarest to the most common. The *reach* of a vector at a term is the norm
-of its weights from that term on. Two vectors whose first shared term is ``t`` score at most the
-product of their reaches at ``t`` (Anastasiu and Karypis, "L2AP", ICDE 2014). A vector is therefore
-*posted* only to the terms at which its reach is high enough, which spares the common ones: nearly
-every product contains water, but hardly any is posted to it.
-
-The postings of one term form a *cell*. Cells are measured first, and a large one is cut into a grid
-of *tiles*, so no term, brand or group of copies can overload a task.
+`formulary.matching.cells` says which vectors have to meet. Cells are measured first, and a large one
+is cut into a grid of *tiles*, so no term, brand or group of copies can overload a task.
 """
 
 import math
@@ -17,105 +11,102 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from formulary.matching.cells import BOTH, CELL_KEY, LEFT, RIGHT, Step, level, live_cells, post_to_terms, settle
 from formulary.matching.kernel import TILE_KEY, Selection, select_from_tiles
-from formulary.scaling.staging import stage_measured_lookup
 from formulary.schemas import record
 
 # One side of a tile holds about this many weights, counting ROW_LOAD more for each vector: some
 # 2,000 ordinary products, whose score matrix takes 32 MB.
 BLOCK_LOAD = 110_000
 ROW_LOAD = 32
+ORDINARY_LOAD = 55
 # A task sorts at most some 100 MB of postings.
 TASK_LOAD = 12_000_000
 # Into how many steps the levels from 0 to 1 are sorted.
 N_BANDS = 8
-# A posting carries its whole vector, so the cost of posting one grows with the square of its length.
-# Longer vectors, which no real label gives, are posted one weight at a time by `formulary.matching.long_vectors`.
-MAX_CARRIED_TERMS = 2048
-# Bounds are loosened by this much, which covers both rounding error and ties at nine places.
-SLACK = 2e-9
 
 
-def is_long() -> Column:
-    """Whether a vector has too many terms to be carried by each of its postings."""
-    return F.array_size("terms") > MAX_CARRIED_TERMS
+def score_across(
+    left: DataFrame, right: DataFrame, select: Selection, post: Step = post_to_terms, **measures: DataType
+) -> DataFrame:
+    """Let the left vectors of each cell meet its right ones, and return the pairs selected.
 
-
-def post_to_terms(vectors: DataFrame, floor: Column | float) -> DataFrame:
-    """One row per vector that is not long and ``cell`` in which its ``reach`` is positive and meets the floor."""
-    postings = F.inline(F.arrays_zip("terms", "reaches")).alias("cell", "reach")
-    posted = vectors.filter(~is_long()).select("*", postings).drop("reaches")
-    return posted.filter((F.col("reach") >= floor) & (F.col("reach") > 0))
-
-
-def score_across(left: DataFrame, right: DataFrame, select: Selection, **measures: DataType) -> DataFrame:
-    """Let the left postings of each cell meet its right postings, and return the pairs selected.
-
-    Both sides have ``cell``, ``level``, ``id``, ``terms``, ``weights`` and whatever the selection
-    reads. A pair can only matter if the right ``level`` is at least the left one. Each side is
+    Both sides have ``id``, ``floor``, ``terms``, ``weights`` and whatever ``post`` and the selection
+    read. A pair can only matter if the right `level` is at least the left one. Each side is
     therefore lined up with its most promising postings first before it is cut into blocks, and only
     the staircase of tiles in which such pairs can occur is built.
     """
-    is_right, level, band = F.col("is_right"), F.col("level"), F.col("band")
-    postings = left.withColumn("is_right", F.lit(False)).unionByName(right.withColumn("is_right", F.lit(True)))
-    height = F.greatest(F.least(F.floor(level * N_BANDS), F.lit(N_BANDS - 1)), F.lit(0)).cast("int")
-    banded = postings.withColumn("band", F.when(is_right, N_BANDS - 1 - height).otherwise(height))
-
-    def loads_before_each_band(side: Column) -> Column:
-        return F.array(*(F.sum(F.when(side & (band < edge), _load()).otherwise(0)) for edge in range(N_BANDS + 1)))
-
-    cells = banded.groupBy("cell").agg(
-        F.min(F.when(~is_right, level)).alias("needed"),
-        F.max(F.when(is_right, level)).alias("offered"),
-        loads_before_each_band(~is_right).alias("left_loads"),
-        loads_before_each_band(is_right).alias("right_loads"),
-    )
-    left_load, right_load = F.col("left_loads")[N_BANDS], F.col("right_loads")[N_BANDS]
-    whole_grid = left_load * _n_blocks(right_load) + right_load * _n_blocks(left_load)
-    cells, n_tasks = _planned(cells.filter(F.col("offered") >= F.col("needed")), whole_grid)
-    useful = banded.join(cells, "cell").filter(
-        F.when(is_right, level >= F.col("needed")).otherwise(level <= F.col("offered"))
-    )
+    is_right, band = F.col("side") == RIGHT, F.col("band")
+    useful, load = settle(_on_side(left, LEFT).unionByName(_on_side(right, RIGHT)), post, _measured_across)
     own_loads = F.when(is_right, F.col("right_loads")).otherwise(F.col("left_loads"))
     other_loads = F.when(is_right, F.col("left_loads")).otherwise(F.col("right_loads"))
     own, other = _block_between(own_loads[band], own_loads[band + 1]), F.col("other")
-    tiled = useful.withColumn("other", _each_block_of(other_loads[N_BANDS - band])).select(
-        *(name for name in postings.columns if name != "level"),
+    tiled = _banded(useful).withColumn("other", _each_block_of(other_loads[N_BANDS - band])).select(
+        *_carried(left),
+        is_right.alias("is_right"),
         F.when(is_right, other).otherwise(own).alias("left_block"),
         F.when(is_right, own).otherwise(other).alias("right_block"),
     )
-    return _select(tiled.repartition(n_tasks, *TILE_KEY), select, measures, one_sided=False)
+    return _select(tiled, load, select, measures, one_sided=False)
 
 
-def score_within(postings: DataFrame, select: Selection, **measures: DataType) -> DataFrame:
-    """Let the postings of each cell meet one another, over the upper half of the grid."""
-    cells = postings.groupBy("cell").agg(F.count("*").alias("members"), F.sum(_load()).alias("load"))
-    cells, n_tasks = _planned(cells.filter(F.col("members") > 1), F.col("load") * _n_blocks(F.col("load")))
-    useful = postings.join(cells, "cell")
-    own, other = _block_between(F.lit(0), F.col("load")), F.col("other")
-    tiled = useful.withColumn("other", _each_block_of(F.col("load"))).select(
-        *postings.columns,
+def score_within(vectors: DataFrame, select: Selection, **measures: DataType) -> DataFrame:
+    """Let the vectors of each cell meet one another, over the upper half of the grid. All have one ``floor``."""
+    useful, load = settle(_on_side(vectors, BOTH), post_to_terms, _measured_within)
+    own, other = _block_between(F.lit(0), F.col("side_load")), F.col("other")
+    tiled = useful.withColumn("other", _each_block_of(F.col("side_load"))).select(
+        *_carried(vectors),
         (own > other).alias("is_right"),
         F.least(own, other).alias("left_block"),
         F.greatest(own, other).alias("right_block"),
     )
-    return _select(tiled.repartition(n_tasks, *TILE_KEY), select, measures, one_sided=True)
+    return _select(tiled, load, select, measures, one_sided=True)
 
 
-def _planned(cells: DataFrame, shipped_load: Column) -> tuple[DataFrame, int]:
-    """The measured cells as a lookup, and how many tasks their tiles call for."""
-    cells, measured = stage_measured_lookup(cells, load=F.sum(shipped_load.cast("double")))
-    n_cores = cells.sparkSession.sparkContext.defaultParallelism
-    n_waves = math.ceil((measured["load"] or 1) / TASK_LOAD / n_cores)
-    return cells, n_cores * n_waves
+def _on_side(vectors: DataFrame, side: int) -> DataFrame:
+    return vectors.withColumns({"side": F.lit(side), "own_load": F.array_size("terms") + ROW_LOAD})
 
 
-def _n_blocks(load: Column) -> Column:
-    return F.ceil(load / BLOCK_LOAD)
+def _carried(vectors: DataFrame) -> list[str]:
+    """The columns that a tile needs."""
+    return [*CELL_KEY, *(name for name in vectors.columns if name not in ("cell", "reach", "reaches"))]
+
+
+def _height(of_level: Column) -> Column:
+    return F.greatest(F.least(F.floor(of_level * N_BANDS), F.lit(N_BANDS - 1)), F.lit(0)).cast("int")
 
 
-def _load() -> Column:
-    return F.array_size("terms") + ROW_LOAD
+def _banded(postings: DataFrame) -> DataFrame:
+    height = _height(level())
+    return postings.withColumn("band", F.when(F.col("side") == RIGHT, N_BANDS - 1 - height).otherwise(height))
+
+
+def _measured_across(postings: DataFrame) -> DataFrame:
+    def loads_before_each_band(side: int) -> Column:
+        sums = (f"sum(if(side = {side} AND band < {edge}, own_load, 0))" for edge in range(N_BANDS + 1))
+        return F.array(*map(F.expr, sums))
+
+    loads = loads_before_each_band(LEFT).alias("left_loads"), loads_before_each_band(RIGHT).alias("right_loads")
+    left = F.col("left_loads")[_height(F.col("offered")) + 1].cast("double")
+    right = F.col("right_loads")[N_BANDS - _height(F.col("needed"))].cast("double")
+    return live_cells(_banded(postings), *loads).withColumns(
+        {
+            "n_pairs": left * right / ORDINARY_LOAD**2,
+            "n_postings": (left + right) / ORDINARY_LOAD,
+            "load": left * _n_blocks(right) + right * _n_blocks(left),
+        }
+    )
+
+
+def _measured_within(postings: DataFrame) -> DataFrame:
+    load = F.col("side_load").cast("double")
+    size = load / ORDINARY_LOAD
+    cells = live_cells(postings, F.sum("own_load").alias("side_load"))
+    return cells.withColumns({"n_pairs": size * size, "n_postings": size, "load": load * _n_blocks(load)})
+
+
+def _n_blocks(load: Column) -> Column:
+    return F.ceil(load / BLOCK_LOAD)
 
 
 def _block_between(start: Column, end: Column) -> Column:
@@ -127,8 +118,13 @@ def _each_block_of(load: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), _n_blocks(load) - 1))
 
 
-def _select(tiled: DataFrame, select: Selection, measures: dict[str, DataType], one_sided: bool) -> DataFrame:
+def _select(
+    tiled: DataFrame, load: float, select: Selection, measures: dict[str, DataType], one_sided: bool
+) -> DataFrame:
+    n_cores = tiled.sparkSession.sparkContext.defaultParallelism
+    n_waves = math.ceil((load or 1) / TASK_LOAD / n_cores)
     id_type = tiled.schema["id"].dataType
     schema = record(left_id=id_type, right_id=id_type, **measures)
     task = partial(select_from_tiles, select=select, names=schema.names, one_sided=one_sided)
-    return tiled.sortWithinPartitions(*TILE_KEY, "is_right", "id").mapInArrow(task, schema)
+    dealt = tiled.repartition(n_cores * n_waves, *TILE_KEY)
+    return dealt.sortWithinPartitions(*TILE_KEY, "is_right", "id").mapInArrow(task, schema)

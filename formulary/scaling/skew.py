@@ -41,7 +41,7 @@ class CountedLookup:
     def join(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """An inner or left join of the rows with the lookup. ``spread_by`` must vary among the rows of a hot key."""
         if self.measured["is_small"]:
-            return rows.join(self.table, [*self.key], how)
+            return rows.join(F.broadcast(self.table), [*self.key], how)
         return _join_in_lanes(rows, self.table, self.key, self.n_uses, self.measured["all_uses"], spread_by, how)
 
 

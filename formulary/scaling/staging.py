@@ -58,6 +58,11 @@ def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return staged, measured["n_rows"]
 
 
+def stage_sized(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`stage_measured`, with one more measure: whether the frame ``is_small`` enough to be broadcast."""
+    return stage_measured(frame, is_small=_total_bytes(frame) <= MAX_BROADCAST_BYTES, **measures)
+
+
 def stage_lookup(frame: DataFrame) -> DataFrame:
     """Stage the unique side of a many-to-one join and choose the join by its measured size.
 
@@ -69,7 +74,7 @@ def stage_lookup(frame: DataFrame) -> DataFrame:
 
 def stage_measured_lookup(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`stage_lookup`, with some aggregates computed in the same pass; ``is_small`` tells if it is broadcast."""
-    staged, measured = stage_measured(frame, is_small=_total_bytes(frame) <= MAX_BROADCAST_BYTES, **measures)
+    staged, measured = stage_sized(frame, **measures)
     # Spark's own estimate does not grow across an explode, so without a hint it may broadcast the other side.
     return F.broadcast(staged) if measured["is_small"] else staged.hint("merge"), measured
 
