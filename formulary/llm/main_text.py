@@ -225,7 +225,7 @@ def _remove_minor_branches(
             trunk.add(path)
             forks.add(parent)
 
-    around_headline = _ancestry(element for element in page.elements if element.tag.name == "h1" and weights[element])
+    around_headline = _around_headline(page, weights)
     removed = set()
     for element in page.elements[1:]:
         is_beside = paths[element.parent] in forks and paths[element] not in trunk
