@@ -44,11 +44,11 @@ class NgramModel:
         return self.weights.filter(F.col("key") == _EMPTY_KEY).agg(F.sum("weight")).first()[0] or 0
 
 
-def fit_ngram_model(trusted: DataFrame, order: int = 3, max_documents: int | None = 5000) -> NgramModel:
+def fit_ngram_model(trusted: DataFrame, order: int = 3, max_documents: int | None = None) -> NgramModel:
     """Estimate a model from trusted documents ``(doc_id, text)``.
 
-    It learns from the whole texts of at most ``max_documents`` ids, drawn by hash, or of all if that
-    is None. Words are parted by ASCII white space, with A-Z lower-cased. Texts without words teach
+    It learns from the whole texts of all of them, unless ``max_documents`` asks for so many ids, drawn
+    by hash. Words are parted by ASCII white space, with A-Z lower-cased. Texts without words teach
     nothing, repeated rows count again, and a model without any text gives every word probability 1.
     """
     if order < 1:

@@ -1,13 +1,13 @@
 """Quality filtering by perplexity under a model of trusted text.
 
 The model stays a table, cut into shards by key, and the n-grams of the corpus are joined with it
-there. Two summaries of fixed size keep that join small and even: the weights of the model's frequent
-n-grams, which would be its hot keys, and a Bloom filter that holds back n-grams it cannot know.
+there. Two summaries keep that join small and even: the weights of the model's frequent n-grams, which
+would be its hot keys, and Bloom filters that grow with the model and hold back n-grams it cannot know.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,12 @@ from formulary.scaling.staging import stage, staged_result
 NGRAMS_PER_SHARD = 1 << 17
 MAX_FREQUENT_NGRAMS = 1 << 21
 MIN_FREQUENT_COUNT = 4
-_BLOOM_WORDS = 1 << 20
+# A full filter takes 64 MB.
+NGRAMS_PER_FILTER = 1 << 26
+BLOOM_WORDS_PER_PIECE = 1 << 17
+_KEYS_PER_BLOOM_WORD = 8
+# The bits of a key below this one choose its word, so they must not also choose its filter.
+_PART_SHIFT = 24
 _BLOOM_SHIFTS = (40, 46, 52)
 
 
@@ -66,7 +71,7 @@ def perplexities(documents: DataFrame, model: NgramModel) -> DataFrame:
 
     scored = stage(_frequent_sums(texts, frequent, model.order))
     rare = NgramModel(model.order, model.weights.filter(~is_frequent))
-    totals = _rare_sums(texts.select("owner", "text"), rare, math.ceil((n_ngrams + 1) / NGRAMS_PER_SHARD), frequent)
+    totals = _rare_sums(texts.select("owner", "text"), rare, n_ngrams, frequent)
     # Repeated rows have one owner, whose total holds the sum of each of them.
     totals = scored.groupBy("owner").agg(F.count("*").alias("n_rows")).join(totals, "owner")
     scored = lookup_join(scored, totals, "owner", "n_rows", spread_by="doc_id", how="left")
@@ -92,44 +97,70 @@ def _frequent_sums(texts: DataFrame, frequent: Broadcast, order: int) -> DataFra
     return map_texts(texts, add_up, "n_words long, frequent_sum long")
 
 
-def _rare_sums(texts: DataFrame, rare: NgramModel, n_model_shards: int, frequent: Broadcast) -> DataFrame:
+def _rare_sums(texts: DataFrame, rare: NgramModel, n_ngrams: int, frequent: Broadcast) -> DataFrame:
     """Join the texts' other n-grams with the model's shards, and add up their weights by owner.
 
-    As the corpus outgrows the model, documents are dealt into lanes that each have a copy of the
-    shards. So no task's work grows with the corpus, even if a third of it is one passage.
+    The keys are dealt into parts that each have their own Bloom filter. The texts are read once for
+    each part, so a worker holds one filter at a time and none fills up, however large the model is.
+    Where the corpus outgrows the model, documents are dealt into lanes that each have a copy of the shards.
     """
-    order, n_lanes = rare.order, math.ceil(shards.shards_for(texts) / n_model_shards)
-    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(rare.weights))
+    n_parts = math.ceil((n_ngrams + 1) / NGRAMS_PER_FILTER)
+    n_keys = math.ceil((n_ngrams + 1) / n_parts)
+    n_model_shards = math.ceil(n_keys / NGRAMS_PER_SHARD)
+    order, n_lanes = rare.order, math.ceil(shards.shards_for(texts) / (n_parts * n_model_shards))
 
-    def ask(block: pa.RecordBatch) -> Iterator[list]:
+    def ask(part: int, bloom: Broadcast, block: pa.RecordBatch) -> Iterator[list]:
         by_order, text_of, _ = ngram_keys(block["text"], order)
         places = [np.flatnonzero(_may_hold(bloom.value, keys)) for keys in by_order]
         keys = np.concatenate([keys[found] for keys, found in zip(by_order, places)])
         owners = block["owner"].to_numpy()[text_of[np.concatenate(places)]]
-        is_rare = _weights_of(keys, frequent.value) == 0
-        keys, owners = keys[is_rare], owners[is_rare]
+        is_asked = ((keys >> _PART_SHIFT) % n_parts == part) & (_weights_of(keys, frequent.value) == 0)
+        keys, owners = keys[is_asked], owners[is_asked]
         yield shards.pack(owners % n_lanes * n_model_shards + keys % n_model_shards, keys, owners)
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         weights = _weights_of(shards.unpack(asked["keys"], np.int64), known)
         return shards.partial_sums(shards.unpack(asked["owners"], np.int64), weights, n_lanes * n_model_shards)
 
-    copies = rare.weights.select("key", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
     shard = F.col("lane") * n_model_shards + F.pmod("key", F.lit(n_model_shards))
-    known = copies.select(shard.alias("shard"), "key", "weight").groupBy("shard")
-    asked = flat_map_blocks(texts, ask, shards.POSTINGS, scale=SHUFFLE_SCALE).groupBy("shard")
-    return shards.total_by_owner(asked.cogroup(known).applyInArrow(answer, shards.PARTIAL_SUMS))
+    totals = []
+    for part in range(n_parts):
+        own = rare.weights.filter(F.pmod(F.shiftright("key", _PART_SHIFT), F.lit(n_parts)) == part)
+        bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(own, n_keys))
+        copies = own.select("key", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
+        known = copies.select(shard.alias("shard"), "key", "weight").groupBy("shard")
+        asked = flat_map_blocks(texts, partial(ask, part, bloom), shards.POSTINGS, scale=SHUFFLE_SCALE).groupBy("shard")
+        totals.append(stage(shards.total_by_owner(asked.cogroup(known).applyInArrow(answer, shards.PARTIAL_SUMS))))
+        bloom.destroy()
+    return reduce(DataFrame.union, totals).groupBy("owner").agg(F.sum("total").alias("total"))
 
 
-def _bloom_filter(weights: DataFrame) -> np.ndarray:
-    """A filter in which each key sets a few bits of one 64-bit word."""
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BLOOM_SHIFTS))
-    words = weights.groupBy(F.pmod("key", F.lit(_BLOOM_WORDS))).agg(F.bit_or(bits)).toArrow()
-    bloom = np.zeros(_BLOOM_WORDS, np.int64)
-    bloom[words[0].to_numpy()] = words[1].to_numpy()
-    return bloom
+def _bloom_filter(weights: DataFrame, n_keys: int) -> np.ndarray:
+    """A filter with room for ``n_keys``, in which each key sets a few bits of one 64-bit word."""
+    n_words = 1 << (math.ceil(n_keys / _KEYS_PER_BLOOM_WORD) - 1).bit_length()
+    piece_words = min(n_words, BLOOM_WORDS_PER_PIECE)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            yield pa.record_batch(shards.pack(keys % n_words // piece_words, keys), names=["piece", "keys"])
+
+    def fill(rows: pa.Table) -> pa.Table:
+        keys, words = shards.unpack(rows["keys"], np.int64), np.zeros(piece_words, np.int64)
+        np.bitwise_or.at(words, keys % piece_words, _bloom_bits(keys))
+        return pa.table({"piece": rows["piece"][:1], "words": [words.tobytes()]})
+
+    dealt = weights.select("key").mapInArrow(deal, "piece long, keys binary")
+    pieces = dealt.groupBy("piece").applyInArrow(fill, "piece long, words binary").toArrow()
+    bloom = np.zeros((n_words // piece_words, piece_words), np.int64)
+    bloom[pieces["piece"].to_numpy()] = shards.unpack(pieces["words"], np.int64).reshape(-1, piece_words)
+    return bloom.ravel()
+
+
+def _bloom_bits(keys: np.ndarray) -> np.ndarray:
+    return reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _BLOOM_SHIFTS))
 
 
 def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    words = bloom[keys & _BLOOM_WORDS - 1]
-    return reduce(np.bitwise_and, (words >> (keys >> shift & 63) for shift in _BLOOM_SHIFTS)) & 1 == 1
+    bits = _bloom_bits(keys)
+    return bloom[keys & len(bloom) - 1] & bits == bits

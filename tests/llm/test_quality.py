@@ -3,10 +3,13 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from formulary.llm import queries
+from formulary.llm import quality, queries
+from formulary.llm.arrays import mix
 from formulary.llm.kneser_ney import fit_ngram_model
 from formulary.llm.quality import judge_quality, perplexities
 from tests.llm.corpus import documents, numbered, odd_documents, prose, words
@@ -78,6 +81,28 @@ def test_unigram_scores_equal_the_recursion(spark):
     assert_textbook_perplexities(spark, 1)
 
 
+def test_every_trusted_document_is_learned(spark):
+    # Made up for the test: each document has a word that no other has.
+    texts = [f"common own{number}" for number in range(6000)]
+    trusted, textbook = documents(spark, numbered(texts)), TextbookModel(texts, 1)
+    found = [row["perplexity"] for row in records(perplexities(trusted, fit_ngram_model(trusted, order=1)))]
+    assert found == pytest.approx([textbook.perplexity(texts[0])] * len(texts), rel=1e-5)
+
+
+def test_scores_through_several_bloom_filters_equal_the_recursion(spark, monkeypatch):
+    monkeypatch.setattr(quality, "NGRAMS_PER_FILTER", 2048)
+    monkeypatch.setattr(quality, "BLOOM_WORDS_PER_PIECE", 64)
+    assert_textbook_perplexities(spark, 3)
+
+
+@pytest.mark.parametrize("n_keys", [0, 1 << 10, 1 << 21])
+def test_a_full_bloom_filter_holds_back_most_unknown_keys_and_no_known_one(spark, n_keys):
+    known, unknown = np.split(mix(np.arange(n_keys + 50_000)).view(np.int64), [n_keys])
+    bloom = quality._bloom_filter(spark.createDataFrame(pa.table({"key": known})), max(n_keys, 1))
+    assert quality._may_hold(bloom, known).all()
+    assert quality._may_hold(bloom, unknown).mean() < 0.05
+
+
 def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
     model = fit_ngram_model(documents(spark, numbered(["a a a b"])), order=1)
     texts = {"near": ["a", "a", "a", "b"], "far": ["b", "b x", "x x x", "x x x x"], None: ["x", " ", None]}
