@@ -52,7 +52,7 @@ def post_to_terms(vectors: DataFrame) -> DataFrame:
 
 
 def post_to_heavy_terms(vectors: DataFrame, n_terms: int) -> DataFrame:
-    """One row per vector and subset of its heaviest terms, with its ``mass`` there and whether it ``is_deepest``."""
+    """One row per vector and subset of its heaviest terms: its ``mass`` and ``norm`` there, and ``is_deepest``."""
     by_weight = F.sort_array(F.arrays_zip("weights", "terms"), asc=False)
     heavy = F.filter(F.slice(by_weight, 1, n_terms), lambda entry: entry["weights"] > 0)
     subsets = F.explode(F.expr("sequence(0, shiftleft(1, array_size(heavy)) - 1)"))
@@ -64,6 +64,7 @@ def post_to_heavy_terms(vectors: DataFrame, n_terms: int) -> DataFrame:
         (-1 - F.shiftrightunsigned(F.xxhash64(F.sort_array("chosen.terms")), 1)).alias("cell"),
         F.lit(1.0).alias("reach"),
         F.aggregate("chosen.weights", F.lit(0.0), lambda total, weight: total + weight).alias("mass"),
+        F.sqrt(F.aggregate("chosen.weights", F.lit(0.0), lambda total, weight: total + weight * weight)).alias("norm"),
         (F.array_size("chosen") == F.array_size("heavy")).alias("is_deepest"),
     )
 

@@ -34,7 +34,7 @@ class MatchRules:
         max_score: a pair that reaches this is one formula sold in both shops, not an alternative.
         fill: whether candidates that share nothing may take the places that are left.
         tie_order: the fields that order equal scores, nulls last, before the product id does.
-        approximation: if given, most of the best matches are found in linear time, instead of all.
+        approximation: if given, a match may be missed if the two have none of their heaviest terms in common.
     """
 
     n: int = 3
