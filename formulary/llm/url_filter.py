@@ -44,7 +44,7 @@ class Propagation:
     damping: float = 0.85
     """The share of a score that a host passes on, in equal parts to its neighbours."""
     tolerance: float = 1e-3
-    """Propagation ends when no host receives more than this in a step."""
+    """Propagation ends when all hosts together can gain no more than this from further steps."""
     min_distrust: float = 0.1
     """A host is blocked if its distrust is at least this and exceeds its trust."""
 
@@ -129,9 +129,10 @@ def propagate(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pro
     arriving = seeds.select(node("host", F.col("verdict")).alias("node"), F.lit(1.0).alias("score")).distinct()
     steps = []
     while True:
-        arrived, measured = stage_measured(arriving, most=F.coalesce(F.max("score"), F.lit(0.0)))
+        arrived, measured = stage_measured(arriving, moving=F.coalesce(F.sum("score"), F.lit(0.0)))
         steps.append(arrived)
-        if measured["most"] <= propagation.tolerance:
+        # Many small scores may yet meet in one host. Each step passes on at most ``damping`` of their sum.
+        if measured["moving"] * propagation.damping / (1 - propagation.damping) <= propagation.tolerance:
             break
         leaving = arrived.join(degrees, "node").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         passed = F.sum(propagation.damping * F.col("score") / F.col("degree"))

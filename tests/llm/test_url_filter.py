@@ -55,6 +55,14 @@ def test_hosts_are_judged_by_the_company_they_keep(spark):
     assert_same_rows(found.select("host", "distrust"), expected)
 
 
+def test_distrust_that_is_spread_thinly_over_a_farm_reaches_its_hub(spark):
+    farm = [f"farm{number}.com" for number in range(1000)]
+    rows = [(1, f"http://{host}/", '<a href="//blocked.net">') for host in farm]
+    rows.append((2, "http://hub.com/", "".join(f'<a href="//{host}">' for host in farm)))
+    found = judge_urls(pages(spark, rows), URL_RULES).filter("verdict = 'block'")
+    assert_same_rows(found.select("host", "distrust"), [("hub.com", 0.85**2)])
+
+
 def test_scores_solve_the_pagerank_equations(spark, as_if_huge):
     pick, n_hosts, damping = random.Random(0), 30, 0.3
     edges = {(0, host) for host in range(1, 20)} | {tuple(pick.sample(range(n_hosts), 2)) for _ in range(60)}
