@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formulary.matching import cells, tiles
+from formulary.matching import cells, panels, tiles
 from formulary.operators import ingredient_sets
 from formulary.queries import Query, by_name, sql
 from formulary.scaling import components, skew, staging
@@ -104,6 +104,8 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
         patch.object(staging, "MAX_BROADCAST_BYTES", 0),
         patch.object(skew, "ROWS_PER_LANE", 3),
         patch.object(tiles, "BLOCK_LOAD", 300),
+        patch.object(panels, "HELD_LOAD", 2000),
+        patch.object(panels, "STREAMED_LOAD", 4000),
         patch.object(cells, "MAX_CARRIED_TERMS", 6),
         patch.object(ingredient_sets, "STARTS_PER_BASKET", 2),
         patch.object(components, "EDGES_PER_CHUNK", 20),
