@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from formulary.matching import long_vectors, panel_kernel
+from formulary.matching import long_vectors, panel_kernel, search, tiles
 from tests.support import assert_matches_sql, assert_same_rows, query, write_data_dir
 
 N_PRODUCTS = 240
@@ -37,6 +38,22 @@ def summed_pairs(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def shipped_copies(spark, monkeypatch) -> list[float]:
+    """For each search, how often the average vector was sent to a task, with tiles as tight as in a large catalog."""
+    copies, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def counting(rows, *args):
+        if "is_right" in rows.columns:
+            copies.append(rows.groupBy("is_right", "id").count().agg(F.avg("count")).first()[0] or 0)
+        return map_in_arrow(rows, *args)
+
+    monkeypatch.setattr(tiles, "BLOCK_LOAD", 600)
+    monkeypatch.setattr(frame_type, "mapInArrow", counting)
+    return copies
+
+
 @pytest.mark.parametrize("leeway", [0, 0.65, 0.99])
 def test_a_panel_ranks_like_the_dense_product(monkeypatch, leeway):
     monkeypatch.setattr(panel_kernel, "BLOCK_WEIGHTS", 500)
@@ -68,3 +85,8 @@ def test_brands_too_large_for_a_panel_are_ranked_as_well(spark, data_dir, monkey
     monkeypatch.setattr(long_vectors, "MAX_PANEL_TERMS", 150)
     assert_matches_sql(query("brand_formula_neighbours")(spark, data_dir), data_dir, "brand_formula_neighbours")
     assert all(summed_pairs)
+
+
+def test_evaluation_ships_each_product_a_few_times(spark, data_dir, shipped_copies):
+    assert_matches_sql(query("evaluate_matching")(spark, data_dir), data_dir, "evaluate_matching")
+    assert max(shipped_copies) <= 3
