@@ -1,6 +1,7 @@
 """What is shuffled, held by one task or sent to the driver stays in proportion to the catalog."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formulary.matching import long_vectors, panel_kernel, search, tiles
-from tests.support import assert_matches_sql, assert_same_rows, query, write_data_dir
+from tests.support import assert_matches_sql, assert_same_rows, query, records, write_data_dir
 
 N_PRODUCTS = 240
 
@@ -90,3 +91,11 @@ def test_brands_too_large_for_a_panel_are_ranked_as_well(spark, data_dir, monkey
 def test_evaluation_ships_each_product_a_few_times(spark, data_dir, shipped_copies):
     assert_matches_sql(query("evaluate_matching")(spark, data_dir), data_dir, "evaluate_matching")
     assert max(shipped_copies) <= 3
+
+
+def test_ingredients_that_all_overlap_are_not_joined_pair_by_pair(spark, crowded_dir, summed_pairs):
+    ranks = defaultdict(list)
+    for row in records(query("ingredient_substitutes")(spark, crowded_dir)):
+        ranks[row["ingredient"]].append(row["rank"])
+    assert [*map(sorted, ranks.values())] == [[1, 2, 3, 4, 5]] * 120
+    assert sum(summed_pairs) <= 10 * 120
