@@ -99,3 +99,8 @@ def test_ingredients_that_all_overlap_are_not_joined_pair_by_pair(spark, crowded
         ranks[row["ingredient"]].append(row["rank"])
     assert [*map(sorted, ranks.values())] == [[1, 2, 3, 4, 5]] * 120
     assert sum(summed_pairs) <= 10 * 120
+
+
+def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pairs, shipped_copies):
+    assert query("substitute_aware_matches")(spark, crowded_dir).count() == 3 * N_PRODUCTS // 2
+    assert sum(summed_pairs) <= 10 * 120 and max(shipped_copies) <= 3
