@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from formulary.matching import long_vectors, panel_kernel, search, tiles
+from formulary.scaling import staging
+from formulary.schemas import TEXT, record
+from formulary.sources import layers
 from tests.support import assert_matches_sql, assert_same_rows, query, records, write_data_dir
 
 N_PRODUCTS = 240
@@ -104,3 +107,21 @@ def test_ingredients_that_all_overlap_are_not_joined_pair_by_pair(spark, crowded
 def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pairs, shipped_copies):
     assert query("substitute_aware_matches")(spark, crowded_dir).count() == 3 * N_PRODUCTS // 2
     assert sum(summed_pairs) <= 10 * 120 and max(shipped_copies) <= 3
+
+
+def test_lookups_above_a_limit_are_not_broadcast(spark):
+    lookup = spark.range(1000)
+    with staging.broadcast_limit(spark, 1000):
+        assert not staging.stage_sized(lookup)[1]["is_small"]
+        assert staging.stage_sized(lookup.filter("id < 5"))[1]["is_small"]
+    assert staging.stage_sized(lookup)[1]["is_small"]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_replacing_a_catalog_lists_no_earlier_one(spark, tmp_path, file_format):
+    for upload_id in 1, 2:
+        rows = spark.createDataFrame([(upload_id, "007")], "upload_id long, name string")
+        asked = "upload_id", [upload_id, 3]
+        stored = layers.replace_catalogs(rows, str(tmp_path), record(name=TEXT), file_format, *asked)
+    assert_same_rows(stored, [(2, "007")])
+    assert all("upload_id=2" in path for path in stored.inputFiles())
