@@ -109,6 +109,17 @@ def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pa
     assert sum(summed_pairs) <= 10 * 120 and max(shipped_copies) <= 3
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cheaper_alternatives",
+    ],
+)
+def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copies, name):
+    assert_matches_sql(query(name)(spark, data_dir), data_dir, name)
+    assert max(shipped_copies) <= 3
+
+
 def test_lookups_above_a_limit_are_not_broadcast(spark):
     lookup = spark.range(1000)
     with staging.broadcast_limit(spark, 1000):
