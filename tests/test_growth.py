@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formulary.matching import long_vectors, panel_kernel, search, tiles
+from formulary.matching import approximate, long_vectors, panel_kernel, search, tiles
 from formulary.scaling import staging
 from formulary.schemas import TEXT, record
 from formulary.sources import layers
@@ -121,6 +121,19 @@ def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copie
     assert max(shipped_copies) <= 3
 
 
+def test_only_the_keys_of_the_queries_are_filled(spark, tmp_path, crowded_rows, monkeypatch):
+    n_keys = []
+
+    def counting(keys, *args):
+        n_keys.append(keys.select("cell").distinct().count())
+        return search.brand_proof_head(keys, *args)
+
+    monkeypatch.setattr(approximate, "brand_proof_head", counting)
+    rows = [row for row in crowded_rows if row["source"] == "budget" or row["product_id"] == "P000"]
+    assert query("approx_top_matches")(spark, write_data_dir(tmp_path, ingredient_rows=rows)).count() == 3
+    assert max(n_keys) <= 15
+
+
 def test_lookups_above_a_limit_are_not_broadcast(spark):
     lookup = spark.range(1000)
     with staging.broadcast_limit(spark, 1000):
