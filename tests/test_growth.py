@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formulary.matching import approximate, long_vectors, panel_kernel, search, tiles
+from formulary.operators import similarity_reports
 from formulary.scaling import staging
 from formulary.schemas import TEXT, record
 from formulary.sources import layers
@@ -150,3 +151,22 @@ def test_replacing_a_catalog_lists_no_earlier_one(spark, tmp_path, file_format):
         stored = layers.replace_catalogs(rows, str(tmp_path), record(name=TEXT), file_format, *asked)
     assert_same_rows(stored, [(2, "007")])
     assert all("upload_id=2" in path for path in stored.inputFiles())
+
+
+def test_families_are_found_without_a_second_copy_of_the_vectors(spark, tmp_path, crowded_rows, monkeypatch):
+    columns = []
+
+    def recording(table):
+        columns.extend(table.columns)
+        return staging.stage(table)
+
+    monkeypatch.setattr(similarity_reports, "stage", recording)
+    n_copies = {"P000": 2 * search.CROWD_SIZE, "P001": 2}
+    copies = [
+        row | {"product_id": f"COPY {number} OF {row['product_id']}"}
+        for row in crowded_rows
+        for number in range(n_copies.get(row["product_id"], 0))
+    ]
+    data_dir = write_data_dir(tmp_path, ingredient_rows=crowded_rows + copies)
+    assert_matches_sql(query("formula_families")(spark, data_dir), data_dir, "formula_families")
+    assert "weights" not in columns
