@@ -10,9 +10,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formulary.functions.vectors import score_step
 from formulary.matching.cells import SLACK, is_long
 from formulary.matching.panels import Grid, total_load
-from formulary.scaling.ranking import running_total
+from formulary.scaling.ranking import running_total, top_per_group
 from formulary.scaling.skew import balanced_join
 from formulary.scaling.staging import stage, stage_lookup, stage_measured
 
@@ -31,7 +32,7 @@ def unit_rows(rows: DataFrame, *vector_key: str) -> DataFrame:
 def long_contenders(left: DataFrame, right: DataFrame, n: int) -> DataFrame:
     """Scored pairs that include, for each left id, the ``n`` best right ids other than itself.
 
-    Both sides come from `unit_rows`. Each panel reports a left id's ``n`` best and the runner-up.
+    Both sides come from `unit_rows`. The runner-up is included as well.
     """
     (left_vectors, left_load, huge_left), (right_vectors, right_load, huge_right) = (
         [_gathered(left)] * 2 if left is right else map(_gathered, (left, right))
@@ -46,7 +47,8 @@ def long_contenders(left: DataFrame, right: DataFrame, n: int) -> DataFrame:
 
     of_huge_left = joined(left.join(huge_left, "id", "left_semi"), right)
     of_huge_right = joined(left.join(huge_left, "id", "left_anti"), right.join(huge_right, "id", "left_semi"))
-    return pairs.union(of_huge_left).union(of_huge_right)
+    best_first = [score_step(F.col("score")).desc(), "right_id"]
+    return top_per_group(pairs.union(of_huge_left).union(of_huge_right), ["left_id"], best_first, n + 1).drop("rank")
 
 
 def _gathered(rows: DataFrame) -> tuple[DataFrame, int, DataFrame]:
