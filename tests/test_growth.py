@@ -116,6 +116,7 @@ def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pa
         "cheaper_alternatives",
         "premium_lookalikes",
         "stream_match_arrivals",
+        "silver_to_gold",
     ],
 )
 def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copies, name):
