@@ -117,6 +117,7 @@ def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pa
         "premium_lookalikes",
         "stream_match_arrivals",
         "silver_to_gold",
+        "deduplicated_matches",
     ],
 )
 def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copies, name):
