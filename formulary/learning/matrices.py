@@ -5,14 +5,21 @@ array per row. Both products are a join and a sum. ``vectors`` has ``product_id`
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formulary.functions.vectors import each_weight
 from formulary.scaling.skew import CountedLookup
+from formulary.scaling.staging import stage
+
+BLOCK_WEIGHTS = 2_000_000
 
 
 def sums(expression: str, width: int) -> Column:
@@ -38,6 +45,54 @@ def with_dot_products(vectors: DataFrame, parameters: CountedLookup, column: str
     return vectors.join(dots.hint("merge"), "product_id")
 
 
+@dataclass(frozen=True)
+class ProductBlocks:
+    """Products that stay on their executors through the steps of a fit, while the parameters travel to them.
+
+    ``routes`` has a row for each ``term`` and ``block`` that uses it.
+    """
+
+    products: DataFrame
+    routes: DataFrame
+    n_blocks: int
+
+    def images(self, parameters: DataFrame, column: str, width: int) -> DataFrame:
+        """Per ``term`` and direction, the sum of its weights times their products' ``factors`` and dot products."""
+
+        def of_block(products: pa.Table, terms: pa.Table) -> pa.Table:
+            def flat(lists: pa.ChunkedArray) -> np.ndarray:
+                return pc.list_flatten(lists).to_numpy()
+
+            rows = np.repeat(np.arange(len(products)), pc.list_value_length(products["terms"]).to_numpy())
+            columns = pc.index_in(pc.list_flatten(products["terms"]), terms["term"]).to_numpy().astype(np.intp)
+            weights, factors = flat(products["weights"]), flat(products["factors"]).reshape(-1, width)
+            directions, images = flat(terms[column]).reshape(-1, width), np.zeros((len(terms), width))
+            for i in range(width):
+                dots = np.bincount(rows, weights * directions[:, i][columns], len(products)) * factors[:, i]
+                images[:, i] = np.bincount(columns, weights * dots[rows], len(terms))
+            listed = pa.ListArray.from_arrays(np.arange(len(terms) + 1) * width, images.ravel())
+            return pa.table({"term": terms["term"], "images": listed})
+
+        sent = parameters.select("term", column).join(self.routes.hint("merge"), "term")
+        met = self.products.groupBy("block").cogroup(sent.repartition(self.n_blocks, "block").groupBy("block"))
+        by_block = met.applyInArrow(of_block, "term long, images array<double>")
+        return by_block.groupBy("term").agg(sums("images[{i}]", width).alias("images"))
+
+
+@contextmanager
+def product_blocks(vectors: DataFrame, factors: Column, n_weights: int) -> Iterator[ProductBlocks]:
+    """Deal vectors into blocks of bounded size, and keep them there for a while. ``factors`` has one per direction."""
+    n_blocks = max(vectors.sparkSession.sparkContext.defaultParallelism, n_weights // BLOCK_WEIGHTS + 1)
+    block = F.pmod(F.xxhash64("product_id"), F.lit(n_blocks)).alias("block")
+    dealt = vectors.select(block, "terms", "weights", factors.alias("factors")).repartition(n_blocks, "block")
+    products = dealt.sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
+    try:
+        routes = stage(products.select("block", F.explode("terms").alias("term")).distinct())
+        yield ProductBlocks(products, routes, n_blocks)
+    finally:
+        products.unpersist()
+
+
 def gram_matrix(table: DataFrame, column: str, width: int) -> np.ndarray:
     """The sum of the outer products of an array column with itself."""
 

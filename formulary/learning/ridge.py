@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formulary.learning.matrices import as_parameters, by_term, sums, with_dot_products
+from formulary.learning.matrices import ProductBlocks, as_parameters, by_term, product_blocks, sums, with_dot_products
 from formulary.scaling.skew import CountedLookup
-from formulary.scaling.staging import stage_measured, staged_result
+from formulary.scaling.staging import staged_result
 
 N_FOLDS = 5
 PENALTY = 10.0
@@ -53,25 +53,30 @@ def _coefficients(examples: DataFrame) -> CountedLookup:
     def if_learned_from(value: str) -> str:
         return f"if(fold != {{i}} AND target IS NOT NULL, {value}, 0)"
 
-    examples, measured = stage_measured(examples, loss=sums(if_learned_from("pow(target - levels[{i}], 2)"), _N_MODELS))
+    losses = sums(if_learned_from("pow(target - levels[{i}], 2)"), _N_MODELS)
+    loss, n_weights = examples.agg(losses, F.sum(F.array_size("terms"))).first()
     start = by_term(
         examples,
         _N_MODELS,
         residuals=if_learned_from("weight * (target - levels[{i}])"),
         diagonal=if_learned_from("weight * weight"),
     ).withColumn("diagonal", F.transform("diagonal", lambda value: value + PENALTY))
-    scaled_residuals = F.zip_with("residuals", "diagonal", lambda residual, diagonal: residual / diagonal)
-    start = start.withColumns({"coefficients": F.lit([0.0] * _N_MODELS), "directions": scaled_residuals})
+    start = start.withColumns({"coefficients": F.lit([0.0] * _N_MODELS), "directions": _scaled_residuals()})
     state = as_parameters(start, progress=sums("residuals[{i}] * directions[{i}]", _N_MODELS))
+    is_learned = F.array(*(F.expr(if_learned_from("1D").format(i=i)) for i in range(_N_MODELS)))
+    with product_blocks(examples, is_learned, n_weights) as blocks:
+        return _descended(state, blocks, MIN_GAIN * np.array(loss))
 
-    progress, least_gain = np.array(state.measured["progress"]), MIN_GAIN * np.array(measured["loss"])
+
+def _descended(state: CountedLookup, blocks: ProductBlocks, least_gain: np.ndarray) -> CountedLookup:
+    """Take steps until none lowers a model's loss by more than its ``least_gain``."""
+    progress = np.array(state.measured["progress"])
     is_open = progress > 1e-12
     while is_open.any():
-        projected = with_dot_products(examples, state, "directions", _N_MODELS)
-        images = by_term(projected, _N_MODELS, images=if_learned_from("weight * dots[{i}]")).drop("n_uses")
+        images = blocks.images(state.table, "directions", _N_MODELS)
         penalised = _added("images", [PENALTY] * _N_MODELS, "directions")
         state = as_parameters(
-            images.join(state.table, "term").withColumn("images", penalised),
+            images.join(state.table.hint("merge"), "term").withColumn("images", penalised),
             curvature=sums("images[{i}] * directions[{i}]", _N_MODELS),
             overlap=sums("images[{i}] * residuals[{i}] / diagonal[{i}]", _N_MODELS),
             spread=sums("images[{i}] * images[{i}] / diagonal[{i}]", _N_MODELS),
@@ -88,11 +93,15 @@ def _coefficients(examples: DataFrame) -> CountedLookup:
                 "residuals": _added("residuals", (-steps).tolist(), "images"),
             }
         )
-        turned = moved.withColumn("directions", _added(scaled_residuals, momenta.tolist(), "directions"))
+        turned = moved.withColumn("directions", _added(_scaled_residuals(), momenta.tolist(), "directions"))
         state = replace(state, table=turned.drop("images"))
     return state
 
 
+def _scaled_residuals() -> Column:
+    return F.zip_with("residuals", "diagonal", lambda residual, diagonal: residual / diagonal)
+
+
 def _added(base: Column | str, factors: list[float], other: str) -> Column:
     """``base + factors * other``, element by element."""
     scaled = F.zip_with(F.lit(factors), other, lambda factor, value: factor * value)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from formulary.learning import ridge
 from formulary.matching import approximate, long_vectors, panel_kernel, search, tiles
 from formulary.operators import similarity_reports
 from formulary.scaling import staging
@@ -138,6 +139,19 @@ def test_only_the_keys_of_the_queries_are_filled(spark, tmp_path, crowded_rows,
     assert max(n_keys) <= 15
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "predict_formula_price",
+    ],
+)
+def test_the_steps_of_a_fit_do_not_join_the_products(spark, crowded_dir, monkeypatch, name):
+    joins, with_dot_products = [], ridge.with_dot_products
+    monkeypatch.setattr(ridge, "with_dot_products", lambda *args: joins.append(args[2]) or with_dot_products(*args))
+    assert query(name)(spark, crowded_dir).dropna().count() == N_PRODUCTS
+    assert joins == ["coefficients"]
+
+
 def test_lookups_above_a_limit_are_not_broadcast(spark):
     lookup = spark.range(1000)
     with staging.broadcast_limit(spark, 1000):
