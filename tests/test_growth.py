@@ -119,6 +119,7 @@ def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pa
         "stream_match_arrivals",
         "silver_to_gold",
         "deduplicated_matches",
+        "match_explanations",
     ],
 )
 def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copies, name):
