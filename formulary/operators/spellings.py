@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formulary.operators.weights import distinct_cells, effective_position, ingredient_frequencies
 from formulary.scaling.ranking import first_per_group
-from formulary.scaling.skew import fixed_partitions, measured_join
+from formulary.scaling.skew import fixed_partitions, measured_join, sized_partitions
 from formulary.scaling.staging import stage, stage_measured
 
 
@@ -69,6 +69,7 @@ def _doubled(walks: DataFrame) -> DataFrame:
 
 def apply_synonym_dictionary(silver: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each product's list under the preferred names, merged and numbered again from 1."""
+    silver = sized_partitions(silver, silver.count(), "product_id")
     cells = distinct_cells(silver).withColumnRenamed("ingredient", "spelling")
     renamed = measured_join(cells, resolve_synonyms(dictionary), "spelling", keep_unmatched=True)
     merged = renamed.groupBy("product_id", F.coalesce("preferred", "spelling").alias("ingredient")).agg(

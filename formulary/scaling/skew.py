@@ -16,6 +16,7 @@ from formulary.scaling.staging import stage, stage_measured, stage_measured_look
 ROWS_PER_LANE = 1000
 MAX_LANES = 4096
 MAX_HOT_KEYS = 1 << 18
+ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -143,6 +144,15 @@ def fixed_partitions(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame), *keys)
 
 
+def sized_partitions(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Hash-partition a frame that stands for ``n_rows`` rows, so that a task gets at most about `ROWS_PER_TASK`.
+
+    Spark sizes tasks by compressed bytes, which say little about rows that mostly repeat their neighbours.
+    """
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(n_cores, n_rows // ROWS_PER_TASK + 1), *keys)
+
+
 def number_copies(frame: DataFrame, number: str) -> DataFrame:
     """Number identical rows from 1, by counting them and writing them out again lane by lane."""
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))

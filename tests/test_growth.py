@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from formulary.learning import ridge
 from formulary.matching import approximate, long_vectors, panel_kernel, search, tiles
-from formulary.operators import similarity_reports
-from formulary.scaling import staging
-from formulary.schemas import TEXT, record
+from formulary.operators import similarity_reports, spellings
+from formulary.scaling import skew, staging
+from formulary.schemas import SILVER, TEXT, record
 from formulary.sources import layers
-from tests.support import assert_matches_sql, assert_same_rows, query, records, write_data_dir
+from tests.support import assert_matches_sql, assert_same_rows, frame, query, records, write_data_dir
 
 N_PRODUCTS = 240
 
@@ -60,6 +60,10 @@ def shipped_copies(spark, monkeypatch) -> list[float]:
     return copies
 
 
+def largest_partition(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("leeway", [0, 0.65, 0.99])
 def test_a_panel_ranks_like_the_dense_product(monkeypatch, leeway):
     monkeypatch.setattr(panel_kernel, "BLOCK_WEIGHTS", 500)
@@ -153,6 +157,13 @@ def test_the_steps_of_a_fit_do_not_join_the_products(spark, crowded_dir, monkeyp
     assert joins == ["coefficients"]
 
 
+def test_synonyms_are_applied_in_tasks_of_bounded_size(spark, crowded_rows, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 600)
+    dictionary = spark.createDataFrame([("NAME 1", "OTHER")], "spelling string, preferred string")
+    renamed = spellings.apply_synonym_dictionary(frame(spark, SILVER, crowded_rows), dictionary)
+    assert renamed.count() == len(crowded_rows) and largest_partition(renamed) <= 1200
+
+
 def test_lookups_above_a_limit_are_not_broadcast(spark):
     lookup = spark.range(1000)
     with staging.broadcast_limit(spark, 1000):
