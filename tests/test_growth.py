@@ -148,6 +148,7 @@ def test_only_the_keys_of_the_queries_are_filled(spark, tmp_path, crowded_rows,
     "name",
     [
         "predict_formula_price",
+        "premium_formula_score",
     ],
 )
 def test_the_steps_of_a_fit_do_not_join_the_products(spark, crowded_dir, monkeypatch, name):
