@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from formulary import schemas
 from formulary.operators.quality import PRODUCT_CHECKS, check_products
-from formulary.scaling.staging import spread, stage_measured
+from formulary.scaling.skew import sized_partitions
+from formulary.scaling.staging import stage_measured
 from formulary.sources import layers
 from formulary.sources.folders import replacing
 
@@ -22,10 +23,14 @@ def quarantine_silver_products(
     The distinct rows of the products that pass replace the clean table, which is a silver table again.
     Those of the others replace the quarantine, as Parquet and with the checks beside them.
     """
-    silver = spread(layers.read_layer(spark, silver_path, schemas.SILVER, file_format), "product_id")
-    products, measured = stage_measured(check_products(silver), n_broken=F.count_if("quarantined"))
-    rows = products.select("product_id", F.inline("rows"), *PRODUCT_CHECKS, "quarantined")
-    layers.write_silver(rows.filter("NOT quarantined"), clean_path, file_format)
-    replacing(rows.filter("quarantined").drop("quarantined"), quarantine_path).parquet(quarantine_path)
+    silver = layers.read_layer(spark, silver_path, schemas.SILVER, file_format)
+    n_rows = silver.count()
+    checked = check_products(sized_partitions(silver, n_rows, "product_id"))
+    products, measured = stage_measured(checked, n_broken=F.count_if("quarantined"))
+    # A task sorts all its rows by source before it writes them.
+    sound = sized_partitions(products.filter("NOT quarantined"), n_rows, "product_id")
+    layers.write_silver(sound.select("product_id", F.inline("rows")), clean_path, file_format)
+    broken = products.filter("quarantined").select("product_id", F.inline("rows"), *PRODUCT_CHECKS)
+    replacing(broken, quarantine_path).parquet(quarantine_path)
     log.info("set %d products of %s aside in %s", measured["n_broken"], silver_path, quarantine_path)
     return products.drop("rows")

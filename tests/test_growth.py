@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formulary.learning import ridge
 from formulary.matching import approximate, long_vectors, panel_kernel, search, tiles
 from formulary.operators import similarity_reports, spellings
+from formulary.plans import quarantine
 from formulary.scaling import skew, staging
 from formulary.schemas import SILVER, TEXT, record
 from formulary.sources import layers
@@ -165,6 +166,21 @@ def test_synonyms_are_applied_in_tasks_of_bounded_size(spark, crowded_rows, monk
     assert renamed.count() == len(crowded_rows) and largest_partition(renamed) <= 1200
 
 
+def test_products_are_checked_and_written_in_tasks_of_bounded_size(spark, crowded_dir, tmp_path, monkeypatch):
+    sizes, check, write = [], quarantine.check_products, layers.write_silver
+
+    def measured(rows):
+        sizes.append(largest_partition(rows))
+        return rows
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 600)
+    monkeypatch.setattr(quarantine, "check_products", lambda rows: check(measured(rows)))
+    monkeypatch.setattr(layers, "write_silver", lambda rows, *args: write(measured(rows), *args))
+    paths = f"{crowded_dir}/ingredient_rows.parquet", str(tmp_path / "clean"), str(tmp_path / "aside")
+    assert quarantine.quarantine_silver_products(spark, *paths).filter("NOT quarantined").count() == N_PRODUCTS
+    assert len(sizes) == 2 and max(sizes) <= 1200
+
+
 def test_lookups_above_a_limit_are_not_broadcast(spark):
     lookup = spark.range(1000)
     with staging.broadcast_limit(spark, 1000):
