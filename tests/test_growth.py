@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from formulary.learning import ridge
 from formulary.matching import approximate, long_vectors, panel_kernel, search, tiles
-from formulary.operators import similarity_reports, spellings
+from formulary.operators import serving, similarity_reports, spellings
 from formulary.plans import quarantine
 from formulary.scaling import skew, staging
 from formulary.schemas import SILVER, TEXT, record
@@ -124,11 +124,15 @@ def test_credit_for_substitutes_multiplies_no_rows(spark, crowded_dir, summed_pa
         "stream_match_arrivals",
         "silver_to_gold",
         "deduplicated_matches",
+        "weekly_refresh",
         "match_explanations",
     ],
 )
 def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copies, name):
-    assert_matches_sql(query(name)(spark, data_dir), data_dir, name)
+    result = query(name)(spark, data_dir)
+    if name == "weekly_refresh":
+        result, name = result.drop(*serving.ITEM_FIELDS), "refreshed_matches"
+    assert_matches_sql(result, data_dir, name)
     assert max(shipped_copies) <= 3
 
 
