@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from formulary.learning import substitutes
 from formulary.scaling import staging
 from formulary.sources.folders import matching_paths
 from tests.support import assert_same_rows, query, write_data_dir
@@ -63,3 +64,16 @@ def dense_substitutes(rows: list[dict]) -> list[tuple]:
 def test_learning_substitutes_leaves_only_its_result_on_disk(spark, catalog_dir, catalog_rows, staged_paths):
     assert_same_rows(query("ingredient_substitutes")(spark, catalog_dir), dense_substitutes(catalog_rows))
     assert sum(len(matching_paths(spark, path)) for path in staged_paths) == 1
+
+
+def test_soft_matching_copies_only_matched_vectors(spark, tmp_path, catalog_rows, staged_paths, monkeypatch):
+    n_copied, attach = [], substitutes.attach_product_details
+
+    def counting(pairs, products, fields):
+        n_copied.append(products.count())
+        return attach(pairs, products, fields)
+
+    monkeypatch.setattr(substitutes, "attach_product_details", counting)
+    rows = [row for row in catalog_rows if row["source"] == "budget" or row["product_id"] == "P000"]
+    assert query("substitute_aware_matches")(spark, write_data_dir(tmp_path, ingredient_rows=rows)).count() == 3
+    assert n_copied == [4] and sum(len(matching_paths(spark, path)) for path in staged_paths) == 1
