@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from formulary.learning import substitutes
+from formulary.matching import panels
 from formulary.scaling import staging
 from formulary.sources.folders import matching_paths
-from tests.support import assert_same_rows, query, write_data_dir
+from tests.support import assert_matches_sql, assert_same_rows, query, write_data_dir
 
 N_PRODUCTS = 240
 
@@ -33,6 +34,22 @@ def catalog_dir(tmp_path_factory, catalog_rows) -> str:
     return write_data_dir(tmp_path_factory.mktemp("catalog"), ingredient_rows=catalog_rows)
 
 
+@pytest.fixture
+def dealt_rows(spark, monkeypatch) -> Counter:
+    """How many queries (False) and candidates (True) were shuffled, with as many panels as in a large catalog."""
+    counts, frame_type = Counter(), type(spark.range(0))
+    repartition = frame_type.repartitionById
+
+    def counting(rows, *args):
+        counts.update(dict(rows.groupBy("is_right").count().collect()))
+        return repartition(rows, *args)
+
+    monkeypatch.setattr(panels, "HELD_LOAD", 1200)
+    monkeypatch.setattr(panels, "STREAMED_LOAD", 1500)
+    monkeypatch.setattr(frame_type, "repartitionById", counting)
+    return counts
+
+
 @pytest.fixture
 def staged_paths(monkeypatch) -> list[str]:
     """Where tables were staged, whether or not they are still there."""
@@ -77,3 +94,17 @@ def test_soft_matching_copies_only_matched_vectors(spark, tmp_path, catalog_rows
     rows = [row for row in catalog_rows if row["source"] == "budget" or row["product_id"] == "P000"]
     assert query("substitute_aware_matches")(spark, write_data_dir(tmp_path, ingredient_rows=rows)).count() == 3
     assert n_copied == [4] and sum(len(matching_paths(spark, path)) for path in staged_paths) == 1
+
+
+def test_a_large_grid_shuffles_each_product_once(spark, catalog_dir, dealt_rows):
+    assert_matches_sql(query("cheaper_alternatives")(spark, catalog_dir), catalog_dir, "cheaper_alternatives")
+    assert dealt_rows.total() == N_PRODUCTS
+
+
+def test_every_stored_panel_is_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(panels, "PANELS_PER_CORE", 1)
+    vectors = spark.range(40).selectExpr("id", "0D AS floor", "array(1L) AS terms", "array(1D) AS weights")
+    left, right = (vectors.selectExpr("*", f"'{price}' AS brand", f"{price}D AS price") for price in (2, 1))
+    pairs = panels.Grid(2, 4, is_stored=True).best_pairs(left, right, 1, 2.0, leeway=0)
+    assert pairs.count() == 40 * 4
+    assert pairs.selectExpr("input_file_name()").distinct().count() == 2 * 4
