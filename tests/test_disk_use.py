@@ -108,3 +108,8 @@ def test_every_stored_panel_is_a_task_of_its_own(spark, monkeypatch):
     pairs = panels.Grid(2, 4, is_stored=True).best_pairs(left, right, 1, 2.0, leeway=0)
     assert pairs.count() == 40 * 4
     assert pairs.selectExpr("input_file_name()").distinct().count() == 2 * 4
+
+
+def test_a_large_grid_shuffles_each_product_once_for_each_direction(spark, catalog_dir, dealt_rows):
+    assert_matches_sql(query("premium_lookalikes")(spark, catalog_dir), catalog_dir, "premium_lookalikes")
+    assert dealt_rows == {False: N_PRODUCTS, True: N_PRODUCTS}
