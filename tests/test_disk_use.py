@@ -11,7 +11,7 @@ from formulary.learning import substitutes
 from formulary.matching import panels
 from formulary.scaling import staging
 from formulary.sources.folders import matching_paths
-from tests.support import assert_matches_sql, assert_same_rows, query, write_data_dir
+from tests.support import assert_matches_sql, assert_same_rows, query, stored_records, write_data_dir
 
 N_PRODUCTS = 240
 
@@ -113,3 +113,11 @@ def test_every_stored_panel_is_a_task_of_its_own(spark, monkeypatch):
 def test_a_large_grid_shuffles_each_product_once_for_each_direction(spark, catalog_dir, dealt_rows):
     assert_matches_sql(query("premium_lookalikes")(spark, catalog_dir), catalog_dir, "premium_lookalikes")
     assert dealt_rows == {False: N_PRODUCTS, True: N_PRODUCTS}
+
+
+def test_a_stream_shuffles_the_catalog_once_for_all_batches(spark, data_dir, dealt_rows, monkeypatch):
+    monkeypatch.setattr(panels, "HELD_LOAD", 100_000)
+    monkeypatch.setattr(panels, "STREAMED_LOAD", 100_000)
+    budget = {row["product_id"] for row in stored_records(data_dir, "ingredient_rows") if row["source"] == "budget"}
+    assert_matches_sql(query("stream_match_arrivals")(spark, data_dir), data_dir, "stream_match_arrivals")
+    assert dealt_rows[True] == len(budget)
