@@ -9,6 +9,9 @@ import pytest
 
 from formulary.learning import substitutes
 from formulary.matching import panels
+from formulary.matching.approximate import Approximation
+from formulary.operators import matches
+from formulary.queries.inputs import silver_vectors
 from formulary.scaling import staging
 from formulary.sources.folders import matching_paths
 from tests.support import assert_matches_sql, assert_same_rows, query, stored_records, write_data_dir
@@ -121,3 +124,10 @@ def test_a_stream_shuffles_the_catalog_once_for_all_batches(spark, data_dir, dea
     budget = {row["product_id"] for row in stored_records(data_dir, "ingredient_rows") if row["source"] == "budget"}
     assert_matches_sql(query("stream_match_arrivals")(spark, data_dir), data_dir, "stream_match_arrivals")
     assert dealt_rows[True] == len(budget)
+
+
+def test_the_exact_search_behind_crowded_keys_shuffles_each_product_once(spark, catalog_dir, dealt_rows):
+    vectors = silver_vectors(spark, catalog_dir, ["source", "brand"])
+    rules = matches.MatchRules(n=1, approximation=Approximation(key_size=2))
+    assert matches.top_matches(vectors, rules).count() == N_PRODUCTS // 2
+    assert dealt_rows[False] <= dealt_rows[True] == N_PRODUCTS // 2
