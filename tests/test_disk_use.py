@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from formulary.learning import substitutes
 from formulary.matching import panels
@@ -13,8 +15,9 @@ from formulary.matching.approximate import Approximation
 from formulary.operators import matches
 from formulary.queries.inputs import silver_vectors
 from formulary.scaling import staging
+from formulary.schemas import SILVER
 from formulary.sources.folders import matching_paths
-from tests.support import assert_matches_sql, assert_same_rows, query, stored_records, write_data_dir
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, query, stored_records, write_data_dir
 
 N_PRODUCTS = 240
 
@@ -37,6 +40,36 @@ def catalog_dir(tmp_path_factory, catalog_rows) -> str:
     return write_data_dir(tmp_path_factory.mktemp("catalog"), ingredient_rows=catalog_rows)
 
 
+@pytest.fixture(scope="module")
+def split_dir(tmp_path_factory, catalog_rows) -> str:
+    """The same catalog as two files of many row groups."""
+    folder, rows = tmp_path_factory.mktemp("split"), arrow_table(SILVER, catalog_rows)
+    pq.write_to_dataset(rows, folder / "ingredient_rows.parquet", max_rows_per_file=len(rows) // 2, row_group_size=300)
+    return str(folder)
+
+
+@pytest.fixture
+def gathered_rows(spark, monkeypatch) -> list[int]:
+    """For each step that groups silver rows by product, the most rows in one task, with splits of a row group or so."""
+    sizes, waiting, frame_type = [], [], type(spark.range(0))
+    group_by, stage_at = frame_type.groupBy, staging._stage_at
+
+    def noting(rows, *keys):
+        if "product_id" in map(str, keys) and "position" in rows.columns and "weight" not in rows.columns:
+            waiting.append(rows)
+        return group_by(rows, *keys)
+
+    def measuring(*args):
+        while waiting:
+            sizes.append(waiting.pop().groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return stage_at(*args)
+
+    monkeypatch.setattr(staging, "SHORT_SPLIT_BYTES", 2048)
+    monkeypatch.setattr(staging, "_stage_at", measuring)
+    monkeypatch.setattr(frame_type, "groupBy", noting)
+    return sizes
+
+
 @pytest.fixture
 def dealt_rows(spark, monkeypatch) -> Counter:
     """How many queries (False) and candidates (True) were shuffled, with as many panels as in a large catalog."""
@@ -131,3 +164,8 @@ def test_the_exact_search_behind_crowded_keys_shuffles_each_product_once(spark,
     rules = matches.MatchRules(n=1, approximation=Approximation(key_size=2))
     assert matches.top_matches(vectors, rules).count() == N_PRODUCTS // 2
     assert dealt_rows[False] <= dealt_rows[True] == N_PRODUCTS // 2
+
+
+def test_the_lists_behind_gold_are_gathered_in_small_tasks(spark, split_dir, catalog_dir, gathered_rows):
+    assert_matches_sql(query("silver_to_gold")(spark, split_dir), catalog_dir, "silver_to_gold")
+    assert len(gathered_rows) == 2 and max(gathered_rows) <= 900
