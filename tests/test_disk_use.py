@@ -169,3 +169,10 @@ def test_the_exact_search_behind_crowded_keys_shuffles_each_product_once(spark,
 def test_the_lists_behind_gold_are_gathered_in_small_tasks(spark, split_dir, catalog_dir, gathered_rows):
     assert_matches_sql(query("silver_to_gold")(spark, split_dir), catalog_dir, "silver_to_gold")
     assert len(gathered_rows) == 2 and max(gathered_rows) <= 900
+
+
+def test_relisted_products_are_found_without_shuffling_their_lists(spark, catalog_dir, monkeypatch):
+    carried, first_per_group = [], matches.first_per_group
+    monkeypatch.setattr(matches, "first_per_group", lambda *args: carried.extend(args[3]) or first_per_group(*args))
+    assert_matches_sql(query("deduplicated_matches")(spark, catalog_dir), catalog_dir, "deduplicated_matches")
+    assert carried == ["product_id"]
