@@ -16,6 +16,7 @@ from formulary.operators import matches
 from formulary.queries.inputs import silver_vectors
 from formulary.scaling import staging
 from formulary.schemas import SILVER
+from formulary.sources import layers
 from formulary.sources.folders import matching_paths
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, query, stored_records, write_data_dir
 
@@ -176,3 +177,10 @@ def test_relisted_products_are_found_without_shuffling_their_lists(spark, catalo
     monkeypatch.setattr(matches, "first_per_group", lambda *args: carried.extend(args[3]) or first_per_group(*args))
     assert_matches_sql(query("deduplicated_matches")(spark, catalog_dir), catalog_dir, "deduplicated_matches")
     assert carried == ["product_id"]
+
+
+def test_silver_is_written_in_files_that_a_task_can_gather(spark, catalog_dir, catalog_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "SILVER_ROWS_PER_FILE", 500)
+    layers.write_silver(spark.read.parquet(f"{catalog_dir}/ingredient_rows.parquet"), str(tmp_path))
+    assert_same_rows(layers.read_layer(spark, str(tmp_path), SILVER), arrow_table(SILVER, catalog_rows))
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 500
