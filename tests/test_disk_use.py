@@ -184,3 +184,8 @@ def test_silver_is_written_in_files_that_a_task_can_gather(spark, catalog_dir, c
     layers.write_silver(spark.read.parquet(f"{catalog_dir}/ingredient_rows.parquet"), str(tmp_path))
     assert_same_rows(layers.read_layer(spark, str(tmp_path), SILVER), arrow_table(SILVER, catalog_rows))
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 500
+
+
+def test_the_lists_to_explain_are_gathered_in_small_tasks(spark, split_dir, catalog_dir, gathered_rows):
+    assert_matches_sql(query("match_explanations")(spark, split_dir), catalog_dir, "match_explanations")
+    assert len(gathered_rows) == 3 and max(gathered_rows) <= 900
