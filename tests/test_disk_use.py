@@ -189,3 +189,8 @@ def test_silver_is_written_in_files_that_a_task_can_gather(spark, catalog_dir, c
 def test_the_lists_to_explain_are_gathered_in_small_tasks(spark, split_dir, catalog_dir, gathered_rows):
     assert_matches_sql(query("match_explanations")(spark, split_dir), catalog_dir, "match_explanations")
     assert len(gathered_rows) == 3 and max(gathered_rows) <= 900
+
+
+def test_the_lists_to_learn_from_are_gathered_in_small_tasks(spark, split_dir, gathered_rows):
+    assert query("premium_formula_score")(spark, split_dir).dropna().count() == N_PRODUCTS
+    assert len(gathered_rows) == 1 and max(gathered_rows) <= 900
