@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from formulary.learning import substitutes
-from formulary.matching import panels
+from formulary.matching import panel_kernel, panels
 from formulary.matching.approximate import Approximation
 from formulary.operators import matches
 from formulary.queries.inputs import silver_vectors
@@ -152,6 +153,47 @@ def test_a_large_grid_shuffles_each_product_once_for_each_direction(spark, catal
     assert dealt_rows == {False: N_PRODUCTS, True: N_PRODUCTS}
 
 
+def test_the_pairs_of_a_query_do_not_multiply_with_the_candidates(spark, catalog_dir, monkeypatch):
+    n_pairs, best_of_parts = [], panels.best_of_parts
+
+    def counting(*args):
+        pairs = best_of_parts(*args)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(panels, "STREAMED_LOAD", 400)
+    monkeypatch.setattr(panels, "best_of_parts", counting)
+    assert_matches_sql(query("premium_lookalikes")(spark, catalog_dir), catalog_dir, "premium_lookalikes")
+    assert n_pairs == [4 * N_PRODUCTS // 2] * 2
+
+
+def equal_vectors(*members: tuple[bool, object]) -> list[pa.RecordBatch]:
+    """A panel of one vector under several sides and ids, with a batch for each."""
+    vector = {"floor": 0.0, "terms": [1], "weights": [1.0]}
+    listed = [vector | {"is_right": side, "id": each, "brand": side, "price": 2.0 - side} for side, each in members]
+    return pa.Table.from_pylist(listed).to_batches(1)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        ["B10", "B2", "a", "z", "é"],
+        [{"url": url, "week": week} for url, week in [(None, 2), ("/a", None), ("/a", 1), ("/a", 3), ("/b", 0)]],
+    ],
+)
+def test_a_panel_breaks_ties_by_id_without_being_sorted(monkeypatch, ids):
+    monkeypatch.setattr(panel_kernel, "BLOCK_WEIGHTS", 2)
+    for order in permutations(ids):
+        batches = equal_vectors((False, ids[0]), *((True, each) for each in order))
+        found = pa.Table.from_batches(panel_kernel.best_of_panel(iter(batches), 3, 2.0, leeway=0))
+        assert found["right_id"].to_pylist() == ids[:3]
+
+
+def test_a_panel_refuses_queries_that_would_miss_candidates():
+    with pytest.raises(ValueError, match="before its candidates"):
+        next(panel_kernel.best_of_panel(iter(equal_vectors((True, 1), (False, 2), (True, 3))), 1, 2.0, leeway=0))
+
+
 def test_a_stream_shuffles_the_catalog_once_for_all_batches(spark, data_dir, dealt_rows, monkeypatch):
     monkeypatch.setattr(panels, "HELD_LOAD", 100_000)
     monkeypatch.setattr(panels, "STREAMED_LOAD", 100_000)

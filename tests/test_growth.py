@@ -136,6 +136,22 @@ def test_a_ranking_ships_each_product_a_few_times(spark, data_dir, shipped_copie
     assert max(shipped_copies) <= 3
 
 
+def test_misspelt_names_do_not_make_all_rows_move(spark, tmp_path, crowded_rows, monkeypatch):
+    n_shuffled, join_in_lanes = [], skew._join_in_lanes
+
+    def counting(rows, *args):
+        n_shuffled.append(rows.count())
+        return join_in_lanes(rows, *args)
+
+    # Made up for the test: each list ends in a name of its own, so that the vocabulary is too large to broadcast.
+    misspelt = [row | {"ingredient": f"NMAE {row['product_id']}", "position": 31} for row in crowded_rows[::30]]
+    data_dir = write_data_dir(tmp_path, ingredient_rows=crowded_rows + misspelt)
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(skew, "_join_in_lanes", counting)
+    assert_matches_sql(query("silver_to_gold")(spark, data_dir), data_dir, "silver_to_gold")
+    assert n_shuffled == [len(misspelt)]
+
+
 def test_only_the_keys_of_the_queries_are_filled(spark, tmp_path, crowded_rows, monkeypatch):
     n_keys = []
 
