@@ -8,7 +8,8 @@ import pytest
 
 from formulary.functions.vectors import with_reaches
 from formulary.matching import panel_kernel, panels, search
-from tests.support import assert_matches_sql, assert_same_rows, query, write_data_dir
+from formulary.scaling import skew, staging
+from tests.support import assert_matches_sql, assert_same_rows, query, records, run_sql, write_data_dir
 
 
 def product(name: str, brand: str | None, ingredients: list) -> list[dict]:
@@ -58,3 +59,32 @@ def test_a_grid_of_very_many_stored_panels_is_not_given_up_for_a_copy_per_term(s
     monkeypatch.setattr(search.CandidateIndex, "_contenders_in_cells", lambda *_: "cells")
     vectors = spark.range(200).selectExpr("id", "sequence(id, id + 3) AS terms", "array_repeat(0.5D, 4) AS weights")
     assert search.CandidateIndex(vectors, 1, 2.0)._contenders(with_reaches(vectors)) == "panels"
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)", "struct(id, string(id) AS name)"])
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark, monkeypatch, key):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 1000)
+    rows = spark.range(5000).selectExpr("id", f"{key} AS key")
+    wanted = spark.range(100).selectExpr("int(id) AS id").selectExpr(f"{key} AS key")
+    kept = [row["id"] for row in records(staging.sieved(rows, wanted, "key"))]
+    assert sorted(kept)[:100] == [*range(100)] and len(kept) < 400
+
+
+def test_keys_that_no_query_asks_for_are_not_written(spark, tmp_path, monkeypatch):
+    n_staged = []
+
+    def counting(rows):
+        staged = staging.stage(rows)
+        if "is_deepest" in rows.columns:
+            n_staged.append(staged.count())
+        return staged
+
+    # The fifteen keys of the one query are just too many to be broadcast.
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 230)
+    monkeypatch.setattr(skew, "stage", counting)
+    rows = catalog(0, 200, 300) + product("L", "Lux", [1, 2, 3, 4])
+    rows += [row for last in (5, 6, 7) for row in product(f"R near {last}", "Basic", [1, 2, 3, last])]
+    data_dir = write_data_dir(tmp_path, ingredient_rows=rows)
+    exact = run_sql(data_dir, "silver_to_gold").select(["left_id", "rank", "right_id"])
+    assert_same_rows(query("approx_top_matches")(spark, data_dir).drop("score"), exact)
+    assert len(n_staged) == 1 and n_staged[0] < 200 * 15 / 10
