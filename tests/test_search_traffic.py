@@ -8,6 +8,7 @@ import pytest
 
 from formulary.functions.vectors import with_reaches
 from formulary.matching import panel_kernel, panels, search
+from formulary.operators import matches
 from formulary.scaling import skew, staging
 from tests.support import assert_matches_sql, assert_same_rows, query, records, run_sql, write_data_dir
 
@@ -88,3 +89,20 @@ def test_keys_that_no_query_asks_for_are_not_written(spark, tmp_path, monkeypatc
     exact = run_sql(data_dir, "silver_to_gold").select(["left_id", "rank", "right_id"])
     assert_same_rows(query("approx_top_matches")(spark, data_dir).drop("score"), exact)
     assert len(n_staged) == 1 and n_staged[0] < 200 * 15 / 10
+
+
+def test_gold_copies_neither_vectors_nor_fields_of_unmatched_products(spark, tmp_path, monkeypatch):
+    sorted_columns, n_details = [], []
+    head, join = search.brand_proof_head, matches.measured_join
+
+    def counting(pairs, details, *args, **options):
+        n_details.append(details.count())
+        return join(pairs, details, *args, **options)
+
+    monkeypatch.setattr(search, "brand_proof_head", lambda *args: sorted_columns.append(args[0].columns) or head(*args))
+    monkeypatch.setattr(matches, "measured_join", counting)
+    data_dir = write_data_dir(tmp_path, ingredient_rows=catalog(1, 100, 40) + product("L lonely", "R001", ["own"]))
+    gold = query("silver_to_gold")(spark, data_dir)
+    assert_matches_sql(gold, data_dir, "silver_to_gold")
+    assert sorted_columns == [["id", "brand", "scope"]]
+    assert n_details == [gold.select("right_id").distinct().count()]
