@@ -40,3 +40,51 @@ def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     keys = keys[order]
     starts = run_offsets(keys)[:-1]
     return keys[starts], np.add.reduceat(values[order], starts, dtype=np.int64)
+
+
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in ascending order, and the position that each came from."""
+    # A plain sort with the positions in the low bits takes half the time of an argsort, and nearly always agrees.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return hashes[mended], order[mended]
+    return hashes, order
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, a position at which each occurs, and every hash's place among them."""
+    hashes, order = sorted_hashes(hashes)
+    offsets, places = run_offsets(hashes), np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return hashes[offsets[:-1]], order[offsets[:-1]], places
+
+
+def range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """Into which of so many equal ranges each unsigned 64-bit hash falls."""
+    return ((hashes >> 32) * n_ranges >> 32).view(np.int64)
+
+
+class HashSums:
+    """The sum of some integers for each unsigned 64-bit hash. Indexing with hashes gives 0 for unknown ones."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        hashes, order = sorted_hashes(hashes)
+        firsts = run_offsets(hashes)[:-1]
+        hashes, sums = hashes[firsts], np.add.reduceat(values[order], firsts, dtype=np.int64)
+        n_ranges = 2 * len(hashes) + 1
+        self._starts = offsets_of(np.bincount(range_of(hashes, n_ranges), minlength=n_ranges))[:-1].astype(np.int32)
+        # The greatest hash ends every search.
+        self._hashes, self._sums = np.append(hashes, ~np.uint64(0)), np.append(sums, 0)
+
+    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
+        places = self._starts.take(range_of(hashes, len(self._starts))).astype(np.int64)
+        found = self._hashes.take(places)
+        behind = np.flatnonzero(found < hashes)
+        while len(behind):
+            places[behind] = ahead = places.take(behind) + 1
+            found[behind] = met = self._hashes.take(ahead)
+            behind = behind.compress(met < hashes.take(behind))
+        return self._sums.take(places) * (found == hashes)

@@ -5,26 +5,46 @@ Modeling" (1998). It is stored in a form that makes scoring a plain sum: an n-gr
 knowing it adds to the log probability over backing off, plus the log of its own back-off share as
 a context. The log probability of a text is then the weights of all its known n-grams of all orders,
 plus a constant for each word, so every shard of the table can add up its part alone.
+
+The table is larger than the text it comes from, so it is estimated in slices of the vocabulary. The
+probability of a word depends only on n-grams with the same word before it, on the counts of single
+words and on the discounts. Once those two are known, each slice can be made, used and dropped alone.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from formulary.llm.arrays import mix, offsets_of, ranges
-from formulary.llm.blocks import flat_map_blocks, hashed_words
-from formulary.scaling.skew import lookup_join
-from formulary.scaling.staging import stage, stage_measured, staged_result
+from formulary.llm import shards
+from formulary.llm.arrays import HashSums, distinct, mix, offsets_of, range_of, ranges, run_offsets
+from formulary.llm.blocks import SHUFFLE_SCALE, binary_slices, flat_bytes, flat_map_blocks, hashed_words
+from formulary.scaling.staging import stage, staged_result
 
+TEXT_BYTES_PER_SLICE = 16 << 20
+# Every slice takes a read of the texts, so beyond this many it is the slices that grow.
+MAX_SLICES = 6
+TRUSTED_BYTES_PER_SHARD = 1 << 20
 # Weights are whole multiples of this many nats, so that sums do not depend on the order of adding.
 WEIGHT_UNIT = 2.0**-20
+EMPTY_KEY = 0
+_PACKED_WEIGHTS = "keys binary, weights binary, n_seen binary, n_ngrams long, all_seen long"
+_NGRAMS_PER_ROW = 1 << 12
+# Texts are hashed in pieces whose working arrays are small enough for the allocator to reuse.
+_PIECE_BYTES = 1 << 19
+# Counting alone takes a third of the room that estimating does.
+_SLICES_PER_COUNT = 3
+_SHARDS_PER_WORD_TASK = 256
+_AMOUNTS = ("totals", "freed", "n_seen")
 _BEGIN, _END = mix(np.array([1, 2]))
-_EMPTY_KEY = 0
 _ROTATION = 21
 
 
@@ -34,14 +54,31 @@ class NgramModel:
 
     ``weights`` has a row ``(key, weight, n_seen)`` for each n-gram, and the weight of the key 0 is the
     constant for each word. It is an ordinary table, so a model is saved by writing it.
+
+    A model of much text is not stored. Its ``slices``, whose weights add up to ``weights`` by key, are
+    computed from the trusted text whenever they are read. To score with such a model many times, write
+    ``weights`` and make a model of what was written.
     """
 
     order: int
     weights: DataFrame
+    slices: Sequence[DataFrame] = ()
 
     def word_constant(self) -> int:
         """The log probability of an unknown word in an unknown context, in units of `WEIGHT_UNIT`."""
-        return self.weights.filter(F.col("key") == _EMPTY_KEY).agg(F.sum("weight")).first()[0] or 0
+        weights = _added_up(self.slices[0]) if self.slices else self.weights
+        return weights.filter(F.col("key") == EMPTY_KEY).agg(F.sum("weight")).first()[0] or 0
+
+    def packed_slices(self) -> Sequence[DataFrame]:
+        """The slices, or a stored model as a single one, for `unpack_weights` to read.
+
+        A row holds ``n_ngrams`` n-grams, which were seen ``all_seen`` times together.
+        """
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack_weights(*(column.to_numpy() for column in batch.columns)) for batch in batches)
+
+        return self.slices or [self.weights.select("key", "weight", "n_seen").mapInArrow(pack, _PACKED_WEIGHTS)]
 
 
 def fit_ngram_model(trusted: DataFrame, order: int = 3, max_documents: int | None = None) -> NgramModel:
@@ -50,6 +87,7 @@ def fit_ngram_model(trusted: DataFrame, order: int = 3, max_documents: int | Non
     It learns from the whole texts of all of them, unless ``max_documents`` asks for so many ids, drawn
     by hash. Words are parted by ASCII white space, with A-Z lower-cased. Texts without words teach
     nothing, repeated rows count again, and a model without any text gives every word probability 1.
+    ``trusted`` is read several times, and must give the same rows for as long as the model is used.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -58,110 +96,303 @@ def fit_ngram_model(trusted: DataFrame, order: int = 3, max_documents: int | Non
         drawn = trusted.select(draw.alias("draw")).orderBy("draw").limit(max_documents)
         # Unlike a join with the drawn ids, a bound is pushed below whatever joins chose the trusted rows.
         trusted = trusted.filter(draw <= F.lit(drawn.agg(F.max("draw")).first()[0]))
-    return NgramModel(order, _weights(trusted.select("text"), order))
+    texts = trusted.select("text")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_slices = min(math.ceil(n_bytes / TEXT_BYTES_PER_SLICE), MAX_SLICES)
+    n_shards = max(math.ceil(n_bytes / TRUSTED_BYTES_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
+    counts = _counts(texts, order, math.ceil(n_slices / _SLICES_PER_COUNT), n_shards)
+    smoothing, vocabulary = _smoothing(counts, order), counts.filter("n = 1").drop("n")
+    slices = []
+    for number in range(n_slices):
+        words = vocabulary.filter(_range_of("key", n_slices) == number)
+        weights = _word_weights(words.coalesce(math.ceil(n_shards / _SHARDS_PER_WORD_TASK)), smoothing)
+        if number == 0 and smoothing.total:
+            weights = weights.union(_word_constant(texts.sparkSession, smoothing))
+        if order > 1:
+            grams = _sharded_ngrams(texts, order, number, n_slices, n_shards)
+            weights = weights.union(_longer_weights(grams, vocabulary, smoothing, math.ceil(n_shards / n_slices)))
+        slices.append(weights)
+    if n_slices == 1:
+        return NgramModel(order, staged_result(_added_up)(*slices))
+    return NgramModel(order, _added_up(*slices), tuple(slices))
 
 
-def ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """For each order, the keys of the n-grams that end at each token; each token's text; each text's words.
+def ngram_keys(texts: pa.Array, order: int, number: int, n_slices: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the keys of the n-grams that may have a weight in one slice of a model, and the text of each.
 
-    The tokens of a text are a begin mark, its words and an end mark.
+    The tokens of a text are a begin mark, its words and an end mark. What a single word or a context
+    weighs lies in the slice of its last token, and what a longer n-gram adds in that of the token before.
     """
     tokens, offsets = _marked_words(texts, order)
-    n_words = np.diff(offsets) - order - 1
-    scored = ranges(offsets[:-1] + order - 1, n_words + 2)
-    keys = [tokens]
-    for _ in range(1, order):
-        context = np.roll(keys[-1], 1)
-        keys.append(tokens ^ (context << _ROTATION | context >> 64 - _ROTATION))
-    return [each[scored].view(np.int64) for each in keys], np.repeat(np.arange(len(texts)), n_words + 2), n_words
+    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(offsets))
+    is_own = range_of(tokens, n_slices) == number
+    follows_own = np.roll(is_own, 1)
+    padding = ranges(offsets[:-1], np.full(len(texts), order - 1))
+    is_own[padding] = follows_own[padding] = False
+    for n in range(1, order + 1):
+        ends = np.flatnonzero(is_own if n == 1 else follows_own if n == order else is_own | follows_own)
+        yield _keys([tokens[ends - back] for back in range(n)]), text_of[ends]
+
+
+def unpack_weights(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, weights and ``n_seen`` in some rows of a slice. A repeated key has the same ``n_seen`` each time."""
+    keys, weights, n_seen = (flat_bytes(rows[name])[0] for name in ("keys", "weights", "n_seen"))
+    return keys.view(np.int64), weights.view(np.int32), n_seen.view(np.int64)
+
 
+def _pack_weights(keys: np.ndarray, weights: np.ndarray, n_seen: np.ndarray) -> pa.RecordBatch:
+    offsets = np.append(np.arange(0, len(keys), _NGRAMS_PER_ROW), len(keys))
+    columns = {"keys": keys, "weights": weights.astype(np.int32), "n_seen": n_seen.astype(np.int64)}
+    packed = {name: binary_slices(column, offsets).cast(pa.binary()) for name, column in columns.items()}
+    all_seen = np.add.reduceat(columns["n_seen"], offsets[:-1])
+    return pa.record_batch(packed | {"n_ngrams": np.diff(offsets), "all_seen": all_seen})
 
-def _key(words: Sequence[str]) -> Column:
-    """What `ngram_keys` gives the n-gram with the word hashes in these columns, the latest word first."""
-    if not words:
-        return F.lit(_EMPTY_KEY).cast("long")
-    context = _key(words[1:])
-    rotated = F.shiftleft(context, _ROTATION).bitwiseOR(F.shiftrightunsigned(context, 64 - _ROTATION))
-    return F.col(words[0]).bitwiseXOR(rotated)
+
+def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """The keys of the n-grams with these word hashes, the latest word first."""
+    return reduce(lambda context, word: word ^ (context << _ROTATION | context >> 64 - _ROTATION), reversed(words))
+
+
+def _range_of(key: str, n_ranges: int) -> Column:
+    """What `range_of` gives the hashes in a column."""
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * n_ranges, 32)
 
 
 def _marked_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of each text between ``order`` begin marks and an end mark, and the texts' offsets."""
-    words, word_offsets = hashed_words(texts)
-    n_words = np.diff(word_offsets)
-    offsets = offsets_of(n_words + order + 1)
-    tokens = np.full(offsets[-1], _BEGIN)
-    tokens[ranges(offsets[:-1] + order, n_words)] = words
-    tokens[offsets[1:] - 1] = _END
-    return tokens, offsets
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    pieces, lengths = [], []
+    for first, stop in pairwise(run_offsets(starts // _PIECE_BYTES)):
+        words, word_offsets = hashed_words(texts[first:stop])
+        n_words = np.diff(word_offsets)
+        offsets = offsets_of(n_words + order + 1)
+        tokens = np.full(offsets[-1], _BEGIN)
+        tokens[ranges(offsets[:-1] + order, n_words)] = words
+        tokens[offsets[1:] - 1] = _END
+        pieces.append(tokens)
+        lengths.append(np.diff(offsets))
+    return np.concatenate(pieces), offsets_of(np.concatenate(lengths))
 
 
-@staged_result
-def _weights(texts: DataFrame, order: int) -> DataFrame:
-    entries, lower = [], None
-    for grams, measured in reversed(_counts(texts, order)):
-        grams = grams.withColumn("discount", _discount(measured))
-        contexts = grams.groupBy("context").agg(
-            F.sum("count").alias("total"),
-            (F.sum("discount") / F.sum("count")).alias("share"),
-            F.count("*").alias("n_continuations"),
-        )
-        contexts = stage(contexts)
-        if lower is None:
-            # Single words have one context, the empty one. Below them lies an even share for each and for one unknown.
-            total, share = contexts.agg(F.sum("total"), F.sum("share")).first()
-            even = F.lit(1 / (measured["n_grams"] + 1))
-            grams = grams.withColumns({"total": F.lit(total), "share": F.lit(share), "lower": even})
-            back_off = F.col("share") * even
-        else:
-            grams = lookup_join(grams, contexts, "context", "n_continuations", spread_by="key")
-            grams = lookup_join(grams, lower, "suffix", "n_extensions", spread_by="key")
-            back_off = F.col("share")
-        backed_off = F.col("share") * F.col("lower")
-        probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-        gain = _in_units(probability / backed_off).alias("weight")
-        level = stage(grams.select("key", "count", "n_seen", probability.alias("probability"), gain))
-        lower = level.select("key", "probability", "count").toDF("suffix", "lower", "n_extensions")
-        entries += [level.select("key", "weight", "n_seen"), contexts.select("context", _in_units(back_off), F.lit(0))]
-    summed = F.sum("weight").cast("int").alias("weight"), F.sum("n_seen").alias("n_seen")
-    return reduce(DataFrame.union, entries).groupBy("key").agg(*summed)
-
-
-def _in_units(factor: Column) -> Column:
-    return F.rint(F.log(factor) / WEIGHT_UNIT).cast("int")
-
-
-def _counts(texts: DataFrame, order: int) -> list[tuple[DataFrame, dict[str, int]]]:
-    """From the highest order down, the n-grams with their counts, and how many have the counts 1 to 4.
-
-    Below the highest order, ``count`` is the number of different words that were seen before the n-gram.
+class _Level(NamedTuple):
+    """A shard's n-grams of one order, by ascending key.
+
+    Below the highest order, ``counts`` is the number of different words that were seen before the n-gram,
+    and ``suffixes`` tells for each n-gram of the next order which of these it ends in.
     """
 
-    def occurrences(block: pa.RecordBatch) -> Iterator[list]:
+    keys: np.ndarray
+    words: list[np.ndarray]
+    counts: np.ndarray
+    n_seen: np.ndarray
+    suffixes: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """What all slices share: each order's discounts, and the total and back-off share of single words.
+
+    Below the single words lies an ``even`` share for each and for one unknown.
+    """
+
+    discounts: Sequence[np.ndarray]
+    total: int
+    share: float
+    even: float
+
+    def discount(self, n: int, counts: np.ndarray) -> np.ndarray:
+        return self.discounts[n - 1][np.minimum(counts, 3)]
+
+    def usual_back_off(self, n: int) -> np.ndarray:
+        """The weight of a context whose n-grams all have the count 1."""
+        return _in_units(self.discounts[n - 1][1])
+
+    def word_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discount(1, counts)) / self.total + self.share * self.even
+
+
+def _sharded_ngrams(texts: DataFrame, order: int, number: int, n_slices: int, n_shards: int) -> GroupedData:
+    """The longest n-grams of one slice with their counts, packed into the slice's share of ``n_shards``.
+
+    The last two words choose the shard, so an n-gram lies with all that end in it, and a common word is spread.
+    """
+    n_own_shards = math.ceil(n_shards / n_slices)
+
+    def post(block: pa.RecordBatch) -> Iterator[list]:
         tokens, offsets = _marked_words(block["text"], order)
         n_words = np.diff(offsets) - order - 1
         predicted = ranges(offsets[:-1] + order, n_words + (n_words > 0))
-        yield [tokens[predicted - back].view(np.int64) for back in range(order)]
+        predicted = predicted[range_of(tokens[predicted - 1], n_slices) == number]
+        words = [tokens[predicted - back] for back in range(order)]
+        _, positions, places = distinct(_keys(words))
+        words = [word[positions] for word in words]
+        yield shards.pack(range_of(_keys(words[:2]), n_own_shards), np.bincount(places).astype(np.int32), *words)
+
+    schema = _packed_schema(["shard"], "n_seen", *(f"word_{back}" for back in range(order)))
+    return flat_map_blocks(texts, post, schema, scale=SHUFFLE_SCALE).groupBy("shard")
 
-    words = [f"word_{back}" for back in range(order)]
-    grams = flat_map_blocks(texts, occurrences, ", ".join(f"{word} long" for word in words))
-    grams = grams.withColumn("n_seen", F.lit(1))
-    of_count = {f"n_{count}": F.count_if(F.col("count") == count) for count in range(1, 5)}
-    levels = []
+
+def _packed_schema(numbers: Sequence[str], *packed: str) -> str:
+    return ", ".join([*(f"{name} long" for name in numbers), *(f"{name} binary" for name in packed)])
+
+
+def _levels(grams: pa.Table, order: int) -> list[_Level]:
+    """Count a shard of `_sharded_ngrams`, from single words up. Only their counts go on in other shards."""
+    words = [shards.unpack(grams[f"word_{back}"], np.uint64) for back in range(order)]
+    n_seen, levels = shards.unpack(grams["n_seen"], np.int32), []
     for n in range(order, 0, -1):
-        grams = grams.groupBy(*words[:n]).agg(F.count("*").alias("count"), F.sum("n_seen").alias("n_seen"))
-        grams, measured = stage_measured(grams, n_grams=F.count("*"), **of_count)
-        keys = {"key": _key(words[:n]), "context": _key(words[1:n]), "suffix": _key(words[: n - 1])}
-        levels.append((grams.withColumns(keys).drop(*words), measured))
-    return levels
+        keys, positions, places = distinct(_keys(words[:n]))
+        words, n_seen = [word[positions] for word in words[:n]], np.bincount(places, n_seen).astype(np.int64)
+        levels.append(_Level(keys, words, n_seen if n == order else np.bincount(places), n_seen, places))
+    return levels[::-1]
+
+
+@staged_result
+def _counts(texts: DataFrame, order: int, n_slices: int, n_shards: int) -> DataFrame:
+    """What must be known of the whole text before any slice is estimated, as ``(n, key, count, n_seen)``.
+
+    Where the order ``n`` is 1, a row is a word. Above, it tells how many n-grams have the count ``key``, 1 to 4.
+    """
+
+    def tally(grams: pa.Table) -> pa.Table:
+        single, *longer = _levels(grams, order)
+        rows = [(np.full(len(single.keys), 1), single.keys.view(np.int64), single.counts, single.n_seen)]
+        for n, level in enumerate(longer, 2):
+            of_count = np.bincount(np.minimum(level.counts, 5), minlength=5)[1:5]
+            rows.append((np.full(4, n), np.arange(1, 5), of_count, np.full(4, 0)))
+        return pa.table([np.concatenate(column) for column in zip(*rows)], names=["n", "key", "count", "n_seen"])
+
+    def added_up(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("n", "key").agg(F.sum("count").alias("count"), F.sum("n_seen").alias("n_seen"))
+
+    counts = []
+    for number in range(n_slices):
+        grams = _sharded_ngrams(texts, order, number, n_slices, n_shards)
+        counts.append(added_up(grams.applyInArrow(tally, "n long, key long, count long, n_seen long")))
+    return counts[0] if n_slices == 1 else added_up(reduce(DataFrame.union, map(stage, counts)))
+
+
+def _smoothing(counts: DataFrame, order: int) -> _Smoothing:
+    is_word = F.col("n") == 1
+    classes = counts.groupBy("n", F.when(is_word, F.least("count", F.lit(5))).otherwise(F.col("key")))
+    classes = classes.agg(F.sum(F.when(is_word, 1).otherwise(F.col("count"))), F.sum("count")).collect()
+    of_count = [[0] * 6 for _ in range(order)]
+    for n, count, n_grams, _ in classes:
+        of_count[n - 1][count] = n_grams
+    discounts = [np.array([0, *_discounts(each[1:5])]) for each in of_count]
+    total = sum(amount for n, *_, amount in classes if n == 1)
+    freed = sum(n_words * discounts[0][min(count, 3)] for count, n_words in enumerate(of_count[0]))
+    return _Smoothing(discounts, total, freed / total if total else 1.0, 1 / (sum(of_count[0]) + 1))
 
 
-def _discount(measured: Mapping[str, int]) -> Column:
-    """What is taken off a count of 1, 2, and 3 or more. Where the text is too odd to tell, it is half."""
-    n = [measured[f"n_{count}"] for count in range(1, 5)]
-    discounts = [0.5, 1.0, 1.5]
+def _discounts(n: Sequence[int]) -> list[float]:
+    """What is taken off a count of 1, 2, and 3 or more, given how many n-grams have the counts 1 to 4.
+
+    Where the text is too odd to tell, it is half.
+    """
     if all(n):
         scale = n[0] / (n[0] + 2 * n[1])
         estimates = [count - (count + 1) * scale * n[count] / n[count - 1] for count in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    return F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
+        if min(estimates) > 0:
+            return estimates
+    return [0.5, 1.0, 1.5]
+
+
+def _word_weights(vocabulary: DataFrame, smoothing: _Smoothing) -> DataFrame:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains = smoothing.word_probabilities(batch["count"].to_numpy()) / (smoothing.share * smoothing.even)
+            yield _pack_weights(batch["key"].to_numpy(), _in_units(gains), batch["n_seen"].to_numpy())
+
+    return vocabulary.mapInArrow(weigh, _PACKED_WEIGHTS)
+
+
+def _word_constant(spark: SparkSession, smoothing: _Smoothing) -> DataFrame:
+    """The weight of the one context that single words have, the empty one."""
+    weight = _in_units(np.array([smoothing.share * smoothing.even]))
+    return spark.createDataFrame(pa.table(_pack_weights(np.array([EMPTY_KEY]), weight, np.zeros(1))))
+
+
+def _longer_weights(grams: GroupedData, vocabulary: DataFrame, smoothing: _Smoothing, n_ranges: int) -> DataFrame:
+    """The weights of a slice's n-grams of two words and more, and those of their contexts.
+
+    A shard lacks the counts of single words, and has only a part of each context's sums. So it sends its words
+    and its parts to ranges of keys, which answer each row with the whole counts and sums in the same order.
+
+    Most contexts of several words were never followed by the same word twice, and have the same weight. That is
+    added to the n-gram with those words instead, and a context gets a row only for what it differs by.
+    """
+    order = len(smoothing.discounts)
+
+    def contexts_of(levels: Sequence[_Level]) -> tuple[np.ndarray, np.ndarray]:
+        contexts, _, places = distinct(np.concatenate([_keys(level.words[1:]) for level in levels]))
+        return contexts, places
+
+    def by_range(keys: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+        offsets = np.searchsorted(range_of(keys, n_ranges), np.arange(n_ranges + 1))
+        return [binary_slices(column, offsets).cast(pa.binary()) for column in (keys, *columns)]
+
+    def cut_like(keys: pa.ChunkedArray, *columns: np.ndarray) -> list[pa.Array]:
+        offsets = offsets_of(pc.binary_length(keys).to_numpy() // 8)
+        return [binary_slices(column, offsets).cast(pa.binary()) for column in columns]
+
+    def ask(own: pa.Table) -> pa.Table:
+        single, *longer = _levels(own, order)
+        contexts, places = contexts_of(longer)
+        amounts = [(each.counts, smoothing.discount(n, each.counts), each.n_seen) for n, each in enumerate(longer, 2)]
+        sums = [np.bincount(places, np.concatenate(amount)) for amount in zip(*amounts)]
+        addresses = np.arange(n_ranges), np.full(n_ranges, own["shard"][0].as_py())
+        columns = [*addresses, *by_range(single.keys), *by_range(contexts, *sums)]
+        return pa.table(columns, names=["range", "shard", "words", "contexts", *_AMOUNTS])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        # A task that is run again must tell the same shards, in whatever order the rows arrive.
+        asked = asked.sort_by("shard")
+        counts = HashSums(known["key"].to_numpy().view(np.uint64), known["count"].to_numpy())
+        counts = counts[shards.unpack(asked["words"], np.uint64)]
+        _, positions, places = distinct(shards.unpack(asked["contexts"], np.uint64))
+        totals, freed, n_seen = (np.bincount(places, shards.unpack(asked[name], np.float64)) for name in _AMOUNTS)
+        # Only one shard is told how often a context was seen, and it gives the context its row.
+        told = np.zeros(len(places))
+        told[positions] = n_seen
+        columns = cut_like(asked["words"], counts) + cut_like(asked["contexts"], totals[places], freed[places], told)
+        return pa.table([asked["range"], asked["shard"], *columns], names=["range", "shard", "counts", *_AMOUNTS])
+
+    def weigh(own: pa.Table, answers: pa.Table) -> pa.Table:
+        levels, answers = _levels(own, order), answers.sort_by("range")
+        contexts, places = contexts_of(levels[1:])
+        totals, freed, n_seen = (shards.unpack(answers[name], np.float64) for name in _AMOUNTS)
+        shares, usual, rows = freed / totals, np.zeros(len(contexts), np.int32), []
+        probabilities = smoothing.word_probabilities(shards.unpack(answers["counts"], np.int64))
+        for n, (lower, level) in enumerate(pairwise(levels), 2):
+            context, places = np.split(places, [len(level.keys)])
+            backed_off = shares[context] * probabilities[lower.suffixes]
+            probabilities = (level.counts - smoothing.discount(n, level.counts)) / totals[context] + backed_off
+            weights = _in_units(probabilities / backed_off)
+            if n < order:
+                weights += smoothing.usual_back_off(n + 1) * (level.words[0] != _END)
+            if n > 2:
+                usual[context] = smoothing.usual_back_off(n) * (level.words[1] != _BEGIN)
+            rows.append((level.keys, weights, level.n_seen))
+        weights = _in_units(shares) - usual
+        has_row = (n_seen > 0) & (weights != 0)
+        rows.append((contexts[has_row], weights[has_row], n_seen[has_row]))
+        return pa.table(_pack_weights(*map(np.concatenate, zip(*rows))))
+
+    asked = grams.applyInArrow(ask, _packed_schema(["range", "shard"], "words", "contexts", *_AMOUNTS))
+    known = vocabulary.select(_range_of("key", n_ranges).alias("range"), "key", "count")
+    met = asked.groupBy("range").cogroup(known.groupBy("range"))
+    answers = met.applyInArrow(answer, _packed_schema(["range", "shard"], "counts", *_AMOUNTS))
+    return grams.cogroup(answers.groupBy("shard")).applyInArrow(weigh, _PACKED_WEIGHTS)
+
+
+def _in_units(factors: np.ndarray | float) -> np.ndarray:
+    return np.rint(np.log(factors) / WEIGHT_UNIT).astype(np.int32)
+
+
+def _added_up(*slices: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch([*unpack_weights(batch)], names=["key", "weight", "n_seen"]) for batch in batches)
+
+    weights = reduce(DataFrame.union, slices).mapInArrow(unpack, "key long, weight int, n_seen long")
+    return weights.groupBy("key").agg(F.sum("weight").cast("int").alias("weight"), F.max("n_seen").alias("n_seen"))

@@ -3,6 +3,7 @@
 The model stays a table, cut into shards by key, and the n-grams of the corpus are joined with it
 there. Two summaries keep that join small and even: the weights of the model's frequent n-grams, which
 would be its hot keys, and Bloom filters that grow with the model and hold back n-grams it cannot know.
+A large model is applied slice by slice, so that only one slice and its join are on disk at a time.
 """
 
 import math
@@ -11,17 +12,17 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formulary.llm import shards
-from formulary.llm.blocks import SHUFFLE_SCALE, flat_map_blocks, map_texts
-from formulary.llm.kneser_ney import WEIGHT_UNIT, NgramModel, ngram_keys
+from formulary.llm.arrays import HashSums
+from formulary.llm.blocks import SHUFFLE_SCALE, flat_bytes, flat_map_blocks, map_texts, word_bounds
+from formulary.llm.kneser_ney import EMPTY_KEY, WEIGHT_UNIT, NgramModel, ngram_keys, unpack_weights
 from formulary.scaling.ranking import number_rows
 from formulary.scaling.skew import lookup_join
-from formulary.scaling.staging import stage, staged_result
+from formulary.scaling.staging import stage, stage_measured, staged_result
 
 NGRAMS_PER_SHARD = 1 << 17
 MAX_FREQUENT_NGRAMS = 1 << 21
@@ -30,6 +31,8 @@ MIN_FREQUENT_COUNT = 4
 NGRAMS_PER_FILTER = 1 << 26
 BLOOM_WORDS_PER_PIECE = 1 << 17
 _KEYS_PER_BLOOM_WORD = 8
+# Packed n-grams are read so fast that a task with fewer would mostly be starting up.
+_NGRAMS_PER_TASK = 1 << 21
 # The bits of a key below this one choose its word, so they must not also choose its filter.
 _PART_SHIFT = 24
 _BLOOM_SHIFTS = (40, 46, 52)
@@ -64,85 +67,119 @@ def perplexities(documents: DataFrame, model: NgramModel) -> DataFrame:
     perplexity. Ids may be null or repeated, and every input row gives one row.
     """
     texts = documents.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("owner"))
-    n_ngrams, n_seen = model.weights.agg(F.count("*"), F.sum("n_seen")).first()
-    is_frequent = F.col("n_seen") >= max(MIN_FREQUENT_COUNT, (n_seen or 0) / MAX_FREQUENT_NGRAMS)
-    frequent = model.weights.filter(is_frequent).select("key", "weight").toArrow()
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent)
-
-    scored = stage(_frequent_sums(texts, frequent, model.order))
-    rare = NgramModel(model.order, model.weights.filter(~is_frequent))
-    totals = _rare_sums(texts.select("owner", "text"), rare, n_ngrams, frequent)
+    slices = model.packed_slices()
+    n_shards = math.ceil(shards.shards_for(texts) / len(slices))
+    sums = [_sums(texts, weights, model.order, number, len(slices), n_shards) for number, weights in enumerate(slices)]
+    summed = F.sum("total").alias("total"), F.sum("word_constant").alias("word_constant")
+    totals = reduce(DataFrame.union, sums).groupBy("owner").agg(*summed)
+
+    scored = stage(map_texts(texts, lambda block: [np.diff(word_bounds(*flat_bytes(block))[2])], "n_words long"))
     # Repeated rows have one owner, whose total holds the sum of each of them.
     totals = scored.groupBy("owner").agg(F.count("*").alias("n_rows")).join(totals, "owner")
     scored = lookup_join(scored, totals, "owner", "n_rows", spread_by="doc_id", how="left")
 
-    weights = F.col("frequent_sum") + F.coalesce(F.col("total") / F.col("n_rows"), F.lit(0))
-    log_probability = (weights / (F.col("n_words") + 1) + model.word_constant()) * WEIGHT_UNIT
+    weights = F.col("total") / F.col("n_rows")
+    log_probability = (weights / (F.col("n_words") + 1) + F.col("word_constant")) * WEIGHT_UNIT
     perplexity = F.when(F.col("n_words") > 0, F.exp(-log_probability))
     return scored.select("doc_id", "lang", "n_words", perplexity.alias("perplexity"))
 
 
-def _weights_of(keys: np.ndarray, table: pa.Table) -> np.ndarray:
-    """The weight of each key in a table ``(key, weight)``, and 0 where it has none."""
-    places = pc.index_in(pa.array(keys), table["key"].combine_chunks()).fill_null(len(table)).to_numpy()
-    return np.append(table["weight"].to_numpy(), 0)[places]
-
-
-def _frequent_sums(texts: DataFrame, frequent: Broadcast, order: int) -> DataFrame:
-    def add_up(block: pa.Array) -> list[np.ndarray]:
-        keys, text_of, n_words = ngram_keys(block, order)
-        weights = _weights_of(np.concatenate(keys), frequent.value).reshape(order, -1).sum(axis=0)
-        return [n_words, np.bincount(text_of, weights).astype(np.int64)]
-
-    return map_texts(texts, add_up, "n_words long, frequent_sum long")
-
-
-def _rare_sums(texts: DataFrame, rare: NgramModel, n_ngrams: int, frequent: Broadcast) -> DataFrame:
-    """Join the texts' other n-grams with the model's shards, and add up their weights by owner.
+@staged_result
+def _sums(texts: DataFrame, weights: DataFrame, order: int, number: int, n_slices: int, n_shards: int) -> DataFrame:
+    """What one slice of a model adds to the texts of every owner and to each word, as ``total`` and ``word_constant``.
 
-    The keys are dealt into parts that each have their own Bloom filter. The texts are read once for
+    Frequent n-grams are added up where the text is read, and the others are joined with the slice's shards.
+    Their keys are dealt into parts that each have their own Bloom filter. The texts are read once for
     each part, so a worker holds one filter at a time and none fills up, however large the model is.
     Where the corpus outgrows the model, documents are dealt into lanes that each have a copy of the shards.
     """
+    texts, context = texts.select("owner", "text"), texts.sparkSession.sparkContext
+    weights, measured = stage_measured(weights, n_ngrams=F.sum("n_ngrams"), n_seen=F.sum("all_seen"))
+    n_ngrams, n_seen = measured["n_ngrams"] or 0, measured["n_seen"] or 0
+    weights = weights.coalesce(n_ngrams // _NGRAMS_PER_TASK + 1)
+    frequent_count = max(MIN_FREQUENT_COUNT, n_seen / MAX_FREQUENT_NGRAMS)
+    frequent = _frequent_weights(weights, frequent_count)
+    word_constant = int(frequent[np.array([EMPTY_KEY], np.uint64)][0])
+    frequent = context.broadcast(frequent)
+
     n_parts = math.ceil((n_ngrams + 1) / NGRAMS_PER_FILTER)
     n_keys = math.ceil((n_ngrams + 1) / n_parts)
     n_model_shards = math.ceil(n_keys / NGRAMS_PER_SHARD)
-    order, n_lanes = rare.order, math.ceil(shards.shards_for(texts) / (n_parts * n_model_shards))
+    n_lanes = math.ceil(n_shards / (n_parts * n_model_shards))
 
     def ask(part: int, bloom: Broadcast, block: pa.RecordBatch) -> Iterator[list]:
-        by_order, text_of, _ = ngram_keys(block["text"], order)
-        places = [np.flatnonzero(_may_hold(bloom.value, keys)) for keys in by_order]
-        keys = np.concatenate([keys[found] for keys, found in zip(by_order, places)])
-        owners = block["owner"].to_numpy()[text_of[np.concatenate(places)]]
-        is_asked = ((keys >> _PART_SHIFT) % n_parts == part) & (_weights_of(keys, frequent.value) == 0)
-        keys, owners = keys[is_asked], owners[is_asked]
+        owners, sums, rare = block["owner"].to_numpy(), np.zeros(len(block), np.int64), []
+        for keys, text_of in ngram_keys(block["text"], order, number, n_slices):
+            places = np.flatnonzero(_may_hold(bloom.value, keys.view(np.int64)) & _in_part(keys, part, n_parts))
+            keys, text_of = keys[places], text_of[places]
+            found = frequent.value[keys]
+            sums += np.bincount(text_of, found, len(block)).astype(np.int64)
+            places = np.flatnonzero(found == 0)
+            rare.append((keys[places].view(np.int64), owners[text_of[places]]))
+        # These sums need no answer. They pass the join in place of keys, in shards with negative numbers.
+        numbers, *packed = shards.pack(owners % n_shards, sums, owners)
+        yield [~numbers.to_numpy(), *packed]
+        keys, owners = map(np.concatenate, zip(*rare))
         yield shards.pack(owners % n_lanes * n_model_shards + keys % n_model_shards, keys, owners)
 
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        weights = _weights_of(shards.unpack(asked["keys"], np.int64), known)
-        return shards.partial_sums(shards.unpack(asked["owners"], np.int64), weights, n_lanes * n_model_shards)
-
-    shard = F.col("lane") * n_model_shards + F.pmod("key", F.lit(n_model_shards))
+    def offer(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, amounts, n_seen in map(unpack_weights, batches):
+            own = (n_seen < frequent_count) & _in_part(keys, part, n_parts)
+            packed = shards.pack(keys[own] % n_model_shards, keys[own], amounts[own])
+            yield pa.record_batch(packed, names=["shard", "keys", "weights"])
+
+    def answer(shard: tuple[pa.Scalar], asked: pa.Table, known: pa.Table) -> pa.Table:
+        if shard[0].as_py() < 0:
+            amounts = shards.unpack(asked["keys"], np.int64)
+        else:
+            table = HashSums(shards.unpack(known["keys"], np.uint64), shards.unpack(known["weights"], np.int32))
+            amounts = table[shards.unpack(asked["keys"], np.uint64)]
+        return shards.partial_sums(shards.unpack(asked["owners"], np.int64), amounts, n_lanes * n_model_shards)
+
+    lanes = F.sequence("shard", F.col("shard") + (n_lanes - 1) * n_model_shards, F.lit(n_model_shards).cast("long"))
     totals = []
     for part in range(n_parts):
-        own = rare.weights.filter(F.pmod(F.shiftright("key", _PART_SHIFT), F.lit(n_parts)) == part)
-        bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(own, n_keys))
-        copies = own.select("key", "weight", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
-        known = copies.select(shard.alias("shard"), "key", "weight").groupBy("shard")
-        asked = flat_map_blocks(texts, partial(ask, part, bloom), shards.POSTINGS, scale=SHUFFLE_SCALE).groupBy("shard")
-        totals.append(stage(shards.total_by_owner(asked.cogroup(known).applyInArrow(answer, shards.PARTIAL_SUMS))))
+        bloom = context.broadcast(_bloom_filter(weights.select(F.col("keys").alias("key")), n_keys, part, n_parts))
+        known = weights.mapInArrow(partial(offer, part), "shard long, keys binary, weights binary")
+        known = known.select(F.explode(lanes).alias("shard"), "keys", "weights").groupBy("shard")
+        asked = flat_map_blocks(texts, partial(ask, part, bloom), shards.POSTINGS, scale=SHUFFLE_SCALE)
+        answers = asked.groupBy("shard").cogroup(known).applyInArrow(answer, shards.PARTIAL_SUMS)
+        totals.append(stage(shards.total_by_owner(answers)))
         bloom.destroy()
-    return reduce(DataFrame.union, totals).groupBy("owner").agg(F.sum("total").alias("total"))
+    frequent.destroy()
+    totals = reduce(DataFrame.union, totals).groupBy("owner").agg(F.sum("total").alias("total"))
+    return totals.withColumn("word_constant", F.lit(word_constant))
 
 
-def _bloom_filter(weights: DataFrame, n_keys: int) -> np.ndarray:
-    """A filter with room for ``n_keys``, in which each key sets a few bits of one 64-bit word."""
+def _frequent_weights(weights: DataFrame, frequent_count: float) -> HashSums:
+    """The weights of a slice's frequent n-grams, and the constant for each word if the slice has it."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, amounts, n_seen in map(unpack_weights, batches):
+            is_frequent = (n_seen >= frequent_count) | (keys == EMPTY_KEY)
+            yield pa.record_batch({"key": keys[is_frequent], "weight": amounts[is_frequent]})
+
+    frequent = weights.mapInArrow(choose, "key long, weight int").toArrow()
+    return HashSums(frequent["key"].to_numpy().view(np.uint64), frequent["weight"].to_numpy())
+
+
+def _in_part(keys: np.ndarray, part: int, n_parts: int) -> np.ndarray:
+    return (keys.view(np.int64) >> _PART_SHIFT) % n_parts == part if n_parts > 1 else np.ones(len(keys), bool)
+
+
+def _bloom_filter(weights: DataFrame, n_keys: int, part: int = 0, n_parts: int = 1) -> np.ndarray:
+    """A filter with room for ``n_keys``, in which each key of a part sets a few bits of one 64-bit word.
+
+    The column ``key`` holds a key in each row, or many that are packed.
+    """
     n_words = 1 << (math.ceil(n_keys / _KEYS_PER_BLOOM_WORD) - 1).bit_length()
     piece_words = min(n_words, BLOOM_WORDS_PER_PIECE)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
+            keys = batch["key"]
+            keys = keys.to_numpy() if keys.type == pa.int64() else flat_bytes(keys)[0].view(np.int64)
+            keys = keys[_in_part(keys, part, n_parts)]
             yield pa.record_batch(shards.pack(keys % n_words // piece_words, keys), names=["piece", "keys"])
 
     def fill(rows: pa.Table) -> pa.Table:
@@ -163,4 +200,4 @@ def _bloom_bits(keys: np.ndarray) -> np.ndarray:
 
 def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     bits = _bloom_bits(keys)
-    return bloom[keys & len(bloom) - 1] & bits == bits
+    return bloom.take(keys & len(bloom) - 1) & bits == bits

@@ -22,6 +22,7 @@ from formulary.llm.quality import judge_quality
 from formulary.llm.suffix_dedup import remove_repeats
 from formulary.llm.tokenization import round_trip
 from formulary.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from formulary.scaling.staging import sieved, stage_measured_lookup
 from formulary.sources.tables import read_spread
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -38,7 +39,9 @@ def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the documents labelled good, and whether it is kept."""
     documents = read_spread(spark, data_dir, "documents", "doc_id")
     is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    trusted = documents.join(read_spread(spark, data_dir, "labels", "doc_id").filter(is_good), "doc_id", "left_semi")
+    good = read_spread(spark, data_dir, "labels", "doc_id").filter(is_good).select("doc_id").distinct()
+    good, measured = stage_measured_lookup(good)
+    trusted = (documents if measured["is_small"] else sieved(documents, good, "doc_id")).join(good, "doc_id", "semi")
     return judge_quality(documents, fit_ngram_model(trusted))
 
 
